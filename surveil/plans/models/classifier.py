@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from surveil.sources.literals import literal_table
 from surveil.sources.scratch import checkpoint_measured
+from surveil.sources.store import Store
 
 # Models learn from the years before this one and are tested on the rest.
 FIRST_TEST_YEAR = 2023
@@ -42,6 +43,16 @@ def fit_classifier(rows: DataFrame, features: Sequence[str], label: str) -> Pipe
     return PipelineModel([hasher, regression.fit(hasher.transform(patterns))])
 
 
+def store_model(store: Store, name: str, model: PipelineModel) -> PipelineModel:
+    """Replace the stored model and return it as loaded from there.
+
+    A freshly fitted model refers to the session through its training summary, and Spark can't send that to
+    executors once the session has observed metrics.
+    """
+    model.write().overwrite().save(store.path(name))
+    return PipelineModel.load(store.path(name))
+
+
 def with_probability(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the ``probability`` of outcome 1."""
     return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("probability"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from surveil.functions.numbers import null_outside
 from surveil.operators.nulls import computed_once
 from surveil.plans.ingest.registry import read_cases
-from surveil.plans.models.classifier import fit_classifier, time_split, with_probability
+from surveil.plans.models.classifier import fit_classifier, store_model, time_split, with_probability
 from surveil.sources.store import Store
 from surveil.vocabulary import AGE_RANGE, UNKNOWN
 
@@ -30,5 +30,5 @@ def predict_hospitalization(spark: SparkSession, data_dir: str, output_dir: str
     cases = read_cases(spark, data_dir).withColumn("split", time_split(F.isnotnull("hospitalized_bin"), "report_year"))
     examples = computed_once(with_features(cases).select(*FEATURES, "hospitalized_bin", "split"))
     model = fit_classifier(examples.filter("split = 'train'"), FEATURES, "hospitalized_bin")
-    model.write().overwrite().save(Store(spark, output_dir).path("hospitalization_model"))
+    model = store_model(Store(spark, output_dir), "hospitalization_model", model)
     return score_cases(cases, model).select("row_no", "split", "hospitalized_bin", "probability")

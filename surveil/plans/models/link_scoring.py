@@ -9,7 +9,7 @@ from surveil.operators.skew import Lookup
 from surveil.plans.ingest.discharges import read_bills, standardize_stays
 from surveil.plans.ingest.registry import clean_registry, read_reports
 from surveil.plans.linkage.conditions import read_crosswalk, with_listed_condition, with_stay_condition
-from surveil.plans.models.classifier import fit_classifier, time_split, with_probability
+from surveil.plans.models.classifier import fit_classifier, store_model, time_split, with_probability
 from surveil.sources.extracts import read_table
 from surveil.sources.scratch import checkpoint
 from surveil.sources.store import Store
@@ -73,5 +73,5 @@ def score_reviewed_links(spark: SparkSession, data_dir: str, output_dir: str | N
     )
     pairs = checkpoint(pairs.withColumn("split", time_split(F.col("is_match").isin(0, 1), "report_year")))
     model = fit_classifier(pairs.filter("split = 'train'"), FEATURES, "is_match")
-    model.write().overwrite().save(Store(spark, output_dir).path("link_model"))
+    model = store_model(Store(spark, output_dir), "link_model", model)
     return with_probability(pairs, model).select("review_id", "split", "is_match", "probability")
