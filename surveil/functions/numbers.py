@@ -9,13 +9,16 @@ from surveil.functions.text import strip
 
 PER_100K = 100_000
 
+_SHORT_INTEGER = r"\A[0-9]{1,9}\z"
 _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def to_number(text: Column) -> Column:
     """A finite ASCII decimal as a double, else null. A plain cast would accept ``45d``, ``NaN`` and ``inf``."""
     trimmed = strip(text)
-    number = F.when(trimmed.rlike(_DECIMAL), trimmed.try_cast("double"))
+    # Most values are a few bare digits, which need neither trimming nor the slow parser of doubles.
+    number = F.when(text.rlike(_SHORT_INTEGER), text.try_cast("int"))
+    number = number.when(trimmed.rlike(_DECIMAL), trimmed.try_cast("double"))
     return null_outside(number, -sys.float_info.max, sys.float_info.max)
 
 

@@ -8,10 +8,15 @@ WHITE_SPACE = (
     *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
 )
 
+_ALREADY_TITLED = r"\A[A-Z][a-z]*+(?: [A-Z][a-z]*+)*+\z"
+
 
 def strip(text: Column) -> Column:
     """Remove outer white space of any kind; Spark's ``trim`` leaves tabs and no-break spaces."""
-    return F.btrim(text, F.lit("".join(map(chr, WHITE_SPACE))))
+    spaces = "".join(map(chr, WHITE_SPACE))
+    # The cost grows with the list of characters, so ASCII text is given only those that it can hold.
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.btrim(text, F.when(is_ascii, "".join(filter(str.isascii, spaces))).otherwise(spaces))
 
 
 def empty_to_null(text: Column) -> Column:
@@ -30,7 +35,8 @@ def title_case(text: Column) -> Column:
     expression inside generated code, which a lambda over the runs would not.
     """
     spaced = F.regexp_replace(text, r"\p{L}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    recased = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    return F.when(text.rlike(_ALREADY_TITLED), text).otherwise(recased)
 
 
 def is_digits(text: Column, width: int | None = None) -> Column:

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from surveil.vocabulary import MISSING_TOKENS
 
 
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_tokens(rows: DataFrame, columns: Sequence[str], tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Turn the spellings of "no value" into null. Case and white space matter."""
-    spellings = [F.lit(token) for token in tokens]
-    values = {name: F.col(name) for name in columns}
-    return rows.withColumns({name: F.when(~value.isin(spellings), value) for name, value in values.items()})
+    # As SQL text the list takes one call to the JVM per column instead of several per token.
+    spellings = ", ".join(map(_sql_text, tokens))
+    return rows.withColumns({name: F.expr(f"IF(`{name}` IN ({spellings}), NULL, `{name}`)") for name in columns})
 
 
 def computed_once(rows: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from surveil.operators.dedupe import keep_first
 from surveil.plans.ingest.denominators import read_populated
 from surveil.plans.ingest.registry import read_cases
 from surveil.plans.outbreaks.clusters import both_directions
@@ -92,35 +93,35 @@ def without_overlaps(cylinders: DataFrame, zones: DataFrame) -> DataFrame:
     Each pass takes, all at once, the cylinders that are the best in every county-week they cover, and
     discards those that overlap them.
     """
-    cylinders = checkpoint(cylinders)
-    place = ["condition_name", "county_fips", "week"]
-    rank = F.struct((-F.col("log_likelihood_ratio")).alias("score"), "with_neighbors", "center", "last_week", "first_week")
-    ranked = cylinders.withColumn("rank", rank)
+    numbered = checkpoint(cylinders.withColumn("id", F.monotonically_increasing_id()))
+    rank = F.struct(-F.col("log_likelihood_ratio"), "with_neighbors", "center", "last_week").alias("rank")
     weeks = F.explode(F.sequence("first_week", "last_week", F.expr("INTERVAL 7 DAYS")))
-    claims = ranked.join(zones, ZONE).select("condition_name", "rank", "county_fips", weeks.alias("week"))
-    cylinder, taken = Window.partitionBy("condition_name", "rank"), []
+    claims = numbered.join(zones, ZONE).select("id", rank, "county_fips", weeks.alias("week"), "condition_name")
+    # A county-week is claimed only by nearby zones, and a cylinder covers few county-weeks.
+    place, cylinder = Window.partitionBy("county_fips", "week", "condition_name"), Window.partitionBy("id")
+    taken = []
     while True:
-        # A county-week is claimed only by nearby zones and a cylinder covers few county-weeks.
         judged = (
-            claims.withColumn("leads", F.col("rank") == F.min("rank").over(Window.partitionBy(*place)))
+            claims.withColumn("leads", F.row_number().over(place.orderBy("rank")) == 1)
             .withColumn("wins", F.every("leads").over(cylinder))
-            .withColumn("settled", F.some("wins").over(Window.partitionBy(*place)))
+            .withColumn("settled", F.some("wins").over(place))
             .withColumn("settled", F.some("settled").over(cylinder))
         )
         judged, measured = checkpoint_measured(judged.filter("wins OR NOT settled"), open=F.count_if(~F.col("wins")))
         taken.append(judged.filter("wins"))
         claims = judged.filter("NOT wins")
         if not measured["open"]:
-            winners = reduce(DataFrame.union, taken)
-            return ranked.join(winners, ["condition_name", "rank"], "left_semi").drop("rank")
+            return numbered.join(reduce(DataFrame.union, taken), "id", "left_semi").drop("id")
 
 
 def significant_clusters(
     cases: DataFrame, populated: DataFrame, neighbors: DataFrame, max_weeks: int = 6, alpha: float = 0.05
 ) -> DataFrame:
+    """The significant cylinders that don't overlap. Of the spans with one zone and last week, the best competes."""
     zones = checkpoint(scan_zones(populated, neighbors))
     significant = score_cylinders(cases, populated, zones, max_weeks).filter(F.col("p_value") <= alpha)
-    return without_overlaps(significant, zones).withColumnRenamed("center", "center_fips")
+    best_spans = keep_first(significant, CYLINDER, [F.desc("log_likelihood_ratio"), F.desc("first_week")])
+    return without_overlaps(best_spans, zones).withColumnRenamed("center", "center_fips")
 
 
 def space_time_scan(spark: SparkSession, data_dir: str) -> DataFrame:

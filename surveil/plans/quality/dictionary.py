@@ -15,7 +15,8 @@ from surveil.vocabulary import AGE_RANGE
 
 def _broken_rules(rules: dict[str, Column]) -> Column:
     """The names of the rules whose condition holds. A comparison with null breaks no rule."""
-    return F.array_compact(F.array(*[F.when(broken, name) for name, broken in rules.items()])).alias("rules")
+    names = F.array(*[F.when(broken, name).otherwise("") for name, broken in rules.items()])
+    return F.array_remove(names, "").alias("rules")
 
 
 def validate_stays(stays: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """An output folder that holds one subfolder per table."""
 
 import re
+import uuid
 from collections.abc import Sequence
 from typing import Any
 
@@ -22,6 +23,7 @@ CSV_DIALECT = {
 # Files that may hold quoted line breaks can't be split when read, so their length is limited when written.
 CSV_ROWS_PER_FILE = 2_000_000
 
+_NEVER_WRITTEN = uuid.uuid4().hex
 _TABLE_NAME = re.compile(r"\w[\w=-]*(/\w[\w=-]*)*")
 
 
@@ -72,7 +74,8 @@ class Store:
 
     def read_csv(self, name: str, schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True, mode="FAILFAST")
-        return reader.csv(self.path(name)).selectExpr(*schema.names)
+        # An empty field reads as whatever stands for null; by default that would also catch the empty text.
+        return reader.csv(self.path(name), nullValue=_NEVER_WRITTEN).selectExpr(*schema.names)
 
     def write_csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a folder of CSV files with headers. Sorted rows stay sorted in the order of the file names."""

@@ -1,8 +1,11 @@
 """Building small tables and comparing results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from surveil.schemas import INPUT_TABLES
 from surveil.sources.literals import literal_table
+from surveil.sources.store import Store
 from surveil.specifications import specification
 
 # An ordinary bill and an ordinary case report. Both are made up for the tests, like every record built from them.
@@ -102,5 +106,35 @@ def specified(data_dir: str, name: str) -> pa.Table:
     return run_sql(data_dir, specification(name))
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.getAll.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+class Stopped(Exception):
+    """Stands in for the application being killed."""
+
+
+def stop_after_writing(table: str):
+    """Within the context, stop right after a write to the table, before anything can record that it happened."""
+    write = Store.write
+
+    def write_and_stop(store: Store, name: str, *arguments, **options) -> DataFrame:
+        stored = write(store, name, *arguments, **options)
+        if name.split("/")[0] == table:
+            raise Stopped(name)
+        return stored
+
+    return patch.object(Store, "write", write_and_stop)
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()

@@ -1,0 +1,65 @@
+"""The generator gives extracts with the promised faults, and the command line runs on them."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from surveil.catalog import JOBS
+from surveil.cli import main
+from surveil.operators.dedupe import assert_unique
+from surveil.operators.profile import distinct_counts
+from surveil.plans.ingest.discharges import clean_discharges, discharge_findings
+from surveil.plans.ingest.registry import clean_registry, registry_findings
+from surveil.sources.synthetic import synthetic_denominators, synthetic_discharges, synthetic_registry
+from tests.support import rows_of, setting
+
+
+def test_discharges_have_the_promised_faults(spark):
+    bills = synthetic_discharges(spark, 20_000)
+    found = dict(rows_of(discharge_findings(bills), "check", "n_affected"))
+    assert found == {
+        "Duplicate MRN + admit_date": 1000,
+        "Invalid age (< 0 or > 120; includes sentinels 999, -1)": pytest.approx(19_000 * 0.017, rel=0.2),
+        "Invalid ZIP codes (00000 or non-numeric)": pytest.approx(19_000 * 0.017, rel=0.2),
+        "Non-standard sex codes": pytest.approx(19_000 * 0.994, rel=0.003),
+    }
+    stays = clean_discharges(bills).agg(F.avg("los_days_calculated"), F.min("admit_year"), F.max("admit_year"))
+    assert rows_of(stays) == [(pytest.approx(5.5, abs=0.1), 2020, 2023)]
+
+
+def test_registry_has_the_promised_faults(spark):
+    reports = synthetic_registry(spark, 14_000)
+    assert dict(rows_of(registry_findings(reports), "check", "n_affected")) == {
+        "Unparseable report_date": 0,
+        "Non-ISO date formats (MM/DD/YYYY)": 2000,
+        "Missing patient_age": pytest.approx(175, rel=0.25),
+        "Sex values": 0,
+    }
+    cases = clean_registry(reports)
+    assert rows_of(distinct_counts(cases, ["county_fips", "condition_name", "outbreak_id"])) == [(50, 8, 11)]
+    assert cases.select("condition_name", "icd10_code").distinct().count() == 8
+
+
+def test_denominators_cover_every_county_and_year(spark):
+    rows = assert_unique(synthetic_denominators(spark), ["county_fips", "year"])
+    plausible = "population_total BETWEEN 5000 AND 266000 AND population_under18 / population_total BETWEEN 0.199 AND 0.28"
+    assert rows.count() == rows.filter(plausible).count() == 200
+
+
+def test_rows_depend_on_the_seed_and_not_on_partitioning(spark):
+    first = rows_of(synthetic_discharges(spark, 200, seed=1))
+    with setting(spark, "spark.sql.leafNodeDefaultParallelism", "3"):
+        assert rows_of(synthetic_discharges(spark, 200, seed=1)) == first
+    assert rows_of(synthetic_discharges(spark, 200, seed=2)) != first
+
+
+def test_command_line(spark, tmp_path, capsys):
+    main(["list"])
+    listing = capsys.readouterr().out
+    assert [name for name in JOBS if f"  {name} " not in listing] == []
+
+    data, output = str(tmp_path / "data"), str(tmp_path / "output")
+    main(["generate", "--output", data, "--discharges", "100", "--reports", "300"])
+    main(["run", "annual_case_trend", "--input", data, "--output", output])
+    assert spark.read.parquet(f"{output}/results/annual_case_trend").agg(F.sum("case_count")).first()[0] == 300
+    main(["run", "load_denominators", "--input", data, "--output", output, "--run-time", "2024-07-01T02:00"])
+    assert (tmp_path / "output" / "audit_log" / "20240701T020000_000000").is_dir()
