@@ -8,9 +8,19 @@ from surveil.plans.hospital import episodes, estimates, identities, sampling, ut
 from surveil.plans.ingest import denominators, discharges, files, registry
 from surveil.plans.linkage import comparison, conditions, matching, probabilistic
 from surveil.plans.models import forecast, hospitalization, length_of_stay, link_scoring, trend
-from surveil.plans.outbreaks import clusters, scan, summary, weekly
+from surveil.plans.outbreaks import clusters, nowcast, scan, summary, weekly
 from surveil.plans.quality import dictionary, profiles, reports, review, scorecards
-from surveil.plans.rates import geography, master, population, release, strata, study_period, summaries, zero_filled
+from surveil.plans.rates import (
+    geography,
+    master,
+    population,
+    release,
+    severity,
+    strata,
+    study_period,
+    summaries,
+    zero_filled,
+)
 from surveil.plans.revisions import case_updates, restatement
 from surveil.plans.runs import full_run, logs
 from surveil.streaming import counts, ingest, unreported, waves
@@ -42,6 +52,8 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         review.flag_duplicate_discharges,
         review.resubmission_conflicts,
         review.los_mismatch_review,
+        review.suspected_duplicate_cases,
+        scorecards.facility_feed_silences,
         scorecards.facility_quality_scorecard,
         scorecards.lab_reporting_scorecard,
     ),
@@ -55,8 +67,10 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         population.unmatched_denominator_cells,
         population.denominator_grid_check,
         population.fill_denominator_gaps,
+        population.gap_filled_incidence,
         release.top_counties_by_rate,
         release.public_release_table,
+        severity.outcome_rate_limits,
         strata.incidence_by_sex_and_age,
         strata.age_adjusted_incidence,
         strata.standardized_incidence_ratio,
@@ -89,6 +103,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         estimates.approx_frequent_diagnosis_pairs,
         identities.resolve_patient_identities,
         sampling.chart_review_sample,
+        utilization.facility_bed_census,
         utilization.diagnosis_chapter_rates,
         utilization.facility_catchment,
     ),
@@ -101,6 +116,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
     ),
     "Outbreak detection": (
         clusters.alert_clusters,
+        nowcast.nowcast_weekly_cases,
         scan.space_time_scan,
         summary.outbreak_summary,
         weekly.weekly_epidemic_curve,

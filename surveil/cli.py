@@ -45,7 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from 'surveil list'")
     run.add_argument("--input", required=True, help="folder of the input tables")
     run.add_argument("--output", required=True, help="folder for the job's tables and the audit log")
-    run.add_argument("--run-time", type=datetime.fromisoformat, help="names the run; repeat it to resume (default: now)")
+    run.add_argument("--run-time", type=datetime.fromisoformat, help="names the run; repeat it to resume")
     run.add_argument("--save-result", action="store_true", help="write results/<job> even if the job stores tables")
     run.add_argument("--show", type=int, default=20, help="rows of the result to print (default: 20)")
 

@@ -52,7 +52,7 @@ def flag_duplicates(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFr
     kept = f"kept_{row_id}"
     repeated = Lookup(repeated_keys(rows, keys, F.min(row_id).alias(kept)), keys)
     first = F.coalesce(kept, row_id)
-    return repeated.join(rows, spread_by=row_id).withColumns(
+    return repeated.join(rows, spread_by=row_id, counts="n_copies").withColumns(
         {
             kept: first,
             "n_copies": F.coalesce("n_copies", F.lit(1)),

@@ -1,36 +1,41 @@
 """Following links through chains of any length, in a number of passes that grows with its logarithm."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveil.operators.skew import Lookup
+from surveil.schemas import LONG, schema_of
 from surveil.sources.scratch import checkpoint_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every ``node`` of the two-column ``links`` its ``component``, which is named after one of its nodes.
 
-    Direction and repeats don't matter. Links with a null end and links of a node to itself are ignored, so
-    a node that has only those gets no row.
+    Nodes are texts or numbers. Direction and repeats don't matter. Links with a null end and links of a node
+    to itself are ignored, so a node that has only those gets no row.
 
     This is randomized contraction (Bögeholz, Brand and Todor, 2020). In each pass every node takes the name
-    of its neighbor, or itself, with the lowest hash, and the links that remain between different names make
-    up the next, smaller graph. A constant share of the nodes is expected to vanish per pass whatever the
-    graph's shape, and a node's links are only ever aggregated or joined with a salt.
+    of the node with the lowest hash that it is seen to reach, and the links that remain between different
+    names make up the next, smaller graph. A constant share of the nodes is expected to vanish per pass
+    whatever the graph's shape, and a hub's links are only ever aggregated or joined with a salt.
     """
     edges, _ = _simple_edges(links.toDF("a", "b"))
     renamings: list[Lookup] = []
     while True:
-        names = Lookup(_lowest_neighbors(edges, seed=len(renamings)), ["node"])
+        names = Lookup(_lowest_reached(edges, seed=len(renamings)), ["node"])
         renamings.append(names)
-        renamed = names.join(edges, spread_by="b", renamed={"node": "a", "component": "new_a"})
-        renamed = names.join(renamed, spread_by="a", renamed={"node": "b", "component": "new_b"})
+        renamed = names.renamed(node="a", component="new_a").join(edges, spread_by="b")
+        renamed = names.renamed(node="b", component="new_b").join(renamed, spread_by="a")
         edges, n_edges = _simple_edges(renamed.select("new_a", "new_b").toDF("a", "b"))
         if not n_edges:
             break
     final = renamings.pop()
     for names in reversed(renamings):
-        joined = final.join(names.table, spread_by="node", renamed={"node": "component", "component": "later"})
+        joined = final.renamed(node="component", component="later").join(names.table, spread_by="node")
         final = Lookup(joined.select("node", F.coalesce("later", "component").alias("component")), ["node"])
     return final.table
 
@@ -42,10 +47,32 @@ def _simple_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["n_edges"]
 
 
-def _lowest_neighbors(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["name"].alias("component"))
+def _lowest_reached(edges: DataFrame, seed: int) -> DataFrame:
+    """Name each node after the lowest-hashed node that it reaches within any one Arrow batch of edges.
+
+    That covers at least its neighbors. Looking further while the batch is in memory anyway collapses stars
+    and the last few chains at once, which would otherwise take most of the passes.
+    """
+
+    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends, hashes = pa.concat_arrays(batch.columns[:2]), np.concatenate(batch.columns[2:])
+            by_hash = np.argsort(hashes)
+            nodes = ends.take(by_hash).dictionary_encode()
+            linked = np.asarray(nodes.indices)[np.argsort(by_hash)].reshape(2, -1)
+            root = np.arange(len(nodes.dictionary))
+            while np.ptp(root[linked], axis=0).any():
+                np.minimum.at(root, root[linked].max(axis=0), root[linked].min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+            node_hashes = hashes[by_hash][np.unique(nodes.indices, return_index=True)[1]]
+            names = nodes.dictionary
+            yield pa.record_batch({"node": names, "name": names.take(root), "hash": node_hashes[root]})
+
+    kind = edges.schema["a"].dataType
+    hashed = edges.select("a", "b", *[F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in "ab"])
+    offered = hashed.mapInArrow(offers, schema_of(node=kind, name=kind, hash=LONG))
+    return offered.groupBy("node").agg(F.min_by("name", "hash").alias("component"))
 
 
 def follow_chains(successors: DataFrame) -> DataFrame:
@@ -58,11 +85,11 @@ def follow_chains(successors: DataFrame) -> DataFrame:
     chains = Lookup(successors.toDF("code", "final").withColumn("loops", F.lit(True)), ["code"])
     n_open = None
     while True:
-        renamed = {"code": "final", "final": "next", "loops": "next_loops"}
-        jumped = chains.join(chains.table, spread_by="code", renamed=renamed).select(
+        targets = chains.renamed(code="final", final="next", loops="next_loops")
+        jumped = targets.join(chains.table, spread_by="code").select(
             "code", F.coalesce("next", "final").alias("final"), F.coalesce("next_loops", F.lit(False)).alias("loops")
         )
-        chains = Lookup(jumped, ["code"])
-        n_open, n_open_before = chains.table.filter("loops").count(), n_open
+        chains = Lookup(jumped, ["code"], n_open=F.count_if("loops"))
+        n_open, n_open_before = chains.measured["n_open"], n_open
         if n_open in (0, n_open_before):
             return chains.table.withColumn("final", F.when(F.col("loops"), F.col("code")).otherwise(F.col("final")))

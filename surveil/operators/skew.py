@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from copy import copy
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveil.operators.nulls import null_safe_join
 from surveil.sources.scratch import checkpoint_measured
 
 _SALT = "_salt"
+_SALTS_PER_TASK = 4
 _BYTES_PER_FIELD = 16
 
 
@@ -26,15 +27,16 @@ class Lookup:
     """A computed table with at most one row per key, to be joined to many rows. Null keys are equal.
 
     The table is checkpointed and measured. If it is within the session's broadcast limit, the rows aren't
-    shuffled at all. Otherwise every key is salted, and its lookup row is copied to just those salts that
-    occur with it: a hot key spreads over all tasks, while a key with one row still costs one copy.
+    shuffled at all. Otherwise the join is salted, so that a hot key spreads over all tasks while a rare key
+    still costs one copy of its lookup row.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], **metrics: Column):
+        """Any further ``metrics`` are computed in the same pass and kept in ``measured``."""
         row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(table.columns)
-        self.table, measured = checkpoint_measured(table, size=F.sum(row_bytes))
+        self.table, self.measured = checkpoint_measured(table, size=F.sum(row_bytes), **metrics)
         self.keys = list(keys)
-        self.fits_broadcast = (measured["size"] or 0) <= broadcast_limit(table.sparkSession)
+        self.fits_broadcast = (self.measured["size"] or 0) <= broadcast_limit(table.sparkSession)
 
     def select(self, *columns: str) -> "Lookup":
         """The same lookup with only these columns beside its keys."""
@@ -42,20 +44,35 @@ class Lookup:
         narrowed.table = self.table.select(*self.keys, *columns)
         return narrowed
 
-    def join(
-        self, rows: DataFrame, spread_by: str, how: str = "left", renamed: dict[str, str] | None = None
-    ) -> DataFrame:
-        """Join the table to the rows, with its columns ``renamed`` if need be.
+    def renamed(self, **new_names: str) -> "Lookup":
+        """The same lookup with some columns, keys included, renamed all at once."""
+        other = copy(self)
+        other.table = self.table.toDF(*[new_names.get(name, name) for name in self.table.columns])
+        other.keys = [new_names.get(key, key) for key in self.keys]
+        return other
 
-        ``spread_by`` is a column of the rows that varies within a key, such as a row number. The salt is
-        its hash, so a task that is run again sends every row to the same place.
+    def join(self, rows: DataFrame, spread_by: str, how: str = "left", counts: str | None = None) -> DataFrame:
+        """Join the table to the rows.
+
+        ``spread_by`` is a column of the rows that varies within a key, such as a row number. The salt is its
+        hash, so a task that is run again sends every row to the same place. If the table holds every repeated
+        key with its number of rows, name that column as ``counts`` to save a pass over the rows.
         """
-        renamed = renamed or {}
-        table = self.table.toDF(*[renamed.get(name, name) for name in self.table.columns])
-        keys = [renamed.get(key, key) for key in self.keys]
         if self.fits_broadcast:
-            return null_safe_join(rows, F.broadcast(table), keys, how)
-        salts = 4 * shuffle_partitions(rows.sparkSession)
-        salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-        copies = null_safe_join(salted.select(*keys, _SALT).distinct(), table, keys)
-        return null_safe_join(salted, copies, [*keys, _SALT], how).drop(_SALT)
+            return null_safe_join(rows, F.broadcast(self.table), self.keys, how)
+        n_tasks = shuffle_partitions(rows.sparkSession)
+        n_salts = F.lit(_SALTS_PER_TASK * n_tasks)
+        if counts:
+            n_salts = F.when(self._is_among_largest(counts, n_tasks), n_salts).otherwise(1)
+        salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), n_salts))
+        if counts:
+            copies = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        else:
+            copies = null_safe_join(salted.select(*self.keys, _SALT).distinct(), self.table, self.keys)
+        return null_safe_join(salted, copies, [*self.keys, _SALT], how).drop(_SALT)
+
+    def _is_among_largest(self, counts: str, n: int) -> Column:
+        """Whether a key is one of the ``n`` with most rows. No other key can hold more than one row in ``n``."""
+        key_hash = F.xxhash64(*self.keys)
+        largest = self.table.orderBy(F.desc(counts)).limit(n).select(key_hash).collect()
+        return key_hash.isin([row[0] for row in largest])

@@ -1,4 +1,4 @@
-"""Hospital stays set against the population, by county and by facility."""
+"""How much hospitals are used: stays per resident, catchment populations and occupied beds."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,6 +37,33 @@ def catchments(stays: DataFrame, populated: DataFrame) -> DataFrame:
     return totals.withColumn("stays_per_100k", per_100k("n_stays", "catchment_population"))
 
 
+def monthly_census(stays: DataFrame) -> DataFrame:
+    """Nights spent and most beds occupied, for each facility and month in which it had a patient overnight.
+
+    Stays aren't expanded into their nights. Each adds one bed on admission and frees it on discharge, and the
+    running sum of a facility's daily changes is its occupancy until the next change.
+    """
+    dated = require_keys(stays, ["facility_id", "admit_date", "discharge_date"]).filter("discharge_date > admit_date")
+    moves = dated.selectExpr("facility_id", "stack(2, admit_date, 1, discharge_date, -1) AS (day, change)")
+    in_time = Window.partitionBy("facility_id").orderBy("day")
+    levels = moves.groupBy("facility_id", "day").agg(F.sum("change").alias("change")).withColumns(
+        {"beds": F.sum("change").over(in_time), "last_night": F.date_sub(F.lead("day").over(in_time), 1)}
+    )
+    months = F.explode(F.sequence(F.trunc("day", "month"), "last_night", F.expr("INTERVAL 1 MONTH")))
+    nights = F.datediff(F.least("last_night", F.last_day("month")), F.greatest("day", "month")) + 1
+    patient_nights = F.sum(F.col("beds") * nights)
+    return levels.filter("beds > 0").withColumn("month", months).groupBy("facility_id", "month").agg(
+        patient_nights.alias("patient_nights"),
+        (patient_nights / F.day(F.last_day("month"))).alias("mean_beds"),
+        F.max("beds").alias("peak_beds"),
+    )
+
+
+def facility_bed_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each facility's patient nights and its mean and peak number of occupied beds, month by month."""
+    return monthly_census(read_stays(spark, data_dir))
+
+
 def diagnosis_chapter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute stays per 100,000 residents and their mean length for each county, year and diagnosis chapter."""
     return chapter_rates(read_stays(spark, data_dir), read_denominators(spark, data_dir))

@@ -116,25 +116,31 @@ def _row_counts() -> dict[str, Column]:
     return {"raw_rows": raw_rows, "duplicates_removed": raw_rows - clean_rows, "clean_rows": clean_rows}
 
 
-def discharge_checks(report_zeros: bool = False) -> list[Check]:
-    """The checks on standardized stays with ``n_copies``. Dates and lengths show a 0 only with ``report_zeros``."""
-    counts, quiet = _row_counts(), not report_zeros
-    return [
+def discharge_checks(fixed: bool = False) -> list[Check]:
+    """The checks on standardized stays with ``n_copies``.
+
+    Dates and lengths of stay are reported only if something is found. A ``fixed`` report always has the same
+    five rows instead: it includes the admission date and leaves out the other two.
+    """
+    counts = _row_counts()
+
+    def unparseable(date: str, only_if_found: bool) -> Check:
+        return Check(f"Unparseable {date}", "Set to NULL", F.count_if(F.isnull(date)), only_if_found=only_if_found)
+
+    checks = [
         Check(
             "Duplicate MRN + admit_date",
             "Removed; keep first occurrence",
             counts["duplicates_removed"],
             checked=counts["raw_rows"],
         ),
-        *[
-            Check(f"Unparseable {date}", "Set to NULL", F.count_if(F.isnull(date)), only_if_found=quiet)
-            for date in ("admit_date", "discharge_date")
-        ],
+        unparseable("admit_date", only_if_found=not fixed),
+        unparseable("discharge_date", only_if_found=True),
         Check(
             "LOS mismatch (calculated vs. recorded)",
             "Use calculated LOS; flag for review",
             F.count_if(los_mismatch()),
-            only_if_found=quiet,
+            only_if_found=True,
         ),
         Check(
             "Invalid age (< 0 or > 120; includes sentinels 999, -1)",
@@ -152,11 +158,13 @@ def discharge_checks(report_zeros: bool = False) -> list[Check]:
             F.count_if(F.col("zip_valid") == 0),
         ),
     ]
+    return [check for check in checks if not (fixed and check.only_if_found)]
 
 
 def discharge_findings(bills: DataFrame) -> DataFrame:
     """The quality findings alone, without storing the stays."""
-    stays = standardize_stays(keep_first_counted(bills, BILL_KEY, "row_no"))
+    checked = bills.drop("secondary_dx_icd10", "facility_id", "received_at")
+    stays = standardize_stays(keep_first_counted(checked, BILL_KEY, "row_no"))
     return quality_report(stays, DISCHARGE_DATASET, discharge_checks())
 
 
@@ -165,7 +173,7 @@ def discharge_stage(run: Run, data_dir: str, whole_numbers: bool = False) -> Dat
     with run.stage("discharges_whole_numbers" if whole_numbers else "discharges") as log:
         bills = read_bills(run.store.spark, data_dir).drop("received_at")
         stays = standardize_stays(keep_first_counted(bills, BILL_KEY, "row_no"), whole_numbers)
-        checks = discharge_checks(report_zeros=whole_numbers)
+        checks = discharge_checks(fixed=whole_numbers)
         return load_clean_table(run, log, stays, CLEAN_STAYS.names, _row_counts(), DISCHARGE_DATASET, checks)
 
 

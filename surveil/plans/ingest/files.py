@@ -39,7 +39,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Add the file's ``header_ok`` and the line's ``outcome``: ``header`` or one of ``LINE_OUTCOMES``."""
     first_line, first_header = F.min("line_no"), F.min(F.when(F.col("line_text").rlike(_HEADER), F.col("line_no")))
     files = lines.groupBy("file_name").agg(
-        first_line.alias("first_line"), first_line.eqNullSafe(first_header).alias("header_ok")
+        first_line.alias("first_line"), first_line.eqNullSafe(first_header).alias("header_ok"), F.count("*").alias("n")
     )
     outcome = (
         F.when(F.col("line_no") == F.col("first_line"), "header")
@@ -48,8 +48,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(_content().rlike(_RECORD), "loaded")
         .otherwise("malformed")
     )
-    judged = Lookup(files, ["file_name"]).join(lines, spread_by="line_no")
-    return judged.withColumn("outcome", outcome).drop("first_line")
+    judged = Lookup(files, ["file_name"]).join(lines, spread_by="line_no", counts="n")
+    return judged.withColumn("outcome", outcome).drop("first_line", "n")
 
 
 def parse_records(classified: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ from surveil.schemas import CELL
 from surveil.sources.store import Store
 
 
-def compare_sources(reportable: DataFrame, cells: DataFrame, conditions: DataFrame, denominators: DataFrame) -> DataFrame:
+def compare_sources(
+    reportable: DataFrame, cells: DataFrame, conditions: DataFrame, denominators: DataFrame
+) -> DataFrame:
     """Stays and registry cases of the listed conditions per cell; a source that lacks the cell counts 0."""
     hospital = placed_stays(reportable, "condition_name").groupBy(*CELL).agg(F.count("*").alias("hospital_stays"))
     registry = cells.join(conditions, "condition_name", "left_semi").select(
@@ -20,7 +22,7 @@ def compare_sources(reportable: DataFrame, cells: DataFrame, conditions: DataFra
         F.col("case_count").alias("registry_cases"),
         F.col("hospitalized_n").cast("long").alias("registry_hospitalized"),
     )
-    both = hospital.join(registry, CELL, "full").fillna(0, ["hospital_stays", "registry_cases", "registry_hospitalized"])
+    both = hospital.join(registry, CELL, "full").fillna(0)
     return link_denominators(both, denominators).select(
         *both.columns,
         per_100k("hospital_stays", "population_total").alias("stay_rate_100k"),

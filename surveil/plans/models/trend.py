@@ -40,11 +40,12 @@ def fit_trends(grid: DataFrame) -> DataFrame:
     """Fit each county and condition of zero-filled cells; the estimates are null where no finite fit exists."""
     t, count = F.col("year").cast("double") - BASE_YEAR, F.col("case_count")
     with_cases = F.when(count > 0, t)
+    point = F.struct(t.alias("t"), F.col("population_total").alias("population"))
     series = grid.groupBy("county_fips", "condition_name").agg(
         F.count("*").alias("n_years"),
         F.sum(count).alias("total_cases"),
         # One point per year.
-        F.sort_array(F.collect_list(F.struct(t.alias("t"), F.col("population_total").alias("population")))).alias("points"),
+        F.sort_array(F.collect_list(point)).alias("points"),
         F.min(t).alias("first_t"),
         F.max(t).alias("last_t"),
         F.try_divide(F.sum(t * count), F.sum(count)).alias("mean_t"),

@@ -1,6 +1,6 @@
 """Suspected outbreaks, made of alerts that touch in place and time."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveil.operators.graph import connected_components
@@ -15,27 +15,24 @@ def both_directions(neighbors: DataFrame) -> DataFrame:
     return borders.union(borders.select("neighbor_fips", "county_fips")).distinct()
 
 
-def _alert_id(week: Column, county: str) -> Column:
-    return F.struct(week.alias("week"), F.col(county).alias("county"), "condition_name")
-
-
 def cluster_alerts(alerts: DataFrame, neighbors: DataFrame) -> DataFrame:
     """One row per set of alerts that a chain of adjacent counties and weeks connects.
 
     Each alert names the few places and weeks that touch it, and those are looked up among the alerts.
     """
-    week = F.col("week_start")
-    alerts = checkpoint(alerts.withColumn("node", _alert_id(week, "county_fips")))
+    alerts = checkpoint(alerts.withColumn("node", F.monotonically_increasing_id()))
+    place, week = ["condition_name", "county_fips", "week_start"], F.col("week_start")
     next_week = F.date_add(week, 7)
-    nearby = F.explode(F.array(_alert_id(week, "neighbor_fips"), _alert_id(next_week, "neighbor_fips")))
-    across_borders = alerts.join(both_directions(neighbors), "county_fips").select("node", nearby.alias("touched"))
-    touched = across_borders.union(alerts.select("node", _alert_id(next_week, "county_fips")))
-    links = touched.join(alerts.select(F.col("node").alias("touched")), "touched", "left_semi")
+    at_home = alerts.select("node", "condition_name", "county_fips", next_week)
+    across_borders = alerts.join(both_directions(neighbors), "county_fips").select(
+        "node", "condition_name", "neighbor_fips", F.explode(F.array(week, next_week))
+    )
+    links = at_home.union(across_borders).toDF("touching", *place).join(alerts, place).select("touching", "node")
 
     labelled = alerts.join(connected_components(links), "node", "left")
     clusters = labelled.groupBy("condition_name", F.coalesce("component", "node").alias("cluster")).agg(
         F.min(week).alias("first_week"),
-        F.min("node").county.alias("first_county"),
+        F.min_by("county_fips", F.struct(week, "county_fips")).alias("first_county"),
         F.max(week).alias("last_week"),
         F.count("*").alias("n_alerts"),
         F.count_distinct("county_fips").alias("n_counties"),

@@ -53,7 +53,8 @@ def score_cylinders(cases: DataFrame, populated: DataFrame, zones: DataFrame, ma
     A week belongs to the year of its Wednesday, and a cylinder uses the populations of its last week.
     """
     year = F.year(F.date_add("last_week", 3))
-    counts = cases_by_week(cases).groupBy("condition_name", "county_fips", F.col("week_start").alias("last_week")).count()
+    week = F.col("week_start").alias("last_week")
+    counts = cases_by_week(cases).groupBy("condition_name", "county_fips", week).count()
     weekly = checkpoint(counts.withColumn("year", year).join(populated, COUNTY_YEAR, "left_semi"))
     summed = F.sum("count").alias("count")
 

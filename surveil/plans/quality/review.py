@@ -1,31 +1,34 @@
-"""Lists of single discharge records for someone to look at: re-submissions and doubtful lengths of stay."""
+"""Lists of single records for someone to look at: re-submissions, doubtful lengths and cases filed twice."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveil.operators.dedupe import flag_duplicates, keep_first_counted
-from surveil.operators.nulls import computed_once
+from surveil.operators.dedupe import flag_duplicates
+from surveil.operators.nulls import computed_once, require_keys
 from surveil.operators.skew import Lookup
 from surveil.plans.ingest.discharges import BILL_KEY, los_mismatch, read_bills, read_stays
+from surveil.plans.ingest.registry import read_first_cases
 from surveil.schemas import DISCHARGE_FIELDS
+from surveil.sources.scratch import checkpoint
 from surveil.sources.store import Store
 
 COMPARED_FIELDS = [name for name in DISCHARGE_FIELDS if name not in BILL_KEY]
+CASE_LIKENESS = ["condition_name", "county_fips", "report_date", "sex", "patient_age"]
 
 
 def conflicting_fields(bills: DataFrame) -> DataFrame:
     """One row per re-submitted bill and field in which it differs from its stay's first bill.
 
-    Each bill is compared with the first one only, and only stays with several bills are joined back.
+    Stays with several bills are found from the keys alone, and each of their bills meets only the first one.
     """
-    bills = bills.select(*BILL_KEY, "row_no", *COMPARED_FIELDS)
-    resubmitted = keep_first_counted(bills, BILL_KEY, "row_no").filter("n_copies > 1")
-    firsts = Lookup(resubmitted.select(*BILL_KEY, F.struct("row_no", *COMPARED_FIELDS).alias("kept")), BILL_KEY)
-    dropped = firsts.join(bills, spread_by="row_no", how="inner").filter("row_no != kept.row_no")
+    flagged = flag_duplicates(bills, BILL_KEY, "row_no").filter("n_copies > 1")
+    resubmitted = checkpoint(flagged.select("row_no", "kept_row_no", *COMPARED_FIELDS))
+    firsts = resubmitted.filter("row_no = kept_row_no").select("kept_row_no", F.struct(*COMPARED_FIELDS).alias("kept"))
+    dropped = Lookup(firsts, ["kept_row_no"]).join(resubmitted.filter("row_no != kept_row_no"), spread_by="row_no")
     comparisons = [
         F.struct(
             F.lit(name).alias("field"),
-            F.col("kept.row_no").alias("kept_row_no"),
+            "kept_row_no",
             F.col(f"kept.{name}").alias("kept_value"),
             F.col(name).alias("dropped_value"),
         )
@@ -42,6 +45,15 @@ def mismatched_lengths(stays: DataFrame) -> DataFrame:
     return computed_once(shown).filter(los_mismatch()).withColumn("difference_days", difference)
 
 
+def look_alike_cases(cases: DataFrame) -> DataFrame:
+    """The cases that agree with an earlier one in all of ``CASE_LIKENESS``, each pointing to the earliest."""
+    complete = checkpoint(require_keys(cases, CASE_LIKENESS, "row_no", "case_id"))
+    flagged = flag_duplicates(complete, CASE_LIKENESS, "row_no")
+    return flagged.filter("is_duplicate = 1").selectExpr(
+        "row_no", "case_id", *CASE_LIKENESS, "kept_row_no AS first_row_no", "n_copies AS n_alike"
+    )
+
+
 def flag_duplicate_discharges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark re-submitted bills instead of dropping them, and point each to the bill that is kept."""
     flagged = flag_duplicates(read_bills(spark, data_dir).select("row_no", *BILL_KEY), BILL_KEY, "row_no")
@@ -56,3 +68,8 @@ def resubmission_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def los_mismatch_review(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the stays whose recorded length contradicts their admission and discharge dates."""
     return Store(spark, output_dir).write("los_mismatch_review", mismatched_lengths(read_stays(spark, data_dir)))
+
+
+def suspected_duplicate_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List cases that may have been filed twice under different ids, which would inflate incidence."""
+    return look_alike_cases(read_first_cases(spark, data_dir))

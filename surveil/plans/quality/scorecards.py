@@ -61,6 +61,29 @@ def score_laboratories(reports: DataFrame) -> DataFrame:
     return cumulative.groupBy("source_lab").agg(*[F.sum(name).alias(name) for name in counts], *percentiles)
 
 
+def longest_silences(bills: DataFrame) -> DataFrame:
+    """Each facility's longest run of days between two deliveries, the earliest if several are as long.
+
+    ``bills_expected`` is what the facility sends in as many days on average; a large figure suggests a lost file.
+    """
+    sent = bills.dropna(subset=["facility_id"]).groupBy("facility_id", F.to_date("received_at").alias("day")).count()
+    # One row per day.
+    silent_days = F.datediff(F.lead("day").over(Window.partitionBy("facility_id").orderBy("day")), "day") - 1
+    longest, days_active = F.max("silent_days"), F.datediff(F.max("day"), F.min("day")) + 1
+    longest_first = F.when(F.col("silent_days") > 0, F.struct(-F.col("silent_days"), "day"))
+    return sent.withColumn("silent_days", F.zeroifnull(silent_days)).groupBy("facility_id").agg(
+        F.sum("count").alias("n_bills"),
+        F.date_add(F.min_by("day", longest_first), 1).alias("silent_from"),
+        longest.alias("silent_days"),
+        (longest * F.sum("count") / days_active).alias("bills_expected"),
+    )
+
+
+def facility_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the longest time that each facility sent nothing, and how many bills that would normally bring."""
+    return longest_silences(read_bills(spark, data_dir))
+
+
 def facility_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each facility, month by month, on re-submitted and faulty discharge records."""
     return score_facilities(read_bills(spark, data_dir))

@@ -25,7 +25,8 @@ def roll_up(cells: DataFrame, populated: DataFrame) -> DataFrame:
     counties = populated.withColumn("state", state_of(F.col("county_fips")))
     areas = [["year", "state"], ["year"]]
     levels = [*areas, *[[*area, "condition_name"] for area in areas]]
-    totals = cells.join(counties, COUNTY_YEAR).groupingSets(levels, "year", "state", "condition_name").agg(*cell_totals())
+    counted = cells.join(counties, COUNTY_YEAR)
+    totals = counted.groupingSets(levels, "year", "state", "condition_name").agg(*cell_totals())
     residents = counties.groupingSets(areas, "year", "state").agg(F.sum("population_total").alias("population"))
     rolled = null_safe_join(totals, residents, ["year", "state"])
     return rolled.withColumn("rate_100k", per_100k("total_cases", "population"))
@@ -57,7 +58,8 @@ def final_county_codes(changes: DataFrame) -> DataFrame:
 def recode_counties(cases: DataFrame, final_codes: DataFrame, denominators: DataFrame) -> DataFrame:
     """Yearly rates under the current county codes. Cases are counted first, and the counts are recoded."""
     filed = counted_cases(cases).groupBy(F.col("county_fips").alias("old_fips"), "year").count()
-    recoded = filed.join(final_codes, "old_fips", "left").withColumn("county_fips", F.coalesce("final_fips", "old_fips"))
+    current_code = F.coalesce("final_fips", "old_fips")
+    recoded = filed.join(final_codes, "old_fips", "left").withColumn("county_fips", current_code)
     moved = F.when(F.col("county_fips") != F.col("old_fips"), F.col("count")).otherwise(0)
     totals = recoded.groupBy(*COUNTY_YEAR).agg(F.sum("count").alias("total_cases"), F.sum(moved).alias("recoded_cases"))
     return link_denominators(totals, denominators).withColumn("rate_100k", per_100k("total_cases", "population_total"))

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from surveil.functions.numbers import per_100k
 from surveil.operators.grid import for_each_level
 from surveil.plans.ingest.denominators import read_denominators, read_population_rows
 from surveil.plans.rates.master import read_cells, warn_unmatched
@@ -23,7 +24,9 @@ def unmatched_cells(cells: DataFrame, denominators: DataFrame) -> DataFrame:
     keys = denominators.select(*COUNTY_YEAR, "population_total", F.lit(True).alias("has_year"))
     counties = denominators.select("county_fips", F.lit(True).alias("has_county")).distinct()
     reason = (
-        F.when(F.col("has_year"), "population_null").when(F.col("has_county"), "year_missing").otherwise("county_unknown")
+        F.when(F.col("has_year"), "population_null")
+        .when(F.col("has_county"), "year_missing")
+        .otherwise("county_unknown")
     )
     unmatched = cells.join(keys, COUNTY_YEAR, "left").filter(F.isnull("population_total"))
     return unmatched.join(counties, "county_fips", "left").select(*CELL, "case_count", reason.alias("reason"))
@@ -92,3 +95,10 @@ def denominator_grid_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_denominator_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the populations that are missing from the growth between a county's known years."""
     return estimate_populations(read_denominators(spark, data_dir))
+
+
+def gap_filled_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute every cell's incidence, from an estimated population where none is given, and say which it is."""
+    cells = read_cells(spark, data_dir).select(*CELL, "case_count")
+    linked = cells.join(fill_denominator_gaps(spark, data_dir), COUNTY_YEAR, "left").fillna("none", ["method"])
+    return linked.withColumn("rate_100k", per_100k("case_count", "population_estimate"))

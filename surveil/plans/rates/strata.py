@@ -96,7 +96,8 @@ def standardize_indirectly(strata: DataFrame, denominators: DataFrame, condition
     all_counties = Window.partitionBy("condition_name", "year")
 
     def expected_in(band: str) -> Column:
-        return _population(band) * (F.sum(_cases(band)).over(all_counties) / F.sum(_population(band)).over(all_counties))
+        overall_rate = F.sum(_cases(band)).over(all_counties) / F.sum(_population(band)).over(all_counties)
+        return _population(band) * overall_rate
 
     yearly = grid.fillna(0, [f"cases_{band}" for band in AGE_BANDS]).withColumn("expected", _over_bands(expected_in))
     totals = yearly.groupBy("county_fips", "condition_name").agg(

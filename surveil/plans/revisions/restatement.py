@@ -37,7 +37,9 @@ def apply_changes(table: KeyedTable, changes: DataFrame) -> None:
 def restatement_notice(changes: DataFrame) -> DataFrame:
     change = F.when(F.isnull("new"), "deleted").when(F.isnull("old"), "added").otherwise("updated")
     figures = [
-        F.col(side)[source].alias(f"{side}_{name}") for name, source in RESTATED_FIGURES.items() for side in ("old", "new")
+        F.col(side)[source].alias(
+            f"{side}_{name}"
+        ) for name, source in RESTATED_FIGURES.items() for side in ("old", "new")
     ]
     return changes.select(*CELL, change.alias("change"), *figures)
 

@@ -48,7 +48,8 @@ def entries_in_runs(entries: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
     """
     stage = _after("START: ")
     opened = F.when(stage.isNotNull(), F.struct(F.col("line_no").alias("start_line"), stage.alias("stage")))
-    following = previous_value(entries.withColumn("opened", opened), ["log_name"], "line_no", "opened", "open", block_size)
+    marked = entries.withColumn("opened", opened)
+    following = previous_value(marked, ["log_name"], "line_no", "opened", "open", block_size)
     run = F.coalesce("opened", "open")
     assigned = checkpoint(
         following.filter(run.isNotNull()).select(

@@ -14,8 +14,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs cycle through more generated classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Let Spark free checkpoint files once nothing refers to them.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -3,13 +3,14 @@
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` and ``Path`` objects of a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.exists(location)
 
 
@@ -20,7 +21,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted; none if the folder doesn't exist."""
-    filesystem, location = _resolve(spark, folder)
+    filesystem, location = resolve(spark, folder)
     if not filesystem.exists(location):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))

@@ -7,19 +7,19 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from surveil.sources.filesystem import resolve
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may do without the setting."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
         if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="surveil-")
-    if not in_use:
         context.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -30,9 +30,18 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and continue from the stored copy."""
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows now and continue from a copy in a new Parquet folder, which lasts until the application ends.
+
+    ``DataFrame.checkpoint`` would hand on the size that the optimizer guessed for the old plan. Such guesses
+    multiply at every join, until an iterative job spends its time on their digits. A written table has a true
+    size to choose joins by, and later steps read only the columns they need.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.mode("errorifexists").parquet(folder)
+    filesystem, location = resolve(spark, folder)
+    filesystem.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def observed(rows: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:

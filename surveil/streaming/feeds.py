@@ -64,7 +64,9 @@ def append_to(stream: DataFrame, store: Store, name: str, *partition_by: str) ->
     return writer.partitionBy(*partition_by)
 
 
-def for_each_batch(stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def for_each_batch(
+    stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
     """Hand each batch's new or changed rows to ``apply``, which must tolerate getting the last batch again."""
     return _resumable(stream, store, name).outputMode("update").foreachBatch(apply)
 

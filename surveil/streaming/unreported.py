@@ -19,7 +19,7 @@ from surveil.sources.scratch import checkpoint
 from surveil.sources.store import Store
 from surveil.streaming.feeds import bill_feed, for_each_batch, report_feed, run_until_caught_up
 
-FIRST_BILLS = schema_of(mrn=TEXT, admit_date=TEXT, row_no=LONG)
+FIRST_BILLS = schema_of(mrn=TEXT, admit_date=TEXT, row_no=LONG, displaced_row_no=LONG)
 REPORT_PROFILES = schema_of(condition_name=TEXT, county_fips=TEXT, sex=TEXT, case_age=DOUBLE, report_day=INT)
 WORK_LIST = schema_of(
     row_no=LONG,
@@ -47,10 +47,11 @@ class UnreportedStays:
         """Take in one batch of rows that hold either a ``bill`` or a ``report``."""
         bills, reports = (arrivals.filter(F.isnotnull(kind)).select(f"{kind}.*") for kind in ("bill", "report"))
         self.seen_reports.append(case_profiles(clean_registry(reports)), batch)
-        leading = checkpoint(self._leading_bills(bills, batch))
-        self.seen_bills.append(leading, batch)
+        arrived = checkpoint(first_bills(bills))
+        leading = self.seen_bills.append(self._leading_bills(arrived, batch), batch)
 
-        stays = with_stay_profile(with_stay_condition(standardize_stays(leading), self.crosswalk))
+        stays = standardize_stays(arrived.join(leading, "row_no", "left_semi"))
+        stays = with_stay_profile(with_stay_condition(stays, self.crosswalk))
         new = require_keys(stays.dropna(subset=["condition_name"]), STAY_PROFILE, *WORK_LIST.names)
         displaced = leading.select(F.col("displaced_row_no").alias("row_no"), F.lit(True).alias("displaced")).dropna()
         listed = self.work_list.read(before=batch).join(displaced, "row_no", "left").withColumn("listed", F.lit(True))
@@ -61,10 +62,14 @@ class UnreportedStays:
         changes = judged.withColumn(DELETED, F.col("displaced") | F.col("reported"))
         self.work_list.upsert(changes.filter(F.col("listed") == F.col(DELETED)), batch)
 
-    def _leading_bills(self, bills: DataFrame, batch: int) -> DataFrame:
-        """The batch's bills that precede all earlier ones of their stay, with the row that each displaces."""
-        earlier = self.seen_bills.read(before=batch).groupBy(*BILL_KEY).agg(F.min("row_no").alias("displaced_row_no"))
-        compared = null_safe_join(first_bills(bills), earlier, BILL_KEY, "left")
+    def _leading_bills(self, arrived: DataFrame, batch: int) -> DataFrame:
+        """The arrived bills that precede all earlier ones of their stay, with the row that each displaces.
+
+        While a batch's keys are few enough to broadcast, the earlier keys are only scanned, not shuffled.
+        """
+        rivals = null_safe_join(self.seen_bills.read(before=batch), arrived, BILL_KEY, "left_semi")
+        earlier = rivals.groupBy(*BILL_KEY).agg(F.min("row_no").alias("displaced_row_no"))
+        compared = null_safe_join(arrived, earlier, BILL_KEY, "left")
         return compared.filter("displaced_row_no IS NULL OR row_no < displaced_row_no")
 
     def _reported(self, stays: DataFrame) -> Lookup:

@@ -36,7 +36,8 @@ class _Maker(random.Random):
         return self.choice([*odd, *MISSING] if self.random() < share else usual)
 
     def day(self) -> date:
-        return self.choice([date(2021, 3, 1)] * 4 + [date(2020, 12, 20), date(2023, 6, 1)]) + timedelta(self.randrange(45))
+        season = self.choice([date(2021, 3, 1)] * 4 + [date(2020, 12, 20), date(2023, 6, 1)])
+        return season + timedelta(self.randrange(45))
 
     def moment(self) -> datetime:
         return datetime.combine(self.day(), datetime.min.time()) + timedelta(hours=self.choice([0, 23.99, 24 * 20]))
@@ -71,13 +72,17 @@ class _Maker(random.Random):
             "outbreak_id": self.field([f"OB{n}" for n in range(30)], ["ob1"], 0.6),
             "hospitalized": self.field(["Yes", "Yes", "No"], ODD_ANSWERS),
             "died": self.field(["No", "No", "Yes"], ODD_ANSWERS),
-            "source_lab": self.field(["Lab A", 'Lab "B", north'], [" Clínica ", "a\\b", "#lab", "two\nlines", "x" * 5000]),
+            "source_lab": self.field(
+                ["Lab A", 'Lab "B", north'], [" Clínica ", "a\\b", "#lab", "two\nlines", "x" * 5000]
+            ),
         }
 
     def file_lines(self, known_bills: list[dict]) -> list[tuple]:
         header = ",".join(DISCHARGE_FIELDS)
         headers = [header, BOM + header + "\r", header.upper(), header + ",", header + "\r\r", "", header, header]
-        broken = ["", "\r", " ", header, "a,b", "," * 10, "," * 11, '"a' + "," * 10, 'a"b' + "," * 10, '"a"b' + "," * 10]
+        broken = [
+            "", "\r", " ", header, "a,b", "," * 10, "," * 11, '"a' + "," * 10, 'a"b' + "," * 10, '"a"b' + "," * 10,
+        ]
         quoted = ['"a,""b"""' + ',""' * 10 + "\r", '"NA"' + "," * 10 + "x\r\r", "a\rb" + "," * 10]
         lines = []
         for number, first in enumerate(headers):
@@ -93,18 +98,32 @@ class _Maker(random.Random):
         lines = []
         for log_name in ("a.log", "b.log", "c.log"):
             for line_no in range(1, 400):
-                stage, time = self.choice(["load", "load", "rates: all"]), f"{self.moment():%Y-%m-%d %H:%M:%S},{line_no:03d}"
-                finding = f"DQ | {self.choice(['Ages', 'Ages', 'Zip: 5 rows → odd'])}: {self.choice([0, 10, 20, 21])} rows → x"
+                stage = self.choice(["load", "load", "rates: all"])
+                time = f"{self.moment():%Y-%m-%d %H:%M:%S},{line_no:03d}"
+                check = self.choice(["Ages", "Ages", "Zip: 5 rows → odd"])
+                finding = f"DQ | {check}: {self.choice([0, 10, 20, 21])} rows → x"
                 usual = [f"START: {stage}", f"END: {stage}", "Loaded 1,000 raw rows from x", finding, finding, finding]
-                odd = ["Loaded 0 raw rows", "Loaded , raw rows", "Loaded 500 raw rows", "start: load", "END: load ", "DQ | x"]
-                entry = f"  {self.choice(['INFO'] * 6 + ['WARNING', 'ERROR', 'info'])}   {self.field(usual, odd) or 'text'}"
-                prefix = self.choice([time] * 12 + ["2021-02-30 01:00:00,000", "2021-03-01 25:00:00,000", f" {time}", ""])
+                odd = [
+                    "Loaded 0 raw rows",
+                    "Loaded , raw rows",
+                    "Loaded 500 raw rows",
+                    "start: load",
+                    "END: load ",
+                    "DQ | x",
+                ]
+                level = self.choice(["INFO"] * 6 + ["WARNING", "ERROR", "info"])
+                entry = f"  {level}   {self.field(usual, odd) or 'text'}"
+                prefix = self.choice(
+                    [time] * 12 + ["2021-02-30 01:00:00,000", "2021-03-01 25:00:00,000", f" {time}", ""]
+                )
                 lines.append((log_name, line_no, prefix + entry))
         return lines
 
 
 def _denominators() -> list[tuple]:
-    rows = [(county, year, 1600 + year % 3, 790, 800, 400, 300) for county in COUNTIES[:2] for year in range(2020, 2024)]
+    rows = [
+        (county, year, 1600 + year % 3, 790, 800, 400, 300) for county in COUNTIES[:2] for year in range(2020, 2024)
+    ]
     return rows + [
         ("1001", 2021, 1500, None, 900, 400, 300),
         ("01003", 2020, 1601, 790, 800, 400, 300),
@@ -125,10 +144,14 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
 
     def numbered(rows: list[dict]) -> list[dict]:
         numbers = make.sample(range(1, 2 * len(rows)), len(rows))
-        return [{**row, "row_no": row_no, "received_at": make.moment()} for row, row_no in zip(rows, numbers, strict=True)]
+        return [
+            {**row, "row_no": row_no, "received_at": make.moment()} for row, row_no in zip(rows, numbers, strict=True)
+        ]
 
     bills = [make.bill() for _ in range(700)]
-    bills += make.choices(bills, k=60) + [{**make.bill(), "mrn": "MRN1", "admit_date": "2021-03-09"} for _ in range(300)]
+    bills += make.choices(bills, k=60) + [
+        {**make.bill(), "mrn": "MRN1", "admit_date": "2021-03-09"} for _ in range(300)
+    ]
     updates = [
         (
             update_id,
@@ -143,7 +166,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
     ]
     numbers = [f"MRN{n}" for n in range(40, 140)]
     chain = make.sample([f"LINK{n}" for n in range(40)], 40)
-    notices = [(make.field(numbers, ["MRN0000000000"]) or "NA", make.field(numbers, ["MRN0000000000"])) for _ in range(70)]
+    notices = [
+        (make.field(numbers, ["MRN0000000000"]) or "NA", make.field(numbers, ["MRN0000000000"])) for _ in range(70)
+    ]
     successors = {"09001": "09002", "09002": "09004", "09004": "01001", "09003": "09005", "09005": "09007"}
     successors |= {"09007": "09005", "09009": "09009", "03001": "88888"}
     return {
@@ -153,10 +178,14 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
         "discharge_file_lines": make.file_lines(bills),
         "case_updates": updates + make.choices(updates, k=40),
         "mrn_merges": [(*pair, make.moment()) for pair in [*notices, *zip(chain, chain[1:], strict=False), ("X", "X")]],
-        "link_reviews": [(n, make.randrange(2400), make.randrange(2000), make.choice([0, 1, None, 2])) for n in range(400)],
+        "link_reviews": [
+            (n, make.randrange(2400), make.randrange(2000), make.choice([0, 1, None, 2])) for n in range(400)
+        ],
         "run_log_lines": make.log_lines(),
         "condition_crosswalk": [(code, name, "Bacterial") for name, code in CONDITIONS.items()]
         + [("A02.1", "Salmonella", "Bacterial"), ("A054", "Vibria", "Bacterial"), ("B15.9", "Hepatitis A", "Viral")],
         "county_code_changes": [(old, new, date(2019, 1, 1)) for old, new in successors.items()],
-        "county_neighbors": [("01001", "01003"), ("01003", "01001"), ("01003", "01003"), ("01005", "02001"), ("77777", "01001")],
+        "county_neighbors": [
+            ("01001", "01003"), ("01003", "01001"), ("01003", "01003"), ("01005", "02001"), ("77777", "01001"),
+        ],
     }

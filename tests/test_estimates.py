@@ -65,4 +65,5 @@ def test_sample_is_stratified_weighted_and_unbiased(spark, data_dir):
 def test_sample_depends_on_the_seed_only(spark, awkward):
     stays = read_stays(spark, awkward)
     sample = rows_of(stratified_sample(stays, seed=1))
-    assert rows_of(stratified_sample(stays.repartition(7), seed=1)) == sample != rows_of(stratified_sample(stays, seed=2))
+    assert rows_of(stratified_sample(stays.repartition(7), seed=1)) == sample
+    assert rows_of(stratified_sample(stays, seed=2)) != sample

@@ -25,17 +25,23 @@ def assert_maps(spark, function, expected: dict, kind="string") -> None:
 
 
 def test_strip_removes_all_unicode_white_space_and_nothing_else(spark):
-    spaces = "".join(char for char in map(chr, range(sys.maxunicode)) if char.isspace() and char not in "\x1c\x1d\x1e\x1f")
+    spaces = "".join(
+        char for char in map(chr, range(sys.maxunicode)) if char.isspace() and char not in "\x1c\x1d\x1e\x1f"
+    )
     kept = "\N{ZERO WIDTH SPACE}a"
     assert_maps(spark, text.strip, {f"{spaces}a b{spaces}": "a b", "\t a\r\n": "a", kept: kept, " ": "", None: None})
 
 
 def test_zero_pad_never_cuts(spark):
-    assert_maps(spark, codes.area_code, {"1001": "01001", f" 501{NBSP}": "00501", "010010": "010010", " ": "00000", None: None})
+    assert_maps(
+        spark, codes.area_code, {"1001": "01001", f" 501{NBSP}": "00501", "010010": "010010", " ": "00000", None: None}
+    )
 
 
 def test_title_case_capitalizes_every_run_of_letters(spark):
-    expected = {"E. coli O157:H7": "E. Coli O157:H7", "HÉPATITIS  a": "Hépatitis  A", "they're": "They'Re", "": "", None: None}
+    expected = {
+        "E. coli O157:H7": "E. Coli O157:H7", "HÉPATITIS  a": "Hépatitis  A", "they're": "They'Re", "": "", None: None,
+    }
     assert_maps(spark, text.title_case, expected)
 
 
@@ -47,7 +53,9 @@ def test_title_case_agrees_with_python(spark, values):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_to_number_accepts_only_finite_ascii_decimals(spark, ansi):
-    readable = {"45": 45, " 45\t": 45, "007": 7, "1e3": 1000, "45.5": 45.5, "+.5": 0.5, "5.": 5, "-1": -1, "9" * 12: 1e12 - 1}
+    readable = {
+        "45": 45, " 45\t": 45, "007": 7, "1e3": 1000, "45.5": 45.5, "+.5": 0.5, "5.": 5, "-1": -1, "9" * 12: 1e12 - 1,
+    }
     unreadable = ["45d", "4f", "NaN", "inf", "Infinity", "1e999", "-1e999", "0x10", "４２", "4 5", "1,5", ".", "", None]
     with setting(spark, "spark.sql.ansi.enabled", ansi):
         assert_maps(spark, numbers.to_number, readable | dict.fromkeys(unreadable))
@@ -75,7 +83,9 @@ def test_rate_needs_a_divisor(spark):
     assert_maps(spark, lambda _: numbers.per_100k(F.lit(1), "value"), {50_000: 2, 0: None, -5: None}, "long")
 
 
-@pytest.mark.parametrize(("values", "mean"), [([1.01, 1.02], 1.02), ([1.02, 1.03, None], 1.02), ([0.1, 0.2, 0.4], 0.23), ([None], None)])
+@pytest.mark.parametrize(
+    ("values", "mean"), [([1.01, 1.02], 1.02), ([1.02, 1.03, None], 1.02), ([0.1, 0.2, 0.4], 0.23), ([None], None)]
+)
 def test_mean_of_rounded_breaks_exact_ties_to_even(spark, values, mean):
     assert frame(spark, "rate double", *values).agg(numbers.mean_of_rounded(F.col("rate"), 2)).first()[0] == mean
 
@@ -103,7 +113,15 @@ def test_weeks_run_from_sunday_to_saturday(spark):
 
 
 def test_sex_codes(spark):
-    strict = {"M": "Male", "1": "Male", "FEMALE": "Female", "male": "Unknown", "0": "Unknown", "UNK": "Unknown", None: "Unknown"}
+    strict = {
+        "M": "Male",
+        "1": "Male",
+        "FEMALE": "Female",
+        "male": "Unknown",
+        "0": "Unknown",
+        "UNK": "Unknown",
+        None: "Unknown",
+    }
     assert_maps(spark, lambda code: codes.standardize_codes(code, SEX_CODES), strict)
     lenient = strict | {"male": "Male", "0": "Female"}
     assert_maps(spark, lambda code: codes.standardize_codes(code, LENIENT_SEX_CODES, ignore_case=True), lenient)
@@ -111,7 +129,9 @@ def test_sex_codes(spark):
 
 
 def test_diagnosis_codes(spark):
-    chapters = {"J18.9": "Respiratory", "c34": "Neoplasms", " J18": "Unknown", "U07": "Unknown", "": "Unknown", None: "Unknown"}
+    chapters = {
+        "J18.9": "Respiratory", "c34": "Neoplasms", " J18": "Unknown", "U07": "Unknown", "": "Unknown", None: "Unknown",
+    }
     assert_maps(spark, lambda code: codes.prefix_category(code, ICD10_CHAPTERS), chapters)
     assert_maps(spark, codes.diagnosis_key, {" a02.0\t": "A020", ".": "", None: None})
 
@@ -127,4 +147,8 @@ def test_flags(spark):
     assert_maps(spark, flags.yes_no, {"Yes": 1, "No": 0, "yes": None, "Unknown": None, None: None})
     assert_maps(spark, flags.present_flag, {"OB1": 1, " ": 1, "": 0, None: 0})
     assert_maps(spark, flags.null_flag, {"": 0, None: 1})
-    assert_maps(spark, lambda name: flags.keyword_flags(name, {"is_ecoli": "COLI"})["is_ecoli"], {"e. coli": 1, "col": 0, None: 0})
+    assert_maps(
+        spark,
+        lambda name: flags.keyword_flags(name, {"is_ecoli": "COLI"})["is_ecoli"],
+        {"e. coli": 1, "col": 0, None: 0},
+    )

@@ -46,7 +46,8 @@ def test_hospitalization_model_learns_nothing_from_test_rows(spark, tmp_path):
 def test_length_of_stay_model_beats_the_mean(spark, small):
     scored = result_of(spark, "expected_length_of_stay", small)
     train, test = (scored[scored.split == split] for split in ("train", "test"))
-    error, baseline = (((test.los_days_calculated - guess) ** 2).mean() for guess in (test.expected_days, train.los_days_calculated.mean()))
+    error = ((test.los_days_calculated - test.expected_days) ** 2).mean()
+    baseline = ((test.los_days_calculated - train.los_days_calculated.mean()) ** 2).mean()
     assert error <= 0.7 * baseline
     assert len(scored) == specified(small, "ingest_discharges").num_rows and scored.expected_days.between(0, 365).all()
 
@@ -60,7 +61,9 @@ def test_length_of_stay_model_ignores_unusable_lengths_and_copes_with_unseen_inp
         {"mrn": "MRN4", "admit_date": "2023-01-01", "discharge_date": "2023-04-01", "primary_dx_icd10": "Z99"},
     )
     scored = JOBS["expected_length_of_stay"](spark, data_folder(tmp_path, hospital_discharges=stays))
-    assert rows_of(scored, "row_no", "split", "expected_days") == [(1, "train", 3), (2, "unlabeled", 3), (3, "unlabeled", 3), (4, "test", 3)]
+    assert rows_of(scored, "row_no", "split", "expected_days") == [
+        (1, "train", 3), (2, "unlabeled", 3), (3, "unlabeled", 3), (4, "test", 3),
+    ]
 
 
 def test_link_scores_agree_with_held_out_verdicts(spark, small):
@@ -73,16 +76,21 @@ def test_every_pair_of_existing_rows_is_scored(spark, awkward):
     scored = JOBS["score_reviewed_links"](spark, awkward).filter("probability BETWEEN 0 AND 1")
     expected = """
         SELECT review_id, is_match, coalesce(is_match NOT IN (0, 1), true) AS unlabeled FROM link_reviews
-        WHERE registry_row_no IN (SELECT row_no FROM disease_registry) AND discharge_row_no IN (SELECT row_no FROM hospital_discharges)
+        WHERE registry_row_no IN (SELECT row_no FROM disease_registry)
+              AND discharge_row_no IN (SELECT row_no FROM hospital_discharges)
     """
-    assert_same_table(scored.selectExpr("review_id", "is_match", "split = 'unlabeled' AS unlabeled"), run_sql(awkward, expected))
+    assert_same_table(
+        scored.selectExpr("review_id", "is_match", "split = 'unlabeled' AS unlabeled"), run_sql(awkward, expected)
+    )
 
 
 @pytest.mark.parametrize("folder", ["small", "awkward"])
 def test_trends_solve_the_likelihood_equations(spark, request, folder):
     data_dir, series = request.getfixturevalue(folder), defaultdict(list)
     for cell in specified(data_dir, "listed_grid").to_pylist():
-        series[cell["county_fips"], cell["condition_name"]].append((cell["year"] - 2020, cell["population_total"], cell["case_count"]))
+        series[cell["county_fips"], cell["condition_name"]].append(
+            (cell["year"] - 2020, cell["population_total"], cell["case_count"])
+        )
     fits = rows_of(JOBS["incidence_trend_model"](spark, data_dir))
     assert [fit[:2] for fit in fits] == sorted(series)
     for county, condition, n_years, total, rate, ratio in fits:

@@ -20,7 +20,9 @@ from surveil.operators.quality import Check, quality_report
 from surveil.operators.skew import Lookup
 from tests.support import frame, physical_plan, rows_of
 
-COPIES = [("a", 3, "late"), ("a", 1, None), ("a", 2, "mid"), (None, 5, "y"), (None, 4, "x"), ("", 7, "e"), ("b", 6, "z")]
+COPIES = [
+    ("a", 3, "late"), ("a", 1, None), ("a", 2, "mid"), (None, 5, "y"), (None, 4, "x"), ("", 7, "e"), ("b", 6, "z"),
+]
 FIRSTS = [(None, 4, "x"), ("", 7, "e"), ("a", 1, None), ("b", 6, "z")]
 
 
@@ -107,7 +109,9 @@ def sparse_series():
 
 
 def _series_frame(spark, series):
-    return frame(spark, "key string, n long, value long", *[(key, *row) for key, rows in series.items() for row in rows])
+    return frame(
+        spark, "key string, n long, value long", *[(key, *row) for key, rows in series.items() for row in rows]
+    )
 
 
 @pytest.mark.parametrize("block_size", [1, 4, 16, 10_000])
@@ -134,15 +138,17 @@ def test_trailing_sums_cross_blocks(spark, sparse_series, block_size):
 
 def test_a_long_interval_bridges_the_short_ones_within_it(spark):
     days = [(1, 10), (2, 3), (11, 12), (14, 14), (14, 15)]
-    intervals = frame(spark, "key int, first date, last date", *[(0, date(2021, 1, a), date(2021, 1, b)) for a, b in days])
+    intervals = frame(
+        spark, "key int, first date, last date", *[(0, date(2021, 1, a), date(2021, 1, b)) for a, b in days]
+    )
     spells = with_spell_start(intervals, ["key"], "first", "last", max_gap=1)
     assert [start.day for _, start in rows_of(spells, "first", "spell_start")] == [1, 1, 1, 14, 14]
 
 
 def test_band_join_finds_each_close_pair_once(spark):
-    make = random.Random(2)
+    make, ages = random.Random(2), [None, 1e300, *[half / 2 for half in range(-4, 8)]]
     left, right = (
-        [(n, make.choice("ab"), make.choice([None, 1e300, *[half / 2 for half in range(-4, 8)]]), make.randrange(-30, 30)) for n in range(150)]
+        [(n, make.choice("ab"), make.choice(ages), make.randrange(-30, 30)) for n in range(150)]
         for _ in range(2)
     )
     expected = [
@@ -195,7 +201,9 @@ def test_quality_report_shows_hides_or_renames_checks_without_findings(spark):
     numbers = frame(spark, "n int", 1, 2, None)
     found = [("set", name, 1, "fix", 3) for name in ("always", "optional", "renamed")]
     assert rows_of(quality_report(numbers, "set", checks("n = 1"))) == found
-    assert rows_of(quality_report(numbers, "set", checks("n = 9"))) == [("set", "always", 0, "fix", 3), ("set", "sound", 0, "nothing", 3)]
+    assert rows_of(quality_report(numbers, "set", checks("n = 9"))) == [
+        ("set", "always", 0, "fix", 3), ("set", "sound", 0, "nothing", 3),
+    ]
 
 
 def test_profiles(spark):
@@ -211,4 +219,5 @@ def test_profiles(spark):
         ("b", 2, 2.0, pytest.approx(2**0.5), 1.0, 3.0),
     ]
     assert rows_of(missing_counts(rows, ["n"])) == [("n", 3, 1)]
-    assert rows_of(distinct_counts(rows, ["kind", "n"])) == rows_of(distinct_counts(rows, ["kind", "n"], exact=False)) == [(2, 3)]
+    for exact in (True, False):
+        assert rows_of(distinct_counts(rows, ["kind", "n"], exact)) == [(2, 3)]

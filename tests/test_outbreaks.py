@@ -26,7 +26,9 @@ def test_reaching_the_threshold_exactly_is_no_alert(spark, tmp_path):
     weekly = {"01001": [*baseline, 8], "01002": [*baseline, 9]}
     cases = [case(county, week) for county, counts in weekly.items() for week, n in enumerate(counts) for _ in range(n)]
     alerts = JOBS["weekly_excess_alerts"](spark, data_folder(tmp_path, disease_registry=reports(*cases)))
-    assert rows_of(alerts.filter("case_count >= 8")) == [("01002", "Salmonella", SUNDAY + timedelta(weeks=8), 9, 2.0, 2.0)]
+    assert rows_of(alerts.filter("case_count >= 8")) == [
+        ("01002", "Salmonella", SUNDAY + timedelta(weeks=8), 9, 2.0, 2.0),
+    ]
 
 
 def background() -> list[tuple[str, int]]:
@@ -56,9 +58,12 @@ def searched_plainly(cases: list[tuple[str, int]]) -> list[tuple]:
             spans = []
             for first in range(last, last - 6, -1):
                 cells = {(county, week) for county in members for week in range(first, last + 1)}
-                inside, total = sum(counts[cell] for cell in cells), sum(n for (_, week), n in counts.items() if first <= week <= last)
+                inside = sum(counts[cell] for cell in cells)
+                total = sum(n for (_, week), n in counts.items() if first <= week <= last)
                 expected = total * sum(map(RESIDENTS.get, members)) / sum(RESIDENTS.values())
-                score = sum(n * math.log(n / e) for n, e in [(inside, expected), (total - inside, total - expected)] if n)
+                score = sum(
+                    n * math.log(n / e) for n, e in [(inside, expected), (total - inside, total - expected)] if n
+                )
                 if inside > expected and n_searched * math.exp(-score) <= 0.05:
                     weeks = [SUNDAY + timedelta(weeks=week) for week in (first, last)]
                     figures = [inside, pytest.approx(expected), pytest.approx(n_searched * math.exp(-score))]

@@ -28,7 +28,8 @@ def test_denominators_are_broadcast_by_their_size(spark, tiny):
 
 
 def test_nothing_is_broadcast_beyond_the_limit(spark, no_broadcast, tiny):
-    assert "Broadcast" not in physical_plan(read_master(spark, tiny)) + physical_plan(harmonize_condition_names(spark, tiny))
+    assert "Broadcast" not in physical_plan(read_master(spark, tiny))
+    assert "Broadcast" not in physical_plan(harmonize_condition_names(spark, tiny))
 
 
 def test_duplicates_are_thinned_out_before_the_only_shuffle(spark, tiny):

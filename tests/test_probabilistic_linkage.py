@@ -21,14 +21,18 @@ def test_candidate_counts_equal_those_of_comparing_all_pairs(spark):
     expected = defaultdict(list)
     for case, stay in product(cases, stays):
         age, lag = (None if None in (case[n], stay[n]) else case[n] - stay[n] for n in (4, 5))
-        agrees = {name: case[n] is not None and case[n] == stay[n] for n, name in enumerate(["county", "sex", "condition"], 1)}
+        agrees = {
+            name: case[n] is not None and case[n] == stay[n] for n, name in enumerate(["county", "sex", "condition"], 1)
+        }
         agrees |= {"age": age in range(-1, 2), "date": lag in range(-3, 15)}
         wrong = [name for name, same in agrees.items() if not same] or ["none"]
         if len(wrong) == 1:
             expected[case[0], wrong[0], age if agrees["age"] else None, lag if agrees["date"] else None].append(stay[0])
 
     fields = "county string, sex string, condition string, age int, date int"
-    counted = count_candidates(frame(spark, f"profile long, {fields}", *cases), frame(spark, f"stay long, {fields}", *stays))
+    counted = count_candidates(
+        frame(spark, f"profile long, {fields}", *cases), frame(spark, f"stay long, {fields}", *stays)
+    )
     assert {row[:4]: row[4:] for row in rows_of(counted)} == {
         pattern: (len(found), found[0] if len(found) == 1 else None) for pattern, found in expected.items()
     }
@@ -41,7 +45,9 @@ def test_links_agree_with_clerks(spark, small, tmp_path):
     linked = [pair["is_match"] for pair in verdicts if (pair["registry_row_no"], pair["discharge_row_no"]) in links]
     assert sum(linked) / len(linked) >= 0.9
     assert sum(linked) / sum(pair["is_match"] for pair in verdicts) >= 0.75
-    assert {field for (field,) in rows_of(result, "wrong_field")} == {"none", "county", "sex", "condition", "age", "date"}
+    assert {
+        field for (field,) in rows_of(result, "wrong_field")
+    } == {"none", "county", "sex", "condition", "age", "date"}
 
     learned = {row[:2]: row[2] for row in rows_of(spark.read.parquet(f"{tmp_path}/linkage_model"))}
     assert learned["status", "Yes"] > 10 * learned["status", "No"]
@@ -50,8 +56,16 @@ def test_links_agree_with_clerks(spark, small, tmp_path):
 @pytest.mark.parametrize("folder", ["awkward", "empty"])
 def test_every_case_has_one_row_and_no_stay_is_linked_twice(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    result = rows_of(JOBS["probabilistic_record_linkage"](spark, data_dir), "registry_row_no", "discharge_row_no", "probability", "is_link")
-    unidentified = [case["row_no"] for case in specified(data_dir, "ingest_registry").to_pylist() if case["case_id"] is None]
+    result = rows_of(
+        JOBS["probabilistic_record_linkage"](spark, data_dir),
+        "registry_row_no",
+        "discharge_row_no",
+        "probability",
+        "is_link",
+    )
+    unidentified = [
+        case["row_no"] for case in specified(data_dir, "ingest_registry").to_pylist() if case["case_id"] is None
+    ]
     assert [row[0] for row in result] == sorted(specified(data_dir, "first_cases")["row_no"].to_pylist() + unidentified)
     stays = [stay for _, stay, _, is_link in result if is_link]
     assert len(stays) == len(set(stays))

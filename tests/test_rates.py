@@ -21,7 +21,9 @@ def published(folder) -> list[dict]:
 
 def test_master_table_by_hand(spark, tmp_path):
     cell = [{"died": "Yes", "outbreak_id": "OB1"}, {"hospitalized": "Unknown"}, *[{"hospitalized": "No"}] * 14]
-    strays = [{"county_fips": "02002", "case_id": None, "hospitalized": None}, {"county_fips": None}, {"report_date": "x"}]
+    strays = [
+        {"county_fips": "02002", "case_id": None, "hospitalized": None}, {"county_fips": None}, {"report_date": "x"},
+    ]
     populations = [("1001", 2021, 35_594), ("01001", 2021, 30_000)]
     data = data_folder(tmp_path, disease_registry=reports(*cell, *strays), population_denominators=populations)
 
@@ -61,14 +63,17 @@ def test_master_does_not_depend_on_partitioning(spark, no_broadcast, awkward):
 
 def test_expected_and_observed_cases_balance(spark, tiny):
     totals = JOBS["standardized_incidence_ratio"](spark, tiny).groupBy("condition_name").sum("observed", "expected")
-    assert [observed for _, observed, _ in rows_of(totals)] == pytest.approx([expected for *_, expected in rows_of(totals)])
+    _, observed, expected = zip(*rows_of(totals), strict=True)
+    assert observed == pytest.approx(expected)
 
 
 def test_published_files_are_in_order_across_parts(spark, no_broadcast, awkward, tmp_path):
     JOBS["county_year_rates"](spark, awkward, str(tmp_path))
     JOBS["condition_summary"](spark, awkward, str(tmp_path))
     counties = [(row["county_fips"], int(row["year"])) for row in published(tmp_path / "county_year_rates")]
-    conditions = [(-int(row["total_cases"]), row["condition_name"]) for row in published(tmp_path / "condition_summary")]
+    conditions = [
+        (-int(row["total_cases"]), row["condition_name"]) for row in published(tmp_path / "condition_summary")
+    ]
     assert len(list(tmp_path.glob("county_year_rates/*.csv"))) > 1
     assert counties == sorted(counties) and conditions == sorted(conditions) and len(conditions) > 10
 

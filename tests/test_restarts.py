@@ -13,7 +13,16 @@ from surveil.schemas import CELL, MASTER
 from surveil.sources.audit import read_audit_log
 from surveil.sources.batches import KeyedTable
 from surveil.sources.store import Store
-from tests.support import Stopped, assert_same_table, data_folder, reports, rows_of, run_sql, specified, stop_after_writing
+from tests.support import (
+    Stopped,
+    assert_same_table,
+    data_folder,
+    reports,
+    rows_of,
+    run_sql,
+    specified,
+    stop_after_writing,
+)
 
 MONDAY, TUESDAY = datetime(2024, 7, 1, 2), datetime(2024, 7, 2, 2)
 
@@ -27,7 +36,8 @@ def test_full_run_survives_a_stop_in_every_stage(spark, awkward, tmp_path):
             published_path(spark, output, MONDAY, table)
 
     for _ in range(2):
-        assert_same_table(full_run_with_restart(spark, awkward, output, MONDAY), specified(awkward, "full_run_with_restart"))
+        counts = full_run_with_restart(spark, awkward, output, MONDAY)
+        assert_same_table(counts, specified(awkward, "full_run_with_restart"))
     statements = {
         "discharges_clean": "ingest_discharges",
         "registry_clean": "ingest_registry",
@@ -36,7 +46,8 @@ def test_full_run_survives_a_stop_in_every_stage(spark, awkward, tmp_path):
         "annual_trend": "annual_case_trend",
     }
     for table, statement in statements.items():
-        assert_same_table(spark.read.parquet(published_path(spark, output, MONDAY, table)), specified(awkward, statement))
+        stored = spark.read.parquet(published_path(spark, output, MONDAY, table))
+        assert_same_table(stored, specified(awkward, statement))
     starts = read_audit_log(spark, output).filter("event = 'start'").groupBy("stage").count()
     assert dict(rows_of(starts)) == {"discharges": 2, "registry": 2, "rates": 2, "summaries": 2}
     with pytest.raises(UnfinishedStageError):
@@ -54,9 +65,11 @@ def test_update_batches_may_overlap_repeat_stop_and_come_in_any_order(spark, awk
 
     assert_same_table(table.cases.read(), specified(awkward, "apply_case_updates"))
     ignored = """
-        SELECT DISTINCT update_id, if(change_type IN ('amend', 'retract'), 'unknown_case', 'unknown_change_type') AS reason
+        SELECT DISTINCT update_id,
+               if(change_type IN ('amend', 'retract'), 'unknown_case', 'unknown_change_type') AS reason
         FROM case_updates u
-        WHERE change_type NOT IN ('amend', 'retract') OR NOT EXISTS (FROM disease_registry r WHERE r.case_id = u.case_id)
+        WHERE change_type NOT IN ('amend', 'retract')
+              OR NOT EXISTS (FROM disease_registry r WHERE r.case_id = u.case_id)
     """
     assert_same_table(table.quarantine.read().select("update_id", "reason"), run_sql(awkward, ignored))
 
@@ -85,4 +98,5 @@ def test_only_years_with_late_reports_are_rewritten(spark, tmp_path):
     first_published = (table / "_SUCCESS").stat().st_mtime_ns
     rewritten = {file.parent.name for file in table.glob("*/*.parquet") if file.stat().st_mtime_ns > first_published}
     assert rewritten == {"year=2020"}
-    assert_same_table(Store(spark, f"{tmp_path}/out").read("master_by_year", MASTER), specified(data, "master_incidence"))
+    stored = Store(spark, f"{tmp_path}/out").read("master_by_year", MASTER)
+    assert_same_table(stored, specified(data, "master_incidence"))

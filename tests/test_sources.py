@@ -24,10 +24,15 @@ def store(spark, tmp_path):
 
 def test_csv_extract_is_read_as_text_by_column_name(spark, tmp_path):
     header = ",".join(["comment", *reversed(DISCHARGE_FIELDS)])
-    (tmp_path / "hospital_discharges.csv").write_text(f'{header}\r\nx,01001,"FAC ""1"", east",00501,NA, 40 ,,A02,3,b,a,007\r\ncut,1\r\n')
+    (tmp_path / "hospital_discharges.csv").write_text(
+        f'{header}\r\nx,01001,"FAC ""1"", east",00501,NA, 40 ,,A02,3,b,a,007\r\ncut,1\r\n'
+    )
     read = read_table(spark, str(tmp_path), "hospital_discharges")
-    assert read.dtypes == [(column.name, column.dataType.simpleString()) for column in INPUT_TABLES["hospital_discharges"]]
-    assert rows_of(read, "row_no", "mrn", "patient_age", "patient_sex", "patient_zip", "facility_id", "county_fips") == [
+    assert read.dtypes == [
+        (column.name, column.dataType.simpleString()) for column in INPUT_TABLES["hospital_discharges"]
+    ]
+    shown = ["row_no", "mrn", "patient_age", "patient_sex", "patient_zip", "facility_id", "county_fips"]
+    assert rows_of(read, *shown) == [
         (1, "007", " 40 ", None, "00501", 'FAC "1", east', "01001"),
         (2, None, None, None, None, None, "1"),
     ]
@@ -37,7 +42,9 @@ def test_csv_extract_is_read_as_text_by_column_name(spark, tmp_path):
 def test_csv_denominators_keep_leading_zeros_and_survive_bad_figures(spark, tmp_path):
     header = ",".join(INPUT_TABLES["population_denominators"].names)
     (tmp_path / "population_denominators.csv").write_text(f"{header}\n01001,2020,500.0,many,NA,,7,Census\n")
-    assert rows_of(read_table(spark, str(tmp_path), "population_denominators")) == [("01001", 2020, 500, None, None, None, 7, "Census")]
+    assert rows_of(
+        read_table(spark, str(tmp_path), "population_denominators")
+    ) == [("01001", 2020, 500, None, None, None, 7, "Census")]
 
 
 def test_absent_columns_and_tables_are_named(spark, tmp_path):
@@ -71,7 +78,25 @@ def test_read_lines_keeps_empty_lines_and_carriage_returns(spark, tmp_path):
 
 
 def test_csv_round_trip_loses_nothing(spark, store):
-    texts = ["007", " a ", "", None, 'a,"b"', '"', "a\nb", "a\r\nb", "a\r", "\r", "\\", '\\"', "#x", "NA", "é🦠", "\t", "a\0b"]
+    texts = [
+        "007",
+        " a ",
+        "",
+        None,
+        'a,"b"',
+        '"',
+        "a\nb",
+        "a\r\nb",
+        "a\r",
+        "\r",
+        "\\",
+        '\\"',
+        "#x",
+        "NA",
+        "é🦠",
+        "\t",
+        "a\0b",
+    ]
     rows = frame(spark, "text string, n int, year int", *[(text, n, n % 2 or None) for n, text in enumerate(texts)])
     store.write_csv("export", rows, ["year"])
     assert rows_of(store.write_csv("export", rows, ["year"])) == rows_of(rows)
@@ -80,7 +105,9 @@ def test_csv_round_trip_loses_nothing(spark, store):
 def test_write_replaces_a_table_and_write_partitions_only_some_of_it(spark, store):
     store.write("table", frame(spark, "year int, n int", (2019, 0)), ["year"])
     store.write("table", frame(spark, "year int, n int", (2020, 1), (2021, 2)), ["year"])
-    assert rows_of(store.write_partitions("table", frame(spark, "year int, n int", (2021, 3)), ["year"])) == [(2020, 1), (2021, 3)]
+    assert rows_of(
+        store.write_partitions("table", frame(spark, "year int, n int", (2021, 3)), ["year"])
+    ) == [(2020, 1), (2021, 3)]
 
 
 @pytest.mark.parametrize("name", ["", ".", "..", "a/../..", "/a", "*"])

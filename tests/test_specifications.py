@@ -26,7 +26,13 @@ def test_awkward_tables_give_every_statement_something_to_show(awkward, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["flag_duplicate_discharges", "resubmission_conflicts", "read_discharge_files", "link_cases_to_stays", "audit_quality_drift"],
+    [
+        "flag_duplicate_discharges",
+        "resubmission_conflicts",
+        "read_discharge_files",
+        "link_cases_to_stays",
+        "audit_quality_drift",
+    ],
 )
 def test_salted_joins_give_the_same_result(spark, no_broadcast, awkward, name):
     assert_same_table(JOBS[name](spark, awkward), specified(awkward, name))
@@ -34,7 +40,13 @@ def test_salted_joins_give_the_same_result(spark, no_broadcast, awkward, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["full_run_with_restart", "combined_quality_report", "missing_token_profile", "qc_missing_counts", "stream_weekly_counts"],
+    [
+        "full_run_with_restart",
+        "combined_quality_report",
+        "missing_token_profile",
+        "qc_missing_counts",
+        "stream_weekly_counts",
+    ],
 )
 def test_empty_tables(spark, empty, name):
     assert_same_table(JOBS[name](spark, empty), specified(empty, name))

@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from surveil.catalog import JOBS
 from tests.awkward import awkward_tables
-from tests.support import assert_same_table, bills, data_folder, reports, rows_of, specified, stop_after_writing, write_rows
+from tests.support import (
+    assert_same_table,
+    bills,
+    data_folder,
+    reports,
+    rows_of,
+    specified,
+    stop_after_writing,
+    write_rows,
+)
 
 FEEDS = ("hospital_discharges", "disease_registry")
 
@@ -97,7 +106,11 @@ def test_a_late_report_unites_two_waves(site):
 
 
 def test_a_stay_leaves_the_work_list_for_its_report_or_for_an_earlier_bill(site):
-    site.deliver(hospital_discharges=bills({}, {"mrn": "MRN2", "patient_age": "70"}, {"mrn": "MRN3", "patient_age": "9"}, first_row=5))
+    site.deliver(
+        hospital_discharges=bills(
+            {}, {"mrn": "MRN2", "patient_age": "70"}, {"mrn": "MRN3", "patient_age": "9"}, first_row=5
+        )
+    )
     assert rows_of(site.run("stream_unreported_stays"), "row_no") == [(5,), (6,), (7,)]
     site.deliver(disease_registry=reports({}), hospital_discharges=bills({"mrn": "MRN2", "primary_dx_icd10": "I10"}))
     assert rows_of(site.run("stream_unreported_stays"), "row_no") == [(7,)]

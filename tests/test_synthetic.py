@@ -41,8 +41,8 @@ def test_registry_has_the_promised_faults(spark):
 
 def test_denominators_cover_every_county_and_year(spark):
     rows = assert_unique(synthetic_denominators(spark), ["county_fips", "year"])
-    plausible = "population_total BETWEEN 5000 AND 266000 AND population_under18 / population_total BETWEEN 0.199 AND 0.28"
-    assert rows.count() == rows.filter(plausible).count() == 200
+    assert rows.count() == rows.filter("population_total BETWEEN 5000 AND 266000").count() == 200
+    assert rows.filter("population_under18 / population_total BETWEEN 0.199 AND 0.28").count() == 200
 
 
 def test_rows_depend_on_the_seed_and_not_on_partitioning(spark):
