@@ -8,6 +8,7 @@ from datetime import datetime
 
 from surveil.catalog import JOBS, SUBJECTS, purpose
 from surveil.session import get_session
+from surveil.sources.extracts import MissingColumnsError
 from surveil.sources.store import Store
 from surveil.sources.synthetic import write_synthetic_extracts
 
@@ -58,7 +59,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+    parser = build_parser()
+    arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("surveil").setLevel(logging.INFO)
-    arguments.command(arguments)
+    try:
+        arguments.command(arguments)
+    except (FileNotFoundError, MissingColumnsError) as error:
+        parser.exit(1, f"surveil: {error}\n")

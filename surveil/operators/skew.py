@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from surveil.operators.nulls import null_safe_join
 from surveil.sources.scratch import checkpoint_measured
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SALT = "_salt"
 _SALTS_PER_TASK = 4
 _BYTES_PER_FIELD = 16
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveil.functions.codes import diagnosis_key
+from surveil.operators.code_table import CodeTable
 from surveil.plans.ingest.discharges import read_stays
 from surveil.plans.models.classifier import time_split
 from surveil.schemas import DOUBLE, TEXT, schema_of
@@ -35,35 +36,41 @@ def with_factors(stays: DataFrame) -> DataFrame:
     return stays.withColumns(levels).fillna(UNKNOWN, list(FACTORS))
 
 
-def _multiplied(rows: DataFrame, store: Store, factor: str) -> DataFrame:
-    multipliers = store.read(f"{MODEL}/{factor}", schema_of(**{factor: TEXT}, multiplier=DOUBLE))
-    expected = F.col("expected_days") * F.coalesce("multiplier", F.lit(1.0))
-    return rows.join(multipliers, factor, "left").withColumn("expected_days", expected).drop("multiplier")
+def _stored_multipliers(store: Store, factor: str) -> CodeTable:
+    return CodeTable(store.read(f"{MODEL}/{factor}", schema_of(**{factor: TEXT}, multiplier=DOUBLE)))
 
 
-def fit_length_of_stay(examples: DataFrame, store: Store) -> None:
-    """Store one table of multipliers per factor. The stays (``with_factors``) are read once, into sums."""
-    sums = examples.groupBy(*FACTORS).agg(F.count("*").alias("stays"), F.sum("los_days_calculated").alias("days"))
-    cells = checkpoint(sums).withColumn("expected_days", F.col("stays").cast("double"))
-    for factor, half_trust in FACTORS.items():
-        trust = F.sum("stays") / (F.sum("stays") + half_trust)
-        multiplier = 1 + trust * (F.try_divide(F.sum("days"), F.sum("expected_days")) - 1)
-        store.write(f"{MODEL}/{factor}", cells.groupBy(factor).agg(multiplier.alias("multiplier")))
-        cells = _multiplied(cells, store, factor)
+def load_model(store: Store) -> dict[str, CodeTable]:
+    return {factor: _stored_multipliers(store, factor) for factor in FACTORS}
 
 
-def with_expected_days(stays: DataFrame, store: Store) -> DataFrame:
-    """Add ``expected_days`` to stays (``with_factors``) by the stored model."""
+def with_expected_days(stays: DataFrame, model: dict[str, CodeTable], spread_by: str = "row_no") -> DataFrame:
+    """Add ``expected_days`` to rows that went through ``with_factors``."""
     scored = stays.withColumn("expected_days", F.lit(1.0))
-    for factor in FACTORS:
-        scored = _multiplied(scored, store, factor)
+    for factor, multipliers in model.items():
+        scored = multipliers.translate(scored, F.col(factor), "multiplier", spread_by)
+        expected = F.col("expected_days") * F.coalesce("multiplier", F.lit(1.0))
+        scored = scored.withColumn("expected_days", expected).drop("multiplier")
     return scored
 
 
+def fit_length_of_stay(examples: DataFrame, store: Store) -> dict[str, CodeTable]:
+    """Fit and store one table of multipliers per factor. The stays (``with_factors``) are read once, into sums."""
+    sums = examples.groupBy(*FACTORS).agg(F.count("*").alias("stays"), F.sum("los_days_calculated").alias("days"))
+    cells, model = checkpoint(sums), {}
+    for factor, half_trust in FACTORS.items():
+        trust = F.sum("stays") / (F.sum("stays") + half_trust)
+        ratio = F.try_divide(F.sum("days"), F.sum(F.col("stays") * F.col("expected_days")))
+        levels = with_expected_days(cells, model, spread_by="age_band").groupBy(factor)
+        store.write(f"{MODEL}/{factor}", levels.agg((1 + trust * (ratio - 1)).alias("multiplier")))
+        model[factor] = _stored_multipliers(store, factor)
+    return model
+
+
 def expected_length_of_stay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the usual length of stay from diagnosis, age and sex, store the model and apply it to every stay."""
     store, shown = Store(spark, output_dir), ["row_no", "split", "los_days_calculated"]
     split = time_split(F.col("los_days_calculated").between(*PLAUSIBLE_DAYS), "admit_year")
     stays = checkpoint(with_factors(read_stays(spark, data_dir)).withColumn("split", split).select(*shown, *FACTORS))
-    fit_length_of_stay(stays.filter("split = 'train'"), store)
-    return with_expected_days(stays, store).select(*shown, "expected_days")
+    model = fit_length_of_stay(stays.filter("split = 'train'"), store)
+    return with_expected_days(stays, model).select(*shown, "expected_days")

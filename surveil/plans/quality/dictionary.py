@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveil.functions.codes import fips_valid
+from surveil.operators.code_table import CodeTable
 from surveil.operators.dedupe import flag_duplicates
 from surveil.plans.ingest.discharges import read_stays
 from surveil.plans.ingest.registry import read_cases
@@ -32,10 +33,10 @@ def validate_stays(stays: DataFrame) -> DataFrame:
 
 def validate_cases(cases: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Add ``rules``, the list of rules that the report breaks. The crosswalk has one row per code."""
-    by_code = crosswalk.select("icd10_code", F.col("condition_name").alias("coded_condition"))
-    by_name = crosswalk.select("condition_name", F.lit(True).alias("is_listed")).distinct()
-    flagged = flag_duplicates(cases, ["case_id"], "row_no")
-    looked_up = flagged.join(by_code, "icd10_code", "left").join(by_name, "condition_name", "left")
+    by_code = CodeTable(crosswalk.select("icd10_code", "condition_name"))
+    by_name = CodeTable(crosswalk.select("condition_name", F.lit(True)).distinct())
+    looked_up = by_code.translate(flag_duplicates(cases, ["case_id"], "row_no"), F.col("icd10_code"), "coded_condition")
+    looked_up = by_name.translate(looked_up, F.col("condition_name"), "is_listed")
     rules = {
         "key_missing": F.isnull("case_id"),
         "case_id_repeated": F.isnotnull("case_id") & (F.col("is_duplicate") == 1),

@@ -87,6 +87,7 @@ def apply_case_updates(
     table = CaseTable(Store(spark, output_dir))
     table.initialize(read_first_cases(spark, data_dir))
     updates = read_updates(spark, data_dir)
+    # Every message falls into exactly one of the batches.
     batch_of_update = F.pmod(F.xxhash64("update_id"), F.lit(n_batches))
     for batch in range(n_batches):
         table.merge(updates.filter(batch_of_update == batch))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from surveil.operators.bands import Band, band_join
+from surveil.operators.code_table import CodeTable
 from surveil.operators.dedupe import assert_unique, flag_duplicates, keep_first, keep_first_counted, top_per_group
 from surveil.operators.graph import connected_components, follow_chains
 from surveil.operators.grid import for_each_level
@@ -92,6 +93,14 @@ def test_for_each_level(spark, max_inline):
     assert for_each_level(counties, years.limit(0), max_inline).count() == 0
 
 
+@pytest.mark.parametrize("max_inline", [1, 100])
+def test_code_table(spark, copies, max_inline):
+    table = frame(spark, "code string, n int", ("a", 10), ("", 20), ("unused", 30), (None, 40))
+    translated = CodeTable(table, max_inline).translate(copies, F.col("key"), "n")
+    assert translated.columns == [*copies.columns, "n"]
+    assert [n for _, n in rows_of(translated, "row_no", "n")] == [10, 10, 10, None, None, None, 20]
+
+
 def test_running_total_carries_across_range_partitions(spark, no_broadcast):
     rows = spark.range(500).withColumn("key", F.when(F.col("id") % 5 == 0, "rare"))
     totals = running_total(rows, ["key"], [F.desc("id")], F.col("id"), "total")

@@ -7,10 +7,14 @@ from itertools import product
 import pytest
 
 from surveil.catalog import JOBS
-from surveil.plans.linkage.probabilistic import count_candidates
+from surveil.plans.linkage.probabilistic import GAP_LEVELS, count_candidates
 from tests.support import frame, rows_of, run_sql, specified
 
 
+def level_of(field: str, gap: int | None) -> str | None:
+    return next((level for level, gaps in GAP_LEVELS[field].items() if gap in gaps), None)
+
+
 def test_candidate_counts_equal_those_of_comparing_all_pairs(spark):
     make = random.Random(5)
     values = [["a", "b", "c"], ["Male", "Female"], ["x", "y"], range(38, 43), range(30)]
@@ -27,7 +31,7 @@ def test_candidate_counts_equal_those_of_comparing_all_pairs(spark):
         agrees |= {"age": age in range(-1, 2), "date": lag in range(-3, 15)}
         wrong = [name for name, same in agrees.items() if not same] or ["none"]
         if len(wrong) == 1:
-            expected[case[0], wrong[0], age if agrees["age"] else None, lag if agrees["date"] else None].append(stay[0])
+            expected[case[0], wrong[0], level_of("age", age), level_of("date", lag)].append(stay[0])
 
     fields = "county string, sex string, condition string, age int, date int"
     counted = count_candidates(

@@ -63,3 +63,7 @@ def test_command_line(spark, tmp_path, capsys):
     assert spark.read.parquet(f"{output}/results/annual_case_trend").agg(F.sum("case_count")).first()[0] == 300
     main(["run", "load_denominators", "--input", data, "--output", output, "--run-time", "2024-07-01T02:00"])
     assert (tmp_path / "output" / "audit_log" / "20240701T020000_000000").is_dir()
+
+    with pytest.raises(SystemExit, match="1"):
+        main(["run", "audit_stage_runs", "--input", data, "--output", output])
+    assert "surveil: Neither run_log_lines.parquet" in capsys.readouterr().err
