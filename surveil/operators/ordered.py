@@ -4,6 +4,7 @@ A plain window sorts a whole group in one task. Here a group is cut into consecu
 within each block, and only a few summary rows per block meet to carry results across the borders.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,11 +14,15 @@ from surveil.operators.nulls import null_safe_join
 from surveil.operators.skew import Lookup
 from surveil.sources.scratch import checkpoint
 
-BLOCK_SIZE = 1 << 18
-
 _BLOCK = "_block"
 
 
+def balanced_block_size(rows: DataFrame, position: str) -> int:
+    """A block size at which both a block and a group's summaries grow with the square root of its length."""
+    (last,) = rows.agg(F.max(F.abs(position))).first()
+    return 4 * math.isqrt(last or 0) + 1
+
+
 def _with_block(rows: DataFrame, position: str, block_size: int) -> DataFrame:
     return rows.withColumn(_BLOCK, F.floor(F.col(position) / block_size))
 
@@ -47,7 +52,7 @@ def running_total(
 
 
 def previous_value(
-    rows: DataFrame, keys: Sequence[str], position: str, value: str, name: str, block_size: int = BLOCK_SIZE
+    rows: DataFrame, keys: Sequence[str], position: str, value: str, name: str, block_size: int
 ) -> DataFrame:
     """Add ``name``, the last non-null ``value`` before the row. ``position`` is a whole number, unique per key."""
     blocks = _with_block(rows, position, block_size)
@@ -60,12 +65,7 @@ def previous_value(
 
 
 def trailing_sums(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    values: dict[str, Column],
-    n: int,
-    block_size: int = BLOCK_SIZE,
+    rows: DataFrame, keys: Sequence[str], position: str, values: dict[str, Column], n: int, block_size: int
 ) -> DataFrame:
     """Add each ``{name: value}`` summed over the key's previous ``n`` rows; null for its first row.
 

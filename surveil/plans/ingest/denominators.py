@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from surveil.functions.codes import CODE_WIDTH
 from surveil.functions.text import zero_pad
 from surveil.operators.profile import distinct_counts
-from surveil.schemas import COUNTY_YEAR, POPULATION_FIELDS
+from surveil.schemas import COUNTY_YEAR, DENOMINATORS, POPULATION_FIELDS
 from surveil.sources.audit import Run, StageLog
-from surveil.sources.extracts import read_table
+from surveil.sources.extracts import read_table, stored_instead
 
 
 def read_population_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,8 @@ def unique_denominators(population_rows: DataFrame) -> DataFrame:
 
 
 def read_denominators(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unique_denominators(read_population_rows(spark, data_dir))
+    stored = stored_instead(spark, data_dir, "population_denominators", "denominators", DENOMINATORS)
+    return unique_denominators(read_population_rows(spark, data_dir)) if stored is None else stored
 
 
 def read_populated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from surveil.operators.quality import Check, quality_report
 from surveil.plans.ingest.loading import load_clean_table
 from surveil.schemas import CLEAN_STAYS, DISCHARGE_FIELDS
 from surveil.sources.audit import Run
-from surveil.sources.extracts import read_table
+from surveil.sources.extracts import read_table, stored_instead
 from surveil.vocabulary import (
     AGE_RANGE,
     DISCHARGE_DATASET,
@@ -89,8 +89,9 @@ def clean_discharges(bills: DataFrame, whole_numbers: bool = False) -> DataFrame
 
 
 def read_stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean stays of a data folder, not stored. Only the columns that a job uses are read and cleaned."""
-    return clean_discharges(read_bills(spark, data_dir))
+    """The clean stays of a data folder. Only the columns that a job uses are read and cleaned."""
+    stored = stored_instead(spark, data_dir, "hospital_discharges", "discharges_clean", CLEAN_STAYS)
+    return clean_discharges(read_bills(spark, data_dir)) if stored is None else stored
 
 
 def standardize_leniently(bills: DataFrame) -> DataFrame:

@@ -8,20 +8,19 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from surveil.operators.dedupe import keep_first
 from surveil.operators.nulls import null_safe_join, null_tokens
 from surveil.operators.skew import Lookup
 from surveil.plans.ingest.discharges import BILL_KEY, STAY_KEY, first_bills, read_bills, standardize_stays
-from surveil.schemas import CLEAN_STAYS, DISCHARGE_FIELDS, LONG, TEXT, schema_of
+from surveil.schemas import CLEAN_STAYS, DISCHARGE_FIELDS, LONG, TEXT, extended
 from surveil.sources.audit import Run
 from surveil.sources.batches import AppendTable
 from surveil.sources.extracts import read_table
 from surveil.sources.scratch import checkpoint_measured
 from surveil.sources.store import Store
 
-MERGED_STAYS = StructType(CLEAN_STAYS.fields + schema_of(file_name=TEXT, line_no=LONG, admit_date_sent=TEXT).fields)
+MERGED_STAYS = extended(CLEAN_STAYS, file_name=TEXT, line_no=LONG, admit_date_sent=TEXT)
 LINE_OUTCOMES = ("loaded", "empty", "malformed", "rejected")
 
 # The quantifiers are possessive, so matching takes linear time and no stack however long a field is.

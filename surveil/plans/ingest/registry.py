@@ -17,7 +17,7 @@ from surveil.operators.quality import Check, quality_report
 from surveil.plans.ingest.loading import load_clean_table
 from surveil.schemas import CLEAN_CASES, REGISTRY_FIELDS
 from surveil.sources.audit import Run
-from surveil.sources.extracts import read_table
+from surveil.sources.extracts import read_table, stored_instead
 from surveil.sources.store import Store
 from surveil.vocabulary import CONDITION_KEYWORDS, REGISTRY_DATASET, SEXES
 
@@ -64,15 +64,30 @@ def clean_registry(reports: DataFrame, *extra_columns: str) -> DataFrame:
     return standardize_reports(reports).selectExpr(*CLEAN_CASES.names, *extra_columns)
 
 
-def read_cases(spark: SparkSession, data_dir: str, *extra_columns: str) -> DataFrame:
-    """The clean cases of a data folder, not stored. Only the columns that a job uses are read and cleaned."""
-    return clean_registry(read_reports(spark, data_dir), *extra_columns)
+def _stored_cases(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    return stored_instead(spark, data_dir, "disease_registry", "registry_clean", CLEAN_CASES)
+
+
+def read_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean cases of a data folder. Only the columns that a job uses are read and cleaned."""
+    stored = _stored_cases(spark, data_dir)
+    return clean_registry(read_reports(spark, data_dir)) if stored is None else stored
+
+
+def read_cases_with_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean cases with ``received_at``, which only the extract has."""
+    return clean_registry(read_reports(spark, data_dir), "received_at")
+
+
+def first_reports(reports: DataFrame) -> DataFrame:
+    """The first of each case id's reports, raw or clean. Reports without an id are left out."""
+    return keep_first(reports.dropna(subset=["case_id"]), ["case_id"], ["row_no"])
 
 
 def read_first_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean row per case id: its first report. Reports without an id are left out."""
-    identified = read_reports(spark, data_dir).dropna(subset=["case_id"])
-    return clean_registry(keep_first(identified, ["case_id"], ["row_no"]))
+    """One clean row per case id."""
+    stored = _stored_cases(spark, data_dir)
+    return clean_registry(first_reports(read_reports(spark, data_dir))) if stored is None else first_reports(stored)
 
 
 def flag_reports(reports: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveil.functions.dates import week_start
-from surveil.plans.ingest.registry import read_cases
+from surveil.plans.ingest.registry import read_cases_with_arrival
 from surveil.plans.linkage.conditions import read_listed_conditions
 from surveil.plans.outbreaks.weekly import STUDY_WEEKS, cases_by_week
 from surveil.sources.scratch import checkpoint
@@ -51,4 +51,4 @@ def nowcast(cases: DataFrame, conditions: DataFrame, current_week: date) -> Data
 
 def nowcast_weekly_cases(spark: SparkSession, data_dir: str, current_week: date = STUDY_WEEKS[1]) -> DataFrame:
     """Estimate how many cases the last eight weeks will have once their delayed reports are in."""
-    return nowcast(read_cases(spark, data_dir, "received_at"), read_listed_conditions(spark, data_dir), current_week)
+    return nowcast(read_cases_with_arrival(spark, data_dir), read_listed_conditions(spark, data_dir), current_week)

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from surveil.functions.flags import present_flag, yes_no
 from surveil.operators.nulls import null_tokens
 from surveil.operators.skew import Lookup
 from surveil.plans.ingest.registry import read_first_cases
-from surveil.schemas import CLEAN_CASES, INPUT_TABLES, LONG, TEXT, schema_of
+from surveil.schemas import CLEAN_CASES, INPUT_TABLES, LONG, TEXT, extended
 from surveil.sources.batches import DELETED, AppendTable, KeyedTable
 from surveil.sources.extracts import read_table
 from surveil.sources.store import Store
@@ -17,8 +16,8 @@ AMENDABLE = ["hospitalized", "died", "outbreak_id"]
 CHANGE_TYPES = ["amend", "retract"]
 
 UPDATES = INPUT_TABLES["case_updates"]
-IGNORED_UPDATES = StructType(UPDATES.fields + schema_of(reason=TEXT).fields)
-CURRENT_CASES = StructType(CLEAN_CASES.fields + schema_of(n_updates=LONG).fields)
+IGNORED_UPDATES = extended(UPDATES, reason=TEXT)
+CURRENT_CASES = extended(CLEAN_CASES, n_updates=LONG)
 
 
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from surveil.functions.numbers import PER_100K, rate_per
 from surveil.plans.ingest.denominators import read_denominators
-from surveil.plans.ingest.registry import read_cases, read_first_cases
+from surveil.plans.ingest.registry import read_cases, read_cases_with_arrival, read_first_cases
 from surveil.plans.rates.master import build_master, cell_measures, count_cells, with_rates
 from surveil.plans.revisions.case_updates import current_cases, read_updates
 from surveil.schemas import CELL, MASTER
@@ -84,7 +84,7 @@ def provisional_against_final(master: DataFrame, split_cells: DataFrame) -> Data
 def refresh_closed_years(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each year from its timely reports, then replace the years that got late ones, and compare."""
     store, denominators = Store(spark, output_dir), read_denominators(spark, data_dir)
-    cells = checkpoint(cells_by_arrival(read_cases(spark, data_dir, "received_at")))
+    cells = checkpoint(cells_by_arrival(read_cases_with_arrival(spark, data_dir)))
     store.write("master_by_year", with_rates(cells.filter("NOT is_late").drop("is_late"), denominators), ["year"])
     final = store.write_partitions("master_by_year", with_rates(years_with_late_reports(cells), denominators), ["year"])
     return provisional_against_final(final, cells)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveil.operators.nulls import require_keys
-from surveil.operators.ordered import BLOCK_SIZE, previous_value, trailing_sums
+from surveil.operators.ordered import balanced_block_size, previous_value, trailing_sums
 from surveil.operators.skew import Lookup
 from surveil.schemas import LONG, TIME
 from surveil.sources.extracts import read_table
@@ -41,7 +41,7 @@ def _after(prefix: str) -> Column:
     return F.when(message.startswith(prefix), F.substr(message, F.lit(len(prefix) + 1)))
 
 
-def entries_in_runs(entries: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def entries_in_runs(entries: DataFrame, block_size: int) -> DataFrame:
     """The entries from a ``START`` to its ``END``, or else up to the next ``START``.
 
     Each has its run's ``start_line``, ``stage`` and ``end_line``; a ``START`` also has ``previous_start``.
@@ -100,7 +100,7 @@ def logged_findings(run_entries: DataFrame) -> DataFrame:
     return sizes.join(found, spread_by="line_no", how="inner")
 
 
-def flag_drift(found: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def flag_drift(found: DataFrame, block_size: int) -> DataFrame:
     """Compare each finding's share of rows with the same check's pooled share in the runs before it."""
     affected, loaded = (F.col(name).cast("decimal(19,0)") for name in ("n_affected", "rows_loaded"))
     sums = {"affected_before": affected, "loaded_before": loaded}
@@ -119,15 +119,14 @@ def flag_drift(found: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     )
 
 
-def _read_run_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return entries_in_runs(parse_entries(read_table(spark, data_dir, "run_log_lines")))
-
-
 def audit_stage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild stage runs from text logs, showing those that never ended and those that ran on regardless."""
-    return summarize_runs(_read_run_entries(spark, data_dir))
+    lines = read_table(spark, data_dir, "run_log_lines")
+    return summarize_runs(entries_in_runs(parse_entries(lines), balanced_block_size(lines, "line_no")))
 
 
 def audit_quality_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag logged quality findings whose share of rows is more than twice that of the ten runs before."""
-    return flag_drift(logged_findings(_read_run_entries(spark, data_dir)))
+    lines = read_table(spark, data_dir, "run_log_lines")
+    block_size = balanced_block_size(lines, "line_no")
+    return flag_drift(logged_findings(entries_in_runs(parse_entries(lines), block_size)), block_size)

@@ -24,6 +24,11 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def extended(schema: StructType, /, **columns: DataType) -> StructType:
+    """A new schema with further columns at its end."""
+    return StructType(schema.fields + schema_of(**columns).fields)
+
+
 DISCHARGE_FIELDS = (
     "mrn", "admit_date", "discharge_date", "los_days", "primary_dx_icd10", "secondary_dx_icd10",
     "patient_age", "patient_sex", "patient_zip", "facility_id", "county_fips",
@@ -97,6 +102,8 @@ CLEAN_CASES = schema_of(
     row_no=LONG,
 )
 
+DENOMINATORS = schema_of(county_fips=TEXT, year=INT, **dict.fromkeys(POPULATION_FIELDS, LONG), source_rows=LONG)
+
 MASTER = schema_of(
     county_fips=TEXT,
     year=INT,

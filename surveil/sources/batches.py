@@ -5,14 +5,15 @@ batch costs as much as the batch and not as the table; a stop leaves the table a
 and a batch that is replayed changes nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from surveil.operators.dedupe import keep_first
-from surveil.schemas import LONG, schema_of
+from surveil.schemas import LONG, extended
 from surveil.sources.filesystem import children
 from surveil.sources.literals import literal_table
 from surveil.sources.store import Store
@@ -26,16 +27,17 @@ class _BatchFolders:
         self.store, self.name, self.schema = store, name, schema
 
     def next_batch(self) -> int:
-        return max(self._finished("batch"), default=-1) + 1
+        return next(self._finished("batch"), -1) + 1
 
     def _folder(self, kind: str, number: int) -> str:
         return f"{self.name}/{kind}-{number:09d}"
 
-    def _finished(self, kind: str, after: int = -1, before: int | None = None) -> list[int]:
+    def _finished(self, kind: str, after: int = -1, before: int | None = None) -> Iterator[int]:
+        """The numbers of the finished folders of a kind, newest first."""
         names = children(self.store.spark, self.store.path(self.name))
         numbers = [int(name.removeprefix(f"{kind}-")) for name in names if name.startswith(f"{kind}-")]
         wanted = [number for number in numbers if number > after and (before is None or number < before)]
-        return [number for number in wanted if self.store.has(self._folder(kind, number))]
+        return (number for number in reversed(wanted) if self.store.has(self._folder(kind, number)))
 
     def _write_once(self, folder: str, rows: DataFrame) -> None:
         if not self.store.has(folder):
@@ -95,14 +97,13 @@ class KeyedTable(_BatchFolders):
         return self._current(before).drop(DELETED, _BATCH)
 
     def _live_folders(self, before: int | None) -> list[str]:
-        snapshots = self._finished("snapshot", before=before)[-1:]
+        snapshots = list(islice(self._finished("snapshot", before=before), 1))
         batches = self._finished("batch", after=max(snapshots, default=-1), before=before)
         return [self._folder("snapshot", n) for n in snapshots] + [self._folder("batch", n) for n in batches]
 
     def _current(self, before: int | None) -> DataFrame:
         folders = self._live_folders(before)
-        stamps = schema_of(**{DELETED: BooleanType(), _BATCH: LONG})
-        versions = self._scan(folders, StructType(self.schema.fields + stamps.fields))
+        versions = self._scan(folders, extended(self.schema, **{DELETED: BooleanType(), _BATCH: LONG}))
         if len(folders) > 1:
             versions = keep_first(versions, self.keys, [*self.precedence, F.desc(_BATCH)])
         return versions.filter(~F.col(DELETED))

@@ -1,19 +1,19 @@
 """Reading the input tables from Parquet, CSV or folders of text files."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
 from surveil.functions.numbers import to_number
-from surveil.operators.nulls import null_tokens
 from surveil.operators.skew import Lookup
-from surveil.schemas import INPUT_TABLES, TEXT, TIME
+from surveil.schemas import INPUT_TABLES, TEXT, TIME, schema_of
 from surveil.sources.filesystem import exists
+from surveil.sources.store import Store
 
 # Tables of lines can also be given as the files themselves: the folder's name and the column naming the file.
 LINE_FOLDERS = {"discharge_file_lines": ("discharge_files", "file_name"), "run_log_lines": ("run_logs", "log_name")}
+# Set this to true if quoted CSV fields hold line breaks. Spark then can't split a file among tasks.
+MULTILINE_SETTING = "spark.surveil.csv.multiLine"
 
 
 class MissingColumnsError(ValueError):
@@ -33,6 +33,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     raise FileNotFoundError(f"Neither {name}.parquet nor {name}.csv is in {data_dir}")
 
 
+def stored_instead(spark: SparkSession, data_dir: str, extract: str, name: str, schema: StructType) -> DataFrame | None:
+    """The clean table ``name``, if the folder holds it in place of the extract, as the folder of a full run does.
+
+    Analyses then skip the cleaning. Where the extract is present it always wins, so nothing stale is read.
+    """
+    store = Store(spark, data_dir)
+    if not store.has(name) or any(exists(spark, f"{data_dir}/{extract}.{kind}") for kind in ("parquet", "csv")):
+        return None
+    return store.read(name, schema)
+
+
 def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:
     """Select and type the schema's columns. An absent column is an error; a value of the wrong type is null."""
     found = {column.name: column.dataType for column in rows.schema}
@@ -53,21 +64,21 @@ def _typed(column: StructField, from_text: bool) -> Column:
     return typed.alias(column.name)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:
-    """Read CSV files with a header, finding the schema's columns by name. Missing tokens become null.
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read CSV files with a header as text, finding the schema's columns by name, and then type them.
 
     Where the schema has them and the files don't, ``row_no`` is the position in the files, taken in the
-    order of their paths, and ``received_at`` the time a file was last changed. Pass ``multiline`` if quoted
-    fields hold line breaks; Spark then can't split a file among tasks.
+    order of their paths, and ``received_at`` the time a file was last changed.
     """
-    reader = spark.read.options(header=True, inferSchema=False, enforceSchema=False, escape='"', multiLine=multiline)
-    rows = reader.csv(path)
-    present = [name for name in schema.names if name in rows.columns]
-    if "received_at" in schema.names and "received_at" not in present:
+    multiline = spark.conf.get(MULTILINE_SETTING, "false")
+    reader = spark.read.options(header=True, enforceSchema=False, escape='"', multiLine=multiline)
+    header = reader.csv(path, inferSchema=False).columns
+    rows = reader.schema(schema_of(**dict.fromkeys(header, TEXT))).csv(path)
+    if "received_at" in schema.names and "received_at" not in header:
         rows = rows.withColumn("received_at", F.col("_metadata.file_modification_time").cast(TIME))
-    if "row_no" in schema.names and "row_no" not in present:
+    if "row_no" in schema.names and "row_no" not in header:
         rows = with_row_order(rows, "row_no")
-    return conform(null_tokens(rows, present), schema, path)
+    return conform(rows, schema, path)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +96,7 @@ def with_row_order(scan: DataFrame, name: str, per_file: bool = False) -> DataFr
     A first pass counts the rows of each file split. Only those counts, one per split, are ordered and
     summed up; a row's number is then its split's offset plus its place within the split.
     """
-    split: Sequence[str] = ["_path", "_split"]
+    split = ["_path", "_split"]
     placed = scan.withColumns(
         {
             "_path": F.col("_metadata.file_path"),

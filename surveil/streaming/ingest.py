@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from surveil.operators.nulls import computed_once
 from surveil.plans.ingest.discharges import STAY_KEY, first_bills, standardize_stays
 from surveil.plans.ingest.registry import clean_registry
-from surveil.schemas import CLEAN_STAYS, TEXT, schema_of
+from surveil.schemas import CLEAN_STAYS, TEXT, extended
 from surveil.sources.batches import KeyedTable
 from surveil.sources.store import Store
 from surveil.streaming.feeds import append_to, bill_feed, for_each_batch, report_feed, run_until_caught_up
@@ -15,7 +14,7 @@ from surveil.streaming.feeds import append_to, bill_feed, for_each_batch, report
 
 def current_stays(store: Store) -> KeyedTable:
     """The stored clean stays. Of a stay's bills the one with the lowest row number counts, whenever it arrives."""
-    schema = StructType(CLEAN_STAYS.fields + schema_of(admit_date_sent=TEXT).fields)
+    schema = extended(CLEAN_STAYS, admit_date_sent=TEXT)
     return KeyedTable(store, "current_stays", schema, STAY_KEY, precedence=["row_no"])
 
 

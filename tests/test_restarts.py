@@ -54,6 +54,14 @@ def test_full_run_survives_a_stop_in_every_stage(spark, awkward, tmp_path):
         published_path(spark, output, TUESDAY, "master_incidence")
 
 
+def test_analyses_can_start_from_the_clean_tables_of_a_run(spark, awkward, tmp_path):
+    full_run_with_restart(spark, awkward, str(tmp_path))
+    (run_folder,) = (tmp_path / "runs").iterdir()
+    for job in ("diagnosis_chapter_rates", "age_adjusted_incidence", "suspected_duplicate_cases"):
+        assert_same_table(JOBS[job](spark, str(run_folder)), specified(awkward, job))
+    assert JOBS["care_episodes"](spark, data_folder(run_folder)).isEmpty()
+
+
 def test_update_batches_may_overlap_repeat_stop_and_come_in_any_order(spark, awkward, tmp_path):
     table, updates = CaseTable(Store(spark, str(tmp_path))), read_updates(spark, awkward)
     table.initialize(read_first_cases(spark, awkward))

@@ -5,10 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from surveil.schemas import DISCHARGE_FIELDS, INPUT_TABLES, INT, TEXT, schema_of
+from surveil.schemas import DISCHARGE_FIELDS, INPUT_TABLES, INT, REGISTRY_FIELDS, TEXT, schema_of
 from surveil.sources.audit import Run, read_audit_log
 from surveil.sources.batches import DELETED, AppendTable, KeyedTable
-from surveil.sources.extracts import MissingColumnsError, read_lines, read_table
+from surveil.sources.extracts import MULTILINE_SETTING, MissingColumnsError, read_lines, read_table
 from surveil.sources.scratch import checkpoint_root
 from surveil.sources.store import Store
 from tests.support import frame, rows_of, setting, write_rows
@@ -33,7 +33,7 @@ def test_csv_extract_is_read_as_text_by_column_name(spark, tmp_path):
     ]
     shown = ["row_no", "mrn", "patient_age", "patient_sex", "patient_zip", "facility_id", "county_fips"]
     assert rows_of(read, *shown) == [
-        (1, "007", " 40 ", None, "00501", 'FAC "1", east', "01001"),
+        (1, "007", " 40 ", "NA", "00501", 'FAC "1", east', "01001"),
         (2, None, None, None, None, None, "1"),
     ]
     assert read.filter("received_at IS NULL").isEmpty()
@@ -47,6 +47,15 @@ def test_csv_denominators_keep_leading_zeros_and_survive_bad_figures(spark, tmp_
     ) == [("01001", 2020, 500, None, None, None, 7, "Census")]
 
 
+def test_quoted_line_breaks_are_read_on_request(spark, tmp_path):
+    (tmp_path / "disease_registry.csv").write_text(
+        f'{",".join(REGISTRY_FIELDS)}\nA{"," * 10}"two\nlines"\n\nB{"," * 10}\n'
+    )
+    with setting(spark, MULTILINE_SETTING, "true"):
+        read = read_table(spark, str(tmp_path), "disease_registry")
+    assert rows_of(read, "row_no", "case_id", "source_lab") == [(1, "A", "two\nlines"), (2, "B", None)]
+
+
 def test_absent_columns_and_tables_are_named(spark, tmp_path):
     (tmp_path / "county_neighbors.csv").write_text("county_fips,other\n1,2\n")
     write_rows(tmp_path / "condition_crosswalk.parquet", "disease_registry", [])
