@@ -101,6 +101,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         estimates.approx_distinct_patients,
         estimates.approx_stay_percentiles,
         estimates.approx_frequent_diagnosis_pairs,
+        identities.person_readmissions_30_day,
         identities.resolve_patient_identities,
         sampling.chart_review_sample,
         utilization.facility_bed_census,

@@ -26,7 +26,9 @@ def run_job(arguments: argparse.Namespace) -> None:
     accepted = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
     result = job(spark, arguments.input, **accepted)
     if "output_dir" not in accepted or arguments.save_result:
-        result = Store(spark, arguments.output).write(f"results/{arguments.job}", result)
+        store = Store(spark, arguments.output)
+        write = store.write_csv if arguments.save_result == "csv" else store.write
+        result = write(f"results/{arguments.job}", result)
     result.show(arguments.show, truncate=60)
 
 
@@ -47,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="folder of the input tables")
     run.add_argument("--output", required=True, help="folder for the job's tables and the audit log")
     run.add_argument("--run-time", type=datetime.fromisoformat, help="names the run; repeat it to resume")
-    run.add_argument("--save-result", action="store_true", help="write results/<job> even if the job stores tables")
+    run.add_argument("--save-result", choices=["parquet", "csv"], help="write the result to results/<job> as well")
     run.add_argument("--show", type=int, default=20, help="rows of the result to print (default: 20)")
 
     extracts = commands.add_parser("generate", help="write invented extracts")

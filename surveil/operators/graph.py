@@ -54,20 +54,25 @@ def _lowest_reached(edges: DataFrame, seed: int) -> DataFrame:
     and the last few chains at once, which would otherwise take most of the passes.
     """
 
+    # Both functions are nested so that they reach the executors by value, without the package being installed there.
+    def lowest_connected(pairs: np.ndarray, n_nodes: int) -> np.ndarray:
+        root = np.arange(n_nodes)
+        while (root[pairs[0]] != root[pairs[1]]).any():
+            np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        return root
+
     def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends, hashes = pa.concat_arrays(batch.columns[:2]), np.concatenate(batch.columns[2:])
+            # Number the batch's nodes in the order of their hashes.
             by_hash = np.argsort(hashes)
-            nodes = ends.take(by_hash).dictionary_encode()
-            linked = np.asarray(nodes.indices)[np.argsort(by_hash)].reshape(2, -1)
-            root = np.arange(len(nodes.dictionary))
-            while np.ptp(root[linked], axis=0).any():
-                np.minimum.at(root, root[linked].max(axis=0), root[linked].min(axis=0))
-                while (root[root] != root).any():
-                    root = root[root]
-            node_hashes = hashes[by_hash][np.unique(nodes.indices, return_index=True)[1]]
-            names = nodes.dictionary
-            yield pa.record_batch({"node": names, "name": names.take(root), "hash": node_hashes[root]})
+            encoded = ends.take(by_hash).dictionary_encode()
+            nodes, numbers = encoded.dictionary, np.asarray(encoded.indices)
+            node_hashes = hashes[by_hash][np.unique(numbers, return_index=True)[1]]
+            root = lowest_connected(numbers[np.argsort(by_hash)].reshape(2, -1), len(nodes))
+            yield pa.record_batch({"node": nodes, "name": nodes.take(root), "hash": node_hashes[root]})
 
     kind = edges.schema["a"].dataType
     hashed = edges.select("a", "b", *[F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in "ab"])

@@ -13,6 +13,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _SALT = "_salt"
 _SALTS_PER_TASK = 4
+_MIN_ROWS_PER_SALT = 100
 _BYTES_PER_FIELD = 16
 
 
@@ -62,19 +63,21 @@ class Lookup:
         """
         if self.fits_broadcast:
             return null_safe_join(rows, F.broadcast(self.table), self.keys, how)
-        n_tasks = shuffle_partitions(rows.sparkSession)
-        n_salts = F.lit(_SALTS_PER_TASK * n_tasks)
+        n_salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
         if counts:
-            n_salts = F.when(self._is_among_largest(counts, n_tasks), n_salts).otherwise(1)
-        salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), n_salts))
-        if counts:
-            copies = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+            salts_of_key = F.when(self._is_hot(counts, n_salts), n_salts).otherwise(1)
+            salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts_of_key))
+            copies = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts_of_key - 1)))
         else:
+            salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), F.lit(n_salts)))
             copies = null_safe_join(salted.select(*self.keys, _SALT).distinct(), self.table, self.keys)
         return null_safe_join(salted, copies, [*self.keys, _SALT], how).drop(_SALT)
 
-    def _is_among_largest(self, counts: str, n: int) -> Column:
-        """Whether a key is one of the ``n`` with most rows. No other key can hold more than one row in ``n``."""
+    def _is_hot(self, counts: str, n_salts: int) -> Column:
+        """Whether a key has rows enough for all salts and is among the ``n_salts`` largest.
+
+        Any other key is small, or holds a fraction of what one task gets anyway, and is joined unsalted.
+        """
         key_hash = F.xxhash64(*self.keys)
-        largest = self.table.orderBy(F.desc(counts)).limit(n).select(key_hash).collect()
-        return key_hash.isin([row[0] for row in largest])
+        large = self.table.filter(F.col(counts) >= _MIN_ROWS_PER_SALT * n_salts).orderBy(F.desc(counts))
+        return key_hash.isin([row[0] for row in large.limit(n_salts).select(key_hash).collect()])

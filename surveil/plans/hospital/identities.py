@@ -7,6 +7,7 @@ from surveil.functions.codes import identifies_patient
 from surveil.operators.graph import connected_components
 from surveil.operators.nulls import null_tokens
 from surveil.operators.skew import Lookup
+from surveil.plans.hospital.episodes import flag_readmissions, usable_stays
 from surveil.plans.ingest.discharges import read_stays
 from surveil.sources.extracts import read_table
 from surveil.sources.scratch import checkpoint
@@ -15,9 +16,14 @@ from surveil.vocabulary import MISSING_TOKENS, PLACEHOLDER_MRN
 NOTICE_ENDS = ["mrn", "other_mrn"]
 
 
+def _links(notices: DataFrame) -> DataFrame:
+    """The two numbers of each notice; an end that identifies no one is null."""
+    return null_tokens(notices.select(*NOTICE_ENDS), NOTICE_ENDS, [*MISSING_TOKENS, PLACEHOLDER_MRN])
+
+
 def resolve_identities(stays: DataFrame, notices: DataFrame) -> DataFrame:
     """One row per record number with its person's first number, count of numbers and count of stays."""
-    links = null_tokens(notices.select(*NOTICE_ENDS), NOTICE_ENDS, [*MISSING_TOKENS, PLACEHOLDER_MRN])
+    links = _links(notices)
     mentions = stays.select("mrn", F.lit(1).alias("n_stays")).union(links.select(F.explode(F.array("*")), F.lit(0)))
     counted = mentions.filter(identifies_patient(F.col("mrn"))).groupBy("mrn").agg(F.sum("n_stays").alias("n_stays"))
     numbers = checkpoint(counted.join(connected_components(links).withColumnRenamed("node", "mrn"), "mrn", "left"))
@@ -29,6 +35,27 @@ def resolve_identities(stays: DataFrame, notices: DataFrame) -> DataFrame:
     return resolved.select("mrn", *[F.coalesce(name, own).alias(name) for name, own in alone.items()])
 
 
+def readmissions_by_person(stays: DataFrame, notices: DataFrame) -> DataFrame:
+    """Per year of discharge, the stays that are followed by a readmission under the same number and under any."""
+    usable = checkpoint(usable_stays(stays, "row_no"))
+    people = Lookup(connected_components(_links(notices)), ["node"]).renamed(node="mrn")
+    person = F.coalesce("component", "mrn").alias("mrn")
+    # A person can have any number of numbers, so their stays are reduced to distinct dates before they are sorted.
+    merged = people.join(usable, spread_by="row_no").groupBy(person, "admit_date", "discharge_date").count()
+
+    year = F.year("discharge_date").alias("year")
+    by_number = flag_readmissions(usable).groupBy(year).agg(
+        F.count("*").alias("n_stays"), F.count_if("readmitted").alias("readmitted_by_number")
+    )
+    readmitted = F.sum(F.when(F.col("readmitted"), F.col("count")).otherwise(0)).alias("readmitted_by_person")
+    return by_number.join(flag_readmissions(merged, "count").groupBy(year).agg(readmitted), "year")
+
+
+def person_readmissions_30_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count 30-day readmissions per person, showing how many are missed when each record number stands alone."""
+    return readmissions_by_person(read_stays(spark, data_dir), read_table(spark, data_dir, "mrn_merges"))
+
+
 def resolve_patient_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the record numbers that merge notices connect, so that each person and their stays count once."""
     return resolve_identities(read_stays(spark, data_dir), read_table(spark, data_dir, "mrn_merges"))

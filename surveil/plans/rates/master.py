@@ -133,7 +133,7 @@ def master_incidence(
     It reads the clean registry that this run stored, and first runs that stage if it hasn't finished.
     """
     run = Run.open(spark, output_dir, run_time)
-    if not run.finished("registry"):
+    if not (run.finished("registry") and run.store.has("registry_clean")):
         registry_stage(run, data_dir)
     with run.stage("master") as log:
         cases, denominators = run.store.read("registry_clean", CLEAN_CASES), read_denominators(spark, data_dir)

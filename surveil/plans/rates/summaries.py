@@ -45,7 +45,8 @@ def trend_legend(trend: DataFrame) -> DataFrame:
     lines = trend.groupBy("condition_name").agg(
         F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.sum("case_count").alias("total_cases")
     )
-    numbered = running_total(lines, [], ["first_year", "condition_name"], F.lit(1), "position")
+    in_chart = lines.withColumn("series", F.lit("case_count"))
+    numbered = running_total(in_chart, ["series"], ["first_year", "condition_name"], F.lit(1), "position")
     return numbered.select(F.col("position").cast("int"), *lines.columns)
 
 

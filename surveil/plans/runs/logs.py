@@ -72,10 +72,12 @@ def summarize_runs(run_entries: DataFrame) -> DataFrame:
     def time_at(line: str) -> Column:
         return F.max(F.when(F.col("line_no") == F.col(line), F.col("logged_at")))
 
+    # Unlike timestamp_diff, a subtraction doesn't pass the times through the session's time zone.
+    seconds = (time_at("end_line") - time_at("start_line")).cast("decimal(18,3)")
     runs = run_entries.groupBy(*RUN, "stage").agg(
         time_at("start_line").alias("started_at"),
         time_at("end_line").isNotNull().alias("completed"),
-        F.timestamp_diff("MILLISECOND", time_at("start_line"), time_at("end_line")).alias("duration_ms"),
+        (seconds * 1000).cast(LONG).alias("duration_ms"),
         _rows_loaded(),
         F.count_if(F.col("level").isin("WARNING", "ERROR")).alias("n_problems"),
         F.max("previous_start").alias("previous_start"),

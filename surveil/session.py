@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Observed counts come back as listener events, which a full queue would drop on a large cluster.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Iterative jobs cycle through more generated classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }

@@ -121,3 +121,8 @@ def test_forecast_is_orderly_and_blind_to_the_weeks_it_predicts(spark, awkward):
     forecasts = rows_of(forecast_curves(curves).drop("sporadic_count"))
     assert rows_of(forecast_curves(tampered).drop("sporadic_count")) == forecasts
     assert all(0 <= lower <= forecast <= upper < np.inf for *_, forecast, lower, upper in forecasts)
+
+
+def test_nowcast_is_closer_to_the_final_counts_than_the_reports_so_far(spark, medium):
+    weeks = result_of(spark, "nowcast_weekly_cases", medium)
+    assert (weeks.nowcast - weeks.final_count).abs().sum() < 0.5 * (weeks.count_so_far - weeks.final_count).abs().sum()

@@ -19,7 +19,7 @@ from surveil.operators.ordered import previous_value, running_total, trailing_su
 from surveil.operators.profile import describe_by, distinct_counts, frequency_table, missing_counts, value_counts
 from surveil.operators.quality import Check, quality_report
 from surveil.operators.skew import Lookup
-from tests.support import frame, physical_plan, rows_of
+from tests.support import frame, physical_plan, rows_of, setting
 
 COPIES = [
     ("a", 3, "late"), ("a", 1, None), ("a", 2, "mid"), (None, 5, "y"), (None, 4, "x"), ("", 7, "e"), ("b", 6, "z"),
@@ -77,9 +77,10 @@ def test_small_lookup_leaves_the_rows_unshuffled(spark):
     assert "hashpartitioning" not in physical_plan(lookup.join(rows, spread_by="id"))
 
 
-def test_large_lookup_spreads_a_hot_key_over_all_tasks(spark, no_broadcast):
+@pytest.mark.parametrize("counts", [None, "count"])
+def test_large_lookup_spreads_a_hot_key_over_all_tasks(spark, no_broadcast, counts):
     rows, lookup = _with_hot_key(spark)
-    joined = lookup.join(rows, spread_by="id").withColumn("task", F.spark_partition_id())
+    joined = lookup.join(rows, spread_by="id", counts=counts).withColumn("task", F.spark_partition_id())
     assert "Broadcast" not in physical_plan(joined)
     result = rows_of(joined, "id", "count", "task")
     assert [row[:2] for row in result] == [(n, 5400 if n % 10 else 1) for n in range(6000)]
@@ -179,17 +180,20 @@ def _groups(components) -> set[frozenset]:
     return {frozenset(node for node, other in labelled if other == component) for _, component in labelled}
 
 
-def test_connected_components_of_a_long_chain_a_star_and_a_ring(spark):
+@pytest.mark.parametrize("edges_per_batch", ["1", "10000"])
+def test_connected_components_of_a_long_chain_a_star_and_a_ring(spark, edges_per_batch):
     chain = random.Random(3).sample(range(200), 200)
     links = [*zip(chain, chain[1:], strict=False), *[(300, leaf) for leaf in range(301, 400)]]
     links += [(500, 501), (501, 502), (502, 500), (501, 500), (600, 600), (700, None)]
     expected = {frozenset(range(200)), frozenset(range(300, 400)), frozenset(range(500, 503))}
-    assert _groups(connected_components(frame(spark, "x int, y int", *links))) == expected
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch):
+        assert _groups(connected_components(frame(spark, "x int, y int", *links))) == expected
 
 
 def test_connected_components_without_broadcasts(spark, no_broadcast):
     links = frame(spark, "x string, y string", ("a", "b"), ("c", "b"), ("c", "d"), ("e", "d"), ("y", "z"))
-    assert _groups(connected_components(links)) == {frozenset("abcde"), frozenset("yz")}
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1"):
+        assert _groups(connected_components(links)) == {frozenset("abcde"), frozenset("yz")}
 
 
 def test_follow_chains_reaches_far_ends_and_marks_loops(spark):

@@ -61,7 +61,9 @@ def test_command_line(spark, tmp_path, capsys):
     main(["generate", "--output", data, "--discharges", "100", "--reports", "300"])
     main(["run", "annual_case_trend", "--input", data, "--output", output])
     assert spark.read.parquet(f"{output}/results/annual_case_trend").agg(F.sum("case_count")).first()[0] == 300
-    main(["run", "load_denominators", "--input", data, "--output", output, "--run-time", "2024-07-01T02:00"])
+    options = ["--run-time", "2024-07-01T02:00", "--save-result", "csv"]
+    main(["run", "load_denominators", "--input", data, "--output", output, *options])
+    assert spark.read.csv(f"{output}/results/load_denominators", header=True).count() == 200
     assert (tmp_path / "output" / "audit_log" / "20240701T020000_000000").is_dir()
 
     with pytest.raises(SystemExit, match="1"):
