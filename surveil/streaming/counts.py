@@ -4,15 +4,14 @@ Each is a streaming aggregation that emits the groups a batch changed, which are
 watermark, because a late report must still count; the state holds one row per group, never the reports.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from surveil.functions.codes import state_of
-from surveil.operators.skew import SHUFFLE_PARTITIONS, shuffle_partitions
+from surveil.operators.skew import shuffle_partitions
 from surveil.plans.ingest.denominators import read_denominators
 from surveil.plans.ingest.registry import clean_registry, registry_faults, standardize_reports
 from surveil.plans.outbreaks.weekly import cases_by_week
@@ -27,17 +26,6 @@ DEADLINE_DAYS = 14
 MAX_STATE_PARTITIONS = 200
 
 
-@contextmanager
-def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Every state partition writes files in every batch, so counts shouldn't inherit a setting meant for records."""
-    configured = shuffle_partitions(spark)
-    spark.conf.set(SHUFFLE_PARTITIONS, min(configured, spark.sparkContext.defaultParallelism, MAX_STATE_PARTITIONS))
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, configured)
-
-
 def keep_current(
     counts: DataFrame, store: Store, name: str, keys: Sequence[str], *alongside: DataStreamWriter
 ) -> DataFrame:
@@ -50,8 +38,10 @@ def keep_current(
             changed.write.format("noop").mode("append").save()
         table.upsert(changed, batch)
 
-    with _few_state_partitions(store.spark):
-        run_until_caught_up(for_each_batch(counts, store, name, upsert), *alongside)
+    # Every state partition writes files in every batch, so counts shouldn't inherit a number meant for records.
+    spark = store.spark
+    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism, MAX_STATE_PARTITIONS)
+    run_until_caught_up(spark, for_each_batch(counts, store, name, upsert), *alongside, partitions=partitions)
     return table.read()
 
 

@@ -9,12 +9,14 @@ the same folder carries on where the last one ended, whether it finished or fail
 
 import math
 from collections.abc import Callable
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from surveil.operators.nulls import null_tokens
+from surveil.operators.skew import SHUFFLE_PARTITIONS, shuffle_partitions
 from surveil.schemas import DISCHARGE_FIELDS, INPUT_TABLES, REGISTRY_FIELDS
 from surveil.sources.extracts import read_table
 from surveil.sources.filesystem import exists
@@ -71,14 +73,19 @@ def for_each_batch(
     return _resumable(stream, store, name).outputMode("update").foreachBatch(apply)
 
 
-def run_until_caught_up(*writers: DataStreamWriter) -> None:
-    """Run the queries side by side. If one fails, its error is raised and none is left running."""
-    queries = []
-    try:
-        for writer in writers:
-            queries.append(writer.start())
+def run_until_caught_up(spark: SparkSession, *writers: DataStreamWriter, partitions: int | None = None) -> None:
+    """Run the queries side by side. If one fails, its error is raised and none is left running.
+
+    A query copies the session's settings as it starts, which is how it gets its own number of shuffle ``partitions``.
+    """
+    configured, queries = shuffle_partitions(spark), []
+    with ExitStack() as running:
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions or configured)
+        try:
+            for writer in writers:
+                queries.append(writer.start())
+                running.callback(queries[-1].stop)
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, configured)
         for query in queries:
             query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()

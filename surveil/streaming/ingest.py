@@ -29,7 +29,7 @@ def stream_ingest_discharges(spark: SparkSession, data_dir: str, output_dir: str
     def upsert(bills: DataFrame, batch: int) -> None:
         stays.upsert(standardize_stays(first_bills(bills)), batch)
 
-    run_until_caught_up(for_each_batch(bill_feed(store, data_dir), store, stays.name, upsert))
+    run_until_caught_up(spark, for_each_batch(bill_feed(store, data_dir), store, stays.name, upsert))
     return stays.read().drop("admit_date_sent")
 
 
@@ -45,6 +45,7 @@ def stream_ingest_registry(spark: SparkSession, data_dir: str, output_dir: str |
     store = Store(spark, output_dir)
     cases = with_hold_reason(clean_registry(report_feed(store, data_dir)))
     run_until_caught_up(
+        spark,
         append_to(cases.filter(F.isnull("hold_reason")), store, "usable_reports", "report_year"),
         append_to(cases.filter(F.isnotnull("hold_reason")), store, "held_reports"),
     )

@@ -85,5 +85,5 @@ def stream_unreported_stays(spark: SparkSession, data_dir: str, output_dir: str
     bills = bill_feed(store, data_dir).select(F.struct("*").alias("bill"))
     reports = report_feed(store, data_dir).select(F.struct("*").alias("report"))
     arrivals = bills.unionByName(reports, allowMissingColumns=True)
-    run_until_caught_up(for_each_batch(arrivals, store, tracker.work_list.name, tracker.apply))
+    run_until_caught_up(spark, for_each_batch(arrivals, store, tracker.work_list.name, tracker.apply))
     return tracker.work_list.read().drop("sex", "stay_age", "admit_day")

@@ -47,5 +47,5 @@ def stream_outbreak_waves(spark: SparkSession, data_dir: str, output_dir: str |
         arrived = checkpoint(one_day_waves(clean_registry(reports)))
         waves.upsert(wave_changes(waves.read(before=batch), arrived), batch)
 
-    run_until_caught_up(for_each_batch(report_feed(store, data_dir), store, waves.name, merge))
+    run_until_caught_up(spark, for_each_batch(report_feed(store, data_dir), store, waves.name, merge))
     return waves.read()

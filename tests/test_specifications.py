@@ -1,5 +1,7 @@
 """Every job that has a SQL statement returns exactly what the statement does."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from surveil.catalog import JOBS
@@ -10,13 +12,27 @@ SPECIFIED = [name for name in JOBS if name in statements()]
 SLOW_OPERATORS = ["CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"]
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, request, tiny, awkward) -> dict[tuple[str, str], Future]:
+    """Result, plan and expected result of the selected cases. The jobs are small, so several run at once."""
+
+    def run(name: str, data_dir: str) -> tuple:
+        result = JOBS[name](spark, data_dir)
+        return result.toArrow(), physical_plan(result), specified(data_dir, name)
+
+    folders = {"tiny": tiny, "awkward": awkward}
+    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    cases = [(case["name"], case["folder"]) for case in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {(name, folder): pool.submit(run, name, folders[folder]) for name, folder in cases}
+
+
 @pytest.mark.parametrize("folder", ["tiny", "awkward"])
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_job_matches_its_statement(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    result = JOBS[name](spark, data_dir)
-    assert_same_table(result, specified(data_dir, name))
-    assert [operator for operator in SLOW_OPERATORS if operator in physical_plan(result)] == []
+def test_job_matches_its_statement(outcomes, name, folder):
+    result, plan, expected = outcomes[name, folder].result()
+    assert_same_table(result, expected)
+    assert [operator for operator in SLOW_OPERATORS if operator in plan] == []
 
 
 @pytest.mark.parametrize("name", SPECIFIED)

@@ -15,6 +15,7 @@ from tests.support import (
     data_folder,
     reports,
     rows_of,
+    setting,
     specified,
     stop_after_writing,
     write_rows,
@@ -89,6 +90,15 @@ def test_master_is_current_after_every_delivery(site):
     assert site.spark.read.parquet(f"{site.folder}/out/current_master/batch-000000001").count() == 1
 
 
+def test_counts_keep_little_state_and_leave_the_session_as_it_was(site):
+    site.deliver(disease_registry=reports({}))
+    with setting(site.spark, "spark.sql.shuffle.partitions", "5000"):
+        site.run("stream_quality_monitor")
+        assert site.spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    partitions = list(site.folder.glob("out/progress/daily_quality/state/0/[0-9]*"))
+    assert 0 < len(partitions) <= site.spark.sparkContext.defaultParallelism
+
+
 def test_late_reports_have_a_table_of_their_own(site):
     site.deliver(**half(0))
     n_late = site.run("stream_weekly_counts").agg(F.sum("late_count")).first()[0]
