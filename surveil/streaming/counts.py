@@ -4,6 +4,7 @@ Each is a streaming aggregation that emits the groups a batch changed, which are
 watermark, because a late report must still count; the state holds one row per group, never the reports.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,17 @@ from surveil.streaming.feeds import append_to, for_each_batch, report_feed, run_
 
 # A week's reports are due this many days after its Saturday.
 DEADLINE_DAYS = 14
+
+CORES_PER_STATE_PARTITION = 4
 MAX_STATE_PARTITIONS = 200
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """Only partial counts reach the state, while each of its partitions writes files in every batch, so few will do."""
+    wanted = math.ceil(spark.sparkContext.defaultParallelism / CORES_PER_STATE_PARTITION)
+    return min(wanted, shuffle_partitions(spark), MAX_STATE_PARTITIONS)
+
+
 def keep_current(
     counts: DataFrame, store: Store, name: str, keys: Sequence[str], *alongside: DataStreamWriter
 ) -> DataFrame:
@@ -38,10 +47,8 @@ def keep_current(
             changed.write.format("noop").mode("append").save()
         table.upsert(changed, batch)
 
-    # Every state partition writes files in every batch, so counts shouldn't inherit a number meant for records.
-    spark = store.spark
-    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism, MAX_STATE_PARTITIONS)
-    run_until_caught_up(spark, for_each_batch(counts, store, name, upsert), *alongside, partitions=partitions)
+    writer = for_each_batch(counts, store, name, upsert)
+    run_until_caught_up(store.spark, writer, *alongside, partitions=_state_partitions(store.spark))
     return table.read()
 
 

@@ -9,9 +9,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from surveil.catalog import JOBS
+from surveil.plans.ingest.discharges import read_stays
 from surveil.plans.ingest.registry import read_cases
 from surveil.plans.models.forecast import forecast_curves
 from surveil.plans.models.hospitalization import score_cases
+from surveil.plans.models.length_of_stay import load_model, with_expected_days, with_factors
+from surveil.sources.store import Store
 from tests.support import assert_same_table, bills, data_folder, reports, rows_of, run_sql, specified
 
 
@@ -43,14 +46,17 @@ def test_hospitalization_model_learns_nothing_from_test_rows(spark, tmp_path):
     assert list(result_of(spark, "predict_hospitalization", data).probability) == pytest.approx([0.5] * 40)
 
 
-def test_length_of_stay_model_beats_the_mean(spark, small):
-    scored = result_of(spark, "expected_length_of_stay", small)
+def test_length_of_stay_model_beats_the_mean_and_scores_alike_when_loaded(spark, small, tmp_path):
+    scored = result_of(spark, "expected_length_of_stay", small, str(tmp_path))
     train, test = (scored[scored.split == split] for split in ("train", "test"))
     error = ((test.los_days_calculated - test.expected_days) ** 2).mean()
     baseline = ((test.los_days_calculated - train.los_days_calculated.mean()) ** 2).mean()
     assert error <= 0.7 * baseline
     assert len(scored) == specified(small, "ingest_discharges").num_rows and scored.expected_days.between(0, 365).all()
 
+    rescored = with_expected_days(with_factors(read_stays(spark, small)), load_model(Store(spark, str(tmp_path))))
+    assert dict(rows_of(rescored, "row_no", "expected_days")) == scored.set_index("row_no").expected_days.to_dict()
+
 
 def test_length_of_stay_model_ignores_unusable_lengths_and_copes_with_unseen_inputs(spark, tmp_path):
     unseen = {"primary_dx_icd10": None, "patient_age": "x", "patient_sex": None}

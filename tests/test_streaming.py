@@ -74,10 +74,14 @@ def test_a_batch_that_was_stored_but_not_confirmed_counts_once(site, awkward, jo
     assert site.spark.streams.active == []
 
 
-def test_registry_rows_are_stored_once_across_calls(site, awkward):
-    for which in (0, 1):
-        site.deliver(**half(which))
-        site.run("stream_ingest_registry")
+def test_registry_rows_are_stored_once_although_a_batch_is_repeated(site, awkward):
+    site.deliver(**half(0))
+    site.run("stream_ingest_registry")
+    # Without these markers Spark takes the batch for interrupted, and repeats it.
+    for table in ("usable_reports", "held_reports"):
+        for marker in ("0", ".0.crc"):
+            (site.folder / "out" / "progress" / table / "commits" / marker).unlink()
+    site.deliver(**half(1))
     assert_same_table(site.run("stream_ingest_registry"), specified(awkward, "stream_ingest_registry"))
     assert (site.folder / "out" / "usable_reports" / "report_year=2021").is_dir()
 
