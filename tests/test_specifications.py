@@ -5,8 +5,10 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from surveil.catalog import JOBS
+from surveil.operators.code_table import MAX_INLINE_CODES
 from surveil.specifications import statements
-from tests.support import assert_same_table, physical_plan, specified
+from tests.awkward import awkward_tables
+from tests.support import assert_same_table, data_folder, physical_plan, specified
 
 SPECIFIED = [name for name in JOBS if name in statements()]
 SLOW_OPERATORS = ["CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"]
@@ -66,3 +68,11 @@ def test_salted_joins_give_the_same_result(spark, no_broadcast, awkward, name):
 )
 def test_empty_tables(spark, empty, name):
     assert_same_table(JOBS[name](spark, empty), specified(empty, name))
+
+
+@pytest.mark.parametrize("name", ["harmonize_condition_names", "source_comparison", "dictionary_rule_violations"])
+def test_a_crosswalk_too_long_to_inline(spark, tmp_path, name):
+    tables = awkward_tables()
+    tables["condition_crosswalk"] += [(f"Z{n}", "Vibri" + "o" * n, "Invented") for n in range(2, 2 * MAX_INLINE_CODES)]
+    data_dir = data_folder(tmp_path, **tables)
+    assert_same_table(JOBS[name](spark, data_dir), specified(data_dir, name))
