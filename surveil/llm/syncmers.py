@@ -34,6 +34,14 @@ class Syncmers:
         if not 0 < self.s < self.k <= 255:
             raise ValueError("Syncmers need 0 < s < k <= 255")
 
+    def inner_hashes(self, points: np.ndarray) -> np.ndarray:
+        """The hash of every run of ``s`` code points."""
+        hashes = np.zeros(len(points) - self.s + 1, np.uint64)
+        for step in range(self.s):
+            hashes += points[step : step + len(hashes)]
+            hashes *= np.uint64(_MULTIPLIER)
+        return (hashes >> 32).astype(np.uint32)
+
     def anchors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The anchors of all texts, and their offsets."""
         points, offsets = code_points(texts)
@@ -41,7 +49,7 @@ class Syncmers:
         # A filler that is no character follows each text, so that no run reaches into the next one.
         points = np.insert(points, np.repeat(offsets[1:], self.k), 0x110000)
         starts = offsets[:-1] + self.k * np.arange(len(lengths))
-        inner = (mix(_run_hashes(points, self.s)) >> 32).astype(np.uint32)
+        inner = self.inner_hashes(points)
         lowest = _run_minima(inner, self.k - self.s + 1)
         is_anchor = (lowest == inner[: len(lowest)]) | (lowest == inner[self.k - self.s :])
         places = np.flatnonzero(is_anchor & (points[self.k - 1 :] < 0x110000) & (points[: len(lowest)] < 0x110000))
@@ -103,14 +111,6 @@ def shared_passages(pairs: DataFrame, left: str, right: str, scheme: Syncmers =
     return map_slices(pairs.drop("passages"), [left, right], compute, returns)
 
 
-def _run_hashes(points: np.ndarray, length: int) -> np.ndarray:
-    hashes = np.zeros(len(points) - length + 1, np.uint64)
-    for step in range(length):
-        hashes *= np.uint64(_MULTIPLIER)
-        hashes += points[step : step + len(hashes)]
-    return hashes
-
-
 def _run_minima(values: np.ndarray, length: int) -> np.ndarray:
     """The minimum of every ``length`` values in a row, by doubling the length covered."""
     covered = 1
