@@ -1,16 +1,15 @@
-"""The command line: list the jobs, run one, or generate extracts to try them on."""
+"""The command line: list the jobs, or run one."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, date, datetime
 
 from surveil.catalog import JOBS, SUBJECTS, purpose
 from surveil.session import get_session
 from surveil.sources.extracts import MissingColumnsError
 from surveil.sources.store import Store
-from surveil.sources.synthetic import write_synthetic_extracts
 
 
 def list_jobs(_: argparse.Namespace) -> None:
@@ -22,7 +21,8 @@ def list_jobs(_: argparse.Namespace) -> None:
 
 def run_job(arguments: argparse.Namespace) -> None:
     spark, job = get_session(arguments.master), JOBS[arguments.job]
-    offered = {"output_dir": arguments.output, "run_time": arguments.run_time}
+    offered = {"output_dir": arguments.output, "run_time": arguments.run_time or datetime.now(UTC)}
+    offered |= {"current_week": arguments.week} if arguments.week else {}
     accepted = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
     result = job(spark, arguments.input, **accepted)
     if "output_dir" not in accepted or arguments.save_result:
@@ -32,11 +32,6 @@ def run_job(arguments: argparse.Namespace) -> None:
     result.show(arguments.show, truncate=60)
 
 
-def generate(arguments: argparse.Namespace) -> None:
-    sizes = arguments.discharges, arguments.reports, arguments.counties
-    write_synthetic_extracts(get_session(arguments.master), arguments.output, *sizes, seed=arguments.seed)
-
-
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="surveil", description="Public-health ingestion and incidence jobs on Spark.")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
@@ -49,14 +44,9 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="folder of the input tables")
     run.add_argument("--output", required=True, help="folder for the job's tables and the audit log")
     run.add_argument("--run-time", type=datetime.fromisoformat, help="names the run; repeat it to resume")
+    run.add_argument("--week", type=date.fromisoformat, help="a day of the week that a nowcast takes as now")
     run.add_argument("--save-result", choices=["parquet", "csv"], help="write the result to results/<job> as well")
     run.add_argument("--show", type=int, default=20, help="rows of the result to print (default: 20)")
-
-    extracts = commands.add_parser("generate", help="write invented extracts")
-    extracts.set_defaults(command=generate)
-    extracts.add_argument("--output", required=True, help="folder for the three input tables")
-    for option, default in {"discharges": 150_000, "reports": 80_000, "counties": 50, "seed": 0}.items():
-        extracts.add_argument(f"--{option}", type=int, default=default, help=f"default: {default}")
     return parser
 
 

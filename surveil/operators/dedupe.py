@@ -39,14 +39,6 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) ->
     return rows.groupBy(*keys).agg(F.count("*").alias("n_copies"), *aggregates).filter(F.col("n_copies") > 1)
 
 
-def assert_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return the rows, or raise ``ValueError`` naming a repeated key, which a join would multiply."""
-    example = repeated_keys(rows, keys).first()
-    if example is not None:
-        raise ValueError(f"The key ({', '.join(keys)}) is not unique: {example.asDict()}")
-    return rows
-
-
 def flag_duplicates(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Add ``kept_<row_id>`` (the key's lowest id), ``n_copies`` and ``is_duplicate`` to every row."""
     kept = f"kept_{row_id}"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from surveil.operators.bands import Band, band_join
 from surveil.operators.code_table import CodeTable
-from surveil.operators.dedupe import assert_unique, flag_duplicates, keep_first, keep_first_counted, top_per_group
+from surveil.operators.dedupe import flag_duplicates, keep_first, keep_first_counted, top_per_group
 from surveil.operators.graph import connected_components, follow_chains
 from surveil.operators.grid import for_each_level
 from surveil.operators.intervals import with_spell_start
@@ -50,12 +50,6 @@ def test_flag_duplicates(copies):
     assert flagged == [(1, 0, 1, 3), (2, 1, 1, 3), (3, 1, 1, 3), (4, 0, 4, 2), (5, 1, 4, 2), (6, 0, 6, 1), (7, 0, 7, 1)]
 
 
-def test_assert_unique(copies):
-    assert assert_unique(copies, ["row_no"]) is copies
-    with pytest.raises(ValueError, match=r"\(key\) is not unique"):
-        assert_unique(copies, ["key"])
-
-
 def test_null_tokens_match_whole_fields_exactly(spark):
     texts = frame(spark, "text string", "NA", "na", " NA", "", "it's", "a\\b", None)
     assert rows_of(null_tokens(texts, ["text"]).dropna()) == [(" NA",), ("a\\b",), ("it's",), ("na",)]
