@@ -62,20 +62,25 @@ def score_laboratories(reports: DataFrame) -> DataFrame:
 
 
 def longest_silences(bills: DataFrame) -> DataFrame:
-    """Each facility's longest run of days between two deliveries, the earliest if several are as long.
+    """Each facility's longest run of days without a delivery, the latest if several are as long.
 
-    ``bills_expected`` is what the facility sends in as many days on average; a large figure suggests a lost file.
+    The days since its last delivery count too, up to the latest arrival from anyone; if they are the longest run,
+    the feed is ``still_silent``. ``bills_expected`` is what the facility sends in as many of its other days, and a
+    large figure suggests a lost file.
     """
-    sent = bills.dropna(subset=["facility_id"]).groupBy("facility_id", F.to_date("received_at").alias("day")).count()
-    # One row per day.
-    silent_days = F.datediff(F.lead("day").over(Window.partitionBy("facility_id").orderBy("day")), "day") - 1
-    longest, days_active = F.max("silent_days"), F.datediff(F.max("day"), F.min("day")) + 1
-    longest_first = F.when(F.col("silent_days") > 0, F.struct(-F.col("silent_days"), "day"))
-    return sent.withColumn("silent_days", F.zeroifnull(silent_days)).groupBy("facility_id").agg(
+    # One row per facility and day.
+    sent = bills.groupBy("facility_id", F.to_date("received_at").alias("day")).count().dropna(subset=["facility_id"])
+    sent = sent.withColumn("end", bills.agg(F.date_add(F.to_date(F.max("received_at")), 1)).scalar())
+    next_day = F.coalesce(F.lead("day").over(Window.partitionBy("facility_id").orderBy("day")), "end")
+    longest = F.max("silent_days")
+    silent_from = F.date_add(F.max_by("day", F.when(F.col("silent_days") > 0, F.struct("silent_days", "day"))), 1)
+    return sent.withColumn("silent_days", F.datediff(next_day, "day") - 1).groupBy("facility_id").agg(
         F.sum("count").alias("n_bills"),
-        F.date_add(F.min_by("day", longest_first), 1).alias("silent_from"),
+        silent_from.alias("silent_from"),
         longest.alias("silent_days"),
-        (longest * F.sum("count") / days_active).alias("bills_expected"),
+        (longest * F.sum("count") / (F.datediff(F.max("end"), F.min("day")) - longest)).alias("bills_expected"),
+        F.coalesce(silent_from > F.max("day"), F.lit(False)).alias("still_silent"),
+        F.max("day").alias("last_delivery"),
     )
 
 
