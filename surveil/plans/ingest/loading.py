@@ -8,6 +8,8 @@ from surveil.operators.quality import FINDINGS, Check, findings
 from surveil.sources.audit import Run, StageLog
 from surveil.sources.literals import literal_table
 
+YEAR_COLUMNS = ("admit_year", "report_year")
+
 
 def write_quality_report(run: Run, stage: str, report: DataFrame) -> DataFrame:
     """Replace ``<stage>_quality`` with the findings, stamped with the run time."""
@@ -26,10 +28,11 @@ def load_clean_table(
     """Replace ``<stage>_clean`` with ``columns`` of the rows, and audit the ``counts`` and ``checks``.
 
     Both are observed while the table is written, so they cost no further pass and describe exactly the
-    rows that were stored.
+    rows that were stored. A table that has a year is partitioned by it.
     """
     metrics = {**counts, "findings": findings(dataset, checks)} if checks else counts
-    stored, measured = run.store.write_measured(f"{log.stage}_clean", rows, metrics, columns)
+    year = [name for name in columns if name in YEAR_COLUMNS]
+    stored, measured = run.store.write_measured(f"{log.stage}_clean", rows, metrics, columns, year)
     log.count(**{name: measured[name] for name in counts})
     if checks:
         write_quality_report(run, log.stage, literal_table(run.store.spark, measured["findings"], FINDINGS))

@@ -13,8 +13,9 @@ from surveil.functions.numbers import PER_100K, mean_of_rounded, rate_per
 from surveil.operators.nulls import require_keys
 from surveil.plans.ingest.denominators import link_denominators, read_denominators
 from surveil.plans.ingest.registry import read_cases, registry_stage
-from surveil.schemas import CELL, CLEAN_CASES, COUNTY_YEAR
+from surveil.schemas import CELL, CLEAN_CASES, COUNTY_YEAR, MASTER
 from surveil.sources.audit import Run, StageLog
+from surveil.sources.extracts import has_extract, stored_instead
 
 # The columns of a clean report that place it in a cell, and those that are summed there.
 CELL_SOURCE = ["county_fips", "report_year", "condition_name"]
@@ -67,13 +68,22 @@ def build_master(cases: DataFrame, denominators: DataFrame, how: str = "left") -
     return with_rates(count_cells(cases), denominators, how)
 
 
+def _stored_master(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    return stored_instead(spark, data_dir, "disease_registry", "master_incidence", MASTER)
+
+
 def read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return count_cells(read_cases(spark, data_dir))
+    """The cells of a data folder: those of its stored master table if it has no registry extract."""
+    stored = _stored_master(spark, data_dir)
+    return count_cells(read_cases(spark, data_dir)) if stored is None else stored.select(*CELL, *cell_measures())
 
 
 def read_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master table of a data folder, not stored."""
-    return build_master(read_cases(spark, data_dir), read_denominators(spark, data_dir))
+    """The master table of a data folder: the stored one, unless an extract that it was made from is there."""
+    stored = _stored_master(spark, data_dir)
+    if stored is None or has_extract(spark, data_dir, "population_denominators"):
+        return with_rates(read_cells(spark, data_dir), read_denominators(spark, data_dir))
+    return stored
 
 
 def cell_totals() -> list[Column]:
@@ -115,7 +125,7 @@ def most_cases_first(summary: DataFrame, name: str = "condition_name") -> DataFr
 def store_master(run: Run, log: StageLog, name: str, master: DataFrame) -> DataFrame:
     """Replace a master table, audit its size and warn about cells that can have no rate."""
     metrics = {"cells": F.count("*"), "cells_without_denominator": F.count_if(F.isnull("population_total"))}
-    stored, measured = run.store.write_measured(name, master, metrics)
+    stored, measured = run.store.write_measured(name, master, metrics, partition_by=["year"])
     log.count(**measured)
     warn_unmatched(log, measured["cells_without_denominator"])
     return stored

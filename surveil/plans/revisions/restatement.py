@@ -86,5 +86,5 @@ def refresh_closed_years(spark: SparkSession, data_dir: str, output_dir: str | N
     store, denominators = Store(spark, output_dir), read_denominators(spark, data_dir)
     cells = checkpoint(cells_by_arrival(read_cases_with_arrival(spark, data_dir)))
     store.write("master_by_year", with_rates(cells.filter("NOT is_late").drop("is_late"), denominators), ["year"])
-    final = store.write_partitions("master_by_year", with_rates(years_with_late_reports(cells), denominators), ["year"])
+    final = store.write_partitions("master_by_year", with_rates(years_with_late_reports(cells), denominators), "year")
     return provisional_against_final(final, cells)

@@ -33,15 +33,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     raise FileNotFoundError(f"Neither {name}.parquet nor {name}.csv is in {data_dir}")
 
 
+def has_extract(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return any(exists(spark, f"{data_dir}/{name}.{kind}") for kind in ("parquet", "csv"))
+
+
 def stored_instead(spark: SparkSession, data_dir: str, extract: str, name: str, schema: StructType) -> DataFrame | None:
-    """The clean table ``name``, if the folder holds it in place of the extract, as the folder of a full run does.
+    """The table ``name``, if the folder holds it in place of the extract, as the folder of a full run does.
 
-    Analyses then skip the cleaning. Where the extract is present it always wins, so nothing stale is read.
+    Analyses then skip the steps that made it. Where the extract is present it always wins, so nothing stale is read.
     """
     store = Store(spark, data_dir)
-    if not store.has(name) or any(exists(spark, f"{data_dir}/{extract}.{kind}") for kind in ("parquet", "csv")):
-        return None
-    return store.read(name, schema)
+    return store.read(name, schema) if store.has(name) and not has_extract(spark, data_dir, extract) else None
 
 
 def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:

@@ -25,3 +25,15 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     if not filesystem.exists(location):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    filesystem, location = resolve(spark, folder)
+    filesystem.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that doesn't exist yet."""
+    (filesystem, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    if filesystem.exists(new) or not (filesystem.mkdirs(new.getParent()) and filesystem.rename(old, new)):
+        raise OSError(f"Can't move {source} to {target}")

@@ -2,13 +2,15 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from surveil.sources.filesystem import is_complete
+from surveil.sources.filesystem import children, exists, is_complete, move
 from surveil.sources.scratch import observed, scratch_folder
 
 # RFC 4180 quoting with nothing trimmed. Null is an empty field, the empty text a quoted one.
@@ -22,6 +24,8 @@ CSV_DIALECT = {
 }
 # Files that may hold quoted line breaks can't be split when read, so their length is limited when written.
 CSV_ROWS_PER_FILE = 2_000_000
+# Where tables wait until they are complete, and where those that they replace are kept.
+STAGING, REPLACED = "_staging", "_replaced"
 
 _NEVER_WRITTEN = uuid.uuid4().hex
 _TABLE_NAME = re.compile(r"\w[\w=-]*(/\w[\w=-]*)*")
@@ -30,8 +34,8 @@ _TABLE_NAME = re.compile(r"\w[\w=-]*(/\w[\w=-]*)*")
 class Store:
     """Named tables under one folder; without a folder, under a new one in the shared checkpoint folder.
 
-    Writing a table replaces the subfolder of that name and touches nothing else. The writers return the
-    stored table, so later steps read it instead of computing it again.
+    A table that exists is replaced only once its successor is written in full, and is then kept under
+    ``_replaced``. The writers return the stored table, so later steps read it instead of computing it again.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -50,25 +54,49 @@ class Store:
     def read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
 
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[str]:
+        """A new folder to write to, which takes the place of ``name`` unless the block fails."""
+        staged = f"{STAGING}/{uuid.uuid4().hex}"
+        yield self.path(staged)
+        self.publish(staged, name)
+
+    def publish(self, staged: str, name: str) -> None:
+        """Let one subfolder take the place of another, by two renames."""
+        if exists(self.spark, self.path(name)):
+            move(self.spark, self.path(name), self.path(f"{REPLACED}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S_%f}"))
+        move(self.spark, self.path(staged), self.path(name))
+
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a Parquet table."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self.path(name))
+        with self.replacing(name) as folder:
+            rows.write.partitionBy(*partition_by).parquet(folder)
         return self.read(name, rows.schema)
 
     def write_measured(
-        self, name: str, rows: DataFrame, metrics: dict[str, Column], columns: Sequence[str] = ("*",)
+        self,
+        name: str,
+        rows: DataFrame,
+        metrics: dict[str, Column],
+        columns: Sequence[str] = ("*",),
+        partition_by: Sequence[str] = (),
     ) -> tuple[DataFrame, dict[str, Any]]:
         """Replace a table with ``columns`` of the rows, computing aggregates over any column in the same pass."""
         watched, observation = observed(rows, metrics)
-        return self.write(name, watched.selectExpr(*columns)), observation.get
+        return self.write(name, watched.selectExpr(*columns), partition_by), observation.get
 
-    def write_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    def write_partitions(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
         """Replace the partitions that occur in the rows and keep all others."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partition_by).parquet(self.path(name))
+        staged = f"{STAGING}/{uuid.uuid4().hex}"
+        rows.write.partitionBy(partition_by).parquet(self.path(staged))
+        for partition in self.partitions(staged):
+            self.publish(f"{staged}/{partition}", f"{name}/{partition}")
         return self.read(name, rows.schema)
 
+    def partitions(self, name: str) -> list[str]:
+        """The names of a table's partition folders."""
+        return [child for child in children(self.spark, self.path(name)) if "=" in child]
+
     def append(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path(name))
 
@@ -79,7 +107,7 @@ class Store:
 
     def write_csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a folder of CSV files with headers. Sorted rows stay sorted in the order of the file names."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer = writer.options(**CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE)
-        writer.partitionBy(*partition_by).csv(self.path(name))
+        writer = rows.write.options(**CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE)
+        with self.replacing(name) as folder:
+            writer.partitionBy(*partition_by).csv(folder)
         return self.read_csv(name, rows.schema)

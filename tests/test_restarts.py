@@ -1,12 +1,14 @@
 """Batch jobs that are stopped, repeated or fed out of order end with the same tables."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from surveil.catalog import JOBS
 from surveil.plans.ingest.registry import read_first_cases
+from surveil.plans.rates.master import read_cells, read_master
 from surveil.plans.revisions.case_updates import CaseTable, read_updates
 from surveil.plans.runs.full_run import UnfinishedStageError, full_run_with_restart, published_path
 from surveil.schemas import CELL, MASTER
@@ -47,7 +49,9 @@ def test_full_run_survives_a_stop_in_every_stage(spark, awkward, tmp_path):
     }
     for table, statement in statements.items():
         stored = spark.read.parquet(published_path(spark, output, MONDAY, table))
-        assert_same_table(stored, specified(awkward, statement))
+        expected = specified(awkward, statement)
+        assert sorted(stored.columns) == sorted(expected.column_names)
+        assert_same_table(stored.select(*expected.column_names), expected)
     starts = read_audit_log(spark, output).filter("event = 'start'").groupBy("stage").count()
     assert dict(rows_of(starts)) == {"discharges": 2, "registry": 2, "rates": 2, "summaries": 2}
     with pytest.raises(UnfinishedStageError):
@@ -59,6 +63,12 @@ def test_analyses_can_start_from_the_clean_tables_of_a_run(spark, awkward, tmp_p
     (run_folder,) = (tmp_path / "runs").iterdir()
     for job in ("diagnosis_chapter_rates", "age_adjusted_incidence", "suspected_duplicate_cases"):
         assert_same_table(JOBS[job](spark, str(run_folder)), specified(awkward, job))
+    for table, year in {"discharges_clean": "admit", "registry_clean": "report"}.items():
+        assert (run_folder / table / f"{year}_year=2021").is_dir()
+    for read in (read_cells, read_master):
+        assert {Path(file).parts[-3] for file in read(spark, str(run_folder)).inputFiles()} == {"master_incidence"}
+    for job in ("condition_summary", "annual_case_trend"):
+        assert_same_table(JOBS[job](spark, str(run_folder)), specified(awkward, job))
     assert JOBS["care_episodes"](spark, data_folder(run_folder)).isEmpty()
 
 

@@ -4,6 +4,8 @@ from datetime import datetime, timedelta, timezone
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from surveil.schemas import DISCHARGE_FIELDS, INPUT_TABLES, INT, REGISTRY_FIELDS, TEXT, schema_of
 from surveil.sources.audit import Run, read_audit_log
@@ -115,10 +117,19 @@ def test_write_replaces_a_table_and_write_partitions_only_some_of_it(spark, stor
     store.write("table", frame(spark, "year int, n int", (2019, 0)), ["year"])
     store.write("table", frame(spark, "year int, n int", (2020, 1), (2021, 2)), ["year"])
     assert rows_of(
-        store.write_partitions("table", frame(spark, "year int, n int", (2021, 3)), ["year"])
+        store.write_partitions("table", frame(spark, "year int, n int", (2021, 3)), "year")
     ) == [(2020, 1), (2021, 3)]
 
 
+@pytest.mark.parametrize(("write", "read"), [(Store.write, Store.read), (Store.write_csv, Store.read_csv)])
+def test_a_failed_write_leaves_the_previous_table(spark, store, write, read):
+    rows = frame(spark, "key string, value int", ("a", 1))
+    write(store, "table", rows)
+    with pytest.raises(SparkRuntimeException, match="disk full"):
+        write(store, "table", rows.withColumn("value", F.raise_error("disk full").cast("int")))
+    assert store.has("table") and rows_of(read(store, "table", PAIRS)) == [("a", 1)]
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "a/../..", "/a", "*"])
 def test_a_table_lies_strictly_inside_the_output_folder(store, name):
     with pytest.raises(ValueError, match="Not a table name"):
