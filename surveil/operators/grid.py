@@ -7,20 +7,23 @@ from pyspark.sql.types import ArrayType
 from surveil.operators.skew import shuffle_partitions
 
 MAX_INLINE_LEVELS = 1_000
+# Up to this many copies of its rows are made by the task that has them.
+MAX_LEVELS_IN_PLACE = 16
 
 
 def for_each_level(rows: DataFrame, levels: DataFrame, max_inline: int = MAX_INLINE_LEVELS) -> DataFrame:
     """Repeat every row for each distinct value of the one column of ``levels``, such as years or conditions.
 
-    Up to ``max_inline`` levels become a literal list that is exploded in place, without a join or shuffle.
-    With more, the rows are dealt into tiles and each tile gets the levels, so no task needs to hold them.
+    Up to ``max_inline`` levels become a literal list that is exploded without a join. With more, each task gets the
+    rows for its share of the levels. Either way the number of tasks is fixed before the rows multiply, since Spark
+    would size them by their small input.
     """
     (level,) = levels.schema.fields
-    levels = levels.distinct()
+    levels, tiles = levels.distinct(), shuffle_partitions(rows.sparkSession)
     values = [row[0] for row in levels.limit(max_inline + 1).collect()]
     if len(values) <= max_inline:
-        return rows.withColumn(level.name, F.explode(F.lit(values).cast(ArrayType(level.dataType))))
-    tiles = shuffle_partitions(rows.sparkSession)
-    dealt = rows.withColumn("_tile", F.pmod(F.hash(*rows.columns), F.lit(tiles)))
-    per_tile = levels.withColumn("_tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-    return dealt.join(per_tile.hint("merge"), "_tile").drop("_tile")
+        spread = rows if len(values) <= MAX_LEVELS_IN_PLACE else rows.repartition(tiles, *rows.columns)
+        return spread.withColumn(level.name, F.explode(F.lit(values).cast(ArrayType(level.dataType))))
+    dealt = levels.withColumn("_tile", F.pmod(F.hash(level.name), F.lit(tiles))).repartition(tiles, "_tile")
+    per_tile = rows.withColumn("_tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))).repartition(tiles, "_tile")
+    return per_tile.join(dealt.hint("merge"), "_tile").drop("_tile")

@@ -91,6 +91,15 @@ def test_zero_filled_grid_is_stored_whole(spark, awkward, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/zero_filled_grid").count() == means.agg(F.sum("n_county_years")).first()[0]
 
 
+def test_a_grid_of_many_conditions_is_written_by_several_tasks(spark, tmp_path):
+    cases = reports(*[{"condition_name": f"Disease {n}"} for n in range(30)])
+    populations = [(f"01{n:03}", 2021, 1000) for n in range(40)]
+    data = data_folder(tmp_path, disease_registry=cases, population_denominators=populations)
+    JOBS["zero_filled_condition_rates"](spark, data, f"{tmp_path}/out")
+    per_file = spark.read.parquet(f"{tmp_path}/out/zero_filled_grid").groupBy(F.input_file_name()).count()
+    assert sum(n for _, n in rows_of(per_file)) == 1200 > 2 * max(n for _, n in rows_of(per_file))
+
+
 def test_conditions_keep_their_row_when_no_county_has_a_population(spark, tmp_path):
     data = data_folder(tmp_path, disease_registry=reports({}), population_denominators=[("01001", 2021, 0)])
     assert rows_of(JOBS["zero_filled_condition_rates"](spark, data)) == [("Salmonella", 0, 0, 0, None, None)]
