@@ -8,7 +8,7 @@ import pytest
 
 from surveil.catalog import JOBS
 from surveil.plans.linkage.probabilistic import GAP_LEVELS, count_candidates
-from tests.support import frame, rows_of, run_sql, specified
+from tests.support import bills, data_folder, frame, reports, rows_of, run_sql, specified
 
 
 def level_of(field: str, gap: int | None) -> str | None:
@@ -37,15 +37,31 @@ def test_candidate_counts_equal_those_of_comparing_all_pairs(spark):
     counted = count_candidates(
         frame(spark, f"profile long, {fields}", *cases), frame(spark, f"stay long, {fields}", *stays)
     )
-    assert {row[:4]: row[4:] for row in rows_of(counted)} == {
-        pattern: (len(found), found[0] if len(found) == 1 else None) for pattern, found in expected.items()
-    }
+    assert {row[:4]: row[4] for row in rows_of(counted)} == {pattern: len(found) for pattern, found in expected.items()}
+    assert [row for row in rows_of(counted) if row[5] not in expected[row[:4]]] == []
 
 
-def test_links_agree_with_clerks(spark, small, tmp_path):
-    result = JOBS["probabilistic_record_linkage"](spark, small, str(tmp_path)).filter("is_link")
+def test_twins_get_their_best_stay_but_no_link(spark, tmp_path):
+    distant = {"mrn": "MRN3", "admit_date": "2023-08-09", "discharge_date": "2023-08-12"}
+    other = {"county_fips": "02002", "patient_age": "7"}
+    data = data_folder(
+        tmp_path,
+        disease_registry=reports({}, other, other, {"county_fips": "03003", "patient_age": "90"}),
+        hospital_discharges=bills(distant, {}, {"mrn": "MRN2"}, {"mrn": "MRN4", **other}),
+        condition_crosswalk=[("A02.0", "Salmonella", "Bacterial")],
+    )
+    result = JOBS["probabilistic_record_linkage"](spark, data)
+    first, *others = rows_of(result, "registry_row_no", "discharge_row_no", "wrong_field", "n_tied", "is_link")
+    assert first in [(1, stay, "none", 2, False) for stay in (2, 3)]
+    assert others == [(2, 4, "none", 1, False), (3, 4, "none", 1, False), (4, None, None, 0, False)]
+
+
+@pytest.mark.parametrize("folder", ["small", "medium"])
+def test_links_agree_with_clerks(spark, request, folder, tmp_path):
+    data_dir = request.getfixturevalue(folder)
+    result = JOBS["probabilistic_record_linkage"](spark, data_dir, str(tmp_path)).filter("is_link")
     links = set(rows_of(result, "registry_row_no", "discharge_row_no"))
-    verdicts = run_sql(small, "SELECT * FROM link_reviews WHERE is_match IS NOT NULL").to_pylist()
+    verdicts = run_sql(data_dir, "SELECT * FROM link_reviews WHERE is_match IS NOT NULL").to_pylist()
     linked = [pair["is_match"] for pair in verdicts if (pair["registry_row_no"], pair["discharge_row_no"]) in links]
     assert sum(linked) / len(linked) >= 0.9
     assert sum(linked) / sum(pair["is_match"] for pair in verdicts) >= 0.75
