@@ -20,7 +20,7 @@ from surveil.operators.nulls import null_tokens
 from surveil.operators.quality import Check, quality_report
 from surveil.plans.ingest.loading import load_clean_table
 from surveil.schemas import CLEAN_STAYS, DISCHARGE_FIELDS
-from surveil.sources.audit import Run
+from surveil.sources.audit import Run, StageLog
 from surveil.sources.extracts import read_table, stored_instead
 from surveil.vocabulary import (
     AGE_RANGE,
@@ -36,9 +36,9 @@ BILL_KEY = ["mrn", "admit_date"]
 STAY_KEY = ["mrn", "admit_date_sent"]
 
 
-def read_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_bills(spark: SparkSession, data_dir: str, log: StageLog | None = None) -> DataFrame:
     """The raw extract with missing tokens as null, which is what the transformations here expect."""
-    return null_tokens(read_table(spark, data_dir, "hospital_discharges"), DISCHARGE_FIELDS)
+    return null_tokens(read_table(spark, data_dir, "hospital_discharges", log), DISCHARGE_FIELDS)
 
 
 def first_bills(bills: DataFrame) -> DataFrame:
@@ -172,7 +172,7 @@ def discharge_findings(bills: DataFrame) -> DataFrame:
 def discharge_stage(run: Run, data_dir: str, whole_numbers: bool = False) -> DataFrame:
     """Store the clean stays and their quality report, and audit the counts, in one pass over the extract."""
     with run.stage("discharges_whole_numbers" if whole_numbers else "discharges") as log:
-        bills = read_bills(run.store.spark, data_dir).drop("received_at")
+        bills = read_bills(run.store.spark, data_dir, log).drop("received_at")
         stays = standardize_stays(keep_first_counted(bills, BILL_KEY, "row_no"), whole_numbers)
         checks = discharge_checks(fixed=whole_numbers)
         return load_clean_table(run, log, stays, CLEAN_STAYS.names, _row_counts(), DISCHARGE_DATASET, checks)
@@ -199,6 +199,6 @@ def ingest_discharges_lenient(
     run = Run.open(spark, output_dir, run_time)
     fields = ["sex" if name == "patient_sex" else name for name in DISCHARGE_FIELDS]
     with run.stage("discharges_lenient") as log:
-        bills = read_bills(spark, data_dir).drop("received_at")
+        bills = read_bills(spark, data_dir, log).drop("received_at")
         stays = standardize_leniently(keep_first_counted(bills, BILL_KEY, "row_no"))
         return load_clean_table(run, log, stays, [*fields, "zip_valid", "admit_date_dt", "row_no"], _row_counts())

@@ -16,7 +16,7 @@ from surveil.operators.nulls import null_tokens
 from surveil.operators.quality import Check, quality_report
 from surveil.plans.ingest.loading import load_clean_table
 from surveil.schemas import CLEAN_CASES, REGISTRY_FIELDS
-from surveil.sources.audit import Run
+from surveil.sources.audit import Run, StageLog
 from surveil.sources.extracts import read_table, stored_instead
 from surveil.sources.store import Store
 from surveil.vocabulary import CONDITION_KEYWORDS, REGISTRY_DATASET, SEXES
@@ -41,9 +41,9 @@ CODED_FIELDS: dict[str, tuple[str, Callable[[Column], Column]]] = {
 }
 
 
-def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_reports(spark: SparkSession, data_dir: str, log: StageLog | None = None) -> DataFrame:
     """The raw registry with missing tokens as null, which is what the transformations here expect."""
-    return null_tokens(read_table(spark, data_dir, "disease_registry"), REGISTRY_FIELDS)
+    return null_tokens(read_table(spark, data_dir, "disease_registry", log), REGISTRY_FIELDS)
 
 
 def standardize_reports(reports: DataFrame) -> DataFrame:
@@ -144,7 +144,7 @@ def registry_stage(run: Run, data_dir: str) -> DataFrame:
     """Store the clean cases and their quality report, and audit the counts, in one pass over the extract."""
     counts = {"raw_rows": F.count("*"), "dates_parsed": F.count("report_date"), "clean_rows": F.count("*")}
     with run.stage("registry") as log:
-        cases = standardize_reports(read_reports(run.store.spark, data_dir))
+        cases = standardize_reports(read_reports(run.store.spark, data_dir, log))
         return load_clean_table(run, log, cases, CLEAN_CASES.names, counts, REGISTRY_DATASET, registry_checks())
 
 

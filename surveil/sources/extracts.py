@@ -7,26 +7,37 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 from surveil.functions.numbers import to_number
 from surveil.operators.skew import Lookup
 from surveil.schemas import INPUT_TABLES, TEXT, TIME, schema_of
+from surveil.sources.audit import StageLog
 from surveil.sources.filesystem import exists
+from surveil.sources.scratch import checkpoint
 from surveil.sources.store import Store
 
 # Tables of lines can also be given as the files themselves: the folder's name and the column naming the file.
 LINE_FOLDERS = {"discharge_file_lines": ("discharge_files", "file_name"), "run_log_lines": ("run_logs", "log_name")}
-# Set this to true if quoted CSV fields hold line breaks. Spark then can't split a file among tasks.
-MULTILINE_SETTING = "spark.surveil.csv.multiLine"
+BROKEN = "is_broken"
+
+_UNPARSED = "_unparsed"
+# A line that ends inside a quoted field. The quantifiers are possessive, so matching takes linear time.
+_OPEN_QUOTE = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
 class MissingColumnsError(ValueError):
     """An input table lacks columns of its schema."""
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` or else ``<name>.csv``, each a file or a folder, by the table's schema."""
+def read_table(spark: SparkSession, data_dir: str, name: str, log: StageLog | None = None) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet`` or else ``<name>.csv``, each a file or a folder, by the table's schema.
+
+    CSV records with too few or too many fields are read as far as they go, and counted in the ``log``.
+    """
     schema, stem = INPUT_TABLES[name], f"{data_dir}/{name}"
     if exists(spark, f"{stem}.parquet"):
         return conform(spark.read.parquet(f"{stem}.parquet"), schema, f"{stem}.parquet")
     if exists(spark, f"{stem}.csv"):
-        return read_csv(spark, f"{stem}.csv", schema)
+        records = read_csv(spark, f"{stem}.csv", "row_no")
+        if log:
+            log.warn_if_any("broken_records", records.filter(BROKEN).count(), "records don't fit their header")
+        return conform(records, schema, f"{stem}.csv")
     folder, file_column = LINE_FOLDERS.get(name, (None, None))
     if folder and exists(spark, f"{data_dir}/{folder}"):
         return read_lines(spark, f"{data_dir}/{folder}").withColumnRenamed("file_name", file_column)
@@ -66,48 +77,67 @@ def _typed(column: StructField, from_text: bool) -> Column:
     return typed.alias(column.name)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files with a header as text, finding the schema's columns by name, and then type them.
+def read_csv(spark: SparkSession, path: str, position: str, per_file: bool = False) -> DataFrame:
+    """The records of CSV files with a header, as text, with their ``file_name`` and whether each ``is_broken``.
+
+    Unless the files have such columns, ``position`` numbers the records as ``with_row_order`` does, and
+    ``received_at`` is the time a file was last changed.
 
-    Where the schema has them and the files don't, ``row_no`` is the position in the files, taken in the
-    order of their paths, and ``received_at`` the time a file was last changed.
+    A first pass finds the files in which a quoted field spans lines. Only those have to be read by one task each.
     """
-    multiline = spark.conf.get(MULTILINE_SETTING, "false")
-    reader = spark.read.options(header=True, enforceSchema=False, escape='"', multiLine=multiline)
-    header = reader.csv(path, inferSchema=False).columns
-    rows = reader.schema(schema_of(**dict.fromkeys(header, TEXT))).csv(path)
-    if "received_at" in schema.names and "received_at" not in header:
-        rows = rows.withColumn("received_at", F.col("_metadata.file_modification_time").cast(TIME))
-    if "row_no" in schema.names and "row_no" not in header:
-        rows = with_row_order(rows, "row_no")
-    return conform(rows, schema, path)
+    spanning = spark.read.text(path).filter(F.col("value").contains('"') & F.col("value").rlike(_OPEN_QUOTE))
+    file_path = F.col("_metadata.file_path")
+    # No more names than Spark holds anyway to plan the scan.
+    spanning_files = [name for (name,) in spanning.select(file_path).distinct().collect()]
+    dialect = {"header": True, "enforceSchema": False, "escape": '"', "columnNameOfCorruptRecord": _UNPARSED}
+    header = spark.read.csv(path, **dialect).columns
+    schema = schema_of(**dict.fromkeys([*header, _UNPARSED], TEXT))
+    described = {"file_name": _file_name(), BROKEN: F.isnotnull(_UNPARSED)}
+    if "received_at" not in header:
+        described["received_at"] = F.col("_metadata.file_modification_time").cast(TIME)
+
+    def scan(spans_lines: bool) -> DataFrame:
+        rows = spark.read.csv(path, schema, multiLine=spans_lines, **dialect)
+        return _placed(rows.filter(file_path.isin(spanning_files) == spans_lines).withColumns(described))
+
+    placed = (scan(False).union(scan(True)) if spanning_files else scan(False)).drop(_UNPARSED)
+    return checkpoint(placed) if position in header else with_row_order(placed, position, per_file)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of a folder's text files as ``file_name``, ``line_no`` and ``line_text`` without its line feed."""
-    lines = spark.read.text(folder, lineSep="\n").withColumn("file_name", F.col("_metadata.file_name"))
-    # The name is percent-encoded as in a URI, where a plus sign doesn't stand for a space.
-    file_name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+    lines = _placed(spark.read.text(folder, lineSep="\n").withColumn("file_name", _file_name()))
     numbered = with_row_order(lines, "line_no", per_file=True)
-    return numbered.select(file_name.alias("file_name"), "line_no", F.col("value").alias("line_text"))
+    return numbered.select("file_name", "line_no", F.col("value").alias("line_text"))
 
 
-def with_row_order(scan: DataFrame, name: str, per_file: bool = False) -> DataFrame:
-    """Number the rows of a file scan from 1 in file order, without sorting or gathering them.
+def _file_name() -> Column:
+    # The name is percent-encoded as in a URI, where a plus sign doesn't stand for a space.
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
-    A first pass counts the rows of each file split. Only those counts, one per split, are ordered and
-    summed up; a row's number is then its split's offset plus its place within the split.
-    """
-    split = ["_path", "_split"]
-    placed = scan.withColumns(
+
+def _placed(scan: DataFrame) -> DataFrame:
+    """Add the file and split that each row of a scan comes from, and a number that counts up within the split."""
+    return scan.withColumns(
         {
             "_path": F.col("_metadata.file_path"),
             "_split": F.col("_metadata.file_block_start"),
             "_place": F.monotonically_increasing_id(),
         }
     )
+
+
+def with_row_order(placed: DataFrame, name: str, per_file: bool = False) -> DataFrame:
+    """Number placed rows from 1, in the order of the files' paths and of the rows in them, without sorting them.
+
+    Only the counts of the file splits are ordered and summed up; a row's number is its split's offset plus its place
+    within the split. Spark splits files anew for every scan, by the cores it then has, so counts and rows are
+    both taken from one stored copy.
+    """
+    split, placed = ["_path", "_split"], checkpoint(placed)
     sizes = placed.groupBy(*split).agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
     through_split = (Window.partitionBy("_path") if per_file else Window).orderBy(*split)
     offsets = sizes.select(*split, (F.sum("_rows").over(through_split) - F.col("_last")).alias("_offset"))
     numbered = Lookup(offsets, split).join(placed, spread_by="_place")
-    return numbered.withColumn(name, F.col("_place") + F.col("_offset")).drop(*split, "_place", "_offset")
+    offset = F.coalesce("_offset", F.raise_error("A file split has no offset"))
+    return numbered.withColumn(name, F.col("_place") + offset).drop(*split, "_place", "_offset")

@@ -4,13 +4,14 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -119,6 +120,23 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+@contextmanager
+def splits_that_keep_changing(spark: SparkSession) -> Iterator[None]:
+    """After every write, plan scans for another number of cores and size of split, as when executors come and go."""
+    cores, split_size = "spark.sql.leafNodeDefaultParallelism", "spark.sql.files.maxPartitionBytes"
+    write, steps = DataFrameWriter.parquet, count(1)
+
+    def write_and_change(*arguments, **options) -> None:
+        write(*arguments, **options)
+        step = next(steps)
+        spark.conf.set(cores, 2 + step)
+        spark.conf.set(split_size, 4000 + 700 * step)
+
+    with setting(spark, cores, "2"), setting(spark, split_size, "4000"):
+        with patch.object(DataFrameWriter, "parquet", write_and_change):
+            yield
+
+
 class Stopped(Exception):
     """Stands in for the application being killed."""
 

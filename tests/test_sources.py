@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from surveil.schemas import DISCHARGE_FIELDS, INPUT_TABLES, INT, REGISTRY_FIELDS, TEXT, schema_of
 from surveil.sources.audit import Run, read_audit_log
 from surveil.sources.batches import DELETED, AppendTable, KeyedTable
-from surveil.sources.extracts import MULTILINE_SETTING, MissingColumnsError, read_lines, read_table
+from surveil.sources.extracts import MissingColumnsError, read_csv, read_lines, read_table
 from surveil.sources.scratch import checkpoint_root
 from surveil.sources.store import Store
 from tests.support import frame, rows_of, setting, write_rows
@@ -49,13 +49,22 @@ def test_csv_denominators_keep_leading_zeros_and_survive_bad_figures(spark, tmp_
     ) == [("01001", 2020, 500, None, None, None, 7, "Census")]
 
 
-def test_quoted_line_breaks_are_read_on_request(spark, tmp_path):
-    (tmp_path / "disease_registry.csv").write_text(
-        f'{",".join(REGISTRY_FIELDS)}\nA{"," * 10}"two\nlines"\n\nB{"," * 10}\n'
-    )
-    with setting(spark, MULTILINE_SETTING, "true"):
-        read = read_table(spark, str(tmp_path), "disease_registry")
-    assert rows_of(read, "row_no", "case_id", "source_lab") == [(1, "A", "two\nlines"), (2, "B", None)]
+@pytest.mark.parametrize(("mark", "line_end"), [("", "\n"), ("\ufeff", "\r\n")])
+def test_quoted_line_breaks_stay_in_their_record(spark, tmp_path, mark, line_end):
+    lines = [mark + ",".join(REGISTRY_FIELDS), f'A{"," * 10}"two ""x""\nlines"', "", f'B{"," * 10}5" tall', ""]
+    (tmp_path / "disease_registry.csv").write_bytes(line_end.join(lines).encode())
+    read = read_table(spark, str(tmp_path), "disease_registry")
+    assert rows_of(read, "row_no", "case_id", "source_lab") == [(1, "A", 'two "x"\nlines'), (2, "B", '5" tall')]
+
+
+def test_only_files_with_quoted_line_breaks_are_read_in_one_piece(spark, tmp_path):
+    for name, field in {"plain": '"a, b"', "spanning": '"a,\nb"'}.items():
+        (tmp_path / f"{name} file.csv").write_text("n,text\n" + "".join(f"{n},{field}\n" for n in range(300)))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        read = read_csv(spark, str(tmp_path), "n").groupBy("file_name", "text")
+    assert rows_of(read.agg(F.count("*"), F.count_distinct("_split"))) == [
+        ("plain file.csv", "a, b", 300, 4), ("spanning file.csv", "a,\nb", 300, 1),
+    ]
 
 
 def test_absent_columns_and_tables_are_named(spark, tmp_path):
@@ -76,6 +85,7 @@ def test_rows_are_numbered_in_file_order_across_splits(spark, tmp_path):
         (folder / name).write_text("\n".join([",".join(DISCHARGE_FIELDS), *[str(n) + "," * 10 for n in numbers]]))
     with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
         read = read_table(spark, str(tmp_path), "hospital_discharges")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1700"):
         assert rows_of(read, "row_no", "mrn") == [(n, str(n)) for n in range(1, 1001)]
 
 
