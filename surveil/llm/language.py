@@ -60,7 +60,7 @@ def learn_prototypes(docs: DataFrame, dimensions: int = DIMENSIONS) -> Prototype
     labelled = docs.filter(F.col("lang").isNotNull()).select(F.col("lang").cast("string").alias("lang"), whole_text())
     bundles = labelled.mapInArrow(bundle_partition, "lang string, bundle array<double>")
     sums = bundles.groupBy("lang").agg(Summarizer.sum(array_to_vector(F.col("bundle"))))
-    learned = {language: total.toArray() for language, total in sums.orderBy("lang").take(MAX_LANGUAGES + 1)}
+    learned = {language: total.toArray().round() for language, total in sums.orderBy("lang").take(MAX_LANGUAGES + 1)}
     _check_number_of_languages(learned)
     unit = {language: total / np.linalg.norm(total) for language, total in learned.items() if total.any()}
     return Prototypes(list(unit), np.array(list(unit.values())).reshape(-1, dimensions))

@@ -33,7 +33,8 @@ class QualityModel:
     ``docs`` has a ``doc_id`` and a ``text``; ``host`` and ``path`` are columns or expressions over it, and a null
     host or path is a group like any other. ``labels`` gives some ``doc_id`` a ``quality`` of 0 or 1. Other values
     and null ids are ignored, and repeated labels are averaged. The classifier is fitted on at most ``max_labelled``
-    labelled rows, drawn by hash; the posteriors cover all documents. Without labels every text is taken as good.
+    labelled rows, drawn by hash; the posteriors cover all documents. Unless there are both good and bad labels,
+    every text is taken as good.
 
     Whole texts are measured. One that is null or has no word scores 0 and doesn't count for its site. Repeated
     rows count and are judged each time. Other columns are ignored, and an empty corpus gives empty results.
@@ -90,8 +91,8 @@ def _fit_classifier(shapes: DataFrame, labels: DataFrame, max_labelled: int) ->
     verdicts = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("good"))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "shape"), 1) / 2.0**63
     joined = shapes.dropna(subset="shape").join(verdicts, "doc_id").select(draw.alias("draw"), "shape", "good")
-    labelled, measured = checkpoint_measured(joined, n=F.count("*"))
-    if not measured["n"]:
+    labelled, measured = checkpoint_measured(joined, n=F.count("*"), share=F.avg("good"))
+    if measured["share"] in (None, 0, 1):
         trusting = math.log((1 - _PRIOR_LIMIT) / _PRIOR_LIMIT)
         return F.when(F.col("shape").isNotNull(), trusting), trusting
     # Thinning first keeps every task from sending its own max_labelled rows.

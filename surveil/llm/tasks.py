@@ -43,18 +43,20 @@ def map_slices(
     size: int = SLICE_SIZE,
 ) -> DataFrame:
     """Replace the ``inputs`` columns by those that ``compute`` makes of them, which ``outputs`` declares in DDL."""
-    carried = [field for field in rows.schema if field.name not in inputs]
-    schema = StructType([*carried, *StructType.fromDDL(outputs)])
+    places = [rows.columns.index(name) for name in inputs]
+    carried = [place for place in range(len(rows.columns)) if place not in places]
+    schema = StructType([*(rows.schema[place] for place in carried), *StructType.fromDDL(outputs)])
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch[name] for name in inputs]
+            columns = [batch[place] for place in places]
             for part in slices(columns, size):
                 computed = compute(*[column[part] for column in columns])
-                yield pa.record_batch([*(batch[field.name][part] for field in carried), *computed], schema=arrow_schema)
+                yield pa.record_batch([*(batch[place][part] for place in carried), *computed], schema=arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+    # Columns go by position, since Spark would take a dot in a name for a path.
+    return rows.toDF(*[f"c{place}" for place in range(len(rows.columns))]).mapInArrow(run, schema)
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array], returns: str, size: int = SLICE_SIZE) -> Callable:
