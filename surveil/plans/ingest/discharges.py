@@ -21,6 +21,7 @@ from surveil.operators.quality import Check, quality_report
 from surveil.plans.ingest.loading import load_clean_table
 from surveil.schemas import CLEAN_STAYS, DISCHARGE_FIELDS
 from surveil.sources.audit import Run, StageLog
+from surveil.sources.batches import week_number
 from surveil.sources.extracts import read_table, stored_instead
 from surveil.vocabulary import (
     AGE_RANGE,
@@ -45,6 +46,11 @@ def first_bills(bills: DataFrame) -> DataFrame:
     return keep_first(bills, BILL_KEY, ["row_no"])
 
 
+def admission_week() -> Column:
+    """The week of a clean stay, by which tables of stays that change are bucketed."""
+    return week_number(F.unix_date("admit_date"))
+
+
 def standardize_stays(bills: DataFrame, whole_numbers: bool = False) -> DataFrame:
     """Derive the clean columns of every bill, keeping any further columns.
 

@@ -10,12 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveil.operators.dedupe import keep_first
-from surveil.operators.nulls import null_safe_join, null_tokens
+from surveil.operators.nulls import null_tokens
 from surveil.operators.skew import Lookup
-from surveil.plans.ingest.discharges import BILL_KEY, STAY_KEY, first_bills, read_bills, standardize_stays
+from surveil.plans.ingest.discharges import (
+    BILL_KEY,
+    STAY_KEY,
+    admission_week,
+    first_bills,
+    read_bills,
+    standardize_stays,
+)
 from surveil.schemas import CLEAN_STAYS, DISCHARGE_FIELDS, LONG, TEXT, extended
 from surveil.sources.audit import Run
-from surveil.sources.batches import AppendTable
+from surveil.sources.batches import KeyedTable
 from surveil.sources.extracts import read_table
 from surveil.sources.scratch import checkpoint_measured
 from surveil.sources.store import Store
@@ -82,17 +89,23 @@ def _as_merged_stays(bills: DataFrame) -> DataFrame:
     """Clean bills from the extract or from files; the columns that tell the other origin are null."""
     stays = standardize_stays(bills)
     absent = [column for column in MERGED_STAYS if column.name not in stays.columns]
-    return stays.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})
+    filled = stays.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})
+    return filled.select(*MERGED_STAYS.names)
 
 
-def merge_records(run: Run, stays: AppendTable, records: DataFrame) -> None:
-    """Append the first record of every stay that the table lacks. Stored stays are read for their keys only."""
-    batch = stays.next_batch()
-    with run.stage(f"merge_files_{batch}") as log:
+def _merge_bills(stays: KeyedTable, bills: DataFrame) -> int:
+    """Store those of the bills, one per stay, that come first: the extract's by row, then files by name and line."""
+    leading = stays.leading(_as_merged_stays(bills), "file_name", "line_no", "row_no")
+    leading, measured = checkpoint_measured(leading, rows=F.count("*"))
+    stays.upsert(leading)
+    return measured["rows"]
+
+
+def merge_records(run: Run, stays: KeyedTable, records: DataFrame) -> None:
+    """Merge the records of files into the stays, and audit how many were added and skipped."""
+    with run.stage(f"merge_files_{stays.next_batch}") as log:
         records, offered = checkpoint_measured(records, rows=F.count("*"))
-        known = stays.read().select(*STAY_KEY).toDF(*BILL_KEY)
-        new = null_safe_join(keep_first(records, BILL_KEY, ["file_name", "line_no"]), known, BILL_KEY, "left_anti")
-        added = stays.append(_as_merged_stays(new), batch).count()
+        added = _merge_bills(stays, keep_first(records, BILL_KEY, ["file_name", "line_no"]))
         log.count(added=added, skipped=offered["rows"] - added)
 
 
@@ -129,12 +142,10 @@ def merge_discharge_files(
 ) -> DataFrame:
     """Add the stays of backlog files to the stored ones; a stay that is already known is never added again.
 
-    The first call on an output folder fills the table from the extract. Later calls merge whatever files
-    the data folder then holds.
+    Every call merges what the extract and the files then hold, so the table doesn't depend on the order of arrival.
     """
     run = Run.open(spark, output_dir, run_time)
-    stays = AppendTable(run.store, "discharges_merged", MERGED_STAYS)
-    if stays.next_batch() == 0:
-        stays.append(_as_merged_stays(first_bills(read_bills(spark, data_dir))), batch=0)
+    stays = KeyedTable(run.store, "discharges_merged", MERGED_STAYS, STAY_KEY, admission_week())
+    _merge_bills(stays, first_bills(read_bills(spark, data_dir)))
     merge_records(run, stays, parse_records(_read_classified(spark, data_dir)))
     return stays.read().drop("admit_date_sent")

@@ -8,8 +8,9 @@ from surveil.operators.nulls import null_tokens
 from surveil.operators.skew import Lookup
 from surveil.plans.ingest.registry import read_first_cases
 from surveil.schemas import CLEAN_CASES, INPUT_TABLES, LONG, TEXT, extended
-from surveil.sources.batches import DELETED, AppendTable, KeyedTable
+from surveil.sources.batches import DELETED, KeyedTable
 from surveil.sources.extracts import read_table
+from surveil.sources.scratch import checkpoint, temporary_checkpoints
 from surveil.sources.store import Store
 
 AMENDABLE = ["hospitalized", "died", "outbreak_id"]
@@ -35,8 +36,8 @@ def net_changes(updates: DataFrame) -> DataFrame:
     )
 
 
-def _amended(cases: DataFrame, updates: DataFrame, how: str) -> DataFrame:
-    joined = cases.join(net_changes(updates), "case_id", how).fillna({"n_updates": 0, DELETED: False})
+def _amended(cases: DataFrame, updates: DataFrame) -> DataFrame:
+    joined = cases.join(net_changes(updates), "case_id", "left").fillna({"n_updates": 0, DELETED: False})
     amended = joined.withColumns({name: F.coalesce(f"new_{name}", name) for name in AMENDABLE})
     derived = {
         "hospitalized_bin": yes_no(F.col("hospitalized")),
@@ -48,35 +49,47 @@ def _amended(cases: DataFrame, updates: DataFrame, how: str) -> DataFrame:
 
 def current_cases(cases: DataFrame, updates: DataFrame) -> DataFrame:
     """The cases (one row per id) after all the messages, without those whose last message retracts them."""
-    return _amended(cases, updates, "left").filter(~F.col(DELETED)).drop(DELETED)
+    return _amended(cases, updates).filter(~F.col(DELETED)).drop(DELETED)
+
+
+def _with_reason(updates: DataFrame, cases: DataFrame) -> DataFrame:
+    """Add the ``reason`` for ignoring a message; null if there is none."""
+    marked = Lookup(cases.select("case_id", "row_no"), ["case_id"]).join(updates, spread_by="update_id")
+    reason = F.when(~F.col("change_type").isin(CHANGE_TYPES), "unknown_change_type")
+    return marked.withColumn("reason", reason.when(F.isnull("row_no"), "unknown_case"))
 
 
 class CaseTable:
-    """The stored current cases, with a ledger of accepted messages and a quarantine for the others.
+    """The stored current cases, with their first reports, a ledger of all messages and a quarantine of ignored ones.
 
-    A batch is applied by recomputing just the cases it names, from their first report and all their messages
-    in the ledger. So batches can come in any order and any number of times.
+    A batch is applied by recomputing just the cases it names, from their first report and all their messages. So
+    batches can come in any order and any number of times. All four tables are bucketed by case.
     """
 
     def __init__(self, store: Store):
+        message, by_case = ["case_id", "update_id"], F.xxhash64("case_id")
         self.cases = KeyedTable(store, "current_cases", CURRENT_CASES, ["case_id"])
-        self.ledger = AppendTable(store, "accepted_updates", UPDATES)
-        self.quarantine = KeyedTable(store, "ignored_updates", IGNORED_UPDATES, ["update_id"])
-
-    def initialize(self, cases: DataFrame) -> None:
-        """Store the cases as first reported, unless that was done before."""
-        self.cases.upsert(cases.withColumn("n_updates", F.lit(0).cast(LONG)), batch=0)
-
+        self.reported = KeyedTable(store, "reported_cases", CLEAN_CASES, ["case_id"])
+        self.ledger = KeyedTable(store, "received_updates", UPDATES, message, by_case)
+        self.quarantine = KeyedTable(store, "ignored_updates", IGNORED_UPDATES, message, by_case)
+
+    @temporary_checkpoints()
+    def add_cases(self, cases: DataFrame) -> None:
+        """Take in the cases that are new or have an earlier report now, and release the messages that waited for them."""
+        new = checkpoint(self.reported.leading(cases, "row_no"))
+        self.cases.upsert(_amended(new, self.ledger.matching(new, ["case_id"])))
+        released = self.quarantine.matching(new, ["case_id"]).filter("reason = 'unknown_case'")
+        self.quarantine.upsert(released.withColumn(DELETED, F.lit(True)))
+        # Last, so that the cases are still new after a stop.
+        self.reported.upsert(new)
+
+    @temporary_checkpoints()
     def merge(self, updates: DataFrame) -> None:
-        reported = self.cases.read(before=1).drop("n_updates")
-        named = Lookup(reported.join(updates.select("case_id").distinct(), "case_id", "left_semi"), ["case_id"])
-        # Of a case's columns only its row number is needed here, as the sign that it exists.
-        marked = named.select("row_no").join(updates, spread_by="update_id")
-        reason = F.when(~F.col("change_type").isin(CHANGE_TYPES), "unknown_change_type")
-        judged = marked.withColumn("reason", reason.when(F.isnull("row_no"), "unknown_case"))
-        self.quarantine.upsert(judged.dropna(subset=["reason"]).distinct(), self.quarantine.next_batch())
-        self.ledger.append(judged.filter(F.isnull("reason")), self.ledger.next_batch())
-        self.cases.upsert(_amended(named.table, self.ledger.read(), "inner"), self.cases.next_batch())
+        updates = checkpoint(updates.distinct())
+        named = checkpoint(self.reported.matching(updates))
+        self.ledger.upsert(updates)
+        self.quarantine.upsert(_with_reason(updates, named).dropna(subset=["reason"]))
+        self.cases.upsert(_amended(named, self.ledger.matching(named, ["case_id"])))
 
 
 def apply_case_updates(
@@ -84,7 +97,7 @@ def apply_case_updates(
 ) -> DataFrame:
     """Keep one current row per case by merging amendments and retractions into it, batch by batch."""
     table = CaseTable(Store(spark, output_dir))
-    table.initialize(read_first_cases(spark, data_dir))
+    table.add_cases(read_first_cases(spark, data_dir))
     updates = read_updates(spark, data_dir)
     # Every message falls into exactly one of the batches.
     batch_of_update = F.pmod(F.xxhash64("update_id"), F.lit(n_batches))

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from surveil.functions.numbers import PER_100K, rate_per
 from surveil.plans.ingest.denominators import read_denominators
-from surveil.plans.ingest.registry import read_cases, read_cases_with_arrival, read_first_cases
-from surveil.plans.rates.master import build_master, cell_measures, count_cells, with_rates
+from surveil.plans.ingest.registry import read_cases_with_arrival, read_first_cases
+from surveil.plans.rates.master import build_master, cell_measures, count_cells, read_master, with_rates
 from surveil.plans.revisions.case_updates import current_cases, read_updates
 from surveil.schemas import CELL, MASTER
 from surveil.sources.batches import DELETED, KeyedTable
 from surveil.sources.scratch import checkpoint
 from surveil.sources.store import Store
 
+FIRST_PUBLISHED = "master_first_published"
 # The figures that a restatement notice shows before and after, by their name there.
 RESTATED_FIGURES = {
     "case_count": "case_count",
@@ -22,6 +23,12 @@ RESTATED_FIGURES = {
 }
 
 
+def read_corrected_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master table of one row per case, after its follow-up messages."""
+    corrected = current_cases(read_first_cases(spark, data_dir), read_updates(spark, data_dir))
+    return build_master(corrected, read_denominators(spark, data_dir))
+
+
 def changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:
     """The cells in which two master tables differ, with the figures of each as struct ``old`` and ``new``."""
     figures = F.struct(*[name for name in MASTER.names if name not in CELL])
@@ -31,15 +38,15 @@ def changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def apply_changes(table: KeyedTable, changes: DataFrame) -> None:
     """Write the new figures of ``changed_cells``. They are absolute, so applying them again does no harm."""
-    table.upsert(changes.select(*CELL, "new.*", F.isnull("new").alias(DELETED)), table.next_batch())
+    table.upsert(changes.select(*CELL, "new.*", F.isnull("new").alias(DELETED)))
 
 
 def restatement_notice(changes: DataFrame) -> DataFrame:
     change = F.when(F.isnull("new"), "deleted").when(F.isnull("old"), "added").otherwise("updated")
     figures = [
-        F.col(side)[source].alias(
-            f"{side}_{name}"
-        ) for name, source in RESTATED_FIGURES.items() for side in ("old", "new")
+        F.col(side)[source].alias(f"{side}_{name}")
+        for name, source in RESTATED_FIGURES.items()
+        for side in ("old", "new")
     ]
     return changes.select(*CELL, change.alias("change"), *figures)
 
@@ -49,12 +56,13 @@ def restate_incidence(spark: SparkSession, data_dir: str, output_dir: str | None
 
     The list compares with the table as first published in the output folder.
     """
-    denominators = read_denominators(spark, data_dir)
-    table = KeyedTable(Store(spark, output_dir), "master_restated", MASTER, CELL)
-    table.upsert(build_master(read_cases(spark, data_dir), denominators), batch=0)
-    corrected = current_cases(read_first_cases(spark, data_dir), read_updates(spark, data_dir))
-    apply_changes(table, changed_cells(table.read(), build_master(corrected, denominators)))
-    return restatement_notice(changed_cells(table.read(before=1), table.read()))
+    store = Store(spark, output_dir)
+    if not store.has(FIRST_PUBLISHED):
+        store.write(FIRST_PUBLISHED, read_master(spark, data_dir))
+    first, table = store.read(FIRST_PUBLISHED, MASTER), KeyedTable(store, "master_restated", MASTER, CELL)
+    table.upsert(first, batch=0)
+    apply_changes(table, changed_cells(table.read(), read_corrected_master(spark, data_dir)))
+    return restatement_notice(changed_cells(first, table.read()))
 
 
 def cells_by_arrival(cases: DataFrame) -> DataFrame:

@@ -1,109 +1,107 @@
-"""Stored tables that change batch by batch, on plain Parquet.
+"""Stored tables that change batch by batch, and that any Parquet reader sees as they now are.
 
-Every batch goes to a numbered folder of its own, which counts only once Spark has finished it. Writing a
-batch costs as much as the batch and not as the table; a stop leaves the table as it was before the batch;
-and a batch that is replayed changes nothing.
+A table is partitioned into buckets, and a batch reads and rewrites only those that it touches. The new buckets are
+written aside in full and then renamed into place. After a stop in between, opening the table finishes the renames.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
-from surveil.operators.dedupe import keep_first
-from surveil.schemas import LONG, extended
-from surveil.sources.filesystem import children
+from surveil.operators.nulls import null_safe_join
+from surveil.operators.skew import shuffle_partitions
+from surveil.sources.filesystem import children, make_folder
 from surveil.sources.literals import literal_table
+from surveil.sources.scratch import checkpoint_measured
 from surveil.sources.store import Store
 
 DELETED = "_deleted"
-_BATCH = "_batch"
+BUCKET = "bucket"
+# The number of buckets of a new table; by default that of the shuffle partitions.
+BUCKETS_SETTING = "spark.surveil.table.buckets"
 
 
-class _BatchFolders:
-    def __init__(self, store: Store, name: str, schema: StructType):
-        self.store, self.name, self.schema = store, name, schema
+def week_number(day: Column) -> Column:
+    """The week of a day number. Records arrive roughly by date, so a batch touches few such buckets."""
+    return F.floor(day / 7)
 
-    def next_batch(self) -> int:
-        return next(self._finished("batch"), -1) + 1
 
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.name}/{kind}-{number:09d}"
-
-    def _finished(self, kind: str, after: int = -1, before: int | None = None) -> Iterator[int]:
-        """The numbers of the finished folders of a kind, newest first."""
-        names = children(self.store.spark, self.store.path(self.name))
-        numbers = [int(name.removeprefix(f"{kind}-")) for name in names if name.startswith(f"{kind}-")]
-        wanted = [number for number in numbers if number > after and (before is None or number < before)]
-        return (number for number in reversed(wanted) if self.store.has(self._folder(kind, number)))
-
-    def _write_once(self, folder: str, rows: DataFrame) -> None:
-        if not self.store.has(folder):
-            self.store.write(folder, rows)
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return literal_table(self.store.spark, [], schema)
-        return self.store.spark.read.schema(schema).parquet(*map(self.store.path, folders))
-
-
-class AppendTable(_BatchFolders):
-    """A table that only gains rows."""
-
-    def append(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Add the rows unless this batch is already stored, and return the stored batch."""
-        folder = self._folder("batch", batch)
-        self._write_once(folder, rows.selectExpr(*self.schema.names))
-        return self._scan([folder], self.schema)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before a batch."""
-        batches = self._finished("batch", before=before)
-        return self._scan([self._folder("batch", batch) for batch in batches], self.schema)
-
-
-class KeyedTable(_BatchFolders):
+class KeyedTable:
     """A table with one row per key (nulls are equal), changed by upserts and deletions.
 
-    Among the versions of a key, the first by ``precedence`` is current; by default that is the one of the
-    latest batch. After ``compact_after`` batches the current rows are written as a snapshot, so a reader
-    never combines more folders than that. Older folders only serve to read earlier states.
+    ``locality`` is a whole number that follows from the key and decides the bucket; by default the key's hash.
     """
 
-    def __init__(
-        self,
-        store: Store,
-        name: str,
-        schema: StructType,
-        keys: Sequence[str],
-        precedence: Sequence[Column | str] = (),
-        compact_after: int = 16,
-    ):
-        super().__init__(store, name, schema)
-        self.keys, self.precedence, self.compact_after = keys, precedence, compact_after
-
-    def upsert(self, changes: DataFrame, batch: int) -> None:
-        """Apply at most one change per key. Rows with an optional ``DELETED`` column set remove their key."""
+    def __init__(self, store: Store, name: str, schema: StructType, keys: Sequence[str], locality: Column | None = None):
+        self.store, self.name, self.schema, self.keys = store, name, schema, keys
+        self._locality = F.xxhash64(*keys) if locality is None else locality
+        # This folder holds the last batch's buckets until they are renamed, and two numbers as names of subfolders.
+        self._last_batch = f"_last_batch/{name}"
+        numbers = dict(mark.split("-") for mark in children(store.spark, f"{store.path(self._last_batch)}/_numbers"))
+        configured = store.spark.conf.get(BUCKETS_SETTING, None) or shuffle_partitions(store.spark)
+        self.next_batch, self._n_buckets = int(numbers.get("batch", -1)) + 1, int(numbers.get("buckets", configured))
+        self._folders = set(store.partitions(name))
+        self._move_buckets_into_place()
+
+    def read(self) -> DataFrame:
+        return self._scan(self._folders)
+
+    def read_at(self, localities: DataFrame) -> DataFrame:
+        """The buckets that hold any of a column of locality numbers."""
+        if not self._folders:
+            return self.read()
+        buckets = localities.toDF("at").select(self._bucket(F.col("at"))).distinct().collect()
+        return self._scan(f"{BUCKET}={bucket}" for (bucket,) in buckets)
+
+    def matching(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in the key, or in the part of it that gives the locality."""
+        on = on or self.keys
+        return null_safe_join(self.read_at(rows.select(self._locality)), rows.select(*on), on, "left_semi")
+
+    def leading(self, rows: DataFrame, *order_by: Column | str) -> DataFrame:
+        """Those of the rows, at most one per key, whose key is new or that precede its stored row."""
+        rank, stored = F.struct(*order_by), F.col("_stored")
+        ranks = self.matching(rows).select(*self.keys, rank.alias("_stored"))
+        return null_safe_join(rows, ranks, self.keys, "left").filter(stored.isNull() | (rank < stored)).drop("_stored")
+
+    def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
+        """Apply at most one change per key. Rows with an optional ``DELETED`` column set remove their key.
+
+        A stream passes the number of its ``batch``; if the table has had that batch, nothing happens.
+        """
+        batch = self.next_batch if batch is None else batch
+        if batch < self.next_batch:
+            return
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
-        stamped = changes.withColumns({DELETED: deleted, _BATCH: F.lit(batch).cast(LONG)})
-        self._write_once(self._folder("batch", batch), stamped.selectExpr(*self.schema.names, DELETED, _BATCH))
-        if len(self._live_folders(batch + 1)) > self.compact_after:
-            self._write_once(self._folder("snapshot", batch), self._current(batch + 1))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before a batch."""
-        return self._current(before).drop(DELETED, _BATCH)
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        snapshots = list(islice(self._finished("snapshot", before=before), 1))
-        batches = self._finished("batch", after=max(snapshots, default=-1), before=before)
-        return [self._folder("snapshot", n) for n in snapshots] + [self._folder("batch", n) for n in batches]
-
-    def _current(self, before: int | None) -> DataFrame:
-        folders = self._live_folders(before)
-        versions = self._scan(folders, extended(self.schema, **{DELETED: BooleanType(), _BATCH: LONG}))
-        if len(folders) > 1:
-            versions = keep_first(versions, self.keys, [*self.precedence, F.desc(_BATCH)])
-        return versions.filter(~F.col(DELETED))
+        changes, bucket = changes.select(*self.schema.names, deleted.alias(DELETED)), self._bucket(self._locality)
+        touched = set()
+        if self._folders:
+            changes, measured = checkpoint_measured(changes, buckets=F.collect_set(bucket))
+            touched = {f"{BUCKET}={number}" for number in measured["buckets"]} & self._folders
+        # Only the changes are shuffled, as long as their keys can be broadcast.
+        new = changes.filter(~F.col(DELETED)).drop(DELETED).withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
+        kept = null_safe_join(self._scan(touched), changes.select(*self.keys), self.keys, "left_anti")
+        rows = kept.withColumn(BUCKET, bucket).union(new) if touched else new
+        with self.store.replacing(self._last_batch) as folder:
+            rows.write.partitionBy(BUCKET).parquet(folder)
+            # A bucket that has lost all its rows is replaced by an empty folder.
+            for name in [*touched, f"_numbers/batch-{batch}", f"_numbers/buckets-{self._n_buckets}"]:
+                make_folder(self.store.spark, f"{folder}/{name}")
+        self.next_batch = batch + 1
+        self._move_buckets_into_place()
+
+    def _bucket(self, locality: Column) -> Column:
+        return F.pmod(F.zeroifnull(locality), F.lit(self._n_buckets)).cast("int")
+
+    def _move_buckets_into_place(self) -> None:
+        for folder in self.store.partitions(self._last_batch):
+            self.store.publish(f"{self._last_batch}/{folder}", f"{self.name}/{folder}")
+            self._folders.add(folder)
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = [self.store.path(f"{self.name}/{folder}") for folder in sorted(self._folders.intersection(folders))]
+        if not paths:
+            return literal_table(self.store.spark, [], self.schema)
+        return self.store.spark.read.schema(self.schema).parquet(*paths)

@@ -14,6 +14,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    filesystem, location = resolve(spark, path)
+    return filesystem.exists(location) and filesystem.getFileStatus(location).isDirectory()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether Spark finished writing the folder."""
     return exists(spark, f"{folder}/_SUCCESS")

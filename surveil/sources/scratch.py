@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +14,8 @@ from surveil.sources.filesystem import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list] = ContextVar("made_in_scope")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may do without the setting."""
@@ -41,9 +46,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     rows.write.mode("errorifexists").parquet(folder)
     filesystem, location = resolve(spark, folder)
     filesystem.deleteOnExit(location)
+    _made_in_scope.get([]).append((filesystem, location))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_checkpoints() -> Iterator[None]:
+    """Remove the checkpoints made in the block as soon as it ends, so that a long stream doesn't pile them up."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for filesystem, location in made:
+            filesystem.cancelDeleteOnExit(location)
+            filesystem.delete(location, True)
+
+
 def observed(rows: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:
     """Have the next action on the rows compute the named aggregates on the side, without a pass of their own.
 

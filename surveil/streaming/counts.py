@@ -4,75 +4,84 @@ Each is a streaming aggregation that emits the groups a batch changed, which are
 watermark, because a late report must still count; the state holds one row per group, never the reports.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from surveil.functions.codes import state_of
-from surveil.operators.skew import shuffle_partitions
+from surveil.operators.skew import SHUFFLE_PARTITIONS, shuffle_partitions
 from surveil.plans.ingest.denominators import read_denominators
 from surveil.plans.ingest.registry import clean_registry, registry_faults, standardize_reports
 from surveil.plans.outbreaks.weekly import cases_by_week
 from surveil.plans.rates.master import build_master
 from surveil.schemas import CELL
-from surveil.sources.batches import KeyedTable
+from surveil.sources.batches import KeyedTable, week_number
 from surveil.sources.store import Store
 from surveil.streaming.feeds import append_to, for_each_batch, report_feed, run_until_caught_up
 
 # A week's reports are due this many days after its Saturday.
 DEADLINE_DAYS = 14
 
-CORES_PER_STATE_PARTITION = 4
-MAX_STATE_PARTITIONS = 200
+# The number of state partitions of a new stream; by default that of the shuffle partitions, up to a limit.
+STATE_PARTITIONS_SETTING = "spark.surveil.stream.statePartitions"
+MAX_DEFAULT_STATE_PARTITIONS = 200
 
 
-def _state_partitions(spark: SparkSession) -> int:
-    """Only partial counts reach the state, while each of its partitions writes files in every batch, so few will do."""
-    wanted = math.ceil(spark.sparkContext.defaultParallelism / CORES_PER_STATE_PARTITION)
-    return min(wanted, shuffle_partitions(spark), MAX_STATE_PARTITIONS)
+def _counting_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose shuffles, and so whose state, have the configured number of partitions."""
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    default = min(shuffle_partitions(spark), MAX_DEFAULT_STATE_PARTITIONS)
+    own.conf.set(SHUFFLE_PARTITIONS, spark.conf.get(STATE_PARTITIONS_SETTING, str(default)))
+    return own
+
+
+def _counted_reports(store: Store, data_dir: str) -> DataFrame:
+    return report_feed(Store(_counting_session(store.spark), store.folder), data_dir)
 
 
 def keep_current(
-    counts: DataFrame, store: Store, name: str, keys: Sequence[str], *alongside: DataStreamWriter
+    counts: DataFrame, store: Store, name: str, keys: Sequence[str], locality: Column, *alongside: DataStreamWriter
 ) -> DataFrame:
     """Run a streaming aggregation into the table ``name``, along with any other queries, and return the table."""
-    table = KeyedTable(store, name, counts.schema, keys)
+    table = KeyedTable(store, name, counts.schema, keys, locality)
 
     def upsert(changed: DataFrame, batch: int) -> None:
-        if batch < table.next_batch():
+        if batch < table.next_batch:
             # The table has this batch already, but Spark commits a batch's state only if its rows are consumed.
             changed.write.format("noop").mode("append").save()
         table.upsert(changed, batch)
 
-    writer = for_each_batch(counts, store, name, upsert)
-    run_until_caught_up(store.spark, writer, *alongside, partitions=_state_partitions(store.spark))
+    run_until_caught_up(for_each_batch(counts, store, name, upsert), *alongside)
     return table.read()
 
 
 def stream_master_incidence(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the master table current as case reports arrive, whichever year they belong to."""
     store = Store(spark, output_dir)
-    master = build_master(clean_registry(report_feed(store, data_dir)), read_denominators(spark, data_dir))
-    return keep_current(master, store, "current_master", CELL)
+    master = build_master(clean_registry(_counted_reports(store, data_dir)), read_denominators(spark, data_dir))
+    return keep_current(master, store, "current_master", CELL, F.xxhash64("year", state_of(F.col("county_fips"))))
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the registry feed's faults by day of arrival, so that a sender's new problem shows at once."""
     store = Store(spark, output_dir)
-    days = standardize_reports(report_feed(store, data_dir)).groupBy(F.to_date("received_at").alias("received_date"))
+    reports = standardize_reports(_counted_reports(store, data_dir))
+    days = reports.groupBy(F.to_date("received_at").alias("received_date"))
     counts = days.agg(F.count("*").alias("n_rows"), *[fault.alias(name) for name, fault in registry_faults().items()])
-    return keep_current(counts, store, "daily_quality", ["received_date"])
+    return keep_current(counts, store, "daily_quality", ["received_date"], week_number(F.unix_date("received_date")))
 
 
 def stream_weekly_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count arriving cases per state, condition and week as on time or late, and keep a list of the late ones."""
     store, keys = Store(spark, output_dir), ["state", "condition_name", "week_start"]
     overdue = F.to_date("received_at") > F.date_add("week_start", 6 + DEADLINE_DAYS)
-    reports = clean_registry(report_feed(store, data_dir), "received_at")
+    reports = clean_registry(_counted_reports(store, data_dir), "received_at")
     cases = cases_by_week(reports, "row_no", "case_id", "source_lab", "received_at")
     weeks = cases.withColumn("state", state_of(F.col("county_fips"))).groupBy(*keys)
     counts = weeks.agg(F.count_if(~overdue).alias("on_time_count"), F.count_if(overdue).alias("late_count"))
-    return keep_current(counts, store, "weekly_counts", keys, append_to(cases.filter(overdue), store, "late_reports"))
+    late_reports = append_to(cases.filter(overdue), store, "late_reports")
+    return keep_current(counts, store, "weekly_counts", keys, week_number(F.unix_date("week_start")), late_reports)

@@ -1,7 +1,7 @@
 """Arriving files as streams, and running a query over everything that has arrived.
 
-A table's feed is the folder ``<data_dir>/landing/<table>``, into which senders put Parquet files. Where a
-data folder has none, the stored table is replayed as a feed instead, which backfills a new output.
+A table's feed is the folder ``<data_dir>/landing/<table>``, into which senders put Parquet files, or else the table's
+own Parquet folder. A table that is one file, or CSV, can't be watched, so its rows are dealt into deliveries.
 
 Jobs process what is there and stop. Their offsets and state lie in the output folder, so the next call with
 the same folder carries on where the last one ended, whether it finished or failed.
@@ -11,39 +11,56 @@ import math
 from collections.abc import Callable
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from surveil.operators.nulls import null_tokens
-from surveil.operators.skew import SHUFFLE_PARTITIONS, shuffle_partitions
 from surveil.schemas import DISCHARGE_FIELDS, INPUT_TABLES, REGISTRY_FIELDS
-from surveil.sources.extracts import read_table
-from surveil.sources.filesystem import exists
+from surveil.sources.extracts import conform, read_table
+from surveil.sources.filesystem import children, exists, is_folder
+from surveil.sources.scratch import temporary_checkpoints
 from surveil.sources.store import Store
 
 FILES_PER_BATCH = 1_000
-REPLAY_BATCHES = 3
+BACKLOG_BATCHES = 3
 # By default Spark skips a file that is dated a week before the newest one, as a late delivery may well be.
 MAX_FILE_AGE = "36500d"
 
 
-def _replay(store: Store, data_dir: str, table: str) -> tuple[str, int]:
-    """Deal a stored table into deliveries, without a shuffle. Returns their folder and the files in each."""
-    name = f"replay/{table}"
-    if not store.has(name):
-        delivery = F.pmod(F.xxhash64("row_no"), F.lit(REPLAY_BATCHES))
-        store.write(name, read_table(store.spark, data_dir, table).withColumn("delivery", delivery), ["delivery"])
-    n_files = len(store.read(name, INPUT_TABLES[table]).inputFiles())
-    return store.path(name), max(math.ceil(n_files / REPLAY_BATCHES), 1)
+class ChangedTableError(RuntimeError):
+    """Rows that a stream has already taken in were changed or removed."""
+
+
+def _deal_new_rows(store: Store, data_dir: str, table: str) -> str:
+    """Deal the rows that earlier calls haven't into deliveries, and return the folder of all deliveries."""
+    folder, rows = store.path(f"replay/{table}"), read_table(store.spark, data_dir, table)
+    n_calls = len(children(store.spark, folder))
+    if n_calls:
+        dealt = store.spark.read.schema(rows.schema).option("recursiveFileLookup", True).parquet(folder)
+        # The arrival time of a CSV record moves with the date of its file.
+        if not dealt.drop("received_at").exceptAll(rows.drop("received_at")).isEmpty():
+            raise ChangedTableError(f"Rows of {table} have changed since they were streamed; use a new output folder")
+        rows = rows.join(dealt, "row_no", "left_anti")
+    delivery = F.pmod(F.xxhash64("row_no"), F.lit(BACKLOG_BATCHES))
+    store.write(f"replay/{table}/call-{n_calls}", rows.withColumn("delivery", delivery), ["delivery"])
+    return folder
 
 
 def open_feed(store: Store, data_dir: str, table: str) -> DataFrame:
-    folder, files_per_batch = f"{data_dir}/landing/{table}", FILES_PER_BATCH
-    if not exists(store.spark, folder):
-        folder, files_per_batch = _replay(store, data_dir, table)
-    reader = store.spark.readStream.schema(INPUT_TABLES[table]).option("recursiveFileLookup", True)
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE).parquet(folder)
+    spark, schema, folder = store.spark, INPUT_TABLES[table], f"{data_dir}/landing/{table}"
+    options = {"recursiveFileLookup": True}
+    files_per_batch = FILES_PER_BATCH
+    if not exists(spark, folder):
+        folder = f"{data_dir}/{table}.parquet"
+        if is_folder(spark, folder):
+            schema, options = spark.read.parquet(folder).schema, {}
+        else:
+            folder = _deal_new_rows(store, data_dir, table)
+        n_files = len(spark.read.schema(schema).options(**options).parquet(folder).inputFiles())
+        files_per_batch = min(FILES_PER_BATCH, max(math.ceil(n_files / BACKLOG_BATCHES), 1))
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
+    return conform(reader.options(**options).parquet(folder), INPUT_TABLES[table], folder)
 
 
 def bill_feed(store: Store, data_dir: str) -> DataFrame:
@@ -70,22 +87,15 @@ def for_each_batch(
     stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """Hand each batch's new or changed rows to ``apply``, which must tolerate getting the last batch again."""
-    return _resumable(stream, store, name).outputMode("update").foreachBatch(apply)
-
+    return _resumable(stream, store, name).outputMode("update").foreachBatch(temporary_checkpoints()(apply))
 
-def run_until_caught_up(spark: SparkSession, *writers: DataStreamWriter, partitions: int | None = None) -> None:
-    """Run the queries side by side. If one fails, its error is raised and none is left running.
 
-    A query copies the session's settings as it starts, which is how it gets its own number of shuffle ``partitions``.
-    """
-    configured, queries = shuffle_partitions(spark), []
+def run_until_caught_up(*writers: DataStreamWriter) -> None:
+    """Run the queries side by side. If one fails, its error is raised and none is left running."""
+    queries = []
     with ExitStack() as running:
-        spark.conf.set(SHUFFLE_PARTITIONS, partitions or configured)
-        try:
-            for writer in writers:
-                queries.append(writer.start())
-                running.callback(queries[-1].stop)
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, configured)
+        for writer in writers:
+            queries.append(writer.start())
+            running.callback(queries[-1].stop)
         for query in queries:
             query.awaitTermination()

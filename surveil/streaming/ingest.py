@@ -4,32 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveil.operators.nulls import computed_once
-from surveil.plans.ingest.discharges import STAY_KEY, first_bills, standardize_stays
+from surveil.plans.ingest.discharges import STAY_KEY, admission_week, first_bills, standardize_stays
 from surveil.plans.ingest.registry import clean_registry
 from surveil.schemas import CLEAN_STAYS, TEXT, extended
 from surveil.sources.batches import KeyedTable
+from surveil.sources.scratch import checkpoint
 from surveil.sources.store import Store
 from surveil.streaming.feeds import append_to, bill_feed, for_each_batch, report_feed, run_until_caught_up
 
 
-def current_stays(store: Store) -> KeyedTable:
-    """The stored clean stays. Of a stay's bills the one with the lowest row number counts, whenever it arrives."""
-    schema = extended(CLEAN_STAYS, admit_date_sent=TEXT)
-    return KeyedTable(store, "current_stays", schema, STAY_KEY, precedence=["row_no"])
-
-
 def stream_ingest_discharges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert arriving discharge records into the clean stays, dropping re-submissions however late they are.
 
-    The table itself decides between a stay's bills, so the stream keeps no state and needs no watermark.
+    A bill is compared with the stored one of its stay, so the stream keeps no state and needs no watermark.
     """
     store = Store(spark, output_dir)
-    stays = current_stays(store)
+    stays = KeyedTable(store, "current_stays", extended(CLEAN_STAYS, admit_date_sent=TEXT), STAY_KEY, admission_week())
 
     def upsert(bills: DataFrame, batch: int) -> None:
-        stays.upsert(standardize_stays(first_bills(bills)), batch)
+        arrived = checkpoint(standardize_stays(first_bills(bills)).select(*stays.schema.names))
+        stays.upsert(stays.leading(arrived, "row_no"), batch)
 
-    run_until_caught_up(spark, for_each_batch(bill_feed(store, data_dir), store, stays.name, upsert))
+    run_until_caught_up(for_each_batch(bill_feed(store, data_dir), store, stays.name, upsert))
     return stays.read().drop("admit_date_sent")
 
 
@@ -45,7 +41,6 @@ def stream_ingest_registry(spark: SparkSession, data_dir: str, output_dir: str |
     store = Store(spark, output_dir)
     cases = with_hold_reason(clean_registry(report_feed(store, data_dir)))
     run_until_caught_up(
-        spark,
         append_to(cases.filter(F.isnull("hold_reason")), store, "usable_reports", "report_year"),
         append_to(cases.filter(F.isnotnull("hold_reason")), store, "held_reports"),
     )

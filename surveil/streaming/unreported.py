@@ -2,24 +2,27 @@
 
 Both feeds run as one query, so that each batch sees one consistent state. A stream-stream join won't do: it
 could declare a stay unreported only once a watermark has passed, and couldn't take that back later.
+
+New reports meet the listed stays, and new stays the stored reports. All tables are bucketed by week, so a batch
+reads only the weeks that its records can match.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveil.operators.nulls import null_safe_join, require_keys
+from surveil.operators.nulls import null_safe_join
 from surveil.operators.skew import Lookup
-from surveil.plans.ingest.discharges import BILL_KEY, first_bills, standardize_stays
+from surveil.plans.ingest.discharges import STAY_KEY, admission_week, first_bills, standardize_stays
 from surveil.plans.ingest.registry import clean_registry
 from surveil.plans.linkage.conditions import read_crosswalk, with_stay_condition
-from surveil.plans.linkage.matching import STAY_PROFILE, candidate_profiles, case_profiles, with_stay_profile
+from surveil.plans.linkage.matching import LAG_BAND, STAY_PROFILE, candidate_profiles, case_profiles, with_stay_profile
 from surveil.schemas import DATE, DOUBLE, INT, LONG, TEXT, schema_of
-from surveil.sources.batches import DELETED, AppendTable, KeyedTable
+from surveil.sources.batches import DELETED, KeyedTable, week_number
 from surveil.sources.scratch import checkpoint
 from surveil.sources.store import Store
 from surveil.streaming.feeds import bill_feed, for_each_batch, report_feed, run_until_caught_up
 
-FIRST_BILLS = schema_of(mrn=TEXT, admit_date=TEXT, row_no=LONG, displaced_row_no=LONG)
+FIRST_BILLS = schema_of(mrn=TEXT, admit_date_sent=TEXT, admit_date=DATE, row_no=LONG)
 REPORT_PROFILES = schema_of(condition_name=TEXT, county_fips=TEXT, sex=TEXT, case_age=DOUBLE, report_day=INT)
 WORK_LIST = schema_of(
     row_no=LONG,
@@ -31,51 +34,53 @@ WORK_LIST = schema_of(
     sex=TEXT,
     stay_age=DOUBLE,
     admit_day=INT,
+    admit_date_sent=TEXT,
 )
 
 
+def _weeks_around(rows: DataFrame, day: str, before: int = 0, after: int = 0) -> DataFrame:
+    return rows.select(F.explode(F.sequence(week_number(F.col(day) - before), week_number(F.col(day) + after))))
+
+
+def _reported_profiles(stays: DataFrame, reports: DataFrame) -> DataFrame:
+    return candidate_profiles(reports, stays.select(*STAY_PROFILE).distinct()).select(*STAY_PROFILE)
+
+
 class UnreportedStays:
     """The stored work list, with the two narrow tables that maintain it: first bills and report profiles."""
 
     def __init__(self, store: Store, crosswalk: DataFrame):
         self.crosswalk = crosswalk
-        self.work_list = KeyedTable(store, "unreported_stays", WORK_LIST, ["row_no"])
-        self.seen_bills = AppendTable(store, "seen_bills", FIRST_BILLS)
-        self.seen_reports = AppendTable(store, "seen_reports", REPORT_PROFILES)
+        self.work_list = KeyedTable(store, "unreported_stays", WORK_LIST, ["row_no"], admission_week())
+        self.seen_bills = KeyedTable(store, "seen_bills", FIRST_BILLS, STAY_KEY, admission_week())
+        report_week = week_number(F.col("report_day"))
+        self.seen_reports = KeyedTable(store, "seen_reports", REPORT_PROFILES, REPORT_PROFILES.names, report_week)
 
     def apply(self, arrivals: DataFrame, batch: int) -> None:
         """Take in one batch of rows that hold either a ``bill`` or a ``report``."""
         bills, reports = (arrivals.filter(F.isnotnull(kind)).select(f"{kind}.*") for kind in ("bill", "report"))
-        self.seen_reports.append(case_profiles(clean_registry(reports)), batch)
-        arrived = checkpoint(first_bills(bills))
-        leading = self.seen_bills.append(self._leading_bills(arrived, batch), batch)
-
-        stays = standardize_stays(arrived.join(leading, "row_no", "left_semi"))
-        stays = with_stay_profile(with_stay_condition(stays, self.crosswalk))
-        new = require_keys(stays.dropna(subset=["condition_name"]), STAY_PROFILE, *WORK_LIST.names)
-        displaced = leading.select(F.col("displaced_row_no").alias("row_no"), F.lit(True).alias("displaced")).dropna()
-        listed = self.work_list.read(before=batch).join(displaced, "row_no", "left").withColumn("listed", F.lit(True))
-        pending = checkpoint(listed.unionByName(new, allowMissingColumns=True))
-
-        judged = self._reported(pending).join(pending, spread_by="row_no").fillna(False)
-        # Listed stays leave once they are settled, and new ones enter unless they are.
-        changes = judged.withColumn(DELETED, F.col("displaced") | F.col("reported"))
-        self.work_list.upsert(changes.filter(F.col("listed") == F.col(DELETED)), batch)
-
-    def _leading_bills(self, arrived: DataFrame, batch: int) -> DataFrame:
-        """The arrived bills that precede all earlier ones of their stay, with the row that each displaces.
-
-        While a batch's keys are few enough to broadcast, the earlier keys are only scanned, not shuffled.
-        """
-        rivals = null_safe_join(self.seen_bills.read(before=batch), arrived, BILL_KEY, "left_semi")
-        earlier = rivals.groupBy(*BILL_KEY).agg(F.min("row_no").alias("displaced_row_no"))
-        compared = null_safe_join(arrived, earlier, BILL_KEY, "left")
-        return compared.filter("displaced_row_no IS NULL OR row_no < displaced_row_no")
-
-    def _reported(self, stays: DataFrame) -> Lookup:
-        """The profiles of these stays that some report so far fits."""
-        pairs = candidate_profiles(self.seen_reports.read().distinct(), stays.select(*STAY_PROFILE).distinct())
-        return Lookup(pairs.select(*STAY_PROFILE, F.lit(True).alias("reported")).distinct(), STAY_PROFILE)
+        reports = checkpoint(case_profiles(clean_registry(reports)))
+        self.seen_reports.upsert(reports, batch)
+        stays = with_stay_profile(with_stay_condition(standardize_stays(first_bills(bills)), self.crosswalk))
+        dated = checkpoint(stays.select(*WORK_LIST.names)).dropna(subset=["admit_date"])
+        leading = checkpoint(self.seen_bills.leading(dated, "row_no"))
+        self.work_list.upsert(self._changes(leading, reports), batch)
+        # Last, so that the same bills lead if the batch is repeated.
+        self.seen_bills.upsert(leading, batch)
+
+    def _changes(self, leading: DataFrame, reports: DataFrame) -> DataFrame:
+        """New stays enter the list unless a report fits; listed ones leave for a new report or an earlier bill."""
+        new = leading.dropna(subset=STAY_PROFILE)
+        known_reports = self.seen_reports.read_at(_weeks_around(new, "admit_day", -LAG_BAND.low, LAG_BAND.high))
+        weeks = _weeks_around(reports, "report_day", LAG_BAND.high, -LAG_BAND.low)
+        listed = self.work_list.read_at(weeks.union(_weeks_around(leading, "admit_day")))
+        profiles = _reported_profiles(new, known_reports).union(_reported_profiles(listed, reports)).distinct()
+        reported = Lookup(profiles, STAY_PROFILE)
+
+        entering = reported.join(new, spread_by="row_no", how="left_anti")
+        displaced = null_safe_join(listed, leading.select(*STAY_KEY), STAY_KEY, "left_semi")
+        leaving = reported.join(listed, spread_by="row_no", how="left_semi").union(displaced).distinct()
+        return entering.withColumn(DELETED, F.lit(False)).union(leaving.withColumn(DELETED, F.lit(True)))
 
 
 def stream_unreported_stays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,5 +90,5 @@ def stream_unreported_stays(spark: SparkSession, data_dir: str, output_dir: str
     bills = bill_feed(store, data_dir).select(F.struct("*").alias("bill"))
     reports = report_feed(store, data_dir).select(F.struct("*").alias("report"))
     arrivals = bills.unionByName(reports, allowMissingColumns=True)
-    run_until_caught_up(spark, for_each_batch(arrivals, store, tracker.work_list.name, tracker.apply))
-    return tracker.work_list.read().drop("sex", "stay_age", "admit_day")
+    run_until_caught_up(for_each_batch(arrivals, store, tracker.work_list.name, tracker.apply))
+    return tracker.work_list.read().drop("sex", "stay_age", "admit_day", "admit_date_sent")

@@ -28,9 +28,8 @@ def one_day_waves(cases: DataFrame) -> DataFrame:
 
 
 def wave_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The merged waves of the outbreaks with new reports, and deletions for stored waves that were absorbed."""
-    affected = stored.join(arrived, "outbreak_id", "left_semi").withColumn("is_stored", F.lit(True))
-    pieces = affected.unionByName(arrived.withColumn("is_stored", F.lit(False)))
+    """The stored waves merged with those that arrived, and deletions for the stored ones that were absorbed."""
+    pieces = stored.withColumn("is_stored", F.lit(True)).unionByName(arrived.withColumn("is_stored", F.lit(False)))
     chained = with_spell_start(pieces, ["outbreak_id"], "first_date", "last_date", max_gap=QUIET_DAYS)
     merged = chained.groupBy("outbreak_id", "spell_start")
     merged = merged.agg(F.max("last_date"), F.sum("n_reports"), F.sum("n_hospitalized")).toDF(*WAVES.names)
@@ -41,11 +40,11 @@ def wave_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 def stream_outbreak_waves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track each outbreak's waves as reports arrive; a late report can lengthen a wave or unite two."""
     store = Store(spark, output_dir)
-    waves = KeyedTable(store, "outbreak_waves", WAVES, WAVE_KEY)
+    waves = KeyedTable(store, "outbreak_waves", WAVES, WAVE_KEY, F.xxhash64("outbreak_id"))
 
     def merge(reports: DataFrame, batch: int) -> None:
         arrived = checkpoint(one_day_waves(clean_registry(reports)))
-        waves.upsert(wave_changes(waves.read(before=batch), arrived), batch)
+        waves.upsert(wave_changes(waves.matching(arrived, ["outbreak_id"]), arrived), batch)
 
-    run_until_caught_up(spark, for_each_batch(report_feed(store, data_dir), store, waves.name, merge))
+    run_until_caught_up(for_each_batch(report_feed(store, data_dir), store, waves.name, merge))
     return waves.read()

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
@@ -11,7 +12,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -142,16 +143,29 @@ class Stopped(Exception):
 
 
 def stop_after_writing(table: str):
-    """Within the context, stop right after a write to the table, before anything can record that it happened."""
-    write = Store.write
+    """Within the context, stop once the table or its first bucket is in place, before anything can record that."""
+    publish = Store.publish
 
-    def write_and_stop(store: Store, name: str, *arguments, **options) -> DataFrame:
-        stored = write(store, name, *arguments, **options)
+    def publish_and_stop(store: Store, staged: str, name: str) -> None:
+        publish(store, staged, name)
         if name.split("/")[0] == table:
             raise Stopped(name)
-        return stored
 
-    return patch.object(Store, "write", write_and_stop)
+    return patch.object(Store, "publish", publish_and_stop)
+
+
+@contextmanager
+def buckets_read() -> Iterator[Counter]:
+    """Count, by table, the different buckets that are opened for reading within the context."""
+    read, paths, counts = DataFrameReader.parquet, set(), Counter()
+
+    def note_and_read(reader: DataFrameReader, *opened: str, **options) -> DataFrame:
+        paths.update(Path(path) for path in opened if "/bucket=" in path)
+        return read(reader, *opened, **options)
+
+    with patch.object(DataFrameReader, "parquet", note_and_read):
+        yield counts
+    counts.update(path.parent.name for path in paths)
 
 
 def physical_plan(result: DataFrame) -> str:

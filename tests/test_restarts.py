@@ -11,13 +11,14 @@ from surveil.plans.ingest.registry import read_first_cases
 from surveil.plans.rates.master import read_cells, read_master
 from surveil.plans.revisions.case_updates import CaseTable, read_updates
 from surveil.plans.runs.full_run import UnfinishedStageError, full_run_with_restart, published_path
-from surveil.schemas import CELL, MASTER
+from surveil.schemas import MASTER
 from surveil.sources.audit import read_audit_log
-from surveil.sources.batches import KeyedTable
+from surveil.sources.batches import BUCKET
 from surveil.sources.store import Store
 from tests.support import (
     Stopped,
     assert_same_table,
+    buckets_read,
     data_folder,
     reports,
     rows_of,
@@ -73,11 +74,12 @@ def test_analyses_can_start_from_the_clean_tables_of_a_run(spark, awkward, tmp_p
 
 
 def test_update_batches_may_overlap_repeat_stop_and_come_in_any_order(spark, awkward, tmp_path):
-    table, updates = CaseTable(Store(spark, str(tmp_path))), read_updates(spark, awkward)
-    table.initialize(read_first_cases(spark, awkward))
+    store, updates = Store(spark, str(tmp_path)), read_updates(spark, awkward)
+    CaseTable(store).add_cases(read_first_cases(spark, awkward))
     newer, older = updates.filter(F.day("updated_at") >= 2), updates.filter(F.day("updated_at") <= 2)
-    with stop_after_writing("accepted_updates"), pytest.raises(Stopped):
-        table.merge(newer)
+    with stop_after_writing("received_updates"), pytest.raises(Stopped):
+        CaseTable(store).merge(newer)
+    table = CaseTable(store)
     for batch in (newer, older, newer):
         table.merge(batch)
 
@@ -99,11 +101,37 @@ def test_restated_table_equals_a_rebuild_however_often_it_is_restated(spark, awk
     ]
     populations = run_sql(awkward, "SELECT * FROM population_denominators").to_pylist()
     rebuilt = data_folder(tmp_path / "rebuilt", disease_registry=corrected, population_denominators=populations)
+    files = []
     for _ in range(2):
         JOBS["restate_incidence"](spark, awkward, f"{tmp_path}/out")
-        stored = KeyedTable(Store(spark, f"{tmp_path}/out"), "master_restated", MASTER, CELL).read()
-        assert_same_table(stored, specified(rebuilt, "master_incidence"))
-    assert spark.read.parquet(f"{tmp_path}/out/master_restated/batch-000000002").isEmpty()
+        stored = spark.read.parquet(f"{tmp_path}/out/master_restated")
+        assert_same_table(stored.drop(BUCKET), specified(rebuilt, "master_incidence"))
+        files.append(sorted(stored.inputFiles()))
+    assert files[0] == files[1]
+
+
+@pytest.mark.parametrize(("job", "table"), [("apply_case_updates", "ignored_updates"), ("merge_discharge_files", None)])
+def test_a_second_call_on_grown_tables_equals_a_fresh_run(spark, awkward, tmp_path, job, table):
+    def is_early(name: str, index: int, row) -> bool:
+        return row[0] > "b" if name == "discharge_file_lines" else index % 2 == 1
+
+    tables = awkward_tables().items()
+    earlier = {name: [row for index, row in enumerate(rows) if is_early(name, index, row)] for name, rows in tables}
+    JOBS[job](spark, data_folder(tmp_path / "earlier", **earlier), f"{tmp_path}/out")
+    assert_same_table(JOBS[job](spark, awkward, f"{tmp_path}/out"), JOBS[job](spark, awkward, f"{tmp_path}/fresh"))
+    if table:
+        assert_same_table(*[spark.read.parquet(f"{tmp_path}/{output}/{table}") for output in ("out", "fresh")])
+
+
+def test_a_small_batch_of_updates_reads_one_bucket_per_table(spark, tmp_path):
+    update = (1, "CASE7", datetime(2021, 4, 1), "amend", None, "Yes")
+    data = data_folder(tmp_path, disease_registry=reports(*[{}] * 40), case_updates=[update])
+    table = CaseTable(Store(spark, f"{tmp_path}/out"))
+    table.add_cases(read_first_cases(spark, data))
+    with buckets_read() as counts:
+        table.merge(read_updates(spark, data))
+    assert counts == {"reported_cases": 1, "received_updates": 1, "current_cases": 1}
+    assert rows_of(table.cases.read().filter("died_bin = 1"), "case_id") == [("CASE7",)]
 
 
 def test_only_years_with_late_reports_are_rewritten(spark, tmp_path):

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from surveil.schemas import DISCHARGE_FIELDS, INPUT_TABLES, INT, REGISTRY_FIELDS, TEXT, schema_of
 from surveil.sources.audit import Run, read_audit_log
-from surveil.sources.batches import DELETED, AppendTable, KeyedTable
+from surveil.sources.batches import BUCKETS_SETTING, DELETED, KeyedTable
 from surveil.sources.extracts import MissingColumnsError, read_csv, read_lines, read_table
-from surveil.sources.scratch import checkpoint_root
+from surveil.sources.filesystem import exists
+from surveil.sources.scratch import checkpoint, checkpoint_root, temporary_checkpoints
 from surveil.sources.store import Store
-from tests.support import frame, rows_of, setting, write_rows
+from tests.support import Stopped, frame, rows_of, setting, stop_after_writing, write_rows
 
 MONDAY, TUESDAY = datetime(2024, 7, 1, 2), datetime(2024, 7, 2, 2)
 PAIRS = schema_of(key=TEXT, value=INT)
@@ -146,30 +147,42 @@ def test_a_table_lies_strictly_inside_the_output_folder(store, name):
         store.path(name)
 
 
-def test_append_table_ignores_replays_and_unfinished_batches(spark, store, tmp_path):
-    table = AppendTable(store, "log", PAIRS)
-    assert (table.next_batch(), table.read().count()) == (0, 0)
-    for _ in range(2):
-        table.append(frame(spark, "key string, value int", ("a", 1)), batch=0)
-    interrupted = tmp_path / "log" / "batch-000000001"
-    interrupted.mkdir()
-    (interrupted / "part-0.parquet").write_text("half a file, made up for the test")
-    assert (table.next_batch(), rows_of(table.read())) == (1, [("a", 1)])
-    table.append(frame(spark, "key string, value int", ("b", 2)), batch=1)
-    assert (rows_of(table.read()), rows_of(table.read(before=1))) == ([("a", 1), ("b", 2)], [("a", 1)])
-
-
-def test_keyed_table_follows_a_dictionary_through_compactions(spark, store):
-    table, expected, history = KeyedTable(store, "current", PAIRS, ["key"], compact_after=2), {}, []
-    batches = [{"a": 1, "b": 1, None: 1}, {"a": 2, "b": None}, {"c": 3}, {"b": 4, None: 4}, {"a": None}, {"d": 6}]
+def test_keyed_table_follows_a_dictionary_also_for_plain_readers(spark, store):
+    expected = {}
+    batches = [{"a": 1, "b": 1, None: 1}, {"a": 2, "b": None}, {"c": 3}, {"b": 4, None: 4}, {"a": None, "c": None}]
     for batch, changes in enumerate(batches):
+        # Only the first setting counts.
+        with setting(spark, BUCKETS_SETTING, str(7 + batch)):
+            table = KeyedTable(store, "current", PAIRS, ["key"])
         rows = [(key, value, value is None) for key, value in changes.items()]
-        table.upsert(frame(spark, f"key string, value int, {DELETED} boolean", *rows), batch)
+        table.upsert(frame(spark, f"key string, value int, {DELETED} boolean", *rows))
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
-        history.append(expected)
         assert dict(rows_of(table.read())) == expected
-    assert dict(rows_of(table.read(before=4))) == history[3]
-    assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) <= 2
+        assert rows_of(spark.read.parquet(store.path("current")), "key", "value") == rows_of(table.read())
+
+
+def test_keyed_table_takes_a_batch_wholly_and_once(spark, store):
+    def opened() -> KeyedTable:
+        return KeyedTable(store, "current", PAIRS, ["key"])
+
+    def all_keys(value: int):
+        return frame(spark, "key string, value int", *[(key, value) for key in "abcdefgh"])
+
+    opened().upsert(all_keys(1), batch=0)
+    with pytest.raises(SparkRuntimeException, match="disk full"):
+        opened().upsert(all_keys(2).withColumn("value", F.raise_error("disk full").cast("int")), batch=1)
+    assert (opened().next_batch, rows_of(opened().read())) == (1, rows_of(all_keys(1)))
+    with stop_after_writing("current"), pytest.raises(Stopped):
+        opened().upsert(all_keys(3), batch=1)
+    opened().upsert(all_keys(4), batch=1)
+    assert (opened().next_batch, rows_of(opened().read())) == (2, rows_of(all_keys(3)))
+
+
+def test_temporary_checkpoints_go_when_their_block_ends(spark):
+    lasting = checkpoint(spark.range(1))
+    with temporary_checkpoints():
+        passing = checkpoint(spark.range(1))
+    assert [exists(spark, rows.inputFiles()[0]) for rows in (lasting, passing)] == [True, False]
 
 
 def test_audit_log_keeps_runs_and_failures_but_no_count_twice(spark, tmp_path):

@@ -1,13 +1,17 @@
 """Streams fed delivery by delivery, with stops in between."""
 
 import os
-from datetime import date
+from datetime import date, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from surveil.catalog import JOBS
+from surveil.sources.batches import BUCKETS_SETTING, KeyedTable
+from surveil.streaming.counts import STATE_PARTITIONS_SETTING
+from surveil.streaming.feeds import ChangedTableError
 from tests.awkward import awkward_tables
 from tests.support import (
     assert_same_table,
@@ -22,6 +26,14 @@ from tests.support import (
 )
 
 FEEDS = ("hospital_discharges", "disease_registry")
+CURRENT_TABLES = {
+    "stream_ingest_discharges": "current_stays",
+    "stream_master_incidence": "current_master",
+    "stream_quality_monitor": "daily_quality",
+    "stream_weekly_counts": "weekly_counts",
+    "stream_outbreak_waves": "outbreak_waves",
+    "stream_unreported_stays": "unreported_stays",
+}
 
 
 class Site:
@@ -54,17 +66,7 @@ def half(which: int) -> dict:
     return {table: awkward_tables()[table][which::2] for table in FEEDS}
 
 
-@pytest.mark.parametrize(
-    ("job", "table"),
-    [
-        ("stream_ingest_discharges", "current_stays"),
-        ("stream_master_incidence", "current_master"),
-        ("stream_quality_monitor", "daily_quality"),
-        ("stream_weekly_counts", "weekly_counts"),
-        ("stream_outbreak_waves", "outbreak_waves"),
-        ("stream_unreported_stays", "seen_bills"),
-    ],
-)
+@pytest.mark.parametrize(("job", "table"), [*CURRENT_TABLES.items(), ("stream_unreported_stays", "seen_bills")])
 def test_a_batch_that_was_stored_but_not_confirmed_counts_once(site, awkward, job, table):
     site.deliver(**half(0))
     with stop_after_writing(table), pytest.raises(StreamingQueryException, match="Stopped"):
@@ -74,6 +76,30 @@ def test_a_batch_that_was_stored_but_not_confirmed_counts_once(site, awkward, jo
     assert site.spark.streams.active == []
 
 
+@pytest.mark.parametrize(("job", "table"), [*CURRENT_TABLES.items(), ("stream_ingest_registry", None)])
+def test_files_added_to_a_table_folder_reach_the_stored_table(spark, awkward, tmp_path, job, table):
+    for name in ("population_denominators", "condition_crosswalk"):
+        write_rows(tmp_path / f"{name}.parquet", name, awkward_tables()[name])
+    for which in (1, 0):
+        for name, rows in half(which).items():
+            write_rows(tmp_path / f"{name}.parquet" / f"{which}.parquet", name, rows)
+        result = JOBS[job](spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same_table(result, specified(awkward, job))
+    assert not (tmp_path / "out" / "replay").exists()
+    if table:
+        assert_same_table(spark.read.parquet(f"{tmp_path}/out/{table}").select(*result.columns), result)
+
+
+def test_a_table_of_one_file_may_grow_but_not_change(spark, tmp_path):
+    def count(*changes: dict) -> list[tuple]:
+        data = data_folder(tmp_path, disease_registry=reports(*changes))
+        return rows_of(JOBS["stream_quality_monitor"](spark, data, f"{tmp_path}/out"), "n_rows")
+
+    assert (count({}), count({}, {})) == ([(1,)], [(2,)])
+    with pytest.raises(ChangedTableError, match="disease_registry"):
+        count({"died": "Yes"}, {})
+
+
 def test_registry_rows_are_stored_once_although_a_batch_is_repeated(site, awkward):
     site.deliver(**half(0))
     site.run("stream_ingest_registry")
@@ -91,16 +117,29 @@ def test_master_is_current_after_every_delivery(site):
     assert rows_of(site.run("stream_master_incidence"), "year", "case_count") == [(2021, 1), (2023, 1)]
     site.deliver(disease_registry=reports({}, first_row=3))
     assert rows_of(site.run("stream_master_incidence"), "year", "case_count") == [(2021, 2), (2023, 1)]
-    assert site.spark.read.parquet(f"{site.folder}/out/current_master/batch-000000001").count() == 1
+    assert len(list(site.folder.glob("out/_replaced/current_master/bucket=*"))) == 1
 
 
-def test_counts_keep_little_state_and_leave_the_session_as_it_was(site):
+def test_state_partitions_are_configured_and_the_session_is_left_alone(site):
     site.deliver(disease_registry=reports({}))
-    with setting(site.spark, "spark.sql.shuffle.partitions", "5000"):
-        site.run("stream_quality_monitor")
-        assert site.spark.conf.get("spark.sql.shuffle.partitions") == "5000"
-    partitions = list(site.folder.glob("out/progress/daily_quality/state/0/[0-9]*"))
-    assert 0 < len(partitions) <= site.spark.sparkContext.defaultParallelism
+    with setting(site.spark, STATE_PARTITIONS_SETTING, "3"), patch.object(site.spark.conf, "set") as changes:
+        assert site.run("stream_quality_monitor").sparkSession is site.spark
+    assert len(list(site.folder.glob("out/progress/daily_quality/state/0/[0-9]*"))) == 3 and not changes.called
+
+
+def test_a_small_batch_reads_only_the_weeks_it_can_match(site):
+    days = [str(date(2021, 1, 1) + timedelta(weeks=week)) for week in range(30)]
+    site.deliver(
+        hospital_discharges=bills(*[{"admit_date": day} for day in days]),
+        disease_registry=reports(*[{"report_date": day, "patient_age": "7"} for day in days]),
+    )
+    with setting(site.spark, BUCKETS_SETTING, "30"):
+        assert site.run("stream_unreported_stays").count() == 30
+    site.deliver(hospital_discharges=bills({"patient_age": "7"}, first_row=99), disease_registry=reports({}))
+    with patch.object(KeyedTable, "read"), buckets_read() as counts:
+        site.run("stream_unreported_stays")
+    assert counts == {"seen_bills": 1, "seen_reports": 3, "unreported_stays": 4}
+    assert site.run("stream_unreported_stays").count() == 27
 
 
 def test_late_reports_have_a_table_of_their_own(site):
