@@ -14,6 +14,7 @@ from surveil.plans.rates import (
     geography,
     master,
     population,
+    reconciliation,
     release,
     severity,
     strata,
@@ -21,8 +22,8 @@ from surveil.plans.rates import (
     summaries,
     zero_filled,
 )
-from surveil.plans.revisions import case_updates, restatement
-from surveil.plans.runs import full_run, logs
+from surveil.plans.revisions import case_updates, republication, restatement
+from surveil.plans.runs import full_run, hand_off, logs
 from surveil.streaming import counts, ingest, unreported, waves
 
 Job = Callable[..., DataFrame]
@@ -84,14 +85,17 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         summaries.annual_trend_legend,
         zero_filled.zero_filled_condition_rates,
         zero_filled.year_over_year_change,
+        reconciliation.reconcile_published_counts,
     ),
     "Revisions": (
         case_updates.apply_case_updates,
         restatement.restate_incidence,
         restatement.refresh_closed_years,
+        republication.republish_summaries,
     ),
     "Runs and their logs": (
         full_run.full_run_with_restart,
+        hand_off.hand_off_run_as_csv,
         logs.audit_stage_runs,
         logs.audit_quality_drift,
     ),

@@ -63,12 +63,18 @@ def published_path(spark: SparkSession, output_dir: str, run_time: datetime, tab
     return run.store.path(table)
 
 
-def full_run_with_restart(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
-) -> DataFrame:
-    """Run cleaning, rates and summaries, or resume the run with this time, and return its audited counts."""
+def complete_run(spark: SparkSession, data_dir: str, output_dir: str | None, run_time: datetime | None) -> Run:
+    """Execute the stages that the run hasn't finished yet."""
     run = open_full_run(spark, output_dir, run_time)
     for stage, (execute, _) in STAGES.items():
         if not run.finished(stage):
             execute(run, data_dir)
-    return run.entries().filter("event = 'count'").select("stage", "metric", "value")
+    return run
+
+
+def full_run_with_restart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
+) -> DataFrame:
+    """Run cleaning, rates and summaries, or resume the run with this time, and return its audited counts."""
+    entries = complete_run(spark, data_dir, output_dir, run_time).entries()
+    return entries.filter("event = 'count'").select("stage", "metric", "value")

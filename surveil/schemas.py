@@ -120,6 +120,16 @@ MASTER = schema_of(
     case_fatality_pct=DOUBLE,
 )
 
+COUNTY_YEAR_RATES = schema_of(
+    county_fips=TEXT,
+    year=INT,
+    total_cases=LONG,
+    population_total=LONG,
+    total_hospitalized=DOUBLE,
+    total_deaths=DOUBLE,
+    all_condition_rate_100k=DOUBLE,
+)
+
 CONDITION_SUMMARY = schema_of(
     condition_name=TEXT,
     total_cases=LONG,
