@@ -16,6 +16,7 @@ from tests.awkward import awkward_tables
 from tests.support import (
     assert_same_table,
     bills,
+    buckets_read,
     data_folder,
     reports,
     rows_of,
