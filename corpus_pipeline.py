@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from surveil.llm.language import keep_identified, learn_prototypes
 from surveil.llm.near_duplicates import drop_near_duplicates
 from surveil.llm.queries import packed_pieces, quality_model, read_corpus
-from surveil.sources.scratch import checkpoint
+from surveil.sources.scratch import temporary_checkpoints
+from surveil.sources.store import Store
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +41,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result goes to the shared checkpoint folder as Parquet."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, storing each one's result as a Parquet table of its name.
+
+    Without ``output_dir`` the tables go to a new folder in the shared checkpoint folder.
+    """
+    store, docs = Store(spark, output_dir), read_corpus(spark, sf_dir)
+    for name, stage in STAGES:
+        with temporary_checkpoints():
+            docs = store.write(name, stage(spark, docs, sf_dir))
     return docs
