@@ -31,6 +31,10 @@ _NEVER_WRITTEN = uuid.uuid4().hex
 _TABLE_NAME = re.compile(r"\w[\w=-]*(/\w[\w=-]*)*")
 
 
+def _quoted(schema: StructType) -> list[str]:
+    return [f"`{name.replace('`', '``')}`" for name in schema.names]
+
+
 class Store:
     """Named tables under one folder; without a folder, under a new one in the shared checkpoint folder.
 
@@ -52,7 +56,7 @@ class Store:
         return is_complete(self.spark, self.path(name))
 
     def read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
+        return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*_quoted(schema))
 
     @contextmanager
     def replacing(self, name: str) -> Iterator[str]:
@@ -103,7 +107,7 @@ class Store:
     def read_csv(self, name: str, schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True, mode="FAILFAST")
         # An empty field reads as whatever stands for null; by default that would also catch the empty text.
-        return reader.csv(self.path(name), nullValue=_NEVER_WRITTEN).selectExpr(*schema.names)
+        return reader.csv(self.path(name), nullValue=_NEVER_WRITTEN).selectExpr(*_quoted(schema))
 
     def write_csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a folder of CSV files with headers. Sorted rows stay sorted in the order of the file names."""
