@@ -37,7 +37,8 @@ def report_fates(reports: DataFrame, denominators: DataFrame) -> DataFrame:
         "n_died": F.count_if(F.col("died_bin") == 1),
     }
     # Populations meet groups of alike reports, not the reports.
-    alike = cases.withColumnRenamed("report_year", "year").groupBy(*CELL, "fips_valid", F.isnull("case_id").alias("no_id"))
+    keys = [*CELL, "fips_valid", F.isnull("case_id").alias("no_id")]
+    alike = cases.withColumnRenamed("report_year", "year").groupBy(*keys)
     linked = alike.agg(*[count.alias(name) for name, count in counts.items()]).join(denominators, COUNTY_YEAR, "left")
     master_fate = _first_that_applies(
         no_date=F.isnull("year"),

@@ -75,7 +75,7 @@ class CaseTable:
 
     @temporary_checkpoints()
     def add_cases(self, cases: DataFrame) -> None:
-        """Take in the cases that are new or have an earlier report now, and release the messages that waited for them."""
+        """Take in new cases and earlier reports of known ones, and release the messages that waited for them."""
         new = checkpoint(self.reported.leading(cases, "row_no"))
         self.cases.upsert(_amended(new, self.ledger.matching(new, ["case_id"])))
         released = self.quarantine.matching(new, ["case_id"]).filter("reason = 'unknown_case'")

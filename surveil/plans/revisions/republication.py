@@ -35,7 +35,7 @@ def republish_summaries(spark: SparkSession, data_dir: str, output_dir: str | No
     store, editions = Store(spark, output_dir), []
     for edition, read in {"first": read_master, "corrected": read_corrected_master}.items():
         store.write("master_incidence", read(spark, data_dir), ["year"])
-        figures = reduce(DataFrame.union, [one_row_per_figure(*each) for each in summarize_stored_master(store).items()])
-        archived = store.write(f"summary_editions/edition={edition}", figures)
+        figures = [one_row_per_figure(name, summary) for name, summary in summarize_stored_master(store).items()]
+        archived = store.write(f"summary_editions/edition={edition}", reduce(DataFrame.union, figures))
         editions.append(archived.select(F.lit(edition).alias("edition"), "*"))
     return reduce(DataFrame.union, editions)

@@ -34,7 +34,9 @@ class KeyedTable:
     ``locality`` is a whole number that follows from the key and decides the bucket; by default the key's hash.
     """
 
-    def __init__(self, store: Store, name: str, schema: StructType, keys: Sequence[str], locality: Column | None = None):
+    def __init__(
+        self, store: Store, name: str, schema: StructType, keys: Sequence[str], locality: Column | None = None
+    ):
         self.store, self.name, self.schema, self.keys = store, name, schema, keys
         self._locality = F.xxhash64(*keys) if locality is None else locality
         # This folder holds the last batch's buckets until they are renamed, and two numbers as names of subfolders.

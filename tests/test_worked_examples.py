@@ -111,7 +111,10 @@ example(
 )
 example(
     "registry_quality_report",
-    [("Missing patient_age", 1), ("Non-ISO date formats (MM/DD/YYYY)", 2), ("Sex values", 0), ("Unparseable report_date", 1)],
+    [
+        ("Missing patient_age", 1), ("Non-ISO date formats (MM/DD/YYYY)", 2), ("Sex values", 0),
+        ("Unparseable report_date", 1),
+    ],
     "check n_affected",
     disease_registry=reports({"report_date": "3/9/2021"}, {"report_date": "13/1/2021", "patient_age": "old"}),
 )
@@ -153,7 +156,10 @@ example(
 )
 example(
     "dictionary_rule_violations",
-    [(STAYS, 1, "discharge_before_admission"), (CASES, 2, "case_id_repeated"), (CASES, 2, "code_contradicts_condition")],
+    [
+        (STAYS, 1, "discharge_before_admission"), (CASES, 2, "case_id_repeated"),
+        (CASES, 2, "code_contradicts_condition"),
+    ],
     hospital_discharges=bills(stay("03-09", "03-08")),
     disease_registry=reports({"icd10_code": "Z99"}, {"case_id": "CASE1", "icd10_code": "A05.4"}),
     condition_crosswalk=CROSSWALK,
@@ -213,7 +219,9 @@ example(
         (A, 2020, 2, 2, "conflicting"), (A, 2021, 2, 1, "repeated"), (B, 2020, 1, 1, "unusable"),
         (B, 2021, 0, 0, "missing"), (C, 2020, 0, 0, "missing"), (C, 2021, 1, 1, "ok"),
     ],
-    population_denominators=[(A, 2020, 1), ("1001", 2020, 2), (A, 2021, 3), (A, 2021, None), (B, 2020, 0), (C, 2021, 4)],
+    population_denominators=[
+        (A, 2020, 1), ("1001", 2020, 2), (A, 2021, 3), (A, 2021, None), (B, 2020, 0), (C, 2021, 4),
+    ],
 )
 example(
     "gap_filled_incidence",
@@ -242,7 +250,10 @@ example(
 )
 example(
     "incidence_by_sex_and_age",
-    [("18to64", 1, 50, 2000), ("65plus", 1, 10, 10_000), ("female", 3, None, None), ("male", 1, 20, 5000), ("under18", 1, 40, 2500)],
+    [
+        ("18to64", 1, 50, 2000), ("65plus", 1, 10, 10_000), ("female", 3, None, None), ("male", 1, 20, 5000),
+        ("under18", 1, 40, 2500),
+    ],
     "stratum case_count population rate_100k",
     disease_registry=reports(
         {"patient_age": "17.9", "patient_sex": "Male"}, *[{"patient_age": age} for age in ("18", "65", "121")]
@@ -270,7 +281,10 @@ STUDY = {
     ),
     "population_denominators": [(A, 2021, 100_000), (A, 2019, 9), (B, 2021, 100_000)],
 }
-example("study_period_incidence", [(A, 2021, SALMONELLA, 3, 100_000, 3, 0.5), (B, 2021, SALMONELLA, 1, 100_000, 1, 1)], **STUDY)
+example(
+    "study_period_incidence", [(A, 2021, SALMONELLA, 3, 100_000, 3, 0.5), (B, 2021, SALMONELLA, 1, 100_000, 1, 1)],
+    **STUDY,
+)
 example("condition_rate_summary", [(SALMONELLA, 4, 2, 1, 3, 0.75)], **STUDY)
 example(
     "condition_rate_statistics",
@@ -282,7 +296,9 @@ example(
     [(1, VIBRIO, 1.25, "1.2  (n=1)"), (2, SALMONELLA, 3.75, "3.8  (n=3)"), (3, "Listeria", None, None)],
     "position condition_name value label",
     "series = 'mean_rate_100k'",
-    disease_registry=cases((3, {}), (1, {"condition_name": VIBRIO}), (1, {"condition_name": "Listeria", "county_fips": B})),
+    disease_registry=cases(
+        (3, {}), (1, {"condition_name": VIBRIO}), (1, {"condition_name": "Listeria", "county_fips": B}),
+    ),
     population_denominators=[(A, 2021, 80_000)],
 )
 TREND = reports({}, {"county_fips": B}, {"case_id": None}, {"condition_name": VIBRIO, "report_date": "1999-01-01"})
@@ -297,8 +313,10 @@ example(
 
 # Revisions and logs
 UPDATES = [
-    (2, "CASE1", MAY, "amend", "No", "NA"), (1, "CASE1", MAY, "amend", "Unknown", "Yes"), (1, "CASE1", MAY, "amend", "Unknown", "Yes"),
-    (3, "CASE2", MAY, "retract"), (4, "CASE3", MAY, "retract"), (5, "CASE3", MAY, "amend"), (6, "CASE3", MAY, "Retract"),
+    (2, "CASE1", MAY, "amend", "No", "NA"), (1, "CASE1", MAY, "amend", "Unknown", "Yes"),
+    (1, "CASE1", MAY, "amend", "Unknown", "Yes"),
+    (3, "CASE2", MAY, "retract"), (4, "CASE3", MAY, "retract"), (5, "CASE3", MAY, "amend"),
+    (6, "CASE3", MAY, "Retract"),
 ]
 example(
     "apply_case_updates",
@@ -327,14 +345,17 @@ example(
     "approx_frequent_diagnosis_pairs",
     [("A020", "I10", 2), ("I10", "A020", 1)],
     hospital_discharges=patients(
-        {}, {"primary_dx_icd10": " a020"}, {"primary_dx_icd10": "I10", "secondary_dx_icd10": "A02.0"}, {"secondary_dx_icd10": "."}
+        {}, {"primary_dx_icd10": " a020"}, {"primary_dx_icd10": "I10", "secondary_dx_icd10": "A02.0"},
+        {"secondary_dx_icd10": "."},
     ),
 )
 example(
     "resolve_patient_identities",
     [("MRN1", "MRN1", 3, 2), ("MRN2", "MRN1", 3, 2), ("MRN3", "MRN3", 1, 1), ("MRN9", "MRN1", 3, 2)],
     hospital_discharges=patients({}, {}, {}, {"mrn": "MRN0000000000"}),
-    mrn_merges=[("MRN9", "MRN1", MAY), ("MRN2", "MRN9", MAY), ("MRN3", "MRN0000000000", MAY), ("MRN0000000000", "MRN1", MAY)],
+    mrn_merges=[
+        ("MRN9", "MRN1", MAY), ("MRN2", "MRN9", MAY), ("MRN3", "MRN0000000000", MAY), ("MRN0000000000", "MRN1", MAY),
+    ],
 )
 example(
     "person_readmissions_30_day",
@@ -356,13 +377,17 @@ example(
 example(
     "facility_catchment",
     [("FAC1", 2021, 2, 2, A, 350, 2e5 / 350), ("FAC2", 2021, 1, 1, A, 50, 2000)],
-    hospital_discharges=patients({}, {"facility_id": "FAC2"}, {"county_fips": B}, {"county_fips": C}, {"facility_id": None}),
+    hospital_discharges=patients(
+        {}, {"facility_id": "FAC2"}, {"county_fips": B}, {"county_fips": C}, {"facility_id": None},
+    ),
     population_denominators=[(A, 2021, 100), (B, 2021, 300)],
 )
 example(
     "source_comparison",
     [(A, 2021, SALMONELLA, 1, 3, 2, 1000, 3000, 0.5), (A, 2021, VIBRIO, 1, 0, 0, 1000, 0, None)],
-    hospital_discharges=patients({"secondary_dx_icd10": "A05.4"}, {"primary_dx_icd10": "I10", "secondary_dx_icd10": "a054"}),
+    hospital_discharges=patients(
+        {"secondary_dx_icd10": "A05.4"}, {"primary_dx_icd10": "I10", "secondary_dx_icd10": "a054"},
+    ),
     disease_registry=reports({}, {}, {"hospitalized": "No"}, {"condition_name": "Yersinia"}),
     population_denominators=[(A, 2021, 100)],
     condition_crosswalk=CROSSWALK,
