@@ -61,13 +61,13 @@ def read_article(page: Page, winners: Collection[int] = (), repeated: Collection
 
 
 def _ballot(page: Page) -> list[tuple]:
-    """The page's vote, and the hash of the text in each container inside the one it votes for."""
+    """The page's vote, and the hash of the text in each part of the container that it votes for."""
     best = page.best_container()
     if not best:
         return [(None, True, 0, 0)]
     parts = defaultdict(list)
     for element, text in page.blocks_under(best.path):
-        while not element.is_container:
+        while not element.is_part:
             element = element.parent
         parts[element.path].append(text)
     hashes = {path: xxh64_intdigest(" ".join(texts)) >> 1 for path, texts in parts.items()}

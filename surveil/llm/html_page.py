@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator
 
 from xxhash import xxh64_intdigest
@@ -55,7 +55,7 @@ _LINK_LIST_SHARE = 0.8
 
 
 class Element:
-    """An element. Its ``path`` hashes the tags and class names from the root down, with every number made alike."""
+    """An element. Its ``path`` hashes the tags, classes and ids from the root down, with all numbers made alike."""
 
     def __init__(self, parent: "Element | None", tag: str, attributes: str = ""):
         self.parent, self.tag = parent, tag
@@ -63,29 +63,35 @@ class Element:
         self.is_excluded = tag in _NEVER_ARTICLE
         self.is_furniture = tag in ("header", "form")
         self.is_marked = tag in ("article", "main")
-        step = tag + self._read_attributes(attributes) if attributes else tag
-        self.path = xxh64_intdigest(step, parent.path if parent else 0) >> 1
+        self.names = self._read_attributes(attributes) if attributes else ""
+        self.path = xxh64_intdigest(tag + self.names, parent.path if parent else 0) >> 1
         self.is_excluded |= bool(parent) and parent.is_excluded
         self.in_furniture = self.is_furniture or bool(parent) and parent.in_furniture
         self.in_marked = not self.is_furniture and (self.is_marked or bool(parent) and parent.in_marked)
         self.n_chars = self.n_link_chars = self.n_links = self.score = 0
 
     def _read_attributes(self, attributes: str) -> str:
-        """Note what the attributes say about the element, and return its generalised classes."""
+        """Note what the attributes say about the element, and return its generalised classes and id."""
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        classes = [name for name in values.get("class", "").split() if _MODIFIERS.isdisjoint(_words(name))]
-        words, role = _words(" ".join([*classes, values.get("id", "")])), values.get("role")
+        names = f"{values.get('class', '')} {values.get('id', '')}".split()
+        names = [name for name in names if _MODIFIERS.isdisjoint(_words(name))]
+        words, role = _words(" ".join(names)), values.get("role")
         if self.tag != "main" and self.tag not in _HEADINGS:
             self.is_excluded |= any(map(_COMMENT_WORDS.fullmatch, words))
             self.is_furniture |= any(map(_FURNITURE_WORDS.fullmatch, words))
         self.is_excluded |= role in _NEVER_ARTICLE_ROLES or "hidden" in values or values.get("aria-hidden") == "true"
         self.is_excluded |= bool(_INVISIBLE.search(values.get("style", "")))
         self.is_marked |= role in ("article", "main") or not _ARTICLE_WORDS.isdisjoint(words)
-        return "".join(sorted({"." + _NUMBER.sub("0", name) for name in classes}))
+        return "".join(sorted({"." + _NUMBER.sub("0", name) for name in names}))
+
+    @property
+    def is_part(self) -> bool:
+        """Whether a template could set this apart from the running text."""
+        return self.is_container or bool(self.names) and self.tag not in _HEADINGS
 
     @property
     def is_link_list(self) -> bool:
-        is_list = self.is_container or self.tag in ("ul", "ol")
+        is_list = self.is_container or self.tag in ("div", "ul", "ol")
         return is_list and self.n_links > 1 and self.n_link_chars >= _LINK_LIST_SHARE * self.n_chars
 
 
@@ -122,15 +128,20 @@ class Page:
 
     def blocks_under(self, path: int, repeated: Collection[int] = ()) -> Iterator[tuple[Element, str]]:
         """The blocks in the containers at ``path``, without the furniture inside them and the ``repeated`` paths."""
-        inside, heads = set(), set()
+        chosen = [element for element in self.elements if element.path == path and not element.is_excluded]
+        best = max(chosen, key=lambda element: element.score, default=None)
+        # A path that ends in a bare layout element doesn't tell the article from its neighbors.
+        if best and best.tag in ("div", "td") and not best.names:
+            chosen = [best]
+        inside, around_title = set(chosen), {element.parent for element in chosen} - {self.elements[0]}
         for element in self.elements:
             if element.is_excluded:
                 continue
-            if element.path == path or element.tag == "h1" and element.parent in heads:
+            if element.tag == "h1" and element.parent in around_title:
                 inside.add(element)
             elif element.parent in inside and not element.is_link_list and element.path not in repeated:
                 # Of an article's own header, only the title belongs to its text.
-                (heads if element.is_furniture else inside).add(element)
+                (around_title if element.is_furniture else inside).add(element)
         return ((element, text) for element, text in self.blocks if element in inside)
 
     def _add_text(self, text: str) -> None:
@@ -190,13 +201,27 @@ class Page:
                 owner.n_chars += len(text)
 
     def _add_up(self) -> None:
-        """Score prose outside links. It counts in full for its own container and less for each one further out."""
+        """Score prose outside links. A container has that of its paragraphs, and a share of its best inner path's.
+
+        So a wrapper beats what is inside it if it unites parts of one kind, but not by adding up unlike ones.
+        """
+        parents = {element.parent for element in self.elements if element.tag not in _INLINE}
+        leaves = Counter((element.parent, element.path) for element in self.elements if element not in parents)
+        inner = defaultdict(Counter)
         for element in self.elements:
             element.score = element.n_chars - element.n_link_chars
-        for element in reversed(self.elements[1:]):
-            if not (element.is_excluded or element.is_furniture):
-                parent = element.parent
-                parent.score += element.score * (_SHARE_PASSED_UP if element.is_container else 1)
+            # A row of alike divisions with nothing but text stands for paragraphs.
+            if element.tag == "div" and element not in parents and leaves[element.parent, element.path] > 1:
+                element.is_container = False
+        for element in reversed(self.elements):
+            parent = element.parent
+            if element in inner:
+                element.score += _SHARE_PASSED_UP * max(inner[element].values())
+            if parent and not (element.is_excluded or element.is_furniture):
+                if element.is_container:
+                    inner[parent][element.path] += element.score
+                else:
+                    parent.score += element.score
                 parent.n_chars += element.n_chars
                 parent.n_link_chars += element.n_link_chars
                 parent.n_links += element.n_links

@@ -34,6 +34,9 @@ def words(seed: int, n_words: int) -> str:
         (f"<article><h1>T</h1><section><p>{LONG}</section><section><p>end</section></article>", f"T {LONG}end"),
         ('<form><div class="has-sidebar"><div class="entry"><p>kept</div><div class="sidebar">no</div>', "kept"),
         ("<DIV></span></p>1 < 2 </b>and <3</DIV><div", "1 < 2 and <3"),
+        ('<div id="a"><p>own long text</div><div id="b"><p>other words</div><div id="c">further</div>', "own long text"),
+        (f"<table><tr><td>left column<td><p>{LONG}<p>end<td>right column</table>", f"{LONG}end"),
+        (f'<div class="k"><h1>T</h1><div class="q"><div>{LONG}</div><div>end</div></div></div>', f"T {LONG}end"),
         ("plain text", "plain text"),
         (f'<nav>{LONG}</nav><div class="cookie-notice"><p>{LONG}</div>', ""),
     ],
