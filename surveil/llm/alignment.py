@@ -33,7 +33,9 @@ def within_distance(left: np.ndarray, right: np.ndarray, limit: int) -> bool:
     return False
 
 
-def _slide(left: np.ndarray, right: np.ndarray, rows: np.ndarray, diagonals: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _slide(
+    left: np.ndarray, right: np.ndarray, rows: np.ndarray, diagonals: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
     """Move each row down its diagonal for as long as the sequences agree."""
     agrees = left.take(rows, mode="clip") == right.take(rows + diagonals, mode="clip")
     moving, stride = np.flatnonzero(agrees & (rows < ends)), 32

@@ -30,7 +30,8 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """The host is that of a document's ``source``. Its path is the source's first folder, or else its language."""
-    return QualityModel(docs, labels, url_host("source"), F.coalesce(F.nullif(url_section("source"), F.lit("")), "lang"))
+    path = F.coalesce(F.nullif(url_section("source"), F.lit("")), "lang")
+    return QualityModel(docs, labels, url_host("source"), path)
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -61,7 +61,8 @@ def test_tied_languages_go_by_the_alphabet(spark):
 
 
 def test_the_filter_drops_what_is_like_no_wanted_language(spark, prototypes):
-    rows = [(1, prose(60, 30)), (1, prose(60, 30)), (2, prose(61, 30, "de")), (3, "ψυχή και σώμα"), (4, None), (5, "1")]
+    rows = [(1, prose(60, 30)), (1, prose(60, 30)), (2, prose(61, 30, "de"))]
+    rows += [(3, "ψυχή και σώμα"), (4, None), (5, "1")]
     docs = with_clashing_columns(documents(spark, rows))
     assert rows_of(keep_identified(docs, prototypes)) == rows_of(docs.filter("doc_id <= 2"))
     assert rows_of(keep_identified(docs, prototypes, ["de"]), "doc_id") == [(2,)]

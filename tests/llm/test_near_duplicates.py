@@ -41,7 +41,8 @@ def corpus() -> list[tuple]:
             family.append(words)
         texts += map(" ".join, family)
     texts += [f"{prose(10, 30)} {prose(100 + n, 2 + n)}" for n in range(20)]
-    texts += [f"{prose(20, 40)} {prose(21, 40)}", f"{prose(21, 40)} {prose(20, 40)}", "la " * 50, "la " * 55, "la " * 99]
+    texts += [f"{prose(20, 40)} {prose(21, 40)}", f"{prose(21, 40)} {prose(20, 40)}"]
+    texts += ["la " * 50, "la " * 55, "la " * 99]
     texts += [texts[0].upper().replace(" ", "\n ")] * (len(texts) // 2)
     make.shuffle(texts)
     return list(enumerate(texts))

@@ -40,7 +40,8 @@ def test_likeness_follows_the_share_of_common_text(spark):
     text, other = prose(1, 2000), prose(2, 2000)
     pairs = [(text, text), (text, text[: len(text) // 2] + other[: len(text) // 2]), (text, other), (text, None)]
     pairs += [(None, ""), ("short", "short"), ("short", "shirt")]
-    rows = frame(spark, "n int, text string, other string, near_other int", *[(n, *each, 7) for n, each in enumerate(pairs)])
+    numbered = [(n, *pair, 7) for n, pair in enumerate(pairs)]
+    rows = frame(spark, "n int, text string, other string, near_other int", *numbered)
     likeness = [value for _, value in rows_of(fingerprint_documents(rows, ["other"]), "n", "near_other")]
     assert likeness == [1, pytest.approx(1 / 3, abs=0.03), 0, 0, 1, 1, 0]
 

@@ -27,7 +27,8 @@ def test_results_are_exact_whatever_the_cells_and_blocks(spark, spread, cell_bit
     matrix[::3] = matrix[0]
     vectors = list(enumerate(matrix.tolist()))
     queries = vectors[::7]
-    found = top_inner_products(frame(spark, VECTORS, *queries), frame(spark, VECTORS, *vectors), 5, cell_bits, block_size)
+    tables = frame(spark, VECTORS, *queries), frame(spark, VECTORS, *vectors)
+    found = top_inner_products(*tables, 5, cell_bits, block_size)
     assert rows_of(found) == brute_force(queries, vectors, 5)
 
 
