@@ -34,7 +34,7 @@ def verified_classes(members: DataFrame, words: DataFrame, scheme: OrderMinHash,
     is_crowded = F.col("n_members") > tile_texts
     buckets = members.filter(~is_crowded).select("bucket", "node", "n_words", F.lit(0.0).alias("oddness"))
     if not members.filter(is_crowded).isEmpty():
-        crowd = words.join(members.filter(is_crowded), "node", "left_semi")
+        crowd = checkpoint(_in_chunks(members.filter(is_crowded), tile_texts).join(words, "node"))
         buckets = checkpoint(buckets.unionByName(_rare_kmer_buckets(crowd, scheme)))
     followers = _with_pivots(buckets, tile_texts)
 
@@ -52,35 +52,55 @@ def verified_classes(members: DataFrame, words: DataFrame, scheme: OrderMinHash,
     return renamed.select("node", F.coalesce("merged", "component").alias("component")).union(merged).distinct()
 
 
+def _weight() -> Column:
+    return 1 + F.col("n_words") / _WORDS_PER_TEXT
+
+
+def _in_chunks(members: DataFrame, tile_texts: int) -> DataFrame:
+    """Put every ``node`` into one ``chunk`` of bounded size, along with others from the largest of its buckets."""
+    chunk = F.xxhash64("bucket", F.pmod(F.hash("node"), F.ceil(F.col("n_members") * _weight() / tile_texts)))
+    return members.groupBy("node").agg(F.max_by(chunk, F.struct("n_members", "bucket")).alias("chunk"))
+
+
 def _rare_kmer_buckets(crowd: DataFrame, scheme: OrderMinHash) -> DataFrame:
     """Regroup the texts of crowded buckets by their rarest k-mers, which loses no near pair (prefix filtering).
 
     A text shares with a near one all but ``allowed_edits`` of its k-mers. So the rarest k-mer that they share is
     among the ``allowed_edits + 1`` rarest of either. Texts that have only a stock passage in common are parted.
+    K-mers are counted and looked up once per chunk, whose texts have most of them in common.
     """
 
-    def labelled_kmers(words: pa.Array) -> list:
-        kmers = [label_occurrences(each) for each in _kmers(words, scheme)]
-        lengths = np.array([len(each) for each in kmers])
-        lists = pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), np.concatenate(kmers).view(np.int64))
-        return [lists, lengths, lengths - scheme.allowed_edits(lengths)]
-
-    lists = map_slices(crowd, ["words"], labelled_kmers, "kmers array<long>, n_words long, n_needed long")
-    uses = checkpoint(lists).select("node", "n_words", "n_needed", F.explode("kmers").alias("bucket"))
-    shared = Lookup(uses.groupBy("bucket").count().filter(F.col("count") > 1), ["bucket"])
-    texts = shared.join(uses, spread_by="node", how="inner", counts="count").groupBy("node", "n_words", "n_needed").agg(
-        F.sort_array(F.collect_list(F.struct("count", "bucket")))["bucket"].alias("by_rarity"),
-        # The text with the most common k-mers is the most typical one, and makes the best pivot.
-        (-F.sum("count") / F.col("n_words")).alias("oddness"),
-    )
-    rarest = F.slice("by_rarity", 1, F.greatest(F.size("by_rarity") - F.col("n_needed") + 1, F.lit(0)).cast("int"))
-    return texts.select(F.explode(rarest).alias("bucket"), "node", "n_words", "oddness")
+    def count(texts: pa.Table) -> pa.Table:
+        kmers, n_texts = np.unique(np.concatenate(labelled_kmers(texts)), return_counts=True)
+        return pa.table({"chunk": pa.repeat(texts["chunk"][0], len(kmers)), "kmer": kmers, "n_texts": n_texts})
+
+    def regroup(texts: pa.Table, shared: pa.Table) -> pa.Table:
+        shared = shared.sort_by("kmer")
+        known = np.append(shared["kmer"].to_numpy(), np.iinfo(np.int64).max)
+        n_texts, rows = np.append(shared["n_texts"].to_numpy(), 1), []
+        for kmers in labelled_kmers(texts):
+            place = np.searchsorted(known, kmers)
+            frequency = np.where(known[place] == kmers, n_texts[place], 1)
+            rarest = np.lexsort((kmers, frequency))[: scheme.allowed_edits(len(kmers)) + 1]
+            # The text with the most common k-mers is the most typical one, and makes the best pivot.
+            rows.append((kmers[rarest[frequency[rarest] > 1]], len(kmers), -frequency.mean()))
+        return pa.table([texts["node"], *map(list, zip(*rows, strict=True))], ["node", "buckets", "n_words", "oddness"])
+
+    def labelled_kmers(texts: pa.Table) -> list[np.ndarray]:
+        return [label_occurrences(each).view(np.int64) for each in _kmers(texts["words"].combine_chunks(), scheme)]
+
+    counts = checkpoint(crowd.groupBy("chunk").applyInArrow(count, "chunk long, kmer long, n_texts long"))
+    totals = counts.groupBy("kmer").agg(F.sum("n_texts").alias("n_texts"), F.count("*").alias("n_chunks"))
+    shared = Lookup(totals.filter(F.col("n_texts") > 1), ["kmer"])
+    of_chunks = shared.join(counts.drop("n_texts"), spread_by="chunk", how="inner", counts="n_chunks")
+    texts = crowd.groupBy("chunk").cogroup(of_chunks.groupBy("chunk"))
+    texts = texts.applyInArrow(regroup, "node binary, buckets array<long>, n_words long, oddness double")
+    return texts.select(F.explode("buckets").alias("bucket"), "node", "n_words", "oddness")
 
 
 def _n_blocks(tile_texts: int, counted: Column | None = None) -> Column:
     """The aggregate for how many blocks the counted texts need. Powers of two let alike buckets share their tiles."""
-    weight = 1 + F.col("n_words") / _WORDS_PER_TEXT
-    total = F.sum(weight if counted is None else F.when(counted, weight))
+    total = F.sum(_weight() if counted is None else F.when(counted, _weight()))
     return F.pow(2, F.ceil(F.log2(F.ceil(total / tile_texts)))).cast("int")
 
 
