@@ -2,6 +2,7 @@
 
 import html
 import re
+import string
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator
 
@@ -17,6 +18,7 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TEXT_BLOCKS = _HEADINGS | frozenset(
     "p pre blockquote address ul ol li dl dt dd figure figcaption table caption thead tbody tfoot tr th".split()
 )
+_LAYOUT = frozenset(["div", "td"])
 _NEVER_ARTICLE = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
 _NEVER_ARTICLE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog navigation search".split())
 # The open elements that a start tag ends. Every block ends a paragraph.
@@ -45,17 +47,20 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_NUMBER = re.compile(r"\d+")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z\d]+|[A-Z]+(?![a-z])")
+# What changes from page to page, as in "post-4711". The numbers of "col-8" or "c42" belong to the template.
+_SERIAL_NUMBER = re.compile(r"(?<=[-_])\d{3,}")
+_ANY_NUMBER = re.compile(r"\d+")
 
 _SHARE_PASSED_UP = 0.6
+_TITLE_BONUS = 2.0
 _MARKED_BONUS = 2.0
 _SUSPECT_PENALTY = 0.1
 _LINK_LIST_SHARE = 0.8
 
 
 class Element:
-    """An element. Its ``path`` hashes the tags, classes and ids from the root down, with all numbers made alike."""
+    """An element. Its ``path`` hashes the tags, classes and ids from the root down, without serial numbers."""
 
     def __init__(self, parent: "Element | None", tag: str, attributes: str = ""):
         self.parent, self.tag = parent, tag
@@ -63,18 +68,21 @@ class Element:
         self.is_excluded = tag in _NEVER_ARTICLE
         self.is_furniture = tag in ("header", "form")
         self.is_marked = tag in ("article", "main")
+        self.classes, self.has_title = "", False
         self.names = self._read_attributes(attributes) if attributes else ""
         self.path = xxh64_intdigest(tag + self.names, parent.path if parent else 0) >> 1
         self.is_excluded |= bool(parent) and parent.is_excluded
         self.in_furniture = self.is_furniture or bool(parent) and parent.in_furniture
         self.in_marked = not self.is_furniture and (self.is_marked or bool(parent) and parent.in_marked)
-        self.n_chars = self.n_link_chars = self.n_links = self.score = 0
+        self.n_chars = self.n_link_chars = self.n_links = self.score = self.title_bonus = 0
 
     def _read_attributes(self, attributes: str) -> str:
         """Note what the attributes say about the element, and return its generalised classes and id."""
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        names = f"{values.get('class', '')} {values.get('id', '')}".split()
-        names = [name for name in names if _MODIFIERS.isdisjoint(_words(name))]
+        self.classes, own_id = values.get("class", ""), values.get("id", "")
+        if self.classes or self.tag not in _LAYOUT:
+            own_id = _ANY_NUMBER.sub("0", own_id)
+        names = [name for name in f"{self.classes} {own_id}".split() if _MODIFIERS.isdisjoint(_words(name))]
         words, role = _words(" ".join(names)), values.get("role")
         if self.tag != "main" and self.tag not in _HEADINGS:
             self.is_excluded |= any(map(_COMMENT_WORDS.fullmatch, words))
@@ -82,7 +90,7 @@ class Element:
         self.is_excluded |= role in _NEVER_ARTICLE_ROLES or "hidden" in values or values.get("aria-hidden") == "true"
         self.is_excluded |= bool(_INVISIBLE.search(values.get("style", "")))
         self.is_marked |= role in ("article", "main") or not _ARTICLE_WORDS.isdisjoint(words)
-        return "".join(sorted({"." + _NUMBER.sub("0", name) for name in names}))
+        return "".join(sorted({"." + _SERIAL_NUMBER.sub("0", name) for name in names}))
 
     @property
     def is_part(self) -> bool:
@@ -96,7 +104,7 @@ class Element:
 
 
 def _words(names: str) -> list[str]:
-    return [word.lower() for word in _NAME_WORD.findall(names)]
+    return [word.lower().rstrip(string.digits) for word in _NAME_WORD.findall(names)]
 
 
 class Page:
@@ -129,10 +137,10 @@ class Page:
     def blocks_under(self, path: int, repeated: Collection[int] = ()) -> Iterator[tuple[Element, str]]:
         """The blocks in the containers at ``path``, without the furniture inside them and the ``repeated`` paths."""
         chosen = [element for element in self.elements if element.path == path and not element.is_excluded]
-        best = max(chosen, key=lambda element: element.score, default=None)
+        best = max(chosen, key=lambda element: element.score + element.title_bonus, default=None)
         # A path that ends in a bare layout element doesn't tell the article from its neighbors.
-        if best and best.tag in ("div", "td") and not best.names:
-            chosen = [best]
+        is_bare = best and best.tag in _LAYOUT and not best.names
+        chosen = [best] if is_bare else [element for element in chosen if element.classes == best.classes]
         inside, around_title = set(chosen), {element.parent for element in chosen} - {self.elements[0]}
         for element in self.elements:
             if element.is_excluded:
@@ -163,6 +171,7 @@ class Page:
             self._end_block()
             while self._current.tag == "p" or self._current.tag in _ENDED_BY.get(tag, ()):
                 self._close()
+            self._current.has_title |= tag == "h1"
             self._open(Element(self._current, tag, attributes))
 
     def _start_inline(self, tag: str, attributes: str) -> None:
@@ -205,21 +214,22 @@ class Page:
 
         So a wrapper beats what is inside it if it unites parts of one kind, but not by adding up unlike ones.
         """
-        parents = {element.parent for element in self.elements if element.tag not in _INLINE}
-        leaves = Counter((element.parent, element.path) for element in self.elements if element not in parents)
+        parents = {element.parent.path for element in self.elements[1:] if element.tag not in _INLINE}
+        siblings = Counter((element.parent, element.path) for element in self.elements)
         inner = defaultdict(Counter)
         for element in self.elements:
             element.score = element.n_chars - element.n_link_chars
             # A row of alike divisions with nothing but text stands for paragraphs.
-            if element.tag == "div" and element not in parents and leaves[element.parent, element.path] > 1:
+            if element.tag == "div" and element.path not in parents and siblings[element.parent, element.path] > 1:
                 element.is_container = False
         for element in reversed(self.elements):
             parent = element.parent
+            element.title_bonus = _TITLE_BONUS * element.score * element.has_title
             if element in inner:
                 element.score += _SHARE_PASSED_UP * max(inner[element].values())
             if parent and not (element.is_excluded or element.is_furniture):
                 if element.is_container:
-                    inner[parent][element.path] += element.score
+                    inner[parent][element.path, element.classes, element.has_title] += element.score
                 else:
                     parent.score += element.score
                 parent.n_chars += element.n_chars
@@ -228,7 +238,9 @@ class Page:
 
 
 def _merit(element: Element) -> float:
-    """Within what is named like furniture, only a part marked as an article counts, in case the name misleads."""
-    if not element.is_container or element.is_excluded or element.in_furniture and not element.in_marked:
+    """Within what is named like furniture, only a part that seems an article counts, in case the name misleads."""
+    seems_article = element.in_marked or element.has_title and not element.is_furniture
+    if not element.is_container or element.is_excluded or element.in_furniture and not seems_article:
         return 0
-    return element.score * (_SUSPECT_PENALTY if element.in_furniture else _MARKED_BONUS if element.in_marked else 1)
+    factor = _SUSPECT_PENALTY if element.in_furniture else _MARKED_BONUS if element.in_marked else 1
+    return (element.score + element.title_bonus) * factor

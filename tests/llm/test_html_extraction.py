@@ -34,9 +34,11 @@ def words(seed: int, n_words: int) -> str:
         (f"<article><h1>T</h1><section><p>{LONG}</section><section><p>end</section></article>", f"T {LONG}end"),
         ('<form><div class="has-sidebar"><div class="entry"><p>kept</div><div class="sidebar">no</div>', "kept"),
         ("<DIV></span></p>1 < 2 </b>and <3</DIV><div", "1 < 2 and <3"),
-        ('<div id="a"><p>own long text</div><div id="b"><p>other words</div><div id="c">further</div>', "own long text"),
+        ('<div id="a"><p>own long text</div><div id="b"><p>other words</div><div id="c">further', "own long text"),
         (f"<table><tr><td>left column<td><p>{LONG}<p>end<td>right column</table>", f"{LONG}end"),
         (f'<div class="k"><h1>T</h1><div class="q"><div>{LONG}</div><div>end</div></div></div>', f"T {LONG}end"),
+        ('<div class="row"><div class="col-8"><p>the main text</div><div class="col-4"><p>beside it', "the main text"),
+        ("<div>a long notice</div><div><h1>Title</h1><p>and its text</div><div>closing line", "Title and its text"),
         ("plain text", "plain text"),
         (f'<nav>{LONG}</nav><div class="cookie-notice"><p>{LONG}</div>', ""),
     ],
@@ -52,7 +54,7 @@ def test_hostile_markup_takes_linear_time(piece):
 
 def test_the_host_corrects_a_page_and_its_notice_goes(spark, no_broadcast):
     def page(n: int, n_words: int) -> str:
-        article = f'<div class="x p{n}"><p>{words(n, n_words)}</p><div class="z">Printed on recycled bits</div></div>'
+        article = f'<div class="x p-10{n}"><p>{words(n, n_words)}</p><div class="z">Subscribe today</div></div>'
         return f'<div class="w">{article}</div><div class="y"><p>{words(-n, 40)}</p></div>'
 
     lengths = {n: 5 if n == 1 else 200 for n in range(1, 7)}
