@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from surveil.llm.alignment import within_distance
 from surveil.llm.arrays import flat_bytes, offsets_of, row_sums
 from surveil.llm.order_minhash import OrderMinHash, label_occurrences
-from surveil.llm.tasks import map_slices
 from surveil.operators.graph import connected_components
 from surveil.operators.skew import Lookup
 from surveil.sources.scratch import checkpoint, checkpoint_measured
