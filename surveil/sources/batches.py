@@ -78,16 +78,19 @@ class KeyedTable:
             return
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         changes, bucket = changes.select(*self.schema.names, deleted.alias(DELETED)), self._bucket(self._locality)
-        touched = set()
+        touched, has_changes = set(), True
         if self._folders:
             changes, measured = checkpoint_measured(changes, buckets=F.collect_set(bucket))
             touched = {f"{BUCKET}={number}" for number in measured["buckets"]} & self._folders
-        # Only the changes are shuffled, as long as their keys can be broadcast.
-        new = changes.filter(~F.col(DELETED)).drop(DELETED).withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
-        kept = null_safe_join(self._scan(touched), changes.select(*self.keys), self.keys, "left_anti")
-        rows = kept.withColumn(BUCKET, bucket).union(new) if touched else new
+            has_changes = bool(measured["buckets"])
+        rows = changes.filter(~F.col(DELETED)).drop(DELETED).withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
+        if touched:
+            # The stored rows aren't shuffled as long as the changed keys can be broadcast.
+            kept = null_safe_join(self._scan(touched), changes.select(*self.keys), self.keys, "left_anti")
+            rows = kept.withColumn(BUCKET, bucket).union(rows)
         with self.store.replacing(self._last_batch) as folder:
-            rows.write.partitionBy(BUCKET).parquet(folder)
+            if has_changes:
+                rows.write.partitionBy(BUCKET).parquet(folder)
             # A bucket that has lost all its rows is replaced by an empty folder.
             for name in [*touched, f"_numbers/batch-{batch}", f"_numbers/buckets-{self._n_buckets}"]:
                 make_folder(self.store.spark, f"{folder}/{name}")
