@@ -2,7 +2,8 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
@@ -168,5 +169,16 @@ def buckets_read() -> Iterator[Counter]:
     counts.update(path.parent.name for path in paths)
 
 
+def side_by_side(request, run: Callable) -> Callable:
+    """Call ``run`` with the parameters of every selected test that uses the requesting fixture, several at once.
+
+    Small jobs mostly wait for their own planning. Returns a function that gives a test its result or raises its error.
+    """
+    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        futures = [pool.submit(run, **case) for case in cases]
+    return lambda **case: futures[cases.index(case)].result()
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()

@@ -1,6 +1,6 @@
 """Every job that has a SQL statement returns exactly what the statement does."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable
 
 import pytest
 
@@ -8,31 +8,28 @@ from surveil.catalog import JOBS
 from surveil.operators.code_table import MAX_INLINE_CODES
 from surveil.specifications import statements
 from tests.awkward import awkward_tables
-from tests.support import assert_same_table, data_folder, physical_plan, specified
+from tests.support import assert_same_table, data_folder, physical_plan, side_by_side, specified
 
 SPECIFIED = [name for name in JOBS if name in statements()]
 SLOW_OPERATORS = ["CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"]
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, request, tiny, awkward) -> dict[tuple[str, str], Future]:
-    """Result, plan and expected result of the selected cases. The jobs are small, so several run at once."""
+def outcome(spark, request, tiny, awkward) -> Callable:
+    """Result, plan and expected result of the selected cases."""
 
-    def run(name: str, data_dir: str) -> tuple:
+    def run(name: str, folder: str) -> tuple:
+        data_dir = {"tiny": tiny, "awkward": awkward}[folder]
         result = JOBS[name](spark, data_dir)
         return result.toArrow(), physical_plan(result), specified(data_dir, name)
 
-    folders = {"tiny": tiny, "awkward": awkward}
-    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
-    cases = [(case["name"], case["folder"]) for case in selected]
-    with ThreadPoolExecutor(4) as pool:
-        return {(name, folder): pool.submit(run, name, folders[folder]) for name, folder in cases}
+    return side_by_side(request, run)
 
 
 @pytest.mark.parametrize("folder", ["tiny", "awkward"])
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_job_matches_its_statement(outcomes, name, folder):
-    result, plan, expected = outcomes[name, folder].result()
+def test_job_matches_its_statement(outcome, name, folder):
+    result, plan, expected = outcome(name=name, folder=folder)
     assert_same_table(result, expected)
     assert [operator for operator in SLOW_OPERATORS if operator in plan] == []
 

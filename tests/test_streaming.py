@@ -1,6 +1,7 @@
 """Streams fed delivery by delivery, with stops in between."""
 
 import os
+from collections.abc import Callable
 from datetime import date, timedelta
 from unittest.mock import patch
 
@@ -21,6 +22,7 @@ from tests.support import (
     reports,
     rows_of,
     setting,
+    side_by_side,
     specified,
     stop_after_writing,
     write_rows,
@@ -77,18 +79,30 @@ def test_a_batch_that_was_stored_but_not_confirmed_counts_once(site, awkward, jo
     assert site.spark.streams.active == []
 
 
-@pytest.mark.parametrize(("job", "table"), [*CURRENT_TABLES.items(), ("stream_ingest_registry", None)])
-def test_files_added_to_a_table_folder_reach_the_stored_table(spark, awkward, tmp_path, job, table):
-    for name in ("population_denominators", "condition_crosswalk"):
-        write_rows(tmp_path / f"{name}.parquet", name, awkward_tables()[name])
-    for which in (1, 0):
-        for name, rows in half(which).items():
-            write_rows(tmp_path / f"{name}.parquet" / f"{which}.parquet", name, rows)
-        result = JOBS[job](spark, str(tmp_path), f"{tmp_path}/out")
+@pytest.fixture(scope="module")
+def after_growth(spark, request, tmp_path_factory) -> Callable:
+    """A job's result and output folder after a second call, before which each table folder got another file."""
+    root = tmp_path_factory.mktemp("growing")
+
+    def run(job: str) -> tuple:
+        for name in ("population_denominators", "condition_crosswalk"):
+            write_rows(root / job / f"{name}.parquet", name, awkward_tables()[name])
+        for which in (1, 0):
+            for name, rows in half(which).items():
+                write_rows(root / job / f"{name}.parquet" / f"{which}.parquet", name, rows)
+            result = JOBS[job](spark, f"{root}/{job}", f"{root}/{job}/out")
+        return result, root / job / "out"
+
+    return side_by_side(request, run)
+
+
+@pytest.mark.parametrize("job", [*reversed(CURRENT_TABLES), "stream_ingest_registry"])
+def test_files_added_to_a_table_folder_reach_the_stored_table(spark, awkward, after_growth, job):
+    result, output = after_growth(job=job)
     assert_same_table(result, specified(awkward, job))
-    assert not (tmp_path / "out" / "replay").exists()
-    if table:
-        assert_same_table(spark.read.parquet(f"{tmp_path}/out/{table}").select(*result.columns), result)
+    assert not (output / "replay").exists()
+    if job in CURRENT_TABLES:
+        assert_same_table(spark.read.parquet(f"{output}/{CURRENT_TABLES[job]}").select(*result.columns), result)
 
 
 def test_a_table_of_one_file_may_grow_but_not_change(spark, tmp_path):

@@ -1,13 +1,13 @@
 """A few records per job, with the result worked out by hand from the job's purpose. All records are made up."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
 
 import pytest
 
 from surveil.catalog import JOBS
 from surveil.schemas import DISCHARGE_FIELDS
-from tests.support import bills, data_folder, reports, rows_of
+from tests.support import bills, data_folder, reports, rows_of, side_by_side
 
 A, B, C, FAR = "01001", "01002", "01003", "02001"
 SALMONELLA, VIBRIO = "Salmonella", "Vibrio"
@@ -462,19 +462,16 @@ example(
 
 
 @pytest.fixture(scope="module")
-def results(spark, request, tmp_path_factory) -> dict[str, Future]:
-    """The selected examples' results. They are small, so several run at once."""
+def worked_result(spark, request, tmp_path_factory) -> Callable:
+    root = tmp_path_factory.mktemp("examples")
 
-    def run(job: str, folder) -> list[tuple]:
+    def run(job: str) -> list[tuple]:
         tables, columns, where, _ = EXAMPLES[job]
-        return rows_of(JOBS[job](spark, data_folder(folder, **tables)).filter(where), *columns)
+        return rows_of(JOBS[job](spark, data_folder(root / job, **tables)).filter(where), *columns)
 
-    selected = [item.callspec.params["job"] for item in request.session.items if "results" in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
-        return {job: pool.submit(run, job, tmp_path_factory.mktemp(job)) for job in selected}
+    return side_by_side(request, run)
 
 
 @pytest.mark.parametrize("job", EXAMPLES)
-def test_worked_example(results, job):
-    expected = EXAMPLES[job][-1]
-    assert results[job].result() == [pytest.approx(row) for row in expected]
+def test_worked_example(worked_result, job):
+    assert worked_result(job=job) == [pytest.approx(row) for row in EXAMPLES[job][-1]]
