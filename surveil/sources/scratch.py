@@ -34,19 +34,22 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/surveil-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def checkpoint(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute the rows now and continue from a copy in a new Parquet folder, which lasts until the application ends.
 
     ``DataFrame.checkpoint`` would hand on the size that the optimizer guessed for the old plan. Such guesses
     multiply at every join, until an iterative job spends its time on their digits. A written table has a true
     size to choose joins by, and later steps read only the columns they need.
+
+    Within ``temporary_checkpoints`` the copy lasts only as long as that block, unless it is ``lasting``.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.mode("errorifexists").parquet(folder)
     filesystem, location = resolve(spark, folder)
     filesystem.deleteOnExit(location)
-    _made_in_scope.get([]).append((filesystem, location))
+    if not lasting:
+        _made_in_scope.get([]).append((filesystem, location))
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -179,10 +179,10 @@ def test_keyed_table_takes_a_batch_wholly_and_once(spark, store):
 
 
 def test_temporary_checkpoints_go_when_their_block_ends(spark):
-    lasting = checkpoint(spark.range(1))
+    earlier = checkpoint(spark.range(1))
     with temporary_checkpoints():
-        passing = checkpoint(spark.range(1))
-    assert [exists(spark, rows.inputFiles()[0]) for rows in (lasting, passing)] == [True, False]
+        lasting, passing = checkpoint(spark.range(1), lasting=True), checkpoint(spark.range(1))
+    assert [exists(spark, rows.inputFiles()[0]) for rows in (earlier, lasting, passing)] == [True, True, False]
 
 
 def test_audit_log_keeps_runs_and_failures_but_no_count_twice(spark, tmp_path):
