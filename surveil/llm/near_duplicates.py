@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from surveil.llm.arrays import binary_column
+from surveil.llm.key_filter import may_be_among
 from surveil.llm.near_links import TILE_TEXTS, verified_classes
 from surveil.llm.order_minhash import OrderMinHash, word_hashes
 from surveil.llm.tasks import map_slices, whole_text
 from surveil.operators.skew import Lookup
-from surveil.sources.scratch import checkpoint
+from surveil.sources.scratch import checkpoint, temporary_checkpoints
 
 _ROW = ["id_key", "row_key"]
 
@@ -40,12 +41,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each class of ``near_duplicate_classes``, the row with the lowest ``doc_id``, with all its columns.
 
-    Exactly one row stays even if rows are repeated or share that id; the hash of the text then breaks the tie.
+    Exactly one row stays even if rows are repeated or share that id; the hash of the text then breaks the tie. Rows
+    that are certain to be alone in their class aren't shuffled.
     """
+    classified = _classify(docs, scheme, tile_texts)
     is_head = (F.col("id_key") == F.col("head.id_key")) & (F.col("row_key") == F.col("head.row_key"))
-    heads = _classify(docs, scheme, tile_texts).filter(is_head).select(*_ROW).distinct()
-    rows = docs.select(F.struct("*").alias("row"), *_row_keys()).dropDuplicates(_ROW)
-    return rows.join(heads, _ROW).select("row.*")
+    heads = classified.filter(is_head).select(*_ROW).distinct()
+    rows = docs.select(F.struct("*").alias("row"), *_row_keys())
+    in_doubt = may_be_among(classified.filter(F.col("class_size") > 1), _ROW)
+    chosen = rows.filter(in_doubt).dropDuplicates(_ROW).join(heads, _ROW)
+    return rows.filter(~in_doubt).unionByName(chosen).select("row.*")
 
 
 def _row_keys() -> list[Column]:
@@ -53,6 +58,7 @@ def _row_keys() -> list[Column]:
     return [F.xxhash64("doc_id").alias("id_key"), F.xxhash64("text").alias("row_key")]
 
 
+@temporary_checkpoints()
 def _classify(docs: DataFrame, scheme: OrderMinHash, tile_texts: int) -> DataFrame:
     """Every row's id and keys, with those of the ``head`` of its class and the ``class_size``."""
     sketched = checkpoint(_sketch(docs.select("doc_id", *_row_keys(), whole_text()), scheme))
@@ -73,7 +79,8 @@ def _classify(docs: DataFrame, scheme: OrderMinHash, tile_texts: int) -> DataFra
     named = Lookup(heads, ["component"]).join(grouped.drop("head"), spread_by="node", counts="class_size")
     rows = sketched.select("doc_id", *_ROW, "node")
     rows = Lookup(named.drop("component"), ["node"]).join(rows, spread_by="id_key", counts="n_copies")
-    return rows.withColumns({"head": F.coalesce("head", own), "class_size": F.coalesce("class_size", F.lit(1))})
+    rows = rows.withColumns({"head": F.coalesce("head", own), "class_size": F.coalesce("class_size", F.lit(1))})
+    return checkpoint(rows.select("doc_id", *_ROW, "head", "class_size"), lasting=True)
 
 
 def _sketch(rows: DataFrame, scheme: OrderMinHash) -> DataFrame:
@@ -95,5 +102,7 @@ def _words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         hashes, offsets = word_hashes(texts)
         return [binary_column(hashes.astype("<u4"), offsets)]
 
-    texts = docs.select(*_row_keys(), whole_text()).join(wanted, _ROW).select("node", "text")
+    # The wanted rows grow with the corpus, so only their bitmap is broadcast.
+    likely = docs.select(*_row_keys(), whole_text()).filter(may_be_among(wanted, _ROW))
+    texts = likely.join(wanted.hint("merge"), _ROW).select("node", "text")
     return checkpoint(map_slices(texts, ["text"], compute, "words binary").dropDuplicates(["node"]))

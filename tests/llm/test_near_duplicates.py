@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from surveil.llm.alignment import within_distance
+from surveil.llm.key_filter import may_be_among
 from surveil.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from surveil.llm.order_minhash import OrderMinHash
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
@@ -80,6 +81,12 @@ def test_sketches_notice_order_and_number_of_occurrences():
     assert agreement(kmers, np.tile(kmers, 2)) == pytest.approx((1 / 2) ** 3, abs=0.04)
 
 
+@pytest.mark.parametrize(("max_bytes", "n_passing"), [(10**6, range(1000, 1500)), (8, [10_000])])
+def test_the_bitmap_passes_all_its_keys_however_small_it_is(spark, max_bytes, n_passing):
+    passing = rows_of(spark.range(10_000).filter(may_be_among(spark.range(1000), ["id"], max_bytes)))
+    assert passing[:1000] == [(n,) for n in range(1000)] and len(passing) in n_passing
+
+
 def test_classes_equal_those_of_aligning_all_pairs(spark, corpus, expected_classes):
     assert rows_of(near_duplicate_classes(documents(spark, corpus))) == expected_classes
 
