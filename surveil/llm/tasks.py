@@ -26,6 +26,8 @@ def whole_text(column: str = "text") -> Column:
 
 def slices(columns: Sequence[pa.Array], size: int = SLICE_SIZE) -> Iterator[slice]:
     """Cut text or list columns into runs of whole rows, which hold ``size`` bytes or items plus at most one row."""
+    # A worker outlives its task, and Arrow would hold on to what earlier batches needed.
+    pa.default_memory_pool().release_unused()
     lengths = sum(
         (pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length)(column).fill_null(0).to_numpy()
         for column in columns

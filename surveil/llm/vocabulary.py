@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from surveil.llm.arrays import flat_bytes
 
-MEMO_ENTRIES = 1_000_000
+MEMO_ENTRIES = 400_000
 _LONGEST_REMEMBERED = 32
 
 
