@@ -1,20 +1,29 @@
-"""Exact top-k inner-product search with vector-approximation files (Weber, Schek and Blott, 1998)."""
+"""Exact top-k inner-product search with vector-approximation files (Weber, Schek and Blott, 1998).
+
+The file is a stored table with a few bits per component beside each exact vector. A search has two phases. The scan
+reads only those bits, which bound every distance, the negated score, and so gives each query a score that its k-th
+result is certain to reach. The query then visits just the blocks that may hold such a score, and reads exact vectors
+there by ascending lower bound of the distance until the k-th result is certain.
+"""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from surveil.sources.scratch import checkpoint_measured
+from surveil.llm.approximation import CELL_BITS, ApproximationFile, Cells
+from surveil.sources.scratch import checkpoint, checkpoint_measured
 
-CELL_BITS = 5
 BLOCK_COMPONENTS = 1 << 20
 _BOUNDS_AT_ONCE = 1 << 21
-_FIRST_READ = 16
 # Below this squared length, no inner product of two vectors overflows 64 bits.
 _MAX_SQUARED_LENGTH = 9.2e18
+_BOUNDS = pa.schema({"row": pa.int64(), "block": pa.int32(), "ceiling": pa.float64(), "floors": pa.list_(pa.float64())})
 
 
 def to_fixed_point(vector: str | Column, scale: int) -> Column:
@@ -32,97 +41,132 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's ``k`` highest inner products as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both tables have a ``vec_id`` and a ``vector`` of integers. They are dealt into blocks of about ``block_size``
-    components, and one block of queries meets one of vectors at a time. There a scan of ``cell_bits`` bits per
-    component bounds every distance, the negated score; exact vectors are then read by ascending lower bound until
-    the k-th result is certain. Only ``k`` rows per query and block leave the task.
+    Both tables have a ``vec_id`` and a ``vector`` of integers. To search the same vectors more than once, keep their
+    ``VectorIndex``. Neither ``cell_bits`` nor ``block_size`` changes a result.
 
     A vector with the query's own id isn't a candidate, and ties go to the smaller ``vec_id``. Rows take no part if
     the id, the vector or a component is null, or if scores could overflow 64 bits. Shorter vectors, the empty one
     too, are filled with zeros. A repeated vector is a candidate each time; a repeated query is answered once. Other
     columns are ignored, and if either table is empty so is the result.
     """
-    if k < 1 or not 1 <= cell_bits <= 8:
-        raise ValueError("k must be positive and cell_bits from 1 to 8")
-    queries, n_query_blocks = _in_blocks(queries.select("vec_id", "vector").distinct(), "query_block", block_size)
-    vectors, n_blocks = _in_blocks(vectors, "block", block_size)
-    tile = ["block", "query_block"]
-    queries = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    vectors = vectors.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(n_query_blocks - 1))))
-    found = queries.groupBy(*tile).cogroup(vectors.groupBy(*tile)).applyInArrow(
-        lambda asking, stored: _search_tile(asking, stored, k, cell_bits),
-        "row long, query_id long, vec_id long, score long",
-    )
-    rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
-
-
-def _in_blocks(rows: DataFrame, name: str, block_size: int) -> tuple[DataFrame, int]:
-    """The usable rows, stored with a number that spreads even identical ones evenly over the blocks."""
+    return VectorIndex(vectors, cell_bits, block_size).search(queries, k)
+
+
+class VectorIndex:
+    """The approximation file of all vectors, stored in blocks of about ``block_size`` components.
+
+    A task holds one block and one equally large batch of queries at a time, however many queries want that block.
+    """
+
+    def __init__(self, vectors: DataFrame, cell_bits: int = CELL_BITS, block_size: int = BLOCK_COMPONENTS):
+        if block_size < 1 or not 1 <= cell_bits <= 8:
+            raise ValueError("block_size must be positive and cell_bits from 1 to 8")
+        self._cell_bits, self._block_size = cell_bits, block_size
+        rows, n_rows, width = _numbered(vectors)
+        self._n_blocks = self._n_parts(n_rows, width)
+        blocks = rows.select(_dealt(self._n_blocks).alias("block"), "vec_id", "vector").groupBy("block")
+        schema = "block int, vec_id long, vector array<long>, cells binary, marks binary"
+        self._file = checkpoint(blocks.applyInArrow(lambda block: _quantise(block, cell_bits), schema))
+
+    def search(self, queries: DataFrame, k: int) -> DataFrame:
+        """The result that ``top_inner_products`` describes."""
+        visits, measured = checkpoint_measured(self.visits(queries, k), width=F.max(F.size("vector")))
+        (busiest,) = visits.groupBy("block").count().select(F.max("count")).first()
+        tiles, cell_bits = _tiles(visits, self._file, self._n_parts(busiest, measured["width"])), self._cell_bits
+        found = tiles.applyInArrow(
+            lambda batch, block: _read_exact(batch, block, k, cell_bits),
+            "row long, query_id long, vec_id long, score long",
+        )
+        rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
+
+    def visits(self, queries: DataFrame, k: int) -> DataFrame:
+        """Scan the cells: each query with every ``block`` that may reach its ``floor``, a bound of its k-th score."""
+        if k < 1:
+            raise ValueError("k must be positive")
+        queries, n_rows, width = _numbered(queries.select("vec_id", "vector").distinct())
+        everywhere, cell_bits = queries.withColumn("block", _each_of(self._n_blocks)), self._cell_bits
+        bounds = _tiles(everywhere, self._file.drop("vector"), self._n_parts(n_rows, width)).applyInArrow(
+            lambda batch, block: _scan_cells(batch, block, k, cell_bits),
+            "row long, block int, ceiling double, floors array<double>",
+        )
+        by_score = Window.partitionBy("row").orderBy(F.desc("assured"))
+        kth = F.nth_value("assured", k).over(by_score.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        bounds = bounds.select("row", "block", "ceiling", F.posexplode("floors").alias("place", "assured"))
+        bounds = bounds.withColumn("floor", F.coalesce(kth, F.lit(-math.inf)))
+        hopeful = bounds.filter((F.col("place") == 0) & (F.col("ceiling") >= F.col("floor")))
+        return hopeful.select("row", "block", "floor").join(queries, "row")
+
+    def _n_parts(self, n_rows: int | None, width: int | None) -> int:
+        return max(1, math.ceil((n_rows or 0) * (width or 1) / self._block_size))
+
+
+def _numbered(rows: DataFrame) -> tuple[DataFrame, int, int | None]:
+    """The usable rows, stored with a ``row`` number that tells even identical ones apart, their count and width."""
     rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     squared = F.aggregate("vector", F.lit(0.0), lambda total, each: total + each.cast("double") * each)
     usable = rows.filter(F.col("vec_id").isNotNull() & (squared < _MAX_SQUARED_LENGTH))
     numbered = usable.withColumn("row", F.monotonically_increasing_id())
     stored, measured = checkpoint_measured(numbered, n_rows=F.count("*"), width=F.max(F.size("vector")))
-    n_blocks = max(1, math.ceil(measured["n_rows"] * (measured["width"] or 1) / block_size))
-    return stored.withColumn(name, F.pmod(F.hash("row"), F.lit(n_blocks))), n_blocks
+    return stored, measured["n_rows"], measured["width"]
+
+
+def _dealt(n_parts: int) -> Column:
+    return F.pmod(F.hash("row"), F.lit(n_parts))
+
+
+def _each_of(n_parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
+
+
+def _tiles(queries: DataFrame, file: DataFrame, n_batches: int) -> PandasCogroupedOps:
+    """Each block of the file beside each batch of the queries that name it."""
+    queries, file = queries.withColumn("batch", _dealt(n_batches)), file.withColumn("batch", _each_of(n_batches))
+    return queries.groupBy("block", "batch").cogroup(file.groupBy("block", "batch"))
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    vectors = vectors.combine_chunks()
+    """Vectors filled with zeros or cut to a block's width, beyond which a query could only meet zeros."""
+    vectors = pc.list_slice(vectors.combine_chunks(), 0, width)
     matrix = np.zeros((len(vectors), width), np.int64)
     matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
     return matrix
 
 
-def _search_tile(queries: pa.Table, vectors: pa.Table, k: int, cell_bits: int) -> pa.Table:
+def _steps(batch: pa.Table, block: pa.Table) -> Iterator[pa.Table]:
+    step = max(1, _BOUNDS_AT_ONCE // block.num_rows)
+    return (batch.slice(first, step) for first in range(0, batch.num_rows, step))
+
+
+def _quantise(block: pa.Table, cell_bits: int) -> pa.Table:
+    width = max(1, pc.max(pc.list_value_length(block["vector"])).as_py())
+    cells = Cells.of(_matrix(block["vector"], width), cell_bits)
+    return pa.table({name: block[name] for name in block.column_names} | cells.packed(cell_bits))
+
+
+def _scan_cells(batch: pa.Table, block: pa.Table, k: int, cell_bits: int) -> pa.Table:
+    """For each query, the ``ceiling`` of all its scores in the block and the ``floors`` of ``k`` of them."""
+    if not batch.num_rows or not block.num_rows:
+        return _BOUNDS.empty_table()
+    cells, ids, n_floors, parts = Cells.unpacked(block, cell_bits), block["vec_id"].to_numpy(), min(k, len(block)), []
+    for some in _steps(batch, block):
+        lowest, highest = cells.bounds(_matrix(some["vector"], cells.width))
+        is_own = some["vec_id"].to_numpy()[:, None] == ids
+        lowest[is_own] = highest[is_own] = -np.inf
+        lowest.partition(-n_floors, axis=1)
+        columns = [some["row"], pa.repeat(block["block"][0], len(some)), highest.max(axis=1)]
+        parts.append(pa.table([*columns, lowest[:, -n_floors:].tolist()], schema=_BOUNDS))
+    return pa.concat_tables(parts)
+
+
+def _read_exact(batch: pa.Table, block: pa.Table, k: int, cell_bits: int) -> pa.Table:
     found = []
-    if queries.num_rows and vectors.num_rows:
-        lengths = (side["vector"].combine_chunks().value_lengths().to_numpy() for side in (queries, vectors))
-        width = max(each.max() for each in lengths)
-        file = ApproximationFile(vectors["vec_id"].to_numpy(), _matrix(vectors["vector"], width), cell_bits)
-        step = max(1, _BOUNDS_AT_ONCE // vectors.num_rows)
-        for first in range(0, queries.num_rows, step):
-            some = queries.slice(first, step)
-            matrix = _matrix(some["vector"], width)
-            asked = zip(some["row"].to_pylist(), some["vec_id"].to_pylist(), matrix, *file.bounds(matrix), strict=True)
-            for row, query_id, query, lowest, highest in asked:
-                found += [(row, query_id, *hit) for hit in file.best(query_id, query, lowest, highest, k)]
-    columns = np.array(found, np.int64).reshape(-1, 4).T
-    return pa.table(list(columns), names=["row", "query_id", "vec_id", "score"])
-
-
-class ApproximationFile:
-    """A block of vectors with each component's cell, the cells of a dimension being about equally full."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, cell_bits: int = CELL_BITS):
-        self._ids, self._vectors = ids, vectors
-        self._marks = np.sort(vectors, axis=0)[np.linspace(0, len(ids) - 1, 2**cell_bits + 1).astype(int)]
-        self._cells = np.empty(vectors.shape, np.uint8)
-        for axis, marks in enumerate(self._marks.T):
-            self._cells[:, axis] = np.searchsorted(marks[1:-1], vectors[:, axis], side="right")
-        self.n_read = 0
-
-    def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The lowest and highest score that each query can have with each vector, from the cells alone."""
-        middles, radii = (self._marks[1:] + self._marks[:-1]) / 2, np.diff(self._marks, axis=0) / 2
-        # Cells are widened by more than doubles can round away.
-        radii += 1e-9 * np.abs(self._marks).max(axis=0)
-        middle = queries @ np.take_along_axis(middles, self._cells, axis=0).T
-        radius = np.abs(queries) @ np.take_along_axis(radii, self._cells, axis=0).T
-        return middle - radius, middle + radius
-
-    def best(self, query_id: int, query: np.ndarray, lowest: np.ndarray, highest: np.ndarray, k: int) -> list[tuple]:
-        """The ids and scores of the query's ``k`` best vectors, given its bounds."""
-        waiting = np.flatnonzero(self._ids != query_id)
-        if len(waiting) > k:
-            waiting = waiting[highest[waiting] >= np.partition(lowest[waiting], -k)[-k]]
-        waiting = waiting[np.argsort(-highest[waiting])]
-        ids, scores, n_next = np.empty(0, np.int64), np.empty(0, np.int64), max(k, _FIRST_READ)
-        while len(waiting) and (len(scores) < k or highest[waiting[0]] >= scores[-1]):
-            read, waiting, n_next = waiting[:n_next], waiting[n_next:], 2 * n_next
-            self.n_read += len(read)
-            ids, scores = np.append(ids, self._ids[read]), np.append(scores, self._vectors[read] @ query)
-            top = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[top], scores[top]
-        return list(zip(ids.tolist(), scores.tolist(), strict=True))
+    if batch.num_rows and block.num_rows:
+        cells = Cells.unpacked(block, cell_bits)
+        file = ApproximationFile(block["vec_id"].to_numpy(), _matrix(block["vector"], cells.width), cells)
+        for some in _steps(batch, block):
+            matrix = _matrix(some["vector"], cells.width)
+            columns = [some[name].to_pylist() for name in ("row", "vec_id", "floor")]
+            for row, query_id, floor, *query in zip(*columns, matrix, *file.bounds(matrix), strict=True):
+                found += [(row, query_id, *hit) for hit in file.best(query_id, *query, k, floor)]
+    return pa.table(list(np.array(found, np.int64).reshape(-1, 4).T), names=["row", "query_id", "vec_id", "score"])

@@ -3,10 +3,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from surveil.llm.approximation import ApproximationFile, Cells
 from surveil.llm.queries import nearest_embeddings
-from surveil.llm.vector_search import ApproximationFile, to_fixed_point, top_inner_products
+from surveil.llm.vector_search import VectorIndex, to_fixed_point, top_inner_products
 from tests.llm.corpus import stored_rows, with_clashing_columns
 from tests.support import frame, physical_plan, rows_of
 
@@ -42,6 +44,34 @@ def test_bounds_hold_and_spare_most_exact_vectors():
     assert file.n_read < 500
 
 
+@pytest.mark.parametrize("cell_bits", range(1, 9))
+def test_packed_cells_take_their_bits_and_come_back_in_any_order(cell_bits):
+    cells = Cells.of(np.random.default_rng(5).integers(-999, 999, (400, 7)), cell_bits)
+    rows = pa.table(cells.packed(cell_bits))
+    assert {len(each) for each in rows["cells"].to_pylist()} == {math.ceil(7 * cell_bits / 8)}
+    read = Cells.unpacked(rows.take(np.arange(400)[::-1]), cell_bits)
+    assert (read.marks == cells.marks).all() and (read.numbers == cells.numbers[::-1]).all()
+
+
+def test_the_scan_reads_no_exact_vector_and_rules_out_most_blocks(spark, no_broadcast):
+    vectors = list(enumerate(np.random.default_rng(6).integers(-99, 99, (2000, 8)).tolist()))
+    index = VectorIndex(frame(spark, VECTORS, *vectors), block_size=400)
+    visits = index.visits(frame(spark, VECTORS, *vectors[:10]), 2)
+    plan = physical_plan(visits)
+    assert "struct<block:int,vec_id:bigint,cells:binary,marks:binary>" in plan
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+    assert visits.count() < 10 * 40 / 4
+    for queries in (vectors[:10], [(-1, [0] * 8), (-2, [3] * 20)]):
+        assert rows_of(index.search(frame(spark, VECTORS, *queries), 2)) == brute_force(queries, vectors, 2)
+
+
+@pytest.mark.parametrize("k", [1, 3, 9])
+def test_blocks_with_fewer_than_k_vectors_and_of_different_widths(spark, k):
+    vectors = [(1, [90, 2]), (2, [3]), (3, []), (4, [-1, 0, 9]), (5, [1, 1]), (6, [1, 1]), (7, [-4, -4])]
+    rows = frame(spark, VECTORS, *vectors)
+    assert rows_of(top_inner_products(rows, rows, k, block_size=4)) == brute_force(vectors, vectors, k)
+
+
 def test_odd_vectors(spark):
     usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [-1, 0, 9]), (5, [1, 1]), (5, [1, 1]), (5, [0, 4])]
     unusable = [(None, [9, 9]), (6, None), (7, [1, None]), (8, [2**40, 0])]
