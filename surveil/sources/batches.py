@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from surveil.operators.nulls import null_safe_join
 from surveil.operators.skew import shuffle_partitions
-from surveil.sources.filesystem import children, make_folder
+from surveil.sources.filesystem import children, exists, make_folder
 from surveil.sources.literals import literal_table
 from surveil.sources.scratch import checkpoint_measured
 from surveil.sources.store import Store
@@ -41,6 +41,10 @@ class KeyedTable:
         self._locality = F.xxhash64(*keys) if locality is None else locality
         # This folder holds the last batch's buckets until they are renamed, and two numbers as names of subfolders.
         self._last_batch = f"_last_batch/{name}"
+        # A batch counts once it is here, so those numbers outlast a stop while the folder above is being replaced.
+        self._accepted = f"_accepted_batch/{name}"
+        if exists(store.spark, store.path(self._accepted)):
+            store.publish(self._accepted, self._last_batch)
         numbers = dict(mark.split("-") for mark in children(store.spark, f"{store.path(self._last_batch)}/_numbers"))
         configured = store.spark.conf.get(BUCKETS_SETTING, None) or shuffle_partitions(store.spark)
         self.next_batch, self._n_buckets = int(numbers.get("batch", -1)) + 1, int(numbers.get("buckets", configured))
@@ -88,12 +92,13 @@ class KeyedTable:
             # The stored rows aren't shuffled as long as the changed keys can be broadcast.
             kept = null_safe_join(self._scan(touched), changes.select(*self.keys), self.keys, "left_anti")
             rows = kept.withColumn(BUCKET, bucket).union(rows)
-        with self.store.replacing(self._last_batch) as folder:
+        with self.store.replacing(self._accepted) as folder:
             if has_changes:
                 rows.write.partitionBy(BUCKET).parquet(folder)
             # A bucket that has lost all its rows is replaced by an empty folder.
             for name in [*touched, f"_numbers/batch-{batch}", f"_numbers/buckets-{self._n_buckets}"]:
                 make_folder(self.store.spark, f"{folder}/{name}")
+        self.store.publish(self._accepted, self._last_batch)
         self.next_batch = batch + 1
         self._move_buckets_into_place()
 

@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
@@ -66,10 +66,14 @@ class Store:
         self.publish(staged, name)
 
     def publish(self, staged: str, name: str) -> None:
-        """Let one subfolder take the place of another, by two renames."""
-        if exists(self.spark, self.path(name)):
-            move(self.spark, self.path(name), self.path(f"{REPLACED}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S_%f}"))
-        move(self.spark, self.path(staged), self.path(name))
+        """Let one subfolder take the place of another, by two renames. If the second fails, the first is undone."""
+        with ExitStack() as undo:
+            if exists(self.spark, self.path(name)):
+                kept = self.path(f"{REPLACED}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S_%f}")
+                move(self.spark, self.path(name), kept)
+                undo.callback(move, self.spark, kept, self.path(name))
+            move(self.spark, self.path(staged), self.path(name))
+            undo.pop_all()
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a Parquet table."""
