@@ -35,6 +35,8 @@ _FURNITURE_WORDS = re.compile(
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 # A class such as "has-sidebar" or "tag-social" doesn't say what its element is.
 _MODIFIERS = frozenset("category has no tag with without".split())
+# Nor does a state such as "comments-open" or "ad-free", on an element that is named as an article.
+_STATES = frozenset("allowed closed disabled enabled free off on open".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
@@ -83,6 +85,8 @@ class Element:
         if self.classes or self.tag not in _LAYOUT:
             own_id = _ANY_NUMBER.sub("0", own_id)
         names = [name for name in f"{self.classes} {own_id}".split() if _MODIFIERS.isdisjoint(_words(name))]
+        if self.is_marked or not _ARTICLE_WORDS.isdisjoint(names):
+            names = [name for name in names if _STATES.isdisjoint(_words(name)[-1:])]
         words, role = _words(" ".join(names)), values.get("role")
         if self.tag != "main" and self.tag not in _HEADINGS:
             self.is_excluded |= any(map(_COMMENT_WORDS.fullmatch, words))
@@ -147,6 +151,8 @@ class Page:
                 continue
             if element.tag == "h1" and element.parent in around_title:
                 inside.add(element)
+            elif element.tag == "header" and element.parent in around_title and element.parent.tag == "main":
+                around_title.add(element)
             elif element.parent in inside and not element.is_link_list and element.path not in repeated:
                 # Of an article's own header, only the title belongs to its text.
                 (around_title if element.is_furniture else inside).add(element)

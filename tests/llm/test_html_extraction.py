@@ -39,6 +39,9 @@ def words(seed: int, n_words: int) -> str:
         (f'<div class="k"><h1>T</h1><div class="q"><div>{LONG}</div><div>end</div></div></div>', f"T {LONG}end"),
         ('<div class="row"><div class="col-8"><p>the main text</div><div class="col-4"><p>beside it', "the main text"),
         ("<div>a long notice</div><div><h1>Title</h1><p>and its text</div><div>closing line", "Title and its text"),
+        (f'<div class="post comments-open"><p>own</p></div><div class="comments-open"><p>{LONG}', "own"),
+        ('<article class="ad-free"><p>own</p><div class="ads-on"><p>buy</div></article>', "own"),
+        (f'<header><h1>Site</h1></header><main><header><h1>T</h1>by me</header><div><p>{LONG}end', f"T {LONG}end"),
         ("plain text", "plain text"),
         (f'<nav>{LONG}</nav><div class="cookie-notice"><p>{LONG}</div>', ""),
     ],
