@@ -1,35 +1,56 @@
 """From raw documents to packed training sequences: quality, language, near duplicates, packing.
 
 Every stage takes the session, the documents that the stage before it kept, and the corpus folder. The filters return
-their rows unchanged, extra columns included, and an empty table passes through all four.
+their rows unchanged, with any extra columns whatever their names. Texts of any length are read whole, a row with a
+null ``doc_id`` is treated like any other, and an empty table passes through all four.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from surveil.llm.language import keep_identified, learn_prototypes
 from surveil.llm.near_duplicates import drop_near_duplicates
 from surveil.llm.queries import packed_pieces, quality_model, read_corpus
+from surveil.session import get_session
 from surveil.sources.scratch import temporary_checkpoints
 from surveil.sources.store import Store
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is more likely junk than not, given the folder's ``labels``, and texts that are null or blank."""
+    """Drop what is more likely junk than not, given the folder's ``labels``, and texts that are null or blank.
+
+    A text that is exactly as likely good stays. A null ``source`` or ``lang`` is a site of its own, and repeated rows
+    stay or go together.
+    """
     return quality_model(docs, read_corpus(spark, sf_dir, "labels")).kept()
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or resemble none of the languages named in ``lang``."""
+    """Drop texts that are null, have no letter or resemble none of the languages named in ``lang``.
+
+    A row with a null ``lang`` teaches nothing but is judged by its text. A tie between languages drops no text, and
+    repeated rows stay or go together.
+    """
     return keep_identified(docs, learn_prototypes(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of repeated rows, copies and near copies, keep one row with the lowest ``doc_id``."""
+    """Of repeated rows, copies and near copies, keep one row with the lowest ``doc_id``.
+
+    Null ids come last, and the hash of the text decides between equal ids. Null, empty and blank texts are copies.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut all rows' ids into sequences of 4,096, and return each piece with its place and its ids."""
+    """Cut all rows' ids into sequences of 4,096, and return each piece with its place and its ids.
+
+    A null or empty text gives the closing id alone, and a repeated row is packed each time. Other columns are dropped.
+    """
     return packed_pieces(docs)
 
 
@@ -51,3 +72,19 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         with temporary_checkpoints():
             docs = store.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and print how many rows each stage stored."""
+    parser = argparse.ArgumentParser(description="Filter a corpus and pack it into training sequences.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder that gets one Parquet table per stage")
+    options = parser.parse_args(arguments)
+    spark = get_session()
+    run(spark, options.corpus, options.output)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(Store(spark, options.output).path(name)).count())
+
+
+if __name__ == "__main__":
+    main()
