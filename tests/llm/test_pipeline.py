@@ -3,7 +3,7 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main, run
 from surveil.sources.scratch import checkpoint
 from tests.llm.corpus import DOCUMENTS, documents, prose, with_clashing_columns
 from tests.support import rows_of
@@ -33,3 +33,13 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     pq.write_table(DOCUMENTS.empty_table(), tmp_path / "documents.parquet")
     pq.write_table(LABELS.empty_table(), tmp_path / "labels.parquet")
     assert run(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_command_stores_and_counts_every_stage(spark, tmp_path, capsys):
+    texts = [prose(1, 60), prose(1, 60), prose(2, 60), "12 34", "", None]
+    rows = [{"doc_id": doc_id, "text": text, "lang": "en"} for doc_id, text in enumerate(texts)]
+    pq.write_table(pa.Table.from_pylist(rows, DOCUMENTS), tmp_path / "documents.parquet")
+    pq.write_table(LABELS.empty_table(), tmp_path / "labels.parquet")
+    main([str(tmp_path), str(tmp_path / "out")])
+    assert capsys.readouterr().out.splitlines() == ["quality 4", "language 3", "near_duplicates 2", "packing 2"]
+    assert sorted(pq.read_table(tmp_path / "out" / "packing")["doc_id"].to_pylist()) == [0, 2]
