@@ -2,113 +2,33 @@
 
 import html
 import re
-import string
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator
 
-from xxhash import xxh64_intdigest
+from surveil.llm.html_element import INLINE, LAYOUT, Element
 
-# Classes of HTML elements.
-_INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small "
-    "span strike strong sub sup time tt u var".split()
-)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_TEXT_BLOCKS = _HEADINGS | frozenset(
-    "p pre blockquote address ul ol li dl dt dd figure figcaption table caption thead tbody tfoot tr th".split()
-)
-_LAYOUT = frozenset(["div", "td"])
-_NEVER_ARTICLE = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
-_NEVER_ARTICLE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog navigation search".split())
 # The open elements that a start tag ends. Every block ends a paragraph.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY |= {"tr": {"tr", "td", "th"}}
-
-# Words of class names and ids.
-_COMMENT_WORDS = re.compile("comments?|commentlist|discussion|disqus|replies|reply|respond|responses")
-_FURNITURE_WORDS = re.compile(
-    "ads?|adv|advert.*|adsense|banner|breadcrumbs?|consent|cookies?|copyright|disclaimer|foot(er)?|gdpr|header|"
-    "masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|promo|promotion|"
-    "recommended|related|share|sharing|side(bar)?|signup|social|sponsor.*|subscribe|toolbar|topbar|widget"
-)
-_ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
-# A class such as "has-sidebar" or "tag-social" doesn't say what its element is.
-_MODIFIERS = frozenset("category has no tag with without".split())
-# Nor does a state such as "comments-open" or "ad-free", on an element that is named as an article.
-_STATES = frozenset("allowed closed disabled enabled free off on open".split())
+_NEVER_AROUND_MAIN = ("aside", "footer", "header", "nav")
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
     rf"""(?P<text>[^<]++|<(?![a-z/!?]))
     | <(?P<raw>script|style|title|textarea|noscript|iframe|noframes)(?=[\s/>]){_ATTRIBUTES}
-      (?:(?<=/)>|.*?(?:</(?P=raw)\s*>|\Z))
+      (?:(?<=/)>|.*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z))
     | <(?P<end>/)?(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?
-    | <!--.*?(?:-->|\Z) | <[^>]*+>?""",
+    | <!--(?:-?>|.*?(?:--!?>|\Z)) | <[^>]*+>?""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z\d]+|[A-Z]+(?![a-z])")
-# What changes from page to page, as in "post-4711". The numbers of "col-8" or "c42" belong to the template.
-_SERIAL_NUMBER = re.compile(r"(?<=[-_])\d{3,}")
-_ANY_NUMBER = re.compile(r"\d+")
+# Eight digits are already beyond Unicode, and Python refuses to read a number that has thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 _SHARE_PASSED_UP = 0.6
 _TITLE_BONUS = 2.0
 _MARKED_BONUS = 2.0
 _SUSPECT_PENALTY = 0.1
-_LINK_LIST_SHARE = 0.8
-
-
-class Element:
-    """An element. Its ``path`` hashes the tags, classes and ids from the root down, without serial numbers."""
-
-    def __init__(self, parent: "Element | None", tag: str, attributes: str = ""):
-        self.parent, self.tag = parent, tag
-        self.is_container = tag not in _TEXT_BLOCKS and tag not in _INLINE
-        self.is_excluded = tag in _NEVER_ARTICLE
-        self.is_furniture = tag in ("header", "form")
-        self.is_marked = tag in ("article", "main")
-        self.classes, self.has_title = "", False
-        self.names = self._read_attributes(attributes) if attributes else ""
-        self.path = xxh64_intdigest(tag + self.names, parent.path if parent else 0) >> 1
-        self.is_excluded |= bool(parent) and parent.is_excluded
-        self.in_furniture = self.is_furniture or bool(parent) and parent.in_furniture
-        self.in_marked = not self.is_furniture and (self.is_marked or bool(parent) and parent.in_marked)
-        self.n_chars = self.n_link_chars = self.n_links = self.score = self.title_bonus = 0
-
-    def _read_attributes(self, attributes: str) -> str:
-        """Note what the attributes say about the element, and return its generalised classes and id."""
-        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        self.classes, own_id = values.get("class", ""), values.get("id", "")
-        if self.classes or self.tag not in _LAYOUT:
-            own_id = _ANY_NUMBER.sub("0", own_id)
-        names = [name for name in f"{self.classes} {own_id}".split() if _MODIFIERS.isdisjoint(_words(name))]
-        if self.is_marked or not _ARTICLE_WORDS.isdisjoint(names):
-            names = [name for name in names if _STATES.isdisjoint(_words(name)[-1:])]
-        words, role = _words(" ".join(names)), values.get("role")
-        if self.tag != "main" and self.tag not in _HEADINGS:
-            self.is_excluded |= any(map(_COMMENT_WORDS.fullmatch, words))
-            self.is_furniture |= any(map(_FURNITURE_WORDS.fullmatch, words))
-        self.is_excluded |= role in _NEVER_ARTICLE_ROLES or "hidden" in values or values.get("aria-hidden") == "true"
-        self.is_excluded |= bool(_INVISIBLE.search(values.get("style", "")))
-        self.is_marked |= role in ("article", "main") or not _ARTICLE_WORDS.isdisjoint(words)
-        return "".join(sorted({"." + _SERIAL_NUMBER.sub("0", name) for name in names}))
-
-    @property
-    def is_part(self) -> bool:
-        """Whether a template could set this apart from the running text."""
-        return self.is_container or bool(self.names) and self.tag not in _HEADINGS
-
-    @property
-    def is_link_list(self) -> bool:
-        is_list = self.is_container or self.tag in ("div", "ul", "ol")
-        return is_list and self.n_links > 1 and self.n_link_chars >= _LINK_LIST_SHARE * self.n_chars
-
-
-def _words(names: str) -> list[str]:
-    return [word.lower().rstrip(string.digits) for word in _NAME_WORD.findall(names)]
 
 
 class Page:
@@ -118,9 +38,10 @@ class Page:
         self.elements = [Element(None, "body")]
         self.blocks: list[tuple[Element, str]] = []
         self._current, self._n_open, self._pieces, self._in_link = self.elements[0], Counter(), [], False
+        self._awaits_body: Element | None = None
         for text, _, is_end, tag, attributes in _TOKEN.findall(markup):
             if text:
-                self._add_text(html.unescape(text))
+                self._add_text(html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             elif is_end:
                 self._end(tag.lower())
             elif tag:
@@ -143,24 +64,42 @@ class Page:
         chosen = [element for element in self.elements if element.path == path and not element.is_excluded]
         best = max(chosen, key=lambda element: element.score + element.title_bonus, default=None)
         # A path that ends in a bare layout element doesn't tell the article from its neighbors.
-        is_bare = best and best.tag in _LAYOUT and not best.names
+        is_bare = best and best.tag in LAYOUT and not best.names
         chosen = [best] if is_bare else [element for element in chosen if element.classes == best.classes]
-        inside, around_title = set(chosen), {element.parent for element in chosen} - {self.elements[0]}
+        inside, n_chars = set(chosen), sum(element.n_chars for element in chosen)
+        opening = {element for element in self._title_and_lead(inside) if element.parent.path not in repeated}
         for element in self.elements:
-            if element.is_excluded:
+            if element.is_excluded or element.path in repeated:
                 continue
-            if element.tag == "h1" and element.parent in around_title:
+            is_apart = element.is_furniture or element.is_insert and 2 * element.n_chars < n_chars
+            if element in opening or element.parent in inside and not (is_apart or element.is_link_list):
                 inside.add(element)
-            elif element.tag == "header" and element.parent in around_title and element.parent.tag == "main":
-                around_title.add(element)
-            elif element.parent in inside and not element.is_link_list and element.path not in repeated:
-                # Of an article's own header, only the title belongs to its text.
-                (around_title if element.is_furniture else inside).add(element)
         return ((element, text) for element, text in self.blocks if element in inside)
 
+    def _title_and_lead(self, chosen: set[Element]) -> set[Element]:
+        """The title and lead beside the chosen containers, in a box before them or in their own header."""
+        beside = {element.parent for element in chosen} - {None, self.elements[0]}
+        seeks_title = not any(element.has_title for element in chosen | beside)
+        within, headers, found, title_parent = set(chosen), set(), set(), None
+        for element in self.elements:
+            parent = element.parent
+            may_hold_title = seeks_title and parent in beside and (parent.is_marked or not element.is_furniture)
+            if element in chosen:
+                title_parent, seeks_title = None, False
+            elif element.tag == "h1" and (parent in beside or parent in headers):
+                found.add(element)
+                title_parent = parent
+            elif parent and parent is title_parent and element.may_be_lead:
+                found.add(element)
+            elif parent in headers or may_hold_title:
+                headers.add(element)
+            elif parent in within:
+                (headers if element.is_furniture else within).add(element)
+        return found
+
     def _add_text(self, text: str) -> None:
         # The only inline elements in the tree are those whose text is unwanted.
-        if self._current.tag not in _INLINE:
+        if self._current.tag not in INLINE:
             self._pieces.append(text)
             if self._in_link:
                 self._current.n_link_chars += len(text.strip())
@@ -171,24 +110,30 @@ class Page:
             self._current.n_links += 1
         if tag in ("br", "hr"):
             self._pieces.append(" ")
-        elif tag in _INLINE:
+        elif tag in INLINE:
             self._start_inline(tag, attributes)
         elif tag not in _VOID and tag not in ("html", "head", "body") and not (tag == "svg" and attributes[-1:] == "/"):
             self._end_block()
+            while tag == "main" and any(map(self._n_open.get, _NEVER_AROUND_MAIN)):
+                self._close()
             while self._current.tag == "p" or self._current.tag in _ENDED_BY.get(tag, ()):
                 self._close()
             self._current.has_title |= tag == "h1"
+            # A row of column headings is text, also if it is named "header".
+            self._current.is_furniture &= tag != "th"
             self._open(Element(self._current, tag, attributes))
 
     def _start_inline(self, tag: str, attributes: str) -> None:
-        if self._n_open[tag] or any(name in attributes for name in ("class", "hidden", "style")):
+        # In a listing, a class such as "comment" only colors the code.
+        may_hide = not self._n_open["pre"] and any(name in attributes for name in ("class", "hidden", "style"))
+        if self._n_open[tag] or may_hide:
             element = Element(self._current, tag, attributes)
             if self._n_open[tag] or element.is_furniture or element.is_excluded != self._current.is_excluded:
                 self._open(element)
 
     def _end(self, tag: str) -> None:
-        self._in_link &= tag in _INLINE and tag != "a"
-        if tag not in _INLINE:
+        self._in_link &= tag in INLINE and tag != "a"
+        if tag not in INLINE:
             self._end_block()
         if self._n_open[tag]:
             while self._close().tag != tag:
@@ -196,11 +141,11 @@ class Page:
 
     def _open(self, element: Element) -> None:
         self.elements.append(element)
-        self._current = element
+        self._current, element.first_block = element, len(self.blocks)
         self._n_open[element.tag] += 1
 
     def _close(self) -> Element:
-        if self._current.tag not in _INLINE:
+        if self._current.tag not in INLINE:
             self._end_block()
         closed, self._current = self._current, self._current.parent
         self._n_open[closed.tag] -= 1
@@ -209,18 +154,29 @@ class Page:
     def _end_block(self) -> None:
         if self._pieces:
             text, self._pieces, owner = " ".join("".join(self._pieces).split()), [], self._current
-            while owner.tag in _INLINE:
+            while owner.tag in INLINE:
                 owner = owner.parent
             if text:
-                self.blocks.append((owner, text))
-                owner.n_chars += len(text)
+                self._add_block(owner, text)
+
+    def _add_block(self, owner: Element, text: str) -> None:
+        box = owner if owner.is_container else owner.parent
+        if box.first_block == len(self.blocks):
+            box.read_opening(owner.tag, text)
+        if owner.tag == "h1":
+            self._awaits_body = box
+        elif owner.tag == "p" and not (box.is_excluded or box.in_furniture or box.is_named_lead or owner.is_named_lead):
+            box.follows_title |= bool(box.parent) and box.parent is self._awaits_body and not box.is_insert
+            self._awaits_body = None
+        self.blocks.append((owner, text))
+        owner.n_chars += len(text)
 
     def _add_up(self) -> None:
         """Score prose outside links. A container has that of its paragraphs, and a share of its best inner path's.
 
         So a wrapper beats what is inside it if it unites parts of one kind, but not by adding up unlike ones.
         """
-        parents = {element.parent.path for element in self.elements[1:] if element.tag not in _INLINE}
+        parents = {element.parent.path for element in self.elements[1:] if element.tag not in INLINE}
         siblings = Counter((element.parent, element.path) for element in self.elements)
         inner = defaultdict(Counter)
         for element in self.elements:
@@ -230,7 +186,8 @@ class Page:
                 element.is_container = False
         for element in reversed(self.elements):
             parent = element.parent
-            element.title_bonus = _TITLE_BONUS * element.score * element.has_title
+            is_body = element.follows_title and siblings[parent, element.path] == 1 and parent is not self.elements[0]
+            element.title_bonus = _TITLE_BONUS * element.score * (element.has_title or is_body)
             if element in inner:
                 element.score += _SHARE_PASSED_UP * max(inner[element].values())
             if parent and not (element.is_excluded or element.is_furniture):

@@ -4,6 +4,8 @@ import html
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from surveil.llm.html_extraction import extract_articles, read_article
 from surveil.llm.html_page import Page
@@ -13,6 +15,12 @@ from tests.support import frame, rows_of
 
 PAGES = "page_id long, url string, html string"
 LONG = "A long stretch of words that belongs to no article at all. " * 9
+TAGS = "a article div h1 h2 header main nav p pre section span td th".split()
+SOUP = [
+    *(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")),
+    *(f'<{tag} id="{name}">' for tag in ("div", "p", "section", "span") for name in ("ad", "comments", "lead", "post")),
+    *("word ", "Comments ", "Advertisement "),
+]
 
 
 def words(seed: int, n_words: int) -> str:
@@ -42,6 +50,26 @@ def words(seed: int, n_words: int) -> str:
         (f'<div class="post comments-open"><p>own</p></div><div class="comments-open"><p>{LONG}', "own"),
         ('<article class="ad-free"><p>own</p><div class="ads-on"><p>buy</div></article>', "own"),
         (f'<header><h1>Site</h1></header><main><header><h1>T</h1>by me</header><div><p>{LONG}end', f"T {LONG}end"),
+        (f'<main><h1>T</h1><section id="past"><p>{LONG}</section><section id="now"><p>end</section>', f"T {LONG}end"),
+        ("<article><header><div><h1>T</h1><p>by me</p></div></header><p>text</article>", "T text"),
+        ('<article><header><h1>T</h1><p class="lead">first<p class="byline">by me</header><p>text', "T first text"),
+        (f'<div class="k"><h1>T</h1><p>{LONG}</p><div class="q"><p>{LONG * 20}end</div></div>', f"T {LONG * 21}end"),
+        (f'<div><h1>T</h1><div class="intro"><p>first</div><div class="q"><p>{LONG}end</div>', f"T first {LONG}end"),
+        (f'<div><h1>T</h1><div class="b"><p>{LONG}end</div></div><div class="c"><p>{LONG * 2}', f"T {LONG}end"),
+        (f"<article><h1>T</h1><p>own</p><section><h2>3 Comments</h2><div><p>{LONG}</div></section>", "T own"),
+        (f'<div class="a"><p>own</p></div><div class="b"><h3>Kommentare (2)</h3><p>{LONG}</div>', "own"),
+        ("<article><h2>Comments</h2><p>explain code</article>", "Comments explain code"),
+        (f"<article><p>{LONG}end</p><article><p>a reply</article><article><p>another</article>", f"{LONG}end"),
+        (f"<article><p>{LONG}</p><div><small>Advertisement</small><p>buy this</div><p>end</article>", f"{LONG}end"),
+        (f'<div itemprop="articleBody"><p>own</div><div itemprop="comment"><p>{LONG}</div>', "own"),
+        ('<article><pre><code>x = 1 <span class="hljs-comment"># why</span></code></pre></article>', "x = 1 # why"),
+        ('<article><p>a</p><table><tr class="header"><th>b<tr><td>c</table></article>', "a b c"),
+        ('<nav><a href="/">Home</a><main><p>text</main>', "text"),
+        ("<!--><script>x</script id=1><p>text</p><!-- x --!>", "text"),
+        pytest.param(f"<p>a &#{'9' * 5000}; &#{'0' * 5000}65;", "a \ufffd A", id="references with many digits"),
+        (f'<div class="k"><div class="j"><h1>T</h1>by me</div><div class="q"><p>{LONG}end</div>', f"T {LONG}end"),
+        (f'<div class="k"><div class="j"><h1>Site</h1></div><div class="q"><h1>T</h1><p>{LONG}end', f"T {LONG}end"),
+        ('<article>see<p><a href="/">a</a></p><div><a href="/">buy</a></div><table><td><a href="/">b</a>', "see a b"),
         ("plain text", "plain text"),
         (f'<nav>{LONG}</nav><div class="cookie-notice"><p>{LONG}</div>', ""),
     ],
@@ -50,11 +78,20 @@ def test_one_page_alone(markup, expected):
     assert read_article(Page(markup)) == (expected, False)
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<ul>x", '<a b="', "</p>", "<!--", "<script ", "<b hidden></p>x<p>y"])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<ul>x", '<a b="', "</p>", "<!--", "<script ", "<b hidden></p>x<p>y", "<nav><main>", "&#00"]
+)
 def test_hostile_markup_takes_linear_time(piece):
     assert read_article(Page(f"<article>{LONG * 999}</article>" + piece * 60_000))[0].startswith(LONG)
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from(SOUP), min_size=5, max_size=60))
+def test_any_soup_of_tags_gives_only_its_own_words_in_order(pieces):
+    remaining = iter(pieces)
+    assert all(f"{word} " in remaining for word in read_article(Page("".join(pieces)))[0].split())
+
+
 def test_the_host_corrects_a_page_and_its_notice_goes(spark, no_broadcast):
     def page(n: int, n_words: int) -> str:
         article = f'<div class="x p-10{n}"><p>{words(n, n_words)}</p><div class="z">Subscribe today</div></div>'
@@ -70,6 +107,18 @@ def test_the_host_corrects_a_page_and_its_notice_goes(spark, no_broadcast):
     ]
 
 
+def test_a_title_that_all_pages_of_a_host_share_is_its_name(spark):
+    def page(n: int, title: str) -> str:
+        return f'<div class="w"><div class="t"><h1>{title}</h1></div><div class="x"><p>{words(n, 90)}</div></div>'
+
+    rows = [(n, "https://named.example/", page(n, "The Site")) for n in range(3)]
+    rows += [(n, "https://titled.example/", page(n, f"Title {n}")) for n in range(3, 6)]
+    assert rows_of(extract_articles(frame(spark, PAGES, *rows)), "page_id", "text") == [
+        *[(n, words(n, 90)) for n in range(3)],
+        *[(n, f"Title {n} {words(n, 90)}") for n in range(3, 6)],
+    ]
+
+
 def test_odd_rows(spark):
     long, tied = words(1, 100_000), '<div class="a"><div>ab</div></div><div class="b"><div>cd</div></div>'
     rows = [(None, None, "<p>😀"), (1, "", None), (2, "x", ""), (3, "y", f"<p>{long}"), *[(4, "z", tied)] * 3]
