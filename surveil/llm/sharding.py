@@ -11,10 +11,12 @@ from pyspark.sql.types import NumericType
 
 from surveil.operators.skew import shuffle_partitions
 from surveil.sources.scratch import checkpoint, checkpoint_measured
+from surveil.sources.store import Store
 
 # The tree is held by the application and sent with every task, so its size has a limit.
 MAX_SHARDS = 1 << 18
 RECORD_OVERHEAD = 8
+TOLERANCE = 0.005
 
 # A sort key is a coordinate, then bits that equal texts share, then bits that tell their rows apart.
 _COORDINATE_BITS, _TEXT_BITS, _ROW_BITS = 16, 22, 24
@@ -42,9 +44,14 @@ def assign_shards(
     *,
     target_bytes: int | None = None,
     n_shards: int | None = None,
-    tolerance: float = 0.005,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
-    """Each ``doc_id`` with its ``size``, ``text_crc32``, ``shard`` and its gapless ``slot`` there, both from 0.
+    """Grow a ``ShardTree``, which says what becomes of odd rows, and return its ``assignments``."""
+    return ShardTree(docs, dimensions, target_bytes=target_bytes, n_shards=n_shards, tolerance=tolerance).assignments()
+
+
+class ShardTree:
+    """A k-d tree over the ``dimensions`` of a corpus, whose leaves are its shards.
 
     Give either ``target_bytes`` per shard or ``n_shards``. A size is the text's UTF-8 bytes plus ``RECORD_OVERHEAD``.
     A node with more than one shard's bytes is split along the dimension in which it is widest, relative to the
@@ -52,57 +59,104 @@ def assign_shards(
     Dimensions that aren't numbers are ordered by their hash. Slots are in a fixed pseudo-random order.
 
     Medians come from histograms of all rows, narrowed until the cut is within ``tolerance`` of a shard's bytes. Equal
-    texts with equal metadata stay together unless that would take more. The texts are read once and never shuffled.
+    texts with equal metadata stay together unless that would take more. Growing the tree reads the texts once and
+    doesn't shuffle them.
 
-    A null text is empty, and a null or non-finite coordinate is the lowest. Every input row gives one row, also if
+    A null text is empty, and a null or non-finite coordinate is the lowest. Every input row gets one place, also if
     its ``doc_id`` is null; rows that repeat both id and text share a shard. Documents are never cut, so very long
-    ones or very few leave shards uneven or empty. Other columns are ignored.
+    ones or very few leave shards uneven or empty. Other columns don't count, and an empty corpus gives empty results.
     """
-    if not dimensions or (target_bytes is None) == (n_shards is None) or (target_bytes or n_shards or 0) < 1:
-        raise ValueError("Give at least one dimension and either a positive target_bytes or n_shards")
-    points, total_bytes = _points(docs, dimensions)
-    n_shards = n_shards or max(1, math.ceil(total_bytes / target_bytes))
-    if n_shards > MAX_SHARDS:
-        raise ValueError(f"{n_shards} shards are more than {MAX_SHARDS}; choose larger ones")
-
-    # A node is named after its first shard and spans a number of them.
-    spans, points = {0: n_shards}, points.withColumn("shard", F.lit(0))
-    while spans := {node: span for node, span in spans.items() if span > 1}:
-        points = _split_nodes(points, spans, len(dimensions), tolerance * total_bytes / n_shards)
-        left = {node: span // 2 for node, span in spans.items()}
-        spans = left | {node + left[node]: span - left[node] for node, span in spans.items()}
-    leaves = checkpoint(points.select("doc_id", "size", "text_crc32", "shard", "row_hash"))
-    return _with_slots(leaves, n_shards).select("doc_id", "size", "text_crc32", "shard", "slot")
-
-
-def _points(docs: DataFrame, dimensions: Sequence[str | Column]) -> tuple[DataFrame, int]:
-    """The stored metadata with whole-number coordinates ``x0``, ``x1``, ... on one scale, and the total size."""
-    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        dimensions: Sequence[str | Column],
+        *,
+        target_bytes: int | None = None,
+        n_shards: int | None = None,
+        tolerance: float = TOLERANCE,
+    ):
+        if not dimensions or (target_bytes is None) == (n_shards is None) or (target_bytes or n_shards or 0) < 1:
+            raise ValueError("Give at least one dimension and either a positive target_bytes or n_shards")
+        values = _axis_values(docs, dimensions)
+        self._docs, self._metadata = docs, _metadata(values)
+        extremes = {f"{bound.__name__}_{name}": bound(name) for name in values for bound in (F.min, F.max)}
+        stored, measured = checkpoint_measured(docs.select(*self._metadata), total=F.sum("size"), **extremes)
+        total_bytes = measured["total"] or 0
+        self.n_shards = n_shards or max(1, math.ceil(total_bytes / target_bytes))
+        if self.n_shards > MAX_SHARDS:
+            raise ValueError(f"{self.n_shards} shards are more than {MAX_SHARDS}; choose larger ones")
+
+        self._coordinates, self._levels = _coordinates(list(values), measured), []
+        # A node is named after its first shard and spans a number of them.
+        spans, slack = {0: self.n_shards}, tolerance * total_bytes / self.n_shards
+        while spans := {node: span for node, span in spans.items() if span > 1}:
+            self._levels.append(_split_nodes(self._descend(stored), spans, len(values), slack))
+            left = {node: span // 2 for node, span in spans.items()}
+            spans = left | {node + left[node]: span - left[node] for node, span in spans.items()}
+        self._leaves = checkpoint(self._descend(stored).select("doc_id", "size", "text_crc32", "shard", "row_hash"))
+
+    def assignments(self) -> DataFrame:
+        """Each ``doc_id`` with its ``size``, ``text_crc32``, ``shard`` and its gapless ``slot`` there, both from 0."""
+        return _with_slots(self._leaves, self.n_shards).select("doc_id", "size", "text_crc32", "shard", "slot")
+
+    def write(self, output_dir: str) -> DataFrame:
+        """Store the documents under ``shards/shard=N``, and return the ``manifest`` that is stored beside them.
+
+        Rows keep all their columns but one named ``shard``, and are in slot order when the files are read by name.
+        The texts are shuffled once, into ranges of equal size, so a large shard is written by several tasks. The
+        manifest has ``n_docs``, ``n_bytes`` and the ``crc32_sum`` of the texts for each shard that isn't empty.
+        """
+        store = Store(self._docs.sparkSession, output_dir)
+        rows = self._docs.select(F.struct("*").dropFields("shard").alias("row"), *self._metadata)
+        ordered = self._descend(rows).orderBy("shard", "row_hash", "doc_id")
+        store.write("shards", ordered.select("row.*", "shard"), ["shard"])
+        totals = {"n_docs": F.count("*"), "n_bytes": F.sum("size"), "crc32_sum": F.try_sum("text_crc32")}
+        manifest = self._leaves.groupBy("shard").agg(*[total.alias(name) for name, total in totals.items()])
+        return store.write("manifest", manifest)
+
+    def _descend(self, rows: DataFrame) -> DataFrame:
+        """Give rows of metadata their coordinates, and as ``shard`` their node on the deepest level so far."""
+        rows = rows.withColumns(self._coordinates | {"shard": F.lit(0)})
+        for child in self._levels:
+            rows = rows.withColumn("shard", child)
+        return rows
+
+
+def _axis_values(docs: DataFrame, dimensions: Sequence[str | Column]) -> dict[str, Column]:
+    """The dimensions as ``x0``, ``x1``, ..., each a finite double or null."""
     values = {}
     for axis, (dimension, field) in enumerate(zip(dimensions, docs.select(*dimensions).schema, strict=True)):
         value = F.col(dimension) if isinstance(dimension, str) else dimension
         if not isinstance(field.dataType, NumericType):
             value = F.when(value.isNotNull(), F.xxhash64(value))
         values[f"x{axis}"] = F.when(F.abs(value.cast("double")) < math.inf, value.cast("double"))
-    metadata = docs.select(
-        "doc_id",
+    return values
+
+
+def _metadata(values: dict[str, Column]) -> list[Column]:
+    """All that the tree needs to know of a document."""
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    return [
+        F.col("doc_id"),
         (F.octet_length(text).cast("long") + RECORD_OVERHEAD).alias("size"),
         F.crc32(text).alias("text_crc32"),
         *[value.alias(name) for name, value in values.items()],
-    )
-    extremes = {f"{bound.__name__}_{name}": bound(name) for name in values for bound in (F.min, F.max)}
-    stored, measured = checkpoint_measured(metadata, total=F.sum("size"), **extremes)
+    ]
+
+
+def _coordinates(axes: Sequence[str], extremes: dict[str, float | None]) -> dict[str, Column]:
+    """The axes as whole numbers on one scale, with the ``tie`` bits and the ``row_hash`` that order equal points."""
 
     def coordinate(name: str) -> Column:
-        low, high = measured[f"min_{name}"] or 0.0, measured[f"max_{name}"] or 0.0
+        low, high = extremes[f"min_{name}"] or 0.0, extremes[f"max_{name}"] or 0.0
         share = F.coalesce(F.try_divide(F.col(name) - low, F.lit(high - low)), F.lit(0.0))
         return (share * (2**_COORDINATE_BITS - 1)).cast("long")
 
     row_hash = F.xxhash64("doc_id", "size", "text_crc32")
     text_bits = F.shiftrightunsigned(F.xxhash64("size", "text_crc32"), 64 - _TEXT_BITS)
     tie = F.shiftleft(text_bits, _ROW_BITS) + F.pmod(row_hash, F.lit(2**_ROW_BITS))
-    columns = {name: coordinate(name) for name in values} | {"tie": tie, "row_hash": row_hash}
-    return stored.withColumns(columns), measured["total"] or 0
+    return {name: coordinate(name) for name in axes} | {"tie": tie, "row_hash": row_hash}
 
 
 def _of_node(values: dict[int, int]) -> Column:
@@ -111,8 +165,8 @@ def _of_node(values: dict[int, int]) -> Column:
     return F.get(F.from_json(F.lit(json.dumps(by_node)), "array<bigint>"), F.col("shard"))
 
 
-def _split_nodes(points: DataFrame, spans: dict[int, int], n_axes: int, slack: float) -> DataFrame:
-    """Split all nodes of one level at once: the rows beyond a node's cut move to its right child."""
+def _split_nodes(points: DataFrame, spans: dict[int, int], n_axes: int, slack: float) -> Column:
+    """Split all nodes of one level at once. The result is a row's child: the right one if it lies beyond the cut."""
     names = [f"x{axis}" for axis in range(n_axes)]
     boxes = points.groupBy("shard").agg(F.sum("size"), F.array(*map(F.min, names)), F.array(*map(F.max, names)))
     axes, searches = {}, {}
@@ -125,7 +179,8 @@ def _split_nodes(points: DataFrame, spans: dict[int, int], n_axes: int, slack: f
     key = F.shiftleft(F.get(F.array(*names), _of_node(axes).cast("int")), _TIE_BITS) + F.col("tie")
     cuts = _weighted_cuts(points.select("shard", "size", key.alias("key")), searches, slack)
     right_child = _of_node({node: node + span // 2 for node, span in spans.items()}).cast("int")
-    return points.withColumn("shard", F.when(key >= _of_node(cuts), right_child).otherwise(F.col("shard")))
+    # If this could be null, Spark would push a null check down through all levels, growing fourfold at each.
+    return F.coalesce(F.when(key >= _of_node(cuts), right_child), F.col("shard"))
 
 
 def _weighted_cuts(keyed: DataFrame, searches: dict[int, _Search], slack: float) -> dict[int, int]:

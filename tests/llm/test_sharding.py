@@ -4,12 +4,13 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from surveil.llm.queries import document_shards
-from surveil.llm.sharding import assign_shards
-from tests.llm.corpus import documents, in_order, odd_rows, stored_rows, with_clashing_columns
+from surveil.llm.sharding import ShardTree, assign_shards
+from tests.llm.corpus import documents, in_order, odd_rows, prose, stored_rows, with_clashing_columns
 from tests.support import rows_of
 
 
@@ -52,6 +53,12 @@ def test_a_group_of_copies_is_split_only_if_it_overfills_a_shard(spark, no_broad
     assert rows_of(assign_shards(documents(spark, rows, 7), dimensions, target_bytes=12_000)) == found
 
 
+def test_a_tree_of_ten_levels_gives_even_shards(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.md5(F.col("id").cast("string")).alias("text"))
+    sizes = bytes_by_shard(rows_of(assign_shards(docs, ["doc_id", F.crc32("text")], target_bytes=1200)))
+    assert [sizes[shard] for shard in range(1000)] == pytest.approx([1200] * 1000, rel=0.05)
+
+
 def test_every_odd_row_gets_a_place(spark):
     rows = odd_rows()
     docs = with_clashing_columns(documents(spark, rows))
@@ -62,6 +69,27 @@ def test_every_odd_row_gets_a_place(spark):
     assert assign_shards(documents(spark, []), ["lang"], n_shards=4).isEmpty()
 
 
+def test_files_hold_every_row_in_its_shard_and_slot(spark, no_broadcast, tmp_path):
+    docs = with_clashing_columns(documents(spark, odd_rows(300) + [(n, prose(n % 90, 30)) for n in range(100, 400)]))
+    tree = ShardTree(docs, [F.length("text"), "size"], n_shards=2)
+    manifest = rows_of(tree.write(str(tmp_path)))
+    stored, totals = [], []
+    for shard in range(2):
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        rows = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+        texts = [(row["text"] or "").encode() for row in rows]
+        stored += [(shard, slot, row["doc_id"], zlib.crc32(texts[slot])) for slot, row in enumerate(rows)]
+        totals.append((shard, len(rows), sum(map(len, texts)) + 8 * len(rows), sum(map(zlib.crc32, texts))))
+        assert len(files) > 1
+    assert stored == rows_of(tree.assignments(), "shard", "slot", "doc_id", "text_crc32")
+    assert manifest == totals
+    assert rows_of(spark.read.parquet(str(tmp_path / "shards")).drop("shard")) == rows_of(docs.drop("shard"))
+
+
+def test_an_empty_corpus_has_an_empty_manifest(spark, tmp_path):
+    assert ShardTree(documents(spark, []), ["lang"], target_bytes=100).write(str(tmp_path)).isEmpty()
+
+
 @pytest.mark.parametrize("sizes", [{}, {"n_shards": 0}, {"n_shards": 2, "target_bytes": 9}])
 def test_exactly_one_size_must_be_given(spark, sizes):
     with pytest.raises(ValueError, match="target_bytes or n_shards"):
