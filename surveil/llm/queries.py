@@ -23,6 +23,22 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 
+# What nearest_embeddings returns, in DuckDB SQL that scores every candidate.
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id,
+        coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(q.vector, c.vector)]), 0)::BIGINT AS score,
+        row_number() OVER (PARTITION BY q.vec_id, q.vector ORDER BY score DESC, c.vec_id)::INTEGER AS rank
+    FROM (SELECT DISTINCT * FROM vectors WHERE vec_id % 50 = 0) AS q
+    JOIN vectors AS c ON c.vec_id <> q.vec_id
+)
+SELECT query_id, rank, vec_id, score FROM scores WHERE rank <= 5
+"""
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
