@@ -96,16 +96,16 @@ def _as_merged_stays(bills: DataFrame) -> DataFrame:
 def _merge_bills(stays: KeyedTable, bills: DataFrame) -> int:
     """Store those of the bills, one per stay, that come first: the extract's by row, then files by name and line."""
     leading = stays.leading(_as_merged_stays(bills), "file_name", "line_no", "row_no")
-    leading, measured = checkpoint_measured(leading, rows=F.count("*"))
+    n_leading = leading.count()
     stays.upsert(leading)
-    return measured["rows"]
+    return n_leading
 
 
 def merge_records(run: Run, stays: KeyedTable, records: DataFrame) -> None:
     """Merge the records of files into the stays, and audit how many were added and skipped."""
     with run.stage(f"merge_files_{stays.next_batch}") as log:
         records, offered = checkpoint_measured(records, rows=F.count("*"))
-        added = _merge_bills(stays, keep_first(records, BILL_KEY, ["file_name", "line_no"]))
+        added = _merge_bills(stays, keep_first(records, BILL_KEY, ["file_name", "line_no"], sift=True))
         log.count(added=added, skipped=offered["rows"] - added)
 
 
@@ -146,6 +146,6 @@ def merge_discharge_files(
     """
     run = Run.open(spark, output_dir, run_time)
     stays = KeyedTable(run.store, "discharges_merged", MERGED_STAYS, STAY_KEY, admission_week())
-    _merge_bills(stays, first_bills(read_bills(spark, data_dir)))
+    _merge_bills(stays, first_bills(read_bills(spark, data_dir), sift=True))
     merge_records(run, stays, parse_records(_read_classified(spark, data_dir)))
     return stays.read().drop("admit_date_sent")

@@ -8,7 +8,6 @@ from surveil.plans.ingest.discharges import STAY_KEY, admission_week, first_bill
 from surveil.plans.ingest.registry import clean_registry
 from surveil.schemas import CLEAN_STAYS, TEXT, extended
 from surveil.sources.batches import KeyedTable
-from surveil.sources.scratch import checkpoint
 from surveil.sources.store import Store
 from surveil.streaming.feeds import append_to, bill_feed, for_each_batch, report_feed, run_until_caught_up
 
@@ -22,7 +21,7 @@ def stream_ingest_discharges(spark: SparkSession, data_dir: str, output_dir: str
     stays = KeyedTable(store, "current_stays", extended(CLEAN_STAYS, admit_date_sent=TEXT), STAY_KEY, admission_week())
 
     def upsert(bills: DataFrame, batch: int) -> None:
-        arrived = checkpoint(standardize_stays(first_bills(bills)).select(*stays.schema.names))
+        arrived = standardize_stays(first_bills(bills, sift=True)).select(*stays.schema.names)
         stays.upsert(stays.leading(arrived, "row_no"), batch)
 
     run_until_caught_up(for_each_batch(bill_feed(store, data_dir), store, stays.name, upsert))

@@ -3,8 +3,8 @@
 Both feeds run as one query, so that each batch sees one consistent state. A stream-stream join won't do: it
 could declare a stay unreported only once a watermark has passed, and couldn't take that back later.
 
-New reports meet the listed stays, and new stays the stored reports. All tables are bucketed by week, so a batch
-reads only the weeks that its records can match.
+New and listed stays meet new and stored reports in one join. All tables are bucketed by week, so a batch reads only
+the weeks that its records can match, and bills and reports that weren't seen before are added without a rewrite.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +43,14 @@ def _weeks_around(rows: DataFrame, day: str, before: int = 0, after: int = 0) ->
 
 
 def _reported_profiles(stays: DataFrame, reports: DataFrame) -> DataFrame:
-    return candidate_profiles(reports, stays.select(*STAY_PROFILE).distinct()).select(*STAY_PROFILE)
+    return candidate_profiles(reports, stays.select(*STAY_PROFILE).distinct()).select(*STAY_PROFILE).distinct()
+
+
+def _details_if_reportable(stays: DataFrame) -> DataFrame:
+    """The columns of the work list. Other stays can only displace a later bill, so just their key is kept."""
+    details = [name for name in WORK_LIST.names if name not in FIRST_BILLS.names]
+    is_reportable = F.isnotnull("condition_name")
+    return stays.withColumns({name: F.when(is_reportable, F.col(name)) for name in details}).select(*WORK_LIST.names)
 
 
 class UnreportedStays:
@@ -59,28 +66,31 @@ class UnreportedStays:
     def apply(self, arrivals: DataFrame, batch: int) -> None:
         """Take in one batch of rows that hold either a ``bill`` or a ``report``."""
         bills, reports = (arrivals.filter(F.isnotnull(kind)).select(f"{kind}.*") for kind in ("bill", "report"))
-        reports = checkpoint(case_profiles(clean_registry(reports)))
-        self.seen_reports.upsert(reports, batch)
+        profiles = case_profiles(clean_registry(reports)).select(*REPORT_PROFILES.names)
+        # A known profile ties with itself and drops out: it has already cleared every stay that it fits.
+        reports = self.seen_reports.leading(profiles, "report_day")
         stays = with_stay_profile(with_stay_condition(standardize_stays(first_bills(bills)), self.crosswalk))
-        dated = checkpoint(stays.select(*WORK_LIST.names)).dropna(subset=["admit_date"])
-        leading = checkpoint(self.seen_bills.leading(dated, "row_no"))
-        self.work_list.upsert(self._changes(leading, reports), batch)
-        # Last, so that the same bills lead if the batch is repeated.
+        leading = self.seen_bills.leading(_details_if_reportable(stays), "row_no").dropna(subset=["admit_date"])
+        self.work_list.upsert(self._changes(leading, reports.select(*REPORT_PROFILES.names)), batch)
+        # Last, so that the same reports and bills lead if the batch is repeated.
+        self.seen_reports.upsert(reports, batch)
         self.seen_bills.upsert(leading, batch)
 
     def _changes(self, leading: DataFrame, reports: DataFrame) -> DataFrame:
         """New stays enter the list unless a report fits; listed ones leave for a new report or an earlier bill."""
-        new = leading.dropna(subset=STAY_PROFILE)
+        new = checkpoint(leading.select(*WORK_LIST.names).dropna(subset=STAY_PROFILE))
+        earlier = leading.filter(~F.col(self.seen_bills.is_new))
         known_reports = self.seen_reports.read_at(_weeks_around(new, "admit_day", -LAG_BAND.low, LAG_BAND.high))
         weeks = _weeks_around(reports, "report_day", LAG_BAND.high, -LAG_BAND.low)
-        listed = self.work_list.read_at(weeks.union(_weeks_around(leading, "admit_day")))
-        profiles = _reported_profiles(new, known_reports).union(_reported_profiles(listed, reports)).distinct()
-        reported = Lookup(profiles, STAY_PROFILE)
-
-        entering = reported.join(new, spread_by="row_no", how="left_anti")
-        displaced = null_safe_join(listed, leading.select(*STAY_KEY), STAY_KEY, "left_semi")
-        leaving = reported.join(listed, spread_by="row_no", how="left_semi").union(displaced).distinct()
-        return entering.withColumn(DELETED, F.lit(False)).union(leaving.withColumn(DELETED, F.lit(True)))
+        listed = self.work_list.read_at(weeks.union(_weeks_around(earlier, "admit_day")))
+
+        entries, removals = new.withColumn(DELETED, F.lit(False)), listed.withColumn(DELETED, F.lit(True))
+        possible = entries.union(removals)
+        profiles = _reported_profiles(possible, known_reports.union(reports)).withColumn("reported", F.lit(True))
+        judged = Lookup(profiles, STAY_PROFILE).join(possible, spread_by="row_no")
+        due = judged.filter(F.isnotnull("reported") == F.col(DELETED)).drop("reported")
+        displaced = null_safe_join(removals, earlier.select(*STAY_KEY).hint("merge"), STAY_KEY, "left_semi")
+        return due.union(displaced).distinct()
 
 
 def stream_unreported_stays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
