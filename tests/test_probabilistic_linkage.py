@@ -5,10 +5,13 @@ from collections import defaultdict
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from surveil.catalog import JOBS
+from surveil.operators.skew import Lookup
 from surveil.plans.linkage.probabilistic import GAP_LEVELS, count_candidates
-from tests.support import bills, data_folder, frame, reports, rows_of, run_sql, specified
+from surveil.sources.scratch import checkpoint
+from tests.support import bills, data_folder, frame, physical_plan, reports, rows_of, run_sql, specified
 
 
 def level_of(field: str, gap: int | None) -> str | None:
@@ -41,6 +44,19 @@ def test_candidate_counts_equal_those_of_comparing_all_pairs(spark):
     assert [row for row in rows_of(counted) if row[5] not in expected[row[:4]]] == []
 
 
+def test_profiles_and_tallies_are_not_broadcast_however_small_their_files(spark):
+    fields = "county string, sex string, condition string, age int, date int"
+    sides = [frame(spark, f"{key} long, {fields}", (1, "a", "Male", "x", 40, 9)) for key in ("profile", "stay")]
+    assert "Broadcast" not in physical_plan(count_candidates(*map(checkpoint, sides)))
+
+
+@pytest.mark.parametrize("counts", [None, "n"])
+def test_a_large_lookup_is_not_broadcast_although_it_compresses_well(spark, counts):
+    lookup = Lookup(spark.range(20_000).withColumns({"n": F.lit(1), "text": F.lit("x" * 1_000)}), ["id"])
+    rows = spark.range(10**8).withColumn("row_no", F.col("id"))
+    assert "Broadcast" not in physical_plan(lookup.join(rows, spread_by="row_no", counts=counts))
+
+
 def test_twins_get_their_best_stay_but_no_link(spark, tmp_path):
     distant = {"mrn": "MRN3", "admit_date": "2023-08-09", "discharge_date": "2023-08-12"}
     other = {"county_fips": "02002", "patient_age": "7"}
