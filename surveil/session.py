@@ -23,3 +23,11 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("surveil").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def session_copy(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with some settings changed; the session itself is left alone."""
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    return own

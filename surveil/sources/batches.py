@@ -6,14 +6,16 @@ After a stop in between, opening the table finishes the renames.
 """
 
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from surveil.operators.nulls import null_safe_join
 from surveil.operators.sieve import Sieve
 from surveil.operators.skew import broadcast_limit, row_bytes, shuffle_partitions
+from surveil.session import session_copy
 from surveil.sources.filesystem import children, exists, make_folder
 from surveil.sources.literals import literal_table
 from surveil.sources.scratch import checkpoint, checkpoint_measured
@@ -25,6 +27,8 @@ BUCKET = "bucket"
 BUCKETS_SETTING = "spark.surveil.table.buckets"
 # One in so many batches rewrites every bucket that it touches, so that small added files don't pile up.
 COMPACT_EVERY = 16
+# A task sorts the rows that it rewrites, which take about ten times the size of their files. So much fits in memory.
+REWRITE_SPLIT_BYTES = 32 * 2**20
 
 
 def week_number(day: Column) -> Column:
@@ -91,6 +95,10 @@ class KeyedTable:
         winners = compared.filter(stored.isNull() | (rank < stored)).withColumn(self.is_new, stored.isNull())
         return shared.rest(rows).withColumn(self.is_new, F.lit(True)).union(checkpoint(winners.drop("_stored")))
 
+    def merge(self, rows: DataFrame, *order_by: Column | str, batch: int | None = None) -> None:
+        """Upsert those of the rows that are ``leading``. An empty table takes them all, without a copy in between."""
+        self.upsert(self.leading(rows, *order_by) if self._folders else rows, batch)
+
     def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
         """Apply at most one change per key. Rows with an optional ``DELETED`` column set remove their key.
 
@@ -113,7 +121,7 @@ class KeyedTable:
                 rewritten |= self._folders_at(added.select(self._locality))
         rows = rows.filter(~F.col(DELETED)).drop(DELETED).withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
         if rewritten:
-            stored = self._scan(rewritten).withColumn(BUCKET, bucket)
+            stored = self._scan(rewritten, self._rewriting_session).withColumn(BUCKET, bucket)
             rows = self._without(stored, edits.select(*self.keys), measured["key_bytes"] or 0).union(rows)
         with self.store.replacing(self._accepted) as folder:
             if has_changes:
@@ -127,6 +135,12 @@ class KeyedTable:
         self.next_batch = batch + 1
         self._move_buckets_into_place()
 
+    @cached_property
+    def _rewriting_session(self) -> SparkSession:
+        spark = self.store.spark
+        split_bytes = min(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(), REWRITE_SPLIT_BYTES)
+        return session_copy(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+
     def _bucket(self, locality: Column) -> Column:
         return F.pmod(F.zeroifnull(locality), F.lit(self._n_buckets)).cast("int")
 
@@ -152,8 +166,9 @@ class KeyedTable:
             put(f"{self._last_batch}/{folder}", f"{self.name}/{folder}")
             self._folders.add(folder)
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
+    def _scan(self, folders: Iterable[str], spark: SparkSession | None = None) -> DataFrame:
+        spark = spark or self.store.spark
         paths = [self.store.path(f"{self.name}/{folder}") for folder in sorted(self._folders.intersection(folders))]
         if not paths:
-            return literal_table(self.store.spark, [], self.schema)
-        return self.store.spark.read.schema(self.schema).parquet(*paths)
+            return literal_table(spark, [], self.schema)
+        return spark.read.schema(self.schema).parquet(*paths)

@@ -17,6 +17,7 @@ from surveil.plans.ingest.registry import clean_registry, registry_faults, stand
 from surveil.plans.outbreaks.weekly import cases_by_week
 from surveil.plans.rates.master import build_master
 from surveil.schemas import CELL
+from surveil.session import session_copy
 from surveil.sources.batches import KeyedTable, week_number
 from surveil.sources.store import Store
 from surveil.streaming.feeds import append_to, for_each_batch, report_feed, run_until_caught_up
@@ -31,12 +32,8 @@ MAX_DEFAULT_STATE_PARTITIONS = 200
 
 def _counting_session(spark: SparkSession) -> SparkSession:
     """A copy of the session whose shuffles, and so whose state, have the configured number of partitions."""
-    own = spark.newSession()
-    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
-        own.conf.set(name, value)
     default = min(shuffle_partitions(spark), MAX_DEFAULT_STATE_PARTITIONS)
-    own.conf.set(SHUFFLE_PARTITIONS, spark.conf.get(STATE_PARTITIONS_SETTING, str(default)))
-    return own
+    return session_copy(spark, {SHUFFLE_PARTITIONS: spark.conf.get(STATE_PARTITIONS_SETTING, str(default))})
 
 
 def _counted_reports(store: Store, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def stream_ingest_discharges(spark: SparkSession, data_dir: str, output_dir: str
 
     def upsert(bills: DataFrame, batch: int) -> None:
         arrived = standardize_stays(first_bills(bills, sift=True)).select(*stays.schema.names)
-        stays.upsert(stays.leading(arrived, "row_no"), batch)
+        stays.merge(arrived, "row_no", batch=batch)
 
     run_until_caught_up(for_each_batch(bill_feed(store, data_dir), store, stays.name, upsert))
     return stays.read().drop("admit_date_sent")
