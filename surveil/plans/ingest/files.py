@@ -28,6 +28,8 @@ from surveil.sources.scratch import checkpoint_measured
 from surveil.sources.store import Store
 
 MERGED_STAYS = extended(CLEAN_STAYS, file_name=TEXT, line_no=LONG, admit_date_sent=TEXT)
+# Which bill of a stay comes first: the extract's, which have no file, by row; then those of files by name and line.
+PRECEDENCE = ("file_name", "line_no", "row_no")
 LINE_OUTCOMES = ("loaded", "empty", "malformed", "rejected")
 
 # The quantifiers are possessive, so matching takes linear time and no stack however long a field is.
@@ -93,19 +95,14 @@ def _as_merged_stays(bills: DataFrame) -> DataFrame:
     return filled.select(*MERGED_STAYS.names)
 
 
-def _merge_bills(stays: KeyedTable, bills: DataFrame) -> int:
-    """Store those of the bills, one per stay, that come first: the extract's by row, then files by name and line."""
-    leading = stays.leading(_as_merged_stays(bills), "file_name", "line_no", "row_no")
-    n_leading = leading.count()
-    stays.upsert(leading)
-    return n_leading
-
-
 def merge_records(run: Run, stays: KeyedTable, records: DataFrame) -> None:
     """Merge the records of files into the stays, and audit how many were added and skipped."""
     with run.stage(f"merge_files_{stays.next_batch}") as log:
         records, offered = checkpoint_measured(records, rows=F.count("*"))
-        added = _merge_bills(stays, keep_first(records, BILL_KEY, ["file_name", "line_no"], sift=True))
+        firsts = keep_first(records, BILL_KEY, ["file_name", "line_no"], sift=True)
+        leading = stays.leading(_as_merged_stays(firsts), *PRECEDENCE)
+        added = leading.count()
+        stays.upsert(leading)
         log.count(added=added, skipped=offered["rows"] - added)
 
 
@@ -146,6 +143,6 @@ def merge_discharge_files(
     """
     run = Run.open(spark, output_dir, run_time)
     stays = KeyedTable(run.store, "discharges_merged", MERGED_STAYS, STAY_KEY, admission_week())
-    _merge_bills(stays, first_bills(read_bills(spark, data_dir), sift=True))
+    stays.merge(_as_merged_stays(first_bills(read_bills(spark, data_dir), sift=True)), *PRECEDENCE)
     merge_records(run, stays, parse_records(_read_classified(spark, data_dir)))
     return stays.read().drop("admit_date_sent")
