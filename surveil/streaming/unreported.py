@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveil.operators.nulls import null_safe_join
-from surveil.operators.skew import Lookup
 from surveil.plans.ingest.discharges import STAY_KEY, admission_week, first_bills, standardize_stays
 from surveil.plans.ingest.registry import clean_registry
 from surveil.plans.linkage.conditions import read_crosswalk, with_stay_condition
-from surveil.plans.linkage.matching import LAG_BAND, STAY_PROFILE, candidate_profiles, case_profiles, with_stay_profile
+from surveil.plans.linkage.matching import (
+    LAG_BAND,
+    STAY_PROFILE,
+    case_profiles,
+    stays_with_candidates,
+    with_stay_profile,
+)
 from surveil.schemas import DATE, DOUBLE, INT, LONG, TEXT, schema_of
 from surveil.sources.batches import DELETED, KeyedTable, week_number
 from surveil.sources.scratch import checkpoint
@@ -37,20 +42,24 @@ WORK_LIST = schema_of(
     admit_date_sent=TEXT,
 )
 
+_BILL_DETAILS = ["facility_id", "county_fips", "patient_sex", "patient_age"]
+_USED_OF_BILLS = ["row_no", "mrn", "admit_date", "primary_dx_icd10", "secondary_dx_icd10", *_BILL_DETAILS]
+_USED_OF_REPORTS = ["condition_name", "county_fips", "patient_sex", "patient_age", "report_date"]
+
 
 def _weeks_around(rows: DataFrame, day: str, before: int = 0, after: int = 0) -> DataFrame:
     return rows.select(F.explode(F.sequence(week_number(F.col(day) - before), week_number(F.col(day) + after))))
 
 
-def _reported_profiles(stays: DataFrame, reports: DataFrame) -> DataFrame:
-    return candidate_profiles(reports, stays.select(*STAY_PROFILE).distinct()).select(*STAY_PROFILE).distinct()
+def _details_if_reportable(bills: DataFrame) -> DataFrame:
+    """Other bills can only displace a later one, so their details are blanked instead of shuffled and cleaned."""
+    return bills.withColumns({name: F.when(F.isnotnull("condition_name"), F.col(name)) for name in _BILL_DETAILS})
 
 
-def _details_if_reportable(stays: DataFrame) -> DataFrame:
-    """The columns of the work list. Other stays can only displace a later bill, so just their key is kept."""
-    details = [name for name in WORK_LIST.names if name not in FIRST_BILLS.names]
-    is_reportable = F.isnotnull("condition_name")
-    return stays.withColumns({name: F.when(is_reportable, F.col(name)) for name in details}).select(*WORK_LIST.names)
+def _as_records(feed: DataFrame, kind: str, used: list[str]) -> DataFrame:
+    """The feed as one struct column. Fields that aren't ``used`` are null, since a batch reads all that it holds."""
+    unused = {field.name: F.lit(None).cast(field.dataType) for field in feed.schema if field.name not in used}
+    return feed.withColumns(unused).select(F.struct("*").alias(kind))
 
 
 class UnreportedStays:
@@ -69,8 +78,9 @@ class UnreportedStays:
         profiles = case_profiles(clean_registry(reports)).select(*REPORT_PROFILES.names)
         # A known profile ties with itself and drops out: it has already cleared every stay that it fits.
         reports = self.seen_reports.leading(profiles, "report_day")
-        stays = with_stay_profile(with_stay_condition(standardize_stays(first_bills(bills)), self.crosswalk))
-        leading = self.seen_bills.leading(_details_if_reportable(stays), "row_no").dropna(subset=["admit_date"])
+        coded = _details_if_reportable(with_stay_condition(bills, self.crosswalk))
+        stays = with_stay_profile(standardize_stays(first_bills(coded))).select(*WORK_LIST.names)
+        leading = self.seen_bills.leading(stays, "row_no").dropna(subset=["admit_date"])
         self.work_list.upsert(self._changes(leading, reports.select(*REPORT_PROFILES.names)), batch)
         # Last, so that the same reports and bills lead if the batch is repeated.
         self.seen_reports.upsert(reports, batch)
@@ -85,20 +95,20 @@ class UnreportedStays:
         listed = self.work_list.read_at(weeks.union(_weeks_around(earlier, "admit_day")))
 
         entries, removals = new.withColumn(DELETED, F.lit(False)), listed.withColumn(DELETED, F.lit(True))
-        possible = entries.union(removals)
-        profiles = _reported_profiles(possible, known_reports.union(reports)).withColumn("reported", F.lit(True))
-        judged = Lookup(profiles, STAY_PROFILE).join(possible, spread_by="row_no")
-        due = judged.filter(F.isnotnull("reported") == F.col(DELETED)).drop("reported")
+        reported = stays_with_candidates(known_reports.union(reports), entries.union(removals))
         displaced = null_safe_join(removals, earlier.select(*STAY_KEY).hint("merge"), STAY_KEY, "left_semi")
-        return due.union(displaced).distinct()
+        settled = reported.union(displaced).withColumn("settled", F.lit(True))
+        stays = entries.withColumn("settled", F.lit(False)).union(settled).groupBy(*entries.columns)
+        judged = stays.agg(F.bool_or("settled").alias("settled"))
+        return judged.filter(F.col("settled") == F.col(DELETED)).drop("settled")
 
 
 def stream_unreported_stays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch both feeds and list the stays for a reportable disease until a fitting case report arrives."""
     store = Store(spark, output_dir)
     tracker = UnreportedStays(store, read_crosswalk(spark, data_dir))
-    bills = bill_feed(store, data_dir).select(F.struct("*").alias("bill"))
-    reports = report_feed(store, data_dir).select(F.struct("*").alias("report"))
+    bills = _as_records(bill_feed(store, data_dir), "bill", _USED_OF_BILLS)
+    reports = _as_records(report_feed(store, data_dir), "report", _USED_OF_REPORTS)
     arrivals = bills.unionByName(reports, allowMissingColumns=True)
     run_until_caught_up(for_each_batch(arrivals, store, tracker.work_list.name, tracker.apply))
     return tracker.work_list.read().drop("sex", "stay_age", "admit_day", "admit_date_sent")
